@@ -1,0 +1,60 @@
+"""A Bloom filter of event ids that is a table, so that it grows beyond any one machine.
+
+Each id sets eight bits in one block of four 64-bit words (a blocked Bloom filter; Putze, Sanders
+and Singler, 2007). Building is a grouped ``bit_or`` and probing is a join on the block number.
+With 16 ids to a 40-byte row the filter takes 2.5 bytes per id and lets through about 0.15% of the
+ids that it does not hold.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kerbline.storage.scratch import materialize
+
+IDS_PER_BLOCK = 16
+_WORDS = ("word_0", "word_1", "word_2", "word_3")
+_BITS_PER_WORD = 2
+
+
+@dataclass(frozen=True)
+class IdFilter:
+    """The blocks that hold any id, out of ``block_count``."""
+
+    blocks: DataFrame
+    block_count: int
+
+    @classmethod
+    def of(cls, events: DataFrame) -> "IdFilter":
+        """Summarise the ``event_id`` values of a table."""
+        block_count = events.count() // IDS_PER_BLOCK + 1
+        blocks = events.groupBy(_block(block_count).alias("block")).agg(
+            *[F.bit_or(_mask(n)).alias(word) for n, word in enumerate(_WORDS)]
+        )
+        return cls(materialize(blocks), block_count)
+
+    def probe(self, ids: DataFrame) -> DataFrame:
+        """Add ``maybe_stored`` to rows of distinct ids. False means certainly absent."""
+        present = F.lit(True)
+        for n, word in enumerate(_WORDS):
+            present &= F.col(word).bitwiseAND(_mask(n)).eqNullSafe(_mask(n))
+        return (
+            ids.withColumn("block", _block(self.block_count))
+            .join(self.blocks, "block", "left")
+            .select(*ids.columns, present.alias("maybe_stored"))
+        )
+
+
+def _block(block_count: int) -> Column:
+    return F.pmod(F.xxhash64("event_id"), F.lit(block_count))
+
+
+def _mask(word: int) -> Column:
+    """The id's bits in one word, each chosen by its own six bits of a second hash."""
+    choices = F.xxhash64("event_id", F.lit("bits"))
+    mask = F.lit(0).cast("long")
+    for choice in range(word * _BITS_PER_WORD, (word + 1) * _BITS_PER_WORD):
+        bit = F.shiftright(choices, 6 * choice).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    return mask

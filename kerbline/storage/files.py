@@ -1,0 +1,62 @@
+"""The few folder operations that the tables need, on any file system that Spark can reach."""
+
+import uuid
+
+from py4j.java_gateway import JavaClass
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is stored under this path."""
+        system, location = self._resolve()
+        return system.exists(location)
+
+    def has_files(self) -> bool:
+        """Whether the folder holds anything but hidden entries."""
+        system, pattern = (self / "[^._]*")._resolve()
+        return bool(system.globStatus(pattern))
+
+    def make(self) -> "Folder":
+        """Create the folder and its parents unless they exist."""
+        system, location = self._resolve()
+        system.mkdirs(location)
+        return self
+
+    def make_temporary(self, prefix: str) -> "Folder":
+        """Create a subfolder with a new name, which is removed when this application ends."""
+        child = (self / f"{prefix}-{uuid.uuid4().hex}").make()
+        system, location = child._resolve()
+        system.deleteOnExit(location)
+        return child
+
+    def numbered(self, label: str) -> list[int]:
+        """The numbers of the subfolders named ``label=number``, ascending."""
+        system, pattern = (self / f"{label}=*")._resolve()
+        names = [status.getPath().getName() for status in system.globStatus(pattern) or []]
+        return sorted(int(name.partition("=")[2]) for name in names)
+
+    def staging(self) -> "Folder":
+        """A new subfolder name that readers skip, for output that is not complete yet."""
+        return self / f"_staged-{uuid.uuid4().hex}"
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename this folder in one step. The target must not exist."""
+        system, location = self._resolve()
+        if target.exists() or not system.rename(location, target._resolve()[1]):
+            raise FileExistsError(f"Cannot publish {target.path}; is another writer running?")
+
+    def _resolve(self):
+        context = self.spark.sparkContext
+        path_class = JavaClass("org.apache.hadoop.fs.Path", context._gateway._gateway_client)
+        location = path_class(self.path)
+        return location.getFileSystem(context._jsc.hadoopConfiguration()), location

@@ -1,0 +1,51 @@
+"""Intermediate results that outlive the loss of any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbline.storage.files import Folder
+
+_run_folders: dict[tuple[str, str], str] = {}
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path below ``spark.checkpoint.dir``, in a folder that ends with the application."""
+    shared = _shared_folder(spark)
+    run = (spark.sparkContext.applicationId, shared)
+    if run not in _run_folders:
+        _run_folders[run] = Folder(spark, shared).make_temporary("kerbline").path
+    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder and read them back, which cuts their lineage."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the actions inside the block. Lost blocks are recomputed from lineage."""
+    if rows.is_cached:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared:
+        return shared
+    if context.master == "local" or context.master.startswith("local["):
+        return tempfile.gettempdir()
+    raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")

@@ -1,0 +1,77 @@
+"""Starting streaming queries with saved progress.
+
+By default a query drains what its source holds and stops, which suits a scheduler. With
+``keep_running`` it follows the source until it is stopped. Either resumes from its checkpoint.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from kerbline.session import session_defaults
+from kerbline.storage.files import Folder
+from kerbline.storage.revised import UpsertTable
+
+BatchHandler = Callable[[DataFrame, int], None]
+
+# State lives on disk rather than on the heap, and sessions merge before they are shuffled.
+_STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
+
+def for_each_batch(
+    stream: DataFrame,
+    handler: BatchHandler,
+    checkpoint: str,
+    *,
+    mode: str = "append",
+    keep_running: bool = False,
+) -> StreamingQuery:
+    """Hand each micro-batch and its id to ``handler``. A batch that fails is handed over again."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler)
+    return _start(stream, writer, checkpoint, keep_running)
+
+
+def append_to_folder(
+    stream: DataFrame,
+    target: str,
+    checkpoint: str,
+    *,
+    split_by: Sequence[str] = (),
+    keep_running: bool = False,
+) -> StreamingQuery:
+    """Append a stream to a Parquet folder, in which Spark readers see every row exactly once."""
+    writer = stream.writeStream.format("parquet").option("path", target).partitionBy(*split_by)
+    return _start(stream, writer, checkpoint, keep_running)
+
+
+def upsert_into(
+    aggregates: DataFrame, table: UpsertTable, checkpoint: str, *, keep_running: bool = False
+) -> StreamingQuery:
+    """Upsert the rows of a streaming aggregation that each batch changes."""
+    return for_each_batch(
+        aggregates, table.upsert, checkpoint, mode="update", keep_running=keep_running
+    )
+
+
+def has_progress(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether any batch was completed under this checkpoint."""
+    return (Folder(spark, checkpoint) / "commits").has_files()
+
+
+def _start(
+    stream: DataFrame, writer: DataStreamWriter, checkpoint: str, keep_running: bool
+) -> StreamingQuery:
+    spark = stream.sparkSession
+    if not keep_running:
+        writer = writer.trigger(availableNow=True)
+    # A checkpoint keeps its number of state partitions for good, so size it to the cluster.
+    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with session_defaults(spark, _STREAM_DEFAULTS | state_partitions):
+        return writer.option("checkpointLocation", checkpoint).start()
