@@ -114,6 +114,8 @@ class Ordered:
     ) -> Ordered:
         """Order ``rows`` by columns that are never null and, within a key, tell all rows apart.
 
+        Without keys, all rows are in one order.
+
         Hot keys are found by counting and sampling ``rows``, which should be cheap to read. For
         rows that are costly to compute, pass the table they were ``drawn_from``: it has the same
         key and order columns and at least the same rows, and is sampled in their place.
@@ -178,7 +180,10 @@ def _number_pieces(
 ) -> DataFrame:
     """Count the cuts at or before each row by a binary search, one projection per halving."""
     piece = F.col(_PIECE)
-    rows = rows.join(F.broadcast(cuts), keys, "left")
+    if keys:
+        rows = rows.join(F.broadcast(cuts), keys, "left")
+    else:
+        rows = rows.withColumn("_cuts", cuts.scalar())
     rows = rows.withColumn(_PIECE, F.when(F.col("_cuts").isNotNull(), 0))
     for power in reversed(range(most_cuts.bit_length())):
         further = piece + 2**power

@@ -118,6 +118,8 @@ def approx_heavy_lots(spark: SparkSession, data_dir: str) -> DataFrame:
             F.call_function("approx_top_k_accumulate", "lot_id", tracked).alias("sketch"),
             F.count("*").alias("records"),
         )
+        # A group, unlike a global aggregate, gives no row when there is no sketch to merge.
+        .groupBy(F.lit("log"))
         .agg(
             F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
             F.sum("records").alias("total_records"),

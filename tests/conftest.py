@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from kerbline.session import BROADCAST_BYTES, PIECE_ROWS, build_session, session_defaults
+from tests.awkward_data import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +45,16 @@ def large_dir(data_root):
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Make small tables take the paths meant for huge ones: keys are cut, nothing is broadcast."""
