@@ -20,10 +20,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbline.operators.rows import with_costly_columns
 from kerbline.operators.skew import sample_pieces
 from kerbline.storage.scratch import materialize
 
-# Null on the rows of keys that are not cut.
+# The number of a row's hot key, null if its key is not cut, and that of its piece within the key.
+_HOT = "_hot"
 _PIECE = "_piece"
 
 
@@ -136,19 +138,18 @@ class Ordered:
             values = {name: step.value(F.lit(None), window) for name, step in steps.items()}
             return replace(self, rows=self.rows.withColumns(values))
 
-        piece_keys = [*self.keys, _PIECE]
         carried = {f"_carry_{name}": step for name, step in steps.items()}
-        pieces = Window.partitionBy(*self.keys).orderBy(_PIECE)
+        pieces = Window.partitionBy(_HOT).orderBy(_PIECE)
         carries = (
-            self.rows.where(F.col(_PIECE).isNotNull())
-            .groupBy(*piece_keys)
+            self.rows.where(F.col(_HOT).isNotNull())
+            .groupBy(_PIECE, _HOT)
             .agg(*[step.summary(F.struct(*self.order)).alias(c) for c, step in carried.items()])
             .withColumns({c: step.carry(F.col(c), pieces) for c, step in carried.items()})
         )
-        piece = Window.partitionBy(*piece_keys).orderBy(*self.order)
+        piece = Window.partitionBy(*self.keys, _HOT, _PIECE).orderBy(*self.order)
         values = {name: step.value(F.col(f"_carry_{name}"), piece) for name, step in steps.items()}
         # One row per piece, and skew.MAX_PIECES bounds the pieces.
-        joined = self.rows.join(F.broadcast(carries), piece_keys, "left")
+        joined = self.rows.join(F.broadcast(carries), [_HOT, _PIECE], "left")
         return replace(self, rows=joined.withColumns(values).drop(*carried))
 
     def where(self, condition: Column) -> Ordered:
@@ -157,7 +158,7 @@ class Ordered:
 
     def to_frame(self) -> DataFrame:
         """The rows with every scanned column."""
-        return self.rows.drop(_PIECE)
+        return self.rows.drop(_HOT, _PIECE)
 
 
 def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame | None:
@@ -172,6 +173,7 @@ def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame
         .where(F.col("_rank") % per_piece == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        .withColumn(_HOT, F.monotonically_increasing_id())
     )
 
 
@@ -183,13 +185,14 @@ def _number_pieces(
     if keys:
         rows = rows.join(F.broadcast(cuts), keys, "left")
     else:
-        rows = rows.withColumn("_cuts", cuts.scalar())
-    rows = rows.withColumn(_PIECE, F.when(F.col("_cuts").isNotNull(), 0))
+        rows = rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
+    rows = rows.withColumn(_PIECE, F.lit(0))
     for power in reversed(range(most_cuts.bit_length())):
         further = piece + 2**power
         reached = F.get("_cuts", further - 1) <= F.struct(*order)
         rows = rows.withColumn(_PIECE, F.when(reached, further).otherwise(piece))
-    return rows.drop("_cuts")
+    # A filter on the piece that was pushed through the search would triple in size at each halving.
+    return with_costly_columns(rows.drop("_cuts"), **{_PIECE: piece})
 
 
 def _greatest(value: Column | str, frame: Callable[[WindowSpec], WindowSpec]) -> Step:

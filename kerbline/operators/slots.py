@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.fields import is_entry
 from kerbline.functions.times import micros_between
-from kerbline.operators.ordering import Ordered, following, key_total, position, previous
+from kerbline.operators.ordering import Ordered, Step, following, key_total, position, previous
 from kerbline.operators.rows import last_per_key
 from kerbline.schemas import EVENT_ORDER, SLOT
 
@@ -30,9 +30,12 @@ def starts_run() -> Column:
     return ~F.equal_null("occupied", "was_occupied")
 
 
-def run_starts(events: Ordered) -> Ordered:
-    """The first event of each run of events with the same flag; ``was_occupied`` is added."""
-    return events.scan(was_occupied=previous("occupied")).where(starts_run())
+def run_starts(events: Ordered, **steps: Step) -> Ordered:
+    """The first event of each run of events with the same flag.
+
+    Adds ``was_occupied`` and any further ``steps``, which are scanned over all events.
+    """
+    return events.scan(was_occupied=previous("occupied"), **steps).where(starts_run())
 
 
 def slot_runs(events: DataFrame) -> DataFrame:
@@ -41,8 +44,7 @@ def slot_runs(events: DataFrame) -> DataFrame:
     A row is the run's first event, with its ``version`` from 1, its number of ``events``, and the
     event that ended it: ``end_event_id``, ``end_type`` and ``ended_at``, null for the last run.
     """
-    numbered = in_slot_order(events).scan(_nth=position(), _all=key_total(F.lit(1)))
-    runs = run_starts(numbered).scan(
+    runs = run_starts(in_slot_order(events), _nth=position(), _all=key_total(F.lit(1))).scan(
         version=position(),
         end_event_id=following("event_id"),
         end_type=following("event_type"),
