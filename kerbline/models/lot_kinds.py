@@ -1,14 +1,15 @@
 """Learning kinds of lot, such as commuter or evening lots, from the hours of their arrivals."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.fields import is_entry
-from kerbline.functions.times import local_hour
-from kerbline.models.training import fit_side_by_side, in_fixed_layout
-from kerbline.operators.register import with_time_zone
+from kerbline.models.training import in_fixed_layout
+from kerbline.operators.register import local_arrivals
+from kerbline.parallel import side_by_side
 from kerbline.sources.tables import read_table
 from kerbline.storage.scratch import cached, materialize
 
@@ -21,13 +22,9 @@ _MOST_ITERATIONS = 100
 
 def arrival_profiles(events: DataFrame, lots: DataFrame) -> DataFrame:
     """Each lot's ``entries`` and their ``profile``: 24 shares by local hour."""
-    arrivals = with_time_zone(events.where(is_entry()), lots).select(
-        "lot_id", local_hour("event_time", F.col("time_zone")).alias("hour")
-    )
-    shares = [F.expr(f"count_if(hour = {hour}) / count(*)") for hour in range(24)]
-    return arrivals.groupBy("lot_id").agg(
-        F.count("*").alias("entries"), F.array(*shares).alias("profile")
-    )
+    shares = [F.expr(f"count_if(local_hour = {hour}) / count(*)") for hour in range(24)]
+    lot_arrivals = local_arrivals(events, lots).groupBy("lot_id")
+    return lot_arrivals.agg(F.count("*").alias("entries"), F.array(*shares).alias("profile"))
 
 
 def lot_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +35,16 @@ def lot_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     events, lots = (read_table(spark, data_dir, name) for name in ("slot_events", "lots"))
     profiles = materialize(arrival_profiles(events, lots).where(F.col("entries") >= LEAST_ENTRIES))
     choices = [
-        F.struct(_distance_to(centre).alias("distance"), F.lit(number).alias("cluster"))
+        F.struct(_distance_to(F.lit(centre)).alias("distance"), F.lit(number).alias("cluster"))
         for number, centre in enumerate(_learn_centres(profiles))
     ]
-    return profiles.withColumn("nearest", F.array_min(F.array(*choices))).select(
-        "lot_id", "entries", "nearest.cluster", "nearest.distance"
+    assigned = profiles.withColumn("cluster", F.array_min(F.array(*choices))["cluster"])
+    # One row per kind. It differs from the learned centre only if the fit stopped early.
+    means = assigned.groupBy("cluster").agg(
+        F.array(*[F.expr(f"avg(profile[{hour}])") for hour in range(24)]).alias("mean")
+    )
+    return assigned.join(F.broadcast(means), "cluster").select(
+        "lot_id", "entries", "cluster", _distance_to(F.col("mean")).alias("distance")
     )
 
 
@@ -58,13 +60,14 @@ def _learn_centres(profiles: DataFrame) -> list[list[float]]:
         return KMeans(k=KINDS, seed=seed, tol=0.0, maxIter=_MOST_ITERATIONS).fit(points)
 
     with cached(points):
-        models = fit_side_by_side(profiles.sparkSession, fit, range(_STARTS))
+        starts = [partial(fit, seed) for seed in range(_STARTS)]
+        models = side_by_side(profiles.sparkSession, *starts)
     # Starts that reach the same split differ only by floating-point noise; the first one is kept.
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     centres = [centre.tolist() for centre in best.clusterCenters()]
     return sorted(centres, key=lambda centre: (centre.index(max(centre)), centre))
 
 
-def _distance_to(centre: list[float]) -> Column:
-    squares = F.zip_with("profile", F.lit(centre), lambda share, mean: F.pow(share - mean, 2))
+def _distance_to(centre: Column) -> Column:
+    squares = F.zip_with("profile", centre, lambda share, mean: F.pow(share - mean, 2))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

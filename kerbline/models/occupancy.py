@@ -79,27 +79,33 @@ def lot_occupancy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.col("hour") >= hours.stop - FORECAST_HOURS
     hour_start, zone = period_start(F.col("hour"), HOUR), F.col("time_zone")
     lots = read_table(spark, data_dir, "lots")
-    observed = with_time_zone(hourly_observations(events, hours), lots).withColumns(
-        {
-            "seen": F.when(~held_out, F.col("occupied")),
-            "hour_of_day": local_hour(hour_start, zone),
-            "weekday": local_weekday(hour_start, zone),
-            "weekend": local_weekday(hour_start, zone) >= 6,
-        }
+    seen = F.when(~held_out, F.col("occupied"))
+    # One row per lot and hour of the week. A clock change can put two held-out hours into one.
+    week = (
+        with_time_zone(hourly_observations(events, hours), lots, drawn_from=lots)
+        .withColumn("hour_of_day", local_hour(hour_start, zone))
+        .withColumn("weekday", local_weekday(hour_start, zone))
+        .groupBy("lot_id", "hour_of_day", "weekday")
+        .agg(
+            F.coalesce(F.sum(seen), F.lit(0)).alias("total"),
+            F.count(seen).alias("observations"),
+            F.collect_list(F.when(held_out, F.struct("hour", "occupied"))).alias("held_out"),
+        )
+        .withColumn("weekend", F.col("weekday") >= 6)
     )
 
     def refine(coarse: Column, level: tuple[tuple[str, ...], int]) -> Column:
         keys, trust = level
         alike = Window.partitionBy("lot_id", *keys)
-        return (F.coalesce(F.sum("seen").over(alike), F.lit(0)) + coarse * trust) / (
-            F.count("seen").over(alike) + trust
-        )
+        total, observations = F.sum("total").over(alike), F.sum("observations").over(alike)
+        return (total + coarse * trust) / (observations + trust)
 
-    baseline = F.coalesce(F.avg("seen").over(Window.partitionBy("lot_id")), F.lit(0.0))
+    lot = Window.partitionBy("lot_id")
+    plain_mean = F.try_divide(F.sum("total").over(lot), F.sum("observations").over(lot))
     return (
-        observed.withColumn("baseline", baseline)
+        week.withColumn("baseline", F.coalesce(plain_mean, F.lit(0.0)))
         .withColumn("predicted", reduce(refine, _RHYTHM, F.col("baseline")))
-        .where(held_out)
+        .select("lot_id", F.inline("held_out"), "baseline", "predicted")
         .select(
             "lot_id",
             hour_start.alias("hour_start"),

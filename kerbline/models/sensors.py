@@ -1,7 +1,7 @@
 """Spotting faulty sensors from their events, with attendants' verdicts and without."""
 
 import operator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.times import HOUR, MINUTE, micros_between
-from kerbline.models.training import fit_side_by_side, in_fixed_layout
+from kerbline.models.training import in_fixed_layout
 from kerbline.operators.joins import attach
 from kerbline.operators.ordering import Ordered, position, previous
 from kerbline.operators.rows import last_per_key
 from kerbline.operators.slots import in_slot_order
+from kerbline.parallel import side_by_side
 from kerbline.schemas import SLOT
 from kerbline.sources.tables import read_table
 from kerbline.storage.scratch import cached, materialize
@@ -95,7 +96,7 @@ def faulty_sensor_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         return forest.fit(examples.where(F.col("fold") != fold))
 
     with cached(examples):
-        models = fit_side_by_side(spark, fit, range(FOLDS))
+        models = side_by_side(spark, *[partial(fit, fold) for fold in range(FOLDS)])
 
     for fold, model in enumerate(models):
         if isinstance(model, float):

@@ -45,10 +45,11 @@ def stay_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = read_table(spark, data_dir, "slot_events")
     cutoff = at_micros(time_span(events).last - HELD_OUT)
-    closed = stays(events).where(F.col("ended_at").isNotNull())
+    needed = ["entry_event_id", "lot_id", "started_at", "ended_at", "duration_us"]
+    closed = stays(events).select(*needed).dropna()
     hour = local_hour("started_at", F.col("time_zone"))
     closed = materialize(
-        with_time_zone(closed, read_table(spark, data_dir, "lots")).select(
+        with_time_zone(closed, read_table(spark, data_dir, "lots"), drawn_from=events).select(
             "entry_event_id",
             "lot_id",
             "started_at",

@@ -1,12 +1,15 @@
-"""Joins that broadcast a side only after measuring it, and spread hot keys otherwise."""
+"""Joins that broadcast a side only after measuring it, and have another way beyond that size."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from kerbline.operators.skew import sample_pieces
+from kerbline.operators.key_filter import BLOCK_COLUMNS, KeyFilter, blocks_for
+from kerbline.operators.skew import KEY_HASH, Skew, find_skew, key_hash
 from kerbline.session import broadcast_bytes
 
 # What a row costs in a broadcast hash table, besides its text.
@@ -14,49 +17,41 @@ _BYTES_PER_ROW = 32
 _BYTES_PER_COLUMN = 8
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure rows of flat columns against the session's broadcast limit. Runs one job."""
-    size = F.lit(_BYTES_PER_ROW + _BYTES_PER_COLUMN * len(rows.columns))
+class Size(NamedTuple):
+    """A table's number of rows, and whether it is within the session's broadcast limit."""
+
+    rows: int
+    fits_broadcast: bool
+
+
+def measure(rows: DataFrame) -> Size:
+    """Count a table of flat columns and add up its bytes, in one pass."""
+    size = F.lit(_row_bytes(rows.columns))
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return (rows.agg(F.sum(size)).first()[0] or 0) <= broadcast_bytes(rows.sparkSession)
+    count, total = rows.agg(F.count("*"), F.sum(size)).first()
+    return Size(count, (total or 0) <= broadcast_bytes(rows.sparkSession))
 
 
 def attach(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Left or inner join of ``facts``, where a key may be hot, to a lookup with few rows per key.
 
     A lookup that fits is broadcast. Otherwise the facts of each hot key are salted over as many
-    tasks as they need, and only those keys' lookup rows are repeated.
+    tasks as they need, and only those keys' lookup rows are repeated. Hot keys are found in a
+    sample of ``facts``; if these are costly to compute, pass the table they were ``drawn_from``.
     """
     keys = list(keys)
-    if fits_broadcast(lookup):
+    if measure(lookup).fits_broadcast:
         return facts.join(F.broadcast(lookup), keys, how)
-
-    # Hashing gives null keys a value too, so that they are spread like any other hot key.
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    sampled = sample_pieces(facts.select(key_hash))
-    if sampled is None:
-        return facts.join(lookup, keys, how)
-    sample, per_piece = sampled
-    hot_keys = (
-        sample.groupBy("_key_hash")
-        .agg(F.ceil(F.count("*") / per_piece).alias("_ways"))
-        .where(F.col("_ways") > 1)
-    )
-
-    def with_ways(rows: DataFrame) -> DataFrame:
-        # skew.MAX_PIECES bounds the number of hot keys.
-        return rows.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-
-    ways = F.coalesce("_ways", F.lit(1))
-    salt = F.pmod(F.xxhash64(*facts.columns), ways)
-    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), ways - 1))
-    salted = with_ways(facts).select(*facts.columns, salt.alias("_salt"))
-    repeated = with_ways(lookup).select(*lookup.columns, every_salt.alias("_salt"))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    skew = find_skew(facts if drawn_from is None else drawn_from, keys)
+    return _salted_join(facts, lookup, keys, how, skew) if skew else facts.join(lookup, keys, how)
 
 
 def matching(stored: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -64,8 +59,12 @@ def matching(stored: DataFrame, wanted: DataFrame) -> DataFrame:
 
     While ``wanted`` is small, as in a micro-batch, the table is only scanned, never shuffled.
     """
-    probe = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
-    return stored.join(probe, wanted.columns, "left_semi").select(*stored.columns)
+    size = measure(wanted)
+    if size.fits_broadcast:
+        found = stored.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    else:
+        found = _screened(stored, wanted, size.rows).join(wanted, wanted.columns, "left_semi")
+    return found.select(*stored.columns)
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,6 +75,45 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     """
     keys = list(keys)
     wanted, known = rows.select(*keys), stored.select(*keys)
-    if fits_broadcast(wanted):
+    size = measure(wanted)
+    if size.fits_broadcast:
         known = F.broadcast(known.join(F.broadcast(wanted), keys, "left_semi"))
+    else:
+        known = _screened(known, wanted, size.rows)
     return rows.join(known, keys, "left_anti").select(*rows.columns)
+
+
+def _screened(stored: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    """Drop stored rows that are certainly not wanted, if a Bloom filter is small enough to send.
+
+    Only about as many stored rows as are wanted then enter the shuffle, instead of the whole table.
+    """
+    if blocks_for(count) * _row_bytes(BLOCK_COLUMNS) > broadcast_bytes(stored.sparkSession):
+        return stored
+    probed = KeyFilter.of(wanted, count).broadcast().probe(stored)
+    return probed.where("maybe_present").drop("maybe_present")
+
+
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, skew: Skew
+) -> DataFrame:
+    pieces = skew.pieces_by_key_hash
+    hot_keys = facts.sparkSession.createDataFrame(
+        pa.table({KEY_HASH: list(pieces), "_ways": list(pieces.values())})
+    )
+
+    def with_ways(rows: DataFrame) -> DataFrame:
+        # skew.MAX_PIECES bounds the number of hot keys.
+        return rows.select("*", key_hash(keys)).join(F.broadcast(hot_keys), KEY_HASH, "left")
+
+    ways = F.coalesce("_ways", F.lit(1))
+    # The salt comes from the row alone, so a task that is run again sends it to the same place.
+    salt = F.pmod(F.xxhash64(*facts.columns), ways)
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), ways - 1))
+    salted = with_ways(facts).select(*facts.columns, salt.alias("_salt"))
+    repeated = with_ways(lookup).select(*lookup.columns, every_salt.alias("_salt"))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _row_bytes(columns: Sequence[str]) -> int:
+    return _BYTES_PER_ROW + _BYTES_PER_COLUMN * len(columns)

@@ -4,12 +4,11 @@ A lot's occupancy at an instant is the number of its slots whose last event up t
 ``ENTRY``. It is built up from steps of +1 and -1, so nothing is ever joined on a time range.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.times import HOUR, next_boundary
+from kerbline.operators.joins import attach
 from kerbline.operators.ordering import Ordered, running_sum
 from kerbline.operators.rows import carry_forward
 from kerbline.operators.slots import in_slot_order, run_starts
@@ -22,17 +21,19 @@ def occupancy_steps(events: DataFrame) -> DataFrame:
     return changes.withColumn("delta", F.when(F.col("occupied"), 1).otherwise(-1))
 
 
-def occupancy_timeline(events: DataFrame, lot_columns: Sequence[str] = ()) -> Ordered:
+def occupancy_timeline(events: DataFrame, lots: DataFrame | None = None) -> Ordered:
     """Each lot's ``occupied_slots`` and ``delta`` at every ``event_time`` at which they change.
 
-    ``lot_columns`` are further columns of ``events`` that depend on the lot alone, to be kept.
+    With ``lots``, one row per lot, only those lots are followed and their columns are added.
     """
     changes = (
         occupancy_steps(events)
-        .groupBy("lot_id", *lot_columns, "event_time")
+        .groupBy("event_time", "lot_id")
         .agg(F.sum("delta").alias("delta"))
         .where(F.col("delta") != 0)
     )
+    if lots is not None:
+        changes = attach(changes, lots, ["lot_id"], "inner", drawn_from=events)
     ordered = Ordered.of(changes, ["lot_id"], ["event_time"], drawn_from=events)
     return ordered.scan(occupied_slots=running_sum("delta"))
 

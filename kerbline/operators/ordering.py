@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbline.operators.rows import with_costly_columns
-from kerbline.operators.skew import sample_pieces
+from kerbline.operators.skew import KEY_HASH, Skew, find_skew, key_hash
 from kerbline.storage.scratch import materialize
 
 # The number of a row's hot key, null if its key is not cut, and that of its piece within the key.
@@ -84,6 +84,15 @@ def running_max(value: Column | str) -> Step:
     return _greatest(value, _so_far)
 
 
+def running_min(value: Column | str) -> Step:
+    """The least non-null value on the key's rows up to and including this one."""
+    return Step(
+        summary=lambda _: F.min(value),
+        carry=lambda lows, pieces: F.min(lows).over(_before(pieces)),
+        value=lambda carry, piece: F.least(F.min(value).over(_so_far(piece)), carry),
+    )
+
+
 def earlier_max(value: Column | str) -> Step:
     """The greatest non-null value on the key's rows before this one."""
     return _greatest(value, _before)
@@ -123,18 +132,19 @@ class Ordered:
         key and order columns and at least the same rows, and is sampled in their place.
         """
         keys, order = list(keys), list(order)
-        cuts = _find_cuts(rows if drawn_from is None else drawn_from, keys, order)
-        most_cuts = cuts and cuts.agg(F.max(F.size("_cuts"))).first()[0]
-        if not most_cuts:
-            return cls(rows, keys, order)
-        if drawn_from is not None:
-            rows = materialize(rows)
-        return cls(_number_pieces(rows, cuts, most_cuts, keys, order), keys, order)
+        skew = find_skew((rows if drawn_from is None else drawn_from).select(*keys, *order), keys)
+        if skew:
+            rows = rows if drawn_from is None else materialize(rows)
+            rows = _number_pieces(rows, skew, keys, order)
+        elif keys:
+            rows = rows.repartition(*keys)
+        # Spark sorts fastest on the first eight bytes of a key, which the ids of lots tend to share.
+        return cls(rows.select("*", key_hash(keys)), keys, order)
 
     def scan(self, **steps: Step) -> Ordered:
         """Add one column per step."""
         if _PIECE not in self.rows.columns:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
+            window = Window.partitionBy(KEY_HASH, *self.keys).orderBy(*self.order)
             values = {name: step.value(F.lit(None), window) for name, step in steps.items()}
             return replace(self, rows=self.rows.withColumns(values))
 
@@ -146,7 +156,7 @@ class Ordered:
             .agg(*[step.summary(F.struct(*self.order)).alias(c) for c, step in carried.items()])
             .withColumns({c: step.carry(F.col(c), pieces) for c, step in carried.items()})
         )
-        piece = Window.partitionBy(*self.keys, _HOT, _PIECE).orderBy(*self.order)
+        piece = Window.partitionBy(KEY_HASH, *self.keys, _HOT, _PIECE).orderBy(*self.order)
         values = {name: step.value(F.col(f"_carry_{name}"), piece) for name, step in steps.items()}
         # One row per piece, and skew.MAX_PIECES bounds the pieces.
         joined = self.rows.join(F.broadcast(carries), [_HOT, _PIECE], "left")
@@ -158,29 +168,26 @@ class Ordered:
 
     def to_frame(self) -> DataFrame:
         """The rows with every scanned column."""
-        return self.rows.drop(_HOT, _PIECE)
+        return self.rows.drop(KEY_HASH, _HOT, _PIECE)
 
 
-def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame | None:
-    """One row per hot key with ``_cuts``, the ascending places at which its later pieces begin."""
-    sampled = sample_pieces(rows.select(*keys, *order))
-    if sampled is None:
-        return None
-    sample, per_piece = sampled
+def _find_cuts(skew: Skew, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per large key with ``_cuts``, the ascending places at which its later pieces begin."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return materialize(
-        sample.withColumn("_rank", rank)
-        .where(F.col("_rank") % per_piece == 0)
+        skew.sample.withColumn("_rank", rank)
+        .where(F.col("_rank") % skew.per_piece == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
         .withColumn(_HOT, F.monotonically_increasing_id())
     )
 
 
-def _number_pieces(
-    rows: DataFrame, cuts: DataFrame, most_cuts: int, keys: list[str], order: list[str]
-) -> DataFrame:
+def _number_pieces(rows: DataFrame, skew: Skew, keys: list[str], order: list[str]) -> DataFrame:
     """Count the cuts at or before each row by a binary search, one projection per halving."""
+    # skew.MAX_PIECES bounds the cuts of all keys together.
+    cuts = _find_cuts(skew, keys, order)
+    most_cuts = max(skew.pieces_by_key_hash.values())
     piece = F.col(_PIECE)
     if keys:
         rows = rows.join(F.broadcast(cuts), keys, "left")

@@ -6,6 +6,8 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.fields import is_entry
+from kerbline.functions.times import local_hour, local_weekday
 from kerbline.operators.joins import attach
 from kerbline.schemas import SLOT
 
@@ -30,14 +32,26 @@ def with_district(rows: DataFrame, lots: DataFrame) -> DataFrame:
     return located.fillna({"district": UNKNOWN_DISTRICT})
 
 
-def with_time_zone(rows: DataFrame, lots: DataFrame) -> DataFrame:
+def with_time_zone(
+    rows: DataFrame, lots: DataFrame, drawn_from: DataFrame | None = None
+) -> DataFrame:
     """Add the ``time_zone`` of each row's lot, UTC unless the register has an exact IANA name."""
     zone = F.col("time_zone")
     # Spark alone would also take offsets and abbreviations such as +02:00 or IST.
     is_iana = F.array_contains(F.split(F.lit(_iana_names()), " "), zone)
     spark_knows = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), zone).isNotNull()
     zones = lots.where(is_iana & spark_knows).select("lot_id", zone)
-    return attach(rows, zones, ["lot_id"]).fillna({"time_zone": "UTC"})
+    return attach(rows, zones, ["lot_id"], drawn_from=drawn_from).fillna({"time_zone": "UTC"})
+
+
+def local_arrivals(events: DataFrame, lots: DataFrame) -> DataFrame:
+    """The ``lot_id`` of each ``ENTRY`` event, and its ``weekday`` and ``local_hour`` there."""
+    zone = F.col("time_zone")
+    return with_time_zone(events.where(is_entry()).select("lot_id", "event_time"), lots).select(
+        "lot_id",
+        local_weekday("event_time", zone).alias("weekday"),
+        local_hour("event_time", zone).alias("local_hour"),
+    )
 
 
 @cache

@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.operators.skew import key_hash
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The least row of each key. Every task reduces its own rows first, so hot keys cost nothing."""
@@ -24,7 +26,9 @@ def _pick(
     choose: Callable[[Column, Column], Column],
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_picked"))
+    # This aggregate sorts by key, which is fastest if the first column alone tells keys apart.
+    groups = rows.groupBy(key_hash(keys), *keys) if len(keys) > 1 else rows.groupBy(*keys)
+    picked = groups.agg(choose(F.struct(*others), F.struct(*order)).alias("_picked"))
     return picked.select(*keys, "_picked.*").select(*rows.columns)
 
 

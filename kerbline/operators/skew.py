@@ -1,24 +1,56 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task.
 
-from pyspark.sql import DataFrame
+A piece is one task's share of such a key: a core's share of the table, within limits. A key is hot
+from two pieces on. Samples only steer how work is spread over tasks; no result depends on them.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from kerbline.session import piece_rows
 
-# A piece is one task's share of a hot key. Pieces grow with the table beyond this many, which
-# bounds every sample, cut list and hot-key list whatever the size of the table.
+# Pieces grow with the table beyond this many, which bounds every sample, cut list and hot-key list
+# whatever the size of the table.
 MAX_PIECES = 50_000
-SAMPLES_PER_PIECE = 32
+# Below this, cutting a key takes longer than working through it.
+_LEAST_PIECE_ROWS = 20_000
+_SAMPLES_PER_PIECE = 64
+
+KEY_HASH = "_key_hash"
+
 
+@dataclass(frozen=True)
+class Skew:
+    """A bounded sample of a table with hot keys, in which ``per_piece`` rows stand for a piece."""
 
-def sample_pieces(rows: DataFrame) -> tuple[DataFrame, int] | None:
-    """A bounded sample of ``rows``, and how many sampled rows stand for one piece.
+    sample: DataFrame
+    per_piece: int
+    pieces_by_key_hash: dict[int, int]
 
-    Gives None if all the rows fit into one piece. The sample only steers how work is spread over
-    tasks; results never depend on it.
-    """
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """One number for a key of any columns, null or not; the same number for all without keys."""
+    return F.xxhash64(F.lit(0), *keys).alias(KEY_HASH)
+
+
+def find_skew(rows: DataFrame, keys: Sequence[str]) -> Skew | None:
+    """Count ``rows`` and sample their keys. Gives None if no key is hot."""
+    spark = rows.sparkSession
     total = rows.count()
-    size = max(piece_rows(rows.sparkSession), total // MAX_PIECES)
-    if total <= size:
+    core_share = max(total // spark.sparkContext.defaultParallelism, _LEAST_PIECE_ROWS)
+    size = max(min(core_share, piece_rows(spark)), total // MAX_PIECES)
+    if total < 2 * size:
         return None
-    per_piece = min(SAMPLES_PER_PIECE, size)
-    return rows.sample(fraction=per_piece / size, seed=0), per_piece
+
+    per_piece = min(_SAMPLES_PER_PIECE, size)
+    sample = rows.sample(fraction=per_piece / size, seed=0)
+    hot_keys = (
+        sample.groupBy(key_hash(keys))
+        .agg(F.floor(F.count("*") / per_piece).alias("pieces"))
+        .where(F.col("pieces") >= 2)
+        .collect()
+    )
+    return Skew(sample, per_piece, dict(hot_keys)) if hot_keys else None

@@ -11,13 +11,13 @@ from kerbline.operators.rows import with_costly_columns
 from kerbline.operators.status import status_rows
 from kerbline.operators.validation import check_records, rejected
 from kerbline.schemas import EVENT_VALUES, LOG_ORDER, SLOT, WIRE_FIELDS
-from kerbline.sources.tables import read_table
+from kerbline.sources.tables import read_log, read_table
 from kerbline.storage.scratch import materialize
 
 
 def ingest_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every log record per day and partition: rejected, known, duplicate or new."""
-    checked = check_records(read_table(spark, data_dir, "event_log"))
+    checked = check_records(read_log(spark, data_dir))
     stored = read_table(spark, data_dir, "slot_events").select("event_id", F.lit(1).alias("known"))
 
     # From here on an id has one row per day and partition, and all rejects share the null id.
@@ -51,7 +51,7 @@ def ingest_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_normalization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each field of a valid record that is stored otherwise than it was sent."""
-    valid = check_records(read_table(spark, data_dir, "event_log")).where(F.col("reason").isNull())
+    valid = check_records(read_log(spark, data_dir)).where(F.col("reason").isNull())
     fields = [
         F.struct(
             F.lit(name).alias("field"),
@@ -69,7 +69,7 @@ def ingest_normalization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ids sent more than once, and count the copies that differ from the stored first one."""
-    valid = check_records(read_table(spark, data_dir, "event_log")).where(F.col("reason").isNull())
+    valid = check_records(read_log(spark, data_dir)).where(F.col("reason").isNull())
     copies = valid.select(
         "event_id",
         "log_time",
@@ -110,7 +110,7 @@ def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per lot and reason, the records that the status job shows but the ingest refuses."""
-    rejects = rejected(check_records(read_table(spark, data_dir, "event_log")))
+    rejects = rejected(check_records(read_log(spark, data_dir)))
     shown = with_costly_columns(rejects, shown=lenient_object(F.col("payload"), WIRE_FIELDS))
     return (
         shown.select("shown.*", "reason", "log_time")
@@ -130,7 +130,7 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     text = utf8_text(F.col("payload"))
     members = F.when(strict_object(text, WIRE_FIELDS[:1]).isNotNull(), key_kinds(text))
     return (
-        read_table(spark, data_dir, "event_log")
+        read_log(spark, data_dir)
         .select("log_time", F.inline(members))
         .groupBy("json_key", "value_kind")
         .agg(
@@ -145,7 +145,7 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_strict_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that would stop the status job in its strict time mode."""
     unreadable = materialize(
-        status_rows(read_table(spark, data_dir, "event_log"))
+        status_rows(read_log(spark, data_dir))
         .where(F.col("timestamp").isNotNull() & F.col("event_timestamp").isNull())
         .select("partition", "offset", "event_id", "timestamp")
         .toDF(*LOG_ORDER, "event_id", "time_text")

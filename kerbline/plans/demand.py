@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.fields import is_entry
-from kerbline.functions.times import DAY, date_of_day, local_hour, local_weekday, period_of, utc_date
-from kerbline.operators.register import UNKNOWN_DISTRICT, with_time_zone
+from kerbline.functions.times import DAY, date_of_day, period_of, utc_date
+from kerbline.operators.register import UNKNOWN_DISTRICT, local_arrivals
 from kerbline.operators.rows import carry_forward, time_span
 from kerbline.schemas import SLOT
 from kerbline.sources.tables import read_table
@@ -15,16 +15,11 @@ BASELINE_DAYS = 7
 
 def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each lot's arrivals by weekday and hour on the lot's own clock."""
-    arrivals = read_table(spark, data_dir, "slot_events").where(is_entry())
-    zone = F.col("time_zone")
+    events, lots = (read_table(spark, data_dir, name) for name in ("slot_events", "lots"))
     lot_entries = F.sum("entries").over(Window.partitionBy("lot_id"))
     return (
-        with_time_zone(arrivals, read_table(spark, data_dir, "lots"))
-        .groupBy(
-            "lot_id",
-            local_weekday("event_time", zone).alias("weekday"),
-            local_hour("event_time", zone).alias("local_hour"),
-        )
+        local_arrivals(events, lots)
+        .groupBy("lot_id", "weekday", "local_hour")
         .agg(F.count("*").alias("entries"))
         .withColumn("entry_share", F.col("entries") / lot_entries)
     )

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.payloads import lenient_object
 from kerbline.functions.times import micros_between, utc_date
-from kerbline.operators.id_filter import IdFilter
 from kerbline.operators.joins import attach, matching
+from kerbline.operators.key_filter import KeyFilter
 from kerbline.operators.register import UNSPECIFIED_KIND, slot_kinds, with_district
 from kerbline.operators.rows import with_costly_columns
 from kerbline.operators.slots import stays
 from kerbline.operators.validation import valid_records
 from kerbline.schemas import EVENT_VALUES, SLOT
-from kerbline.sources.tables import read_table
+from kerbline.sources.tables import read_log, read_table
 from kerbline.storage.scratch import materialize
 
 # A HyperLogLog sketch of 2^n registers has a standard error of 1.04 / sqrt(2^n): 0.8% and 0.3%.
@@ -33,7 +33,7 @@ SAMPLE_PER_LOT = 20
 def daily_slot_sketches(events: DataFrame, lots: DataFrame) -> DataFrame:
     """Per district and UTC day, the ``events`` and a mergeable ``sketch`` of the reporting slots."""
     return (
-        with_district(events, lots)
+        with_district(events.select(*SLOT, "event_time"), lots)
         .groupBy("district", utc_date("event_time").alias("event_date"))
         .agg(
             F.count("*").alias("events"),
@@ -68,7 +68,7 @@ def approx_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     records = F.count("*")
     ids = F.hll_sketch_estimate(F.hll_sketch_agg("event_id", ID_SKETCH_BITS))
     return (
-        valid_records(read_table(spark, data_dir, "event_log"))
+        valid_records(read_log(spark, data_dir))
         .groupBy(utc_date("log_time").alias("log_date"))
         .agg(records.alias("valid_records"), F.least(ids, records).alias("distinct_ids"))
         .withColumn("repeat_share", 1 - F.col("distinct_ids") / F.col("valid_records"))
@@ -90,10 +90,11 @@ def approx_ingest_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of the length of closed stays for each kind of slot."""
-    closed = stays(read_table(spark, data_dir, "slot_events")).dropna(subset=["duration_us"])
+    events = read_table(spark, data_dir, "slot_events")
+    closed = stays(events).select(*SLOT, "started_at", "duration_us").dropna()
     kinds = slot_kinds(read_table(spark, data_dir, "slots"))
     return (
-        attach(closed.select(*SLOT, "started_at", "duration_us"), kinds, SLOT)
+        attach(closed, kinds, SLOT, drawn_from=events)
         .fillna({"slot_kind": UNSPECIFIED_KIND})
         .groupBy("slot_kind")
         .agg(F.count("*").alias("stays"), *_quantiles(F.col("duration_us"), 50, 90, 99))
@@ -107,7 +108,7 @@ def approx_heavy_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     no task has to merge one from every other.
     """
     lots = with_costly_columns(
-        read_table(spark, data_dir, "event_log"),
+        read_log(spark, data_dir),
         lot_id=lenient_object(F.col("payload"), ["lot_id"])["lot_id"],
     ).select("lot_id", (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"))
     tracked, most_heavy = F.lit(TRACKED_LOTS), F.lit(int(2 / HEAVY_SHARE))
@@ -135,8 +136,9 @@ def approx_heavy_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_id_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the log's ids with a Bloom filter of the stored ones, and look up those that pass."""
     stored = read_table(spark, data_dir, "slot_events").select("event_id")
-    incoming = valid_records(read_table(spark, data_dir, "event_log")).select("event_id").distinct()
-    screened = materialize(IdFilter.of(stored).probe(incoming))
+    incoming = valid_records(read_log(spark, data_dir)).select("event_id").distinct()
+    probed = KeyFilter.of(stored, stored.count()).probe(incoming)
+    screened = materialize(probed.withColumnRenamed("maybe_present", "maybe_stored"))
     passed, cleared = screened.where("maybe_stored"), screened.where("NOT maybe_stored")
     found = matching(stored, passed.select("event_id")).withColumn("is_stored", F.lit(True))
     return (

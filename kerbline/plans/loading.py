@@ -15,8 +15,9 @@ from kerbline.operators.validation import (
     rejected,
     verdicts,
 )
+from kerbline.parallel import side_by_side
 from kerbline.schemas import EVENT_VALUES, LOG_ORDER, TEXT_LIMITS
-from kerbline.sources.tables import read_table
+from kerbline.sources.tables import read_log, read_table
 from kerbline.storage.event_table import EventStore, EventTable, TracedEventTable
 from kerbline.storage.keyed import KeyedTable, quarantine_table
 from kerbline.storage.scratch import cached, materialize, scratch_path
@@ -50,9 +51,15 @@ def load_records(
     Loading records again adds nothing. A failing write raises: it is never taken for bad data.
     """
     with cached(verdicts(records, allow_nul=table.stores_nul)) as checked:
-        quarantine.insert_absent(rejected(checked))
-        events = first_copies(accepted(checked))
-        table.insert_absent(events.withColumn("created_at", job_clock(clock)))
+        # Counting also fills the cache, so that the two writes do not both parse the records.
+        if not checked.count():
+            return
+        events = first_copies(accepted(checked)).withColumn("created_at", job_clock(clock))
+        side_by_side(
+            records.sparkSession,
+            lambda: table.insert_absent(events),
+            lambda: quarantine.insert_absent(rejected(checked)),
+        )
 
 
 def insert_rows(rows: DataFrame, table: EventTable, clock: datetime | None = None) -> DataFrame:
@@ -116,14 +123,14 @@ def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     table = TracedEventTable(spark, scratch_path(spark, "events"))
     table.create()
     quarantine = quarantine_table(spark, scratch_path(spark, "quarantine"))
-    load_records(read_table(spark, data_dir, "event_log"), table, quarantine)
+    load_records(read_log(spark, data_dir), table, quarantine)
     return traced_events(table)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every log record that the event table refuses, and return the quarantine."""
     quarantine = quarantine_table(spark, scratch_path(spark, "quarantine"))
-    quarantine.insert_absent(rejected(check_records(read_table(spark, data_dir, "event_log"))))
+    quarantine.insert_absent(rejected(check_records(read_log(spark, data_dir))))
     return quarantine.read().drop("log_date")
 
 

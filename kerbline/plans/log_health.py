@@ -1,4 +1,4 @@
-"""Monitoring the log and its readers: lag, gaps, load, lateness and stalls.
+"""Monitoring the flow of records: gaps, load, delivery lag, lateness and stalls.
 
 A topic has few partitions, so each is a hot key. Nothing here gives one to a single task.
 """
@@ -6,69 +6,17 @@ A topic has few partitions, so each is a hot key. Nothing here gives one to a si
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.times import MINUTE, SECOND, floor_div, micros_between, period_of, utc_hour
-from kerbline.operators.commits import current_positions
+from kerbline.functions.times import MINUTE, SECOND, micros_between, period_of, utc_hour
 from kerbline.operators.joins import attach
 from kerbline.operators.ordering import Ordered, previous, running_max
 from kerbline.operators.ranks import at_percentile, with_ranks
 from kerbline.operators.validation import valid_records
 from kerbline.schemas import LOG_ORDER
-from kerbline.sources.tables import read_table
+from kerbline.sources.tables import read_log, read_table
 from kerbline.storage.scratch import materialize
 
 LATENESS_ALLOWANCES_S = (0, 10, 60, 600, 3600, 21600, 86400, 604800)
 STALL = 30 * MINUTE
-OFFSETS_PER_BLOCK = 65_536
-
-
-def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many records each reader group has yet to read in each partition.
-
-    Offsets have gaps, so unread records are counted rather than subtracted. ``fell_off`` marks a
-    group whose position lies before the oldest record that the log still holds.
-    """
-    log = read_table(spark, data_dir, "event_log").select(*LOG_ORDER, "log_time")
-    positions = materialize(current_positions(read_table(spark, data_dir, "group_offsets")))
-
-    # The log is summed up in blocks of offsets. Only a block that some group stands in is kept
-    # record by record, so every stretch is wholly read or wholly unread for every group.
-    entered = positions.select(
-        "log_partition",
-        floor_div(F.col("next_offset"), OFFSETS_PER_BLOCK).alias("block"),
-        F.lit(True).alias("entered"),
-    ).distinct()
-    blocked = log.withColumn("block", floor_div(F.col("log_offset"), OFFSETS_PER_BLOCK))
-    stretches = materialize(
-        attach(blocked, entered, ["log_partition", "block"])
-        .groupBy("log_partition", "block", F.when(F.col("entered"), F.col("log_offset")).alias("at"))
-        .agg(
-            F.min("log_offset").alias("first_offset"),
-            F.max("log_offset").alias("last_offset"),
-            F.count("*").alias("records"),
-            F.min("log_time").alias("oldest"),
-        )
-    )
-
-    partitions = stretches.agg(F.collect_set("log_partition")).scalar()
-    readers = (
-        positions.select("group_id")
-        .distinct()
-        .withColumn("partitions", partitions)
-        .select("group_id", F.explode("partitions").alias("log_partition"))
-        .join(positions, ["group_id", "log_partition"], "left")
-    )
-    position = F.col("next_offset")
-    unread = position.isNull() | (F.col("first_offset") >= position)
-    return (
-        attach(stretches, materialize(readers), ["log_partition"], "inner")
-        .groupBy("group_id", "log_partition", "next_offset")
-        .agg(
-            (F.max("last_offset") + 1).alias("end_offset"),
-            F.sum(F.when(unread, F.col("records")).otherwise(0)).alias("unread_records"),
-            F.min(F.when(unread, F.col("oldest"))).alias("oldest_unread"),
-            F.coalesce(position < F.min("first_offset"), F.lit(False)).alias("fell_off"),
-        )
-    )
 
 
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +60,7 @@ def delivery_lag_by_lot(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A negative lag, counted in ``early_records``, means that the sender's clock runs ahead.
     """
-    lags = valid_records(read_table(spark, data_dir, "event_log")).select(
+    lags = valid_records(read_log(spark, data_dir)).select(
         "lot_id", micros_between("event_time", "log_time").alias("lag")
     )
     return (
@@ -134,7 +82,7 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     A record is as late as its event time is behind the newest before it in its partition.
     """
     log = read_table(spark, data_dir, "event_log")
-    valid = valid_records(log).select(*LOG_ORDER, "lot_id", "event_time")
+    valid = valid_records(read_log(spark, data_dir)).select(*LOG_ORDER, "lot_id", "event_time")
     timed = (
         Ordered.of(valid, ["log_partition"], ["log_offset"], drawn_from=log)
         .scan(newest=running_max("event_time"))

@@ -14,7 +14,6 @@ from kerbline.functions.times import (
     period_of,
     period_start,
 )
-from kerbline.operators.joins import attach
 from kerbline.operators.occupancy import occupancy_by_period, occupancy_timeline
 from kerbline.operators.ordering import following
 from kerbline.operators.register import capacities
@@ -122,16 +121,11 @@ def lot_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lot_full_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the periods in which a lot had no space left; one that still lasts has no end."""
-    events = attach(
-        read_table(spark, data_dir, "slot_events"),
-        capacities(read_table(spark, data_dir, "slots")),
-        ["lot_id"],
-        "inner",
-    )
+    events, slots = (read_table(spark, data_dir, name) for name in ("slot_events", "slots"))
     is_full = F.col("occupied_slots") >= F.col("capacity")
     was_full = F.col("occupied_slots") - F.col("delta") >= F.col("capacity")
     return (
-        occupancy_timeline(events, lot_columns=["capacity"])
+        occupancy_timeline(events, capacities(slots))
         .where(is_full != was_full)
         .scan(full_until=following("event_time"))
         .to_frame()

@@ -48,8 +48,8 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
 
 
 def piece_rows(spark: SparkSession) -> int:
-    """How many rows of one key a task takes before the key is spread over several tasks."""
-    return int(spark.conf.get(PIECE_ROWS, "250000"))
+    """The most rows of a hot key that one task should take."""
+    return int(spark.conf.get(PIECE_ROWS, "2000000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

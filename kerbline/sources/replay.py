@@ -62,16 +62,15 @@ class Replay:
         (self._waiting / name).move_to(self._arrived / name)
         return True
 
+    def play(self, start: Callable[[], StreamingQuery]) -> None:
+        """Run a job to the end of the replay: after each delivery it starts, drains and stops.
 
-def play(start: Callable[[], StreamingQuery], *replays: Replay) -> None:
-    """Run a job to the end of its replays: after each delivery it starts, drains and stops.
-
-    Every start but the first resumes from the job's checkpoint, as scheduled runs would.
-    """
-    started = False
-    while any([replay.deliver() for replay in replays]) or not started:
-        start().awaitTermination()
-        started = True
+        Every start but the first resumes from the job's checkpoint, as scheduled runs would.
+        """
+        started = False
+        while self.deliver() or not started:
+            start().awaitTermination()
+            started = True
 
 
 def play_log(
@@ -83,5 +82,5 @@ def play_log(
     """
     target, checkpoint = scratch_path(spark, "target"), scratch_path(spark, "checkpoint")
     replay = Replay(read_table(spark, data_dir, "event_log"), ARRIVAL_ORDER)
-    play(lambda: start(replay.stream(), target, checkpoint), replay)
+    replay.play(lambda: start(replay.stream(), target, checkpoint))
     return target, checkpoint

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.schemas import INPUT_TABLES
+from kerbline.schemas import INPUT_TABLES, LOG_ORDER
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,3 +13,19 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of :data:`kerbline.schemas.INPUT_TABLES` with its declared schema."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's log, for jobs that go on to parse its payloads."""
+    return across_cores(read_table(spark, data_dir, "event_log"))
+
+
+def across_cores(records: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal log records out to all cores if their files would leave most of them idle.
+
+    Parsing a record costs several times as much as moving it. A log of any real size has enough
+    splits and is never shuffled. For a stream, pass a batch ``scan`` of the same files.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    splits = (records if scan is None else scan).rdd.getNumPartitions()
+    return records.repartition(cores, *LOG_ORDER) if 2 * splits < cores else records

@@ -2,7 +2,7 @@
 
 import uuid
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -18,30 +18,35 @@ class Folder:
 
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
-        system, location = self._resolve()
+        system, location = self.resolve()
         return system.exists(location)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead."""
+        system, location = self.resolve()
+        return system.exists(location) and system.getFileStatus(location).isFile()
+
     def has_files(self) -> bool:
         """Whether the folder holds anything but hidden entries."""
-        system, pattern = (self / "[^._]*")._resolve()
+        system, pattern = (self / "[^._]*").resolve()
         return bool(system.globStatus(pattern))
 
     def make(self) -> "Folder":
         """Create the folder and its parents unless they exist."""
-        system, location = self._resolve()
+        system, location = self.resolve()
         system.mkdirs(location)
         return self
 
     def make_temporary(self, prefix: str) -> "Folder":
         """Create a subfolder with a new name, which is removed when this application ends."""
         child = (self / f"{prefix}-{uuid.uuid4().hex}").make()
-        system, location = child._resolve()
+        system, location = child.resolve()
         system.deleteOnExit(location)
         return child
 
     def numbered(self, label: str) -> list[int]:
         """The numbers of the subfolders named ``label=number``, ascending."""
-        system, pattern = (self / f"{label}=*")._resolve()
+        system, pattern = (self / f"{label}=*").resolve()
         names = [status.getPath().getName() for status in system.globStatus(pattern) or []]
         return sorted(int(name.partition("=")[2]) for name in names)
 
@@ -51,11 +56,12 @@ class Folder:
 
     def move_to(self, target: "Folder") -> None:
         """Rename this folder in one step. The target must not exist."""
-        system, location = self._resolve()
-        if target.exists() or not system.rename(location, target._resolve()[1]):
+        system, location = self.resolve()
+        if target.exists() or not system.rename(location, target.resolve()[1]):
             raise FileExistsError(f"Cannot publish {target.path}; is another writer running?")
 
-    def _resolve(self):
+    def resolve(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system for this folder, and its path there."""
         context = self.spark.sparkContext
         path_class = JavaClass("org.apache.hadoop.fs.Path", context._gateway._gateway_client)
         location = path_class(self.path)

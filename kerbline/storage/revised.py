@@ -7,7 +7,7 @@ number is the batch id. Such a table therefore belongs to one checkpoint folder.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,9 +33,13 @@ class BatchTable:
         """The revisions that are in place, ascending."""
         return self.folder.numbered(REVISION)
 
+    def revision_folder(self, revision: int) -> Folder:
+        """Where a revision lies once it is in place."""
+        return self.folder / f"{REVISION}={revision}"
+
     def append(self, rows: DataFrame, revision: int) -> None:
         """Publish ``rows`` as a revision, unless that revision is in place."""
-        target = self.folder / f"{REVISION}={revision}"
+        target = self.revision_folder(revision)
         if target.exists():
             # A stateful stream saves its state only as its batch is computed.
             rows.write.format("noop").mode("append").save()
@@ -52,7 +56,7 @@ class BatchTable:
     def read_revisions(self, revisions: Sequence[int]) -> DataFrame:
         """The rows of some revisions, each with its ``revision``."""
         reader = self.folder.spark.read.schema(columns(self.schema, **{REVISION: LONG}))
-        paths = [f"{self.folder.path}/{REVISION}={revision}" for revision in revisions]
+        paths = [self.revision_folder(revision).path for revision in revisions]
         if not paths:
             return reader.parquet(self.folder.make().path).limit(0)
         return reader.option("basePath", self.folder.path).parquet(*paths)
@@ -82,15 +86,27 @@ class UpsertTable:
         """Like :meth:`read`, for just the keys that occur in ``rows``."""
         return self._current(before, wanted=rows.select(*self.key))
 
-    def upsert(self, rows: DataFrame, revision: int | None = None) -> None:
-        """Insert or replace ``rows``, one per key, as the given revision or else the next."""
+    def upsert(
+        self, rows: DataFrame, revision: int | None = None, expired: Column | None = None
+    ) -> None:
+        """Insert or replace ``rows``, one per key, as the given revision or else the next.
+
+        Stored rows that are ``expired`` may be forgotten, now or later.
+        """
         revision = self.next_revision() if revision is None else revision
         if revision and revision % SNAPSHOT_EVERY == 0:
             new = rows.select(*self.changes.schema.names).withColumn("_new", F.lit(True))
             old = self.read(before=revision).withColumn("_new", F.lit(False))
-            rows = last_per_key(new.unionByName(old), self.key, ["_new"])
+            kept = old if expired is None else old.where(~expired)
+            rows = last_per_key(new.unionByName(kept), self.key, ["_new"])
         self.changes.append(rows, revision)
 
+    def superseded(self) -> list[str]:
+        """Folders that neither a reader nor a repeat of the last step needs, for an operator."""
+        revisions = self.changes.revisions()
+        needed_from = _last_snapshot(revisions[:-1])
+        return [self.changes.revision_folder(n).path for n in revisions if n < needed_from]
+
     def add(self, increments: DataFrame, revision: int) -> None:
         """Add each non-key column of ``increments`` to the stored value, 0 for a new key."""
         amounts = [name for name in increments.columns if name not in self.key]
@@ -101,7 +117,7 @@ class UpsertTable:
 
     def _current(self, before: int | None, wanted: DataFrame | None) -> DataFrame:
         revisions = [n for n in self.changes.revisions() if before is None or n < before]
-        snapshot = max((n for n in revisions if n % SNAPSHOT_EVERY == 0), default=0)
+        snapshot = _last_snapshot(revisions)
         revisions = [n for n in revisions if n >= snapshot]
         rows = self.changes.read_revisions(revisions)
         if revisions and wanted is not None:
@@ -109,3 +125,7 @@ class UpsertTable:
         if len(revisions) > 1:
             rows = last_per_key(rows, self.key, [REVISION])
         return rows.drop(REVISION)
+
+
+def _last_snapshot(revisions: Sequence[int]) -> int:
+    return max((n for n in revisions if n % SNAPSHOT_EVERY == 0), default=0)

@@ -4,12 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.storage.files import Folder
 
-_run_folders: dict[tuple[str, str], str] = {}
+_run_folders: dict[tuple[str, str], Folder] = {}
+_short_lived: ContextVar[list[Folder] | None] = ContextVar("short_lived", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -17,16 +19,35 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     shared = _shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)
     if run not in _run_folders:
-        _run_folders[run] = Folder(spark, shared).make_temporary("kerbline").path
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex[:12]}"
+        _run_folders[run] = Folder(spark, shared).make_temporary("kerbline")
+    return (_run_folders[run] / f"{label}-{uuid.uuid4().hex[:12]}").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and read them back, which cuts their lineage."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Folder(spark, scratch_path(spark, "step"))
+    rows.write.parquet(folder.path)
+    if (written := _short_lived.get()) is not None:
+        written.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived_steps() -> Iterator[None]:
+    """Remove what :func:`materialize` writes within the block when the block ends.
+
+    A streaming job would otherwise pile up the steps of every batch for as long as it runs.
+    """
+    written: list[Folder] = []
+    outer = _short_lived.set(written)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in written:
+            system, location = folder.resolve()
+            system.delete(location, True)
 
 
 @contextmanager

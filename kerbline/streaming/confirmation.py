@@ -1,90 +1,104 @@
-"""Matching the live log with the stream of table inserts, to see that records are stored in time."""
+"""Matching the live log with the stream of table inserts, to see that records are stored in time.
+
+Spark's join of two streams would give all copies of a recurring id to one task, and would fall
+silent along with the inserts, just when the ingest is down. So the streams are joined batch by
+batch, with hot ids spread out, and time passes with the log alone.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.functions.times import MINUTE, micros_between, period_of
+from kerbline.functions.times import HOUR, MINUTE, at_micros, micros_between
+from kerbline.operators.joins import attach
+from kerbline.operators.rows import time_span
 from kerbline.operators.validation import valid_records
-from kerbline.schemas import ARRIVAL_ORDER, FLAG, LOG_ORDER, LOG_POSITION, LONG, TEXT, columns
-from kerbline.sources.replay import Replay, play
+from kerbline.parallel import side_by_side
+from kerbline.schemas import FLAG, INSTANT, LOG_ORDER, LOG_POSITION, LOG_RECORD, LONG, TEXT, columns
+from kerbline.sources.replay import Replay
 from kerbline.sources.tables import read_table
-from kerbline.storage.scratch import scratch_path
-from kerbline.streaming.sinks import append_to_folder, has_progress
+from kerbline.storage.revised import BatchTable, UpsertTable
+from kerbline.storage.scratch import cached, scratch_path
+from kerbline.streaming.sinks import for_each_batch
 
-DEADLINE_MINUTES = 10
-# How far either stream may run behind its own newest time before a row of it is dropped.
-PATIENCE = "2 hours"
+DEADLINE = 10 * MINUTE
+# How long an inserted row may take to appear in the stream of inserts.
+INSERT_PATIENCE = 5 * MINUTE
+# How far a record's log time may lie behind the newest one and still find its insert.
+RECORD_PATIENCE = 2 * HOUR
 
 CONFIRMATION = columns(LOG_POSITION, event_id=TEXT, confirmed=FLAG, delay_us=LONG)
+_RECORD = columns(LOG_POSITION, event_id=TEXT, log_time=INSTANT)
+_INSERT = columns(event_id=TEXT, created_at=INSTANT)
 
 
-def start_store_confirmation(
-    records: DataFrame,
-    inserts: DataFrame,
-    target: str,
-    checkpoint: str,
-    *,
-    keep_running: bool = False,
-) -> StreamingQuery:
-    """Append a verdict for each valid record: was its id stored within ten minutes of its log time?
+class StoreConfirmations:
+    """A verdict for each valid record: was its id stored within ten minutes of its log time?
 
-    A confirmation is written at once. A record is written as unconfirmed when both streams have
-    passed its deadline, so neither running ahead of the other can cause a wrong verdict.
+    A confirmation is written at once, and a miss when the log has moved past the record's deadline.
     """
-    # Joining on the ten-minute period as well spreads the copies of a recurring id over many tasks.
-    deadline = DEADLINE_MINUTES * MINUTE
-    logged = (
-        valid_records(records)
-        .select(*LOG_ORDER, "event_id", "log_time", period_of("log_time", deadline).alias("period"))
-        .withWatermark("log_time", PATIENCE)
-    )
-    own_period = period_of("created_at", deadline)
-    stored = (
-        inserts.where(F.col("created_at").isNotNull())
-        .select(
-            F.col("event_id").alias("stored_id"),
-            "created_at",
-            F.explode(F.array(own_period - 1, own_period)).alias("confirms_period"),
-        )
-        .withWatermark("created_at", PATIENCE)
-    )
-    confirms = F.expr(
-        "event_id = stored_id AND period = confirms_period AND created_at >= log_time "
-        f"AND created_at <= log_time + INTERVAL {DEADLINE_MINUTES} MINUTES"
-    )
-    verdicts = logged.join(stored, confirms, "left").select(
-        *LOG_ORDER,
-        "event_id",
-        F.col("created_at").isNotNull().alias("confirmed"),
-        micros_between("log_time", "created_at").alias("delay_us"),
-    )
-    return append_to_folder(verdicts, target, checkpoint, keep_running=keep_running)
-
-
-def read_confirmations(spark: SparkSession, target: str, checkpoint: str) -> DataFrame:
-    """The verdicts of a stopped job; records that its state still waits on count as unconfirmed."""
-    verdicts = spark.read.schema(CONFIRMATION).parquet(target)
-    if not has_progress(spark, checkpoint):
-        return verdicts
-    held = spark.read.format("statestore").option("joinSide", "left").load(checkpoint)
-    waiting = (
-        held.select("value.*")
-        .join(verdicts, LOG_ORDER, "left_anti")
-        .select(*LOG_ORDER, "event_id", F.lit(False).alias("confirmed"))
-    )
-    return verdicts.unionByName(waiting, allowMissingColumns=True)
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.verdicts = BatchTable(spark, f"{path}/verdicts", CONFIRMATION)
+        # Each revision holds all the records that still wait after its batch.
+        self._waiting = BatchTable(spark, f"{path}/waiting", _RECORD)
+        self._inserts = UpsertTable(spark, f"{path}/inserts", _INSERT, ["event_id"])
+
+    def follow(
+        self, records: DataFrame, inserts: DataFrame, checkpoint: str, *, keep_running: bool = False
+    ) -> StreamingQuery:
+        """Judge a stream of log records by a stream of the event table's new rows."""
+        logged = valid_records(records).select(*_RECORD.names)
+        both = logged.unionByName(inserts.select(*_INSERT.names).dropna(), allowMissingColumns=True)
+        return for_each_batch(both, self._advance, checkpoint, keep_running=keep_running)
+
+    def read(self, final: bool = False) -> DataFrame:
+        """The verdicts so far. If the streams are ``final``, records that still wait are misses."""
+        verdicts = self.verdicts.read()
+        if not final:
+            return verdicts
+        waiting = self._waiting.read_revisions(self._waiting.revisions()[-1:])
+        misses = waiting.select(*LOG_ORDER, "event_id", F.lit(False).alias("confirmed"))
+        return verdicts.unionByName(misses, allowMissingColumns=True)
+
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            now = time_span(batch, "log_time").last
+            too_old = F.col("created_at") < at_micros(now - RECORD_PATIENCE)
+            new_inserts = batch.select(*_INSERT.names).dropna()
+            carried = self._waiting.read_revisions([batch_id - 1] if batch_id else [])
+            records = batch.select(*_RECORD.names).dropna().union(carried.select(*_RECORD.names))
+            earlier = self._inserts.lookup(records.select("event_id").distinct(), before=batch_id)
+
+            delay = micros_between("log_time", "created_at")
+            judged = (
+                attach(records, new_inserts.union(earlier), ["event_id"])
+                .withColumn("delay_us", F.when(delay.between(0, DEADLINE), delay))
+                .withColumn("confirmed", F.col("delay_us").isNotNull())
+            )
+            overdue = F.col("log_time") < at_micros(now - DEADLINE - INSERT_PATIENCE)
+            settled = F.col("confirmed") | overdue
+            side_by_side(
+                batch.sparkSession,
+                lambda: self.verdicts.append(judged.where(settled), batch_id),
+                lambda: self._waiting.append(judged.where(~settled), batch_id),
+                lambda: self._inserts.upsert(new_inserts, batch_id, expired=too_old),
+            )
 
 
 def stream_store_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each valid log record whether its event was stored within ten minutes."""
-    target, checkpoint = scratch_path(spark, "verdicts"), scratch_path(spark, "checkpoint")
-    stored = read_table(spark, data_dir, "slot_events").select("event_id", "created_at").dropna()
-    log = Replay(read_table(spark, data_dir, "event_log"), ARRIVAL_ORDER)
-    inserts = Replay(stored, ["created_at", "event_id"])
-    play(
-        lambda: start_store_confirmation(log.stream(), inserts.stream(), target, checkpoint),
-        log,
-        inserts,
-    )
-    return read_confirmations(spark, target, checkpoint)
+    log = read_table(spark, data_dir, "event_log")
+    stored = read_table(spark, data_dir, "slot_events").select(*_INSERT.names).dropna()
+    # Both tables are played on one clock, so that neither stream runs ahead of the other.
+    history = log.unionByName(stored, allowMissingColumns=True)
+    timed = history.withColumn("time", F.coalesce("log_time", "created_at"))
+    replay = Replay(timed, ["time", *LOG_ORDER, "event_id"])
+    is_record = F.col("log_time").isNotNull()
+    records = replay.stream().where(is_record).select(*LOG_RECORD.names)
+    inserts = replay.stream().where(~is_record)
+
+    confirmations = StoreConfirmations(spark, scratch_path(spark, "confirmations"))
+    checkpoint = scratch_path(spark, "checkpoint")
+    replay.play(lambda: confirmations.follow(records, inserts, checkpoint))
+    return confirmations.read(final=True)

@@ -1,7 +1,7 @@
 """End-to-end drills that show on real data, in scratch folders, that a deployment keeps its word."""
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.payloads import lenient_object
@@ -9,7 +9,7 @@ from kerbline.plans.loading import working_copy
 from kerbline.plans.publishing import publish_signals
 from kerbline.schemas import LOG_ORDER, STATUS_ROW, TEXT_LIMITS
 from kerbline.sources.logs import FolderLog
-from kerbline.sources.replay import Replay, play
+from kerbline.sources.replay import Replay
 from kerbline.sources.tables import read_table
 from kerbline.storage.event_table import EventTable
 from kerbline.storage.keyed import DailyTable, quarantine_table
@@ -32,20 +32,21 @@ def ingest_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = quarantine_table(spark, scratch_path(spark, "quarantine"))
     replay = Replay(read_table(spark, data_dir, "event_log"), LOG_ORDER)
     log, checkpoint = FolderLog(replay.path), scratch_path(spark, "checkpoint")
-    stages = _StageMeter(table, quarantine, read_table(spark, data_dir, "slot_events"))
+    stages = _StageMeter(table, quarantine)
     before = stages.measure("before")
 
     def crash(batch: LoadedBatch) -> None:
         raise PlannedCrash(f"Batch {batch.batch_id} is written; its progress is not saved.")
 
     replay.deliver()
+    doomed = start_ingest(spark, log, table, quarantine, checkpoint, after_batch=crash)
     try:
-        start_ingest(spark, log, table, quarantine, checkpoint, after_batch=crash).awaitTermination()
+        doomed.awaitTermination()
     except StreamingQueryException as failure:
         if PlannedCrash.__name__ not in str(failure):
             raise
 
-    play(lambda: start_ingest(spark, log, table, quarantine, checkpoint), replay)
+    replay.play(lambda: start_ingest(spark, log, table, quarantine, checkpoint))
     restarted = stages.measure("restarted")
 
     no_progress = scratch_path(spark, "checkpoint")
@@ -90,19 +91,27 @@ def publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _StageMeter:
-    """Measures the written tables, each time against a snapshot taken at the stage before."""
+    """Measures the written tables, each time against checksums of the rows of the stage before."""
 
-    def __init__(self, table: EventTable, quarantine: DailyTable, snapshot: DataFrame) -> None:
+    def __init__(self, table: EventTable, quarantine: DailyTable) -> None:
         self.table = table
         self.quarantine = quarantine
-        self.snapshot = snapshot
+        self.checksums: DataFrame | None = None
 
     def measure(self, stage: str) -> DataFrame:
-        earlier, self.snapshot = self.snapshot, materialize(self.table.read())
-        changed = earlier.exceptAll(self.snapshot).agg(F.count("*")).scalar()
-        return self.snapshot.agg(
+        events, earlier = self.table.read(), self.checksums
+        self.checksums = materialize(events.select(F.xxhash64(*events.columns).alias("checksum")))
+        changed = F.lit(0).cast("long")
+        if earlier is not None:
+            changed = _row_count(earlier.join(self.checksums, "checksum", "left_anti"))
+        figures = events.agg(
             F.lit(stage).alias("stage"),
             F.count("*").alias("table_rows"),
             F.count_distinct("event_id").alias("distinct_ids"),
-            F.lit(self.quarantine.read().count()).cast("long").alias("quarantined_rows"),
-        ).withColumn("changed_rows", changed)
+        )
+        others = {"quarantined_rows": _row_count(self.quarantine.read()), "changed_rows": changed}
+        return materialize(figures.withColumns(others))
+
+
+def _row_count(rows: DataFrame) -> Column:
+    return rows.agg(F.count("*")).scalar()

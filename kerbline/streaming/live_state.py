@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbline.operators.rows import last_per_key
 from kerbline.operators.slots import last_events
 from kerbline.operators.status import located_status_rows
+from kerbline.parallel import side_by_side
 from kerbline.schemas import FLAG, INSTANT, LONG, SLOT, TEXT, columns
 from kerbline.sources.replay import play_log
 from kerbline.sources.tables import read_table
 from kerbline.storage.revised import UpsertTable
-from kerbline.storage.scratch import cached
+from kerbline.storage.scratch import cached, materialize
 from kerbline.streaming.sinks import for_each_batch, upsert_into
 
 # Which of a slot's status rows is the newest.
@@ -105,12 +106,15 @@ class AvailabilityBoard:
             known = self.slots.lookup(newest, before=revision).select(
                 *SLOT, F.struct(*RECENCY).alias("known"), F.col("occupied").alias("was_occupied")
             )
-            changed = newest.join(known, SLOT).where(F.struct(*RECENCY) > F.col("known"))
-            now, before = _tally(F.col("occupied")), _tally(F.col("was_occupied"))
-            with cached(changed):
-                self.slots.upsert(changed, revision)
-                steps = [F.sum(now[name] - before[name]).alias(name) for name in now]
-                self.lots.add(changed.groupBy("lot_id").agg(*steps), revision)
+            is_newer = F.struct(*RECENCY) > F.col("known")
+            changed = materialize(newest.join(known, SLOT).where(is_newer).drop("known"))
+        now, before = _tally(F.col("occupied")), _tally(F.col("was_occupied"))
+        steps = [F.sum(now[name] - before[name]).alias(name) for name in now]
+        side_by_side(
+            rows.sparkSession,
+            lambda: self.slots.upsert(changed, revision),
+            lambda: self.lots.add(changed.groupBy("lot_id").agg(*steps), revision),
+        )
 
 
 def stream_slot_state(spark: SparkSession, data_dir: str) -> DataFrame:

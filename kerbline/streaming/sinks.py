@@ -12,15 +12,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from kerbline.session import session_defaults
 from kerbline.storage.files import Folder
 from kerbline.storage.revised import UpsertTable
+from kerbline.storage.scratch import short_lived_steps
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# State lives on disk rather than on the heap, and sessions merge before they are shuffled.
+# State lives on disk rather than on the heap and is not read before each write. Sessions merge
+# before they are shuffled.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -34,7 +37,12 @@ def for_each_batch(
     keep_running: bool = False,
 ) -> StreamingQuery:
     """Hand each micro-batch and its id to ``handler``. A batch that fails is handed over again."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handler)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_steps():
+            handler(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     return _start(stream, writer, checkpoint, keep_running)
 
 

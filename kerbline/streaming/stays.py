@@ -16,7 +16,7 @@ from kerbline.operators.rows import time_span
 from kerbline.operators.slots import run_starts
 from kerbline.operators.status import located_status_rows
 from kerbline.schemas import EVENT_ORDER, FLAG, INSTANT, LONG, SLOT, TEXT, columns
-from kerbline.sources.replay import Replay, play, play_log
+from kerbline.sources.replay import Replay, play_log
 from kerbline.sources.tables import read_table
 from kerbline.storage.revised import BatchTable, UpsertTable
 from kerbline.storage.scratch import cached, scratch_path
@@ -143,5 +143,5 @@ def stream_overstay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert for each vehicle parked over 24 hours, playing the stored events in order."""
     target, checkpoint = scratch_path(spark, "alerts"), scratch_path(spark, "checkpoint")
     replay = Replay(read_table(spark, data_dir, "slot_events"), EVENT_ORDER)
-    play(lambda: start_overstay_alerts(replay.stream(), target, checkpoint), replay)
+    replay.play(lambda: start_overstay_alerts(replay.stream(), target, checkpoint))
     return BatchTable(spark, target, OVERSTAY_ALERT).read()
