@@ -3,6 +3,8 @@
 Both work on one observation per lot and hour, so the largest lot has no more rows than any other.
 """
 
+import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,13 +20,12 @@ from kerbline.storage.scratch import materialize
 OUTLOOK_HOURS = 6
 FORECAST_HOURS = 168
 
-# A lot's rhythm from coarse to fine. Each level's mean is drawn towards the level before it, as if
-# that had this many observations: a weekday is seen only once a week and is trusted little.
-_RHYTHM = (
-    (("hour_of_day",), 1),
-    (("hour_of_day", "weekend"), 1),
-    (("hour_of_day", "weekday"), 12),
-)
+# Each mean of a lot's rhythm is drawn towards the next coarser one, as if that had this many
+# observations. A weekday is seen only once a week and is trusted little.
+_HOUR_PRIOR = 1
+_KIND_OF_DAY_PRIOR = 1
+_WEEKDAY_PRIOR = 12
+_KINDS_OF_DAY = ((1, 2, 3, 4, 5), (6, 7))
 
 
 def lot_occupancy_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,49 +69,66 @@ def lot_occupancy_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_rhythm(observed: DataFrame) -> DataFrame:
+    """Learn each lot's usual occupancy from observations with a ``local_hour`` and ``weekday``.
+
+    Gives one row per lot and hour with ``by_weekday``, seven values from Monday on. They are the
+    lot's mean at that hour, refined by kind of day and then by weekday. ``baseline`` is the lot's
+    plain mean. Rows whose ``occupied`` is null teach nothing, but get their place in the result.
+    """
+    weekdays = [day for kind in _KINDS_OF_DAY for day in kind]
+    tallies = []
+    for day in weekdays:
+        seen = F.when(F.col("weekday") == day, F.col("occupied"))
+        tallies += [F.coalesce(F.sum(seen), F.lit(0)).alias(f"sum_{day}")]
+        tallies += [F.count(seen).alias(f"count_{day}")]
+
+    def total(tally: str, days: Sequence[int]) -> Column:
+        return reduce(operator.add, [F.col(f"{tally}_{day}") for day in days])
+
+    def mean(days: Sequence[int], coarser: Column, prior: int) -> Column:
+        return (total("sum", days) + coarser * prior) / (total("count", days) + prior)
+
+    lot = Window.partitionBy("lot_id")
+    lot_sum, lot_count = (F.sum(total(tally, weekdays)).over(lot) for tally in ("sum", "count"))
+    by_hour = mean(weekdays, F.col("baseline"), _HOUR_PRIOR)
+    by_weekday = []
+    for kind in _KINDS_OF_DAY:
+        by_kind = mean(kind, by_hour, _KIND_OF_DAY_PRIOR)
+        by_weekday += [mean([day], by_kind, _WEEKDAY_PRIOR) for day in kind]
+    return (
+        observed.groupBy("lot_id", "local_hour")
+        .agg(*tallies)
+        .withColumn("baseline", F.coalesce(F.try_divide(lot_sum, lot_count), F.lit(0.0)))
+        .select("lot_id", "local_hour", "baseline", F.array(*by_weekday).alias("by_weekday"))
+    )
+
+
 def lot_occupancy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each lot's hourly occupancy for the last week from the weeks before it.
 
-    The model is the lot's mean occupancy by local hour, refined by kind of day and by weekday.
-    ``baseline`` is its plain mean, and ``actual`` what the held-out week really showed.
+    ``predicted`` follows the lot's weekly rhythm, ``baseline`` is its plain mean, and ``actual``
+    what the held-out week really showed.
     """
-    events = read_table(spark, data_dir, "slot_events")
+    events, lots = (read_table(spark, data_dir, name) for name in ("slot_events", "lots"))
     hours = time_span(events).boundaries(HOUR)
     held_out = F.col("hour") >= hours.stop - FORECAST_HOURS
     hour_start, zone = period_start(F.col("hour"), HOUR), F.col("time_zone")
-    lots = read_table(spark, data_dir, "lots")
-    seen = F.when(~held_out, F.col("occupied"))
-    # One row per lot and hour of the week. A clock change can put two held-out hours into one.
-    week = (
+    observed = materialize(
         with_time_zone(hourly_observations(events, hours), lots, drawn_from=lots)
-        .withColumn("hour_of_day", local_hour(hour_start, zone))
+        .withColumn("local_hour", local_hour(hour_start, zone))
         .withColumn("weekday", local_weekday(hour_start, zone))
-        .groupBy("lot_id", "hour_of_day", "weekday")
-        .agg(
-            F.coalesce(F.sum(seen), F.lit(0)).alias("total"),
-            F.count(seen).alias("observations"),
-            F.collect_list(F.when(held_out, F.struct("hour", "occupied"))).alias("held_out"),
-        )
-        .withColumn("weekend", F.col("weekday") >= 6)
+        .drop("time_zone")
     )
-
-    def refine(coarse: Column, level: tuple[tuple[str, ...], int]) -> Column:
-        keys, trust = level
-        alike = Window.partitionBy("lot_id", *keys)
-        total, observations = F.sum("total").over(alike), F.sum("observations").over(alike)
-        return (total + coarse * trust) / (observations + trust)
-
-    lot = Window.partitionBy("lot_id")
-    plain_mean = F.try_divide(F.sum("total").over(lot), F.sum("observations").over(lot))
+    rhythm = weekly_rhythm(observed.withColumn("occupied", F.when(~held_out, F.col("occupied"))))
     return (
-        week.withColumn("baseline", F.coalesce(plain_mean, F.lit(0.0)))
-        .withColumn("predicted", reduce(refine, _RHYTHM, F.col("baseline")))
-        .select("lot_id", F.inline("held_out"), "baseline", "predicted")
+        observed.where(held_out)
+        .join(rhythm, ["lot_id", "local_hour"])
         .select(
             "lot_id",
             hour_start.alias("hour_start"),
             F.col("occupied").alias("actual"),
             "baseline",
-            "predicted",
+            F.element_at("by_weekday", F.col("weekday")).alias("predicted"),
         )
     )

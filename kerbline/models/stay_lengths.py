@@ -1,20 +1,16 @@
-"""Learning how long vehicles stay: predicting it on arrival, and filling in missed exits.
+"""Predicting on arrival how long a vehicle will stay.
 
-Stay lengths span seconds to days, so both models work on their logarithm.
+Stay lengths span seconds to days, so the model works on their logarithm.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.times import HOUR, MINUTE, SECOND, at_micros, local_hour, micros_between
+from kerbline.functions.times import HOUR, SECOND, at_micros, local_hour
 from kerbline.operators.joins import attach
-from kerbline.operators.ordering import following
 from kerbline.operators.register import with_time_zone
 from kerbline.operators.rows import time_span
-from kerbline.operators.slots import in_slot_order, stays
-from kerbline.schemas import SLOT
+from kerbline.operators.slots import stays
 from kerbline.sources.tables import read_table
 from kerbline.storage.scratch import materialize
 
@@ -25,17 +21,6 @@ HELD_OUT = 168 * HOUR
 _GROUPS = ((["lot_id"], 3), (["lot_id", "part_of_day"], 25))
 _HOURS_PER_PART = 3
 
-# Events closer together than this are a sensor stuttering, not vehicles coming and going.
-STUTTER = MINUTE
-
-# The splits of a gap into stay and vacancy that are weighed: the stay's share, even in log-odds.
-_SHARES = [1 / (1 + math.exp(-step / 4)) for step in range(-28, 29)]
-_PHASES = ("stay", "vacancy")
-_FLEET_WEIGHT = 5
-_LEAST_VARIANCE = 0.05
-_SETTLED = 0.01
-_MOST_ITERATIONS = 20
-
 
 def stay_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict on arrival how long each vehicle of the last week stays, from the stays before it.
@@ -79,132 +64,3 @@ def stay_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "actual_seconds",
         F.expm1("typical").alias("predicted_seconds"),
     )
-
-
-def missed_exit_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate when a vehicle left where one ``ENTRY`` follows another with no exit between.
-
-    Such a gap is a stay and then a vacancy, each taken as log-normal per lot. By expectation
-    maximisation, the gaps are split in the light of the lot's lengths and the lengths refitted
-    with the split gaps, until they settle. ``overcounted_us`` is how long the slot was wrongly
-    shown as occupied.
-    """
-    length = micros_between("event_time", "next_time")
-    phase = (
-        F.when(F.col("occupied") & F.col("next_occupied"), "gap")
-        .when(F.col("occupied"), "stay")
-        .when(F.col("next_occupied"), "vacancy")
-    )
-    spans = materialize(
-        in_slot_order(read_table(spark, data_dir, "slot_events"))
-        .scan(next_time=following("event_time"), next_occupied=following("occupied"))
-        .to_frame()
-        .where((length > STUTTER) & phase.isNotNull())
-        .select(
-            "lot_id",
-            phase.alias("phase"),
-            F.log(length / SECOND).alias("log_length"),
-            F.when(phase == "gap", F.struct("event_id", "slot_id", "event_time", "next_time")).alias(
-                "gap"
-            ),
-        )
-    )
-    gaps = spans.where(F.col("phase") == "gap").select("lot_id", "log_length", "gap.*")
-    split = _split_gaps(attach(gaps, _fit_lengths(spans, gaps), ["lot_id"]))
-
-    stay_us = F.round(F.exp("stay_sum") * SECOND).cast("long")
-    return split.select(
-        F.col("event_id").alias("entry_event_id"),
-        *SLOT,
-        F.col("event_time").alias("started_at"),
-        F.col("next_time").alias("next_entry_at"),
-        F.timestamp_micros(F.unix_micros("event_time") + stay_us).alias("estimated_exit_at"),
-        stay_us.alias("estimated_stay_us"),
-        (length - stay_us).alias("overcounted_us"),
-    )
-
-
-def _fit_lengths(spans: DataFrame, gaps: DataFrame) -> DataFrame:
-    """Per lot, the mean and variance of the log length of its stays and of its vacancies."""
-    log_length = F.col("log_length")
-    powers = {"count": 0, "sum": 1, "squares": 2}
-    moments = {
-        f"{phase}_{name}": F.when(F.col("phase") == phase, F.pow(log_length, power))
-        for phase in _PHASES
-        for name, power in powers.items()
-    }
-    # Every lot is lent a few typical lengths, so that one without any whole stay can be fitted too.
-    typical = [
-        F.coalesce(F.avg(moments[f"{phase}_{name}"]), F.avg(F.pow(log_length, power)), F.lit(1.0))
-        for phase in _PHASES
-        for name, power in powers.items()
-    ]
-    lent = dict(zip(moments, spans.agg(*typical).first(), strict=True))
-    observed = materialize(
-        spans.groupBy("lot_id").agg(
-            *[
-                (F.coalesce(F.sum(moment), F.lit(0.0)) + _FLEET_WEIGHT * lent[name]).alias(name)
-                for name, moment in moments.items()
-            ]
-        )
-    )
-    # Gaps of nearly equal length are split alike, which bounds each lot's work per iteration.
-    gap_sizes = materialize(gaps.groupBy("lot_id", F.round(log_length, 1).alias("log_length")).count())
-
-    fit = _means_and_variances(observed)
-    for _ in range(_MOST_ITERATIONS):
-        expected = _split_gaps(gap_sizes.join(fit, "lot_id")).select(
-            "lot_id", *[(F.col(name) * F.col("count")).alias(name) for name in moments]
-        )
-        pooled = observed.unionByName(expected).groupBy("lot_id")
-        earlier = fit.select("lot_id", F.col("stay_mean").alias("earlier_mean"))
-        fit = materialize(_means_and_variances(pooled.agg(*[F.sum(n).alias(n) for n in moments])))
-        moved = F.abs(F.col("stay_mean") - F.col("earlier_mean")) > _SETTLED
-        if fit.join(earlier, "lot_id").where(moved).isEmpty():
-            break
-    return fit
-
-
-def _means_and_variances(moments: DataFrame) -> DataFrame:
-    fitted = []
-    for phase in _PHASES:
-        count = F.col(f"{phase}_count")
-        mean = F.col(f"{phase}_sum") / count
-        variance = F.greatest(F.col(f"{phase}_squares") / count - mean * mean, F.lit(_LEAST_VARIANCE))
-        # Rounded, so that the order in which tasks add up their parts leaves no trace.
-        fitted += [
-            F.round(mean, 4).alias(f"{phase}_mean"),
-            F.round(variance, 4).alias(f"{phase}_variance"),
-        ]
-    return moments.select("lot_id", *fitted)
-
-
-def _split_gaps(gaps: DataFrame) -> DataFrame:
-    """Add the expected moments of the log stay and log vacancy that make up each gap."""
-
-    def weigh(share: Column) -> Column:
-        stay, vacancy = (F.col("log_length") + F.log(part) for part in (share, 1 - share))
-        surprise = sum(
-            F.pow(value - F.col(f"{phase}_mean"), 2) / (2 * F.col(f"{phase}_variance"))
-            for phase, value in zip(_PHASES, (stay, vacancy), strict=True)
-        )
-        return F.struct(stay.alias("stay"), vacancy.alias("vacancy"), surprise.alias("surprise"))
-
-    def weighted_sum(phase: str, power: int) -> Column:
-        def add(total: Column, split: Column) -> Column:
-            return total + F.exp(F.col("_least") - split["surprise"]) * F.pow(split[phase], power)
-
-        return F.aggregate("_splits", F.lit(0.0), add)
-
-    moments = {}
-    for phase in _PHASES:
-        moments[f"{phase}_count"] = F.lit(1.0)
-        moments[f"{phase}_sum"] = weighted_sum(phase, 1) / F.col("_weight")
-        moments[f"{phase}_squares"] = weighted_sum(phase, 2) / F.col("_weight")
-    return (
-        gaps.withColumn("_splits", F.transform(F.lit(_SHARES), weigh))
-        .withColumn("_least", F.array_min("_splits.surprise"))
-        .withColumn("_weight", weighted_sum("stay", 0))
-        .withColumns(moments)
-        .drop("_splits", "_least", "_weight")
-    )

@@ -88,7 +88,8 @@ def _screened(stored: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
 
     Only about as many stored rows as are wanted then enter the shuffle, instead of the whole table.
     """
-    if blocks_for(count) * _row_bytes(BLOCK_COLUMNS) > broadcast_bytes(stored.sparkSession):
+    filter_bytes = blocks_for(count) * _row_bytes(BLOCK_COLUMNS)
+    if filter_bytes > broadcast_bytes(stored.sparkSession) or stored.count() <= count:
         return stored
     probed = KeyFilter.of(wanted, count).broadcast().probe(stored)
     return probed.where("maybe_present").drop("maybe_present")

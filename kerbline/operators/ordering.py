@@ -150,7 +150,8 @@ class Ordered:
 
         carried = {f"_carry_{name}": step for name, step in steps.items()}
         pieces = Window.partitionBy(_HOT).orderBy(_PIECE)
-        carries = (
+        # Written down, so that later scans do not work them out again.
+        carries = materialize(
             self.rows.where(F.col(_HOT).isNotNull())
             .groupBy(_PIECE, _HOT)
             .agg(*[step.summary(F.struct(*self.order)).alias(c) for c, step in carried.items()])

@@ -1,7 +1,7 @@
 """Finding the keys that hold too many rows for one task.
 
-A piece is one task's share of such a key: a core's share of the table, within limits. A key is hot
-from two pieces on. Samples only steer how work is spread over tasks; no result depends on them.
+A key is hot if it holds twice what a task should take: a core's share of the table, within limits.
+It is then worked on in pieces. Samples only steer how work is spread; no result depends on them.
 """
 
 from collections.abc import Sequence
@@ -16,8 +16,10 @@ from kerbline.session import piece_rows
 # whatever the size of the table.
 MAX_PIECES = 50_000
 # Below this, cutting a key takes longer than working through it.
-_LEAST_PIECE_ROWS = 20_000
-_SAMPLES_PER_PIECE = 64
+_LEAST_TASK_ROWS = 20_000
+# Pieces land on tasks by hash. Several to a core even out the luck of that draw.
+_PIECES_PER_CORE = 8
+_SAMPLES_PER_PIECE = 32
 
 KEY_HASH = "_key_hash"
 
@@ -40,9 +42,12 @@ def find_skew(rows: DataFrame, keys: Sequence[str]) -> Skew | None:
     """Count ``rows`` and sample their keys. Gives None if no key is hot."""
     spark = rows.sparkSession
     total = rows.count()
-    core_share = max(total // spark.sparkContext.defaultParallelism, _LEAST_PIECE_ROWS)
-    size = max(min(core_share, piece_rows(spark)), total // MAX_PIECES)
-    if total < 2 * size:
+    core_share = max(total // spark.sparkContext.defaultParallelism, _LEAST_TASK_ROWS)
+    task_rows, size = (
+        max(min(share, piece_rows(spark)), total // MAX_PIECES)
+        for share in (core_share, core_share // _PIECES_PER_CORE)
+    )
+    if total < 2 * task_rows:
         return None
 
     per_piece = min(_SAMPLES_PER_PIECE, size)
@@ -50,7 +55,7 @@ def find_skew(rows: DataFrame, keys: Sequence[str]) -> Skew | None:
     hot_keys = (
         sample.groupBy(key_hash(keys))
         .agg(F.floor(F.count("*") / per_piece).alias("pieces"))
-        .where(F.col("pieces") >= 2)
+        .where(F.col("pieces") * size >= 2 * task_rows)
         .collect()
     )
     return Skew(sample, per_piece, dict(hot_keys)) if hot_keys else None

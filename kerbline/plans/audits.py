@@ -9,7 +9,7 @@ from kerbline.functions.times import iso_text, utc_date
 from kerbline.operators.joins import attach
 from kerbline.operators.rows import with_costly_columns
 from kerbline.operators.status import status_rows
-from kerbline.operators.validation import check_records, rejected
+from kerbline.operators.validation import check_records, first_copies, rejected, valid_records
 from kerbline.schemas import EVENT_VALUES, LOG_ORDER, SLOT, WIRE_FIELDS
 from kerbline.sources.tables import read_log, read_table
 from kerbline.storage.scratch import materialize
@@ -49,6 +49,35 @@ def ingest_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_ignored_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the valid records that the ingest passes over in silence, and what each loses to.
+
+    ``outcome`` is ``already_stored``, or ``duplicate`` of the record at ``kept_partition`` and
+    ``kept_offset``. ``conflicts`` tells whether the record says anything other than the row that
+    is kept, in which case its sender is reusing ids and an event is being lost.
+    """
+    valid = materialize(valid_records(read_log(spark, data_dir)).drop("log_time"))
+    values = EVENT_VALUES.names[1:]
+    firsts, stored = first_copies(valid), read_table(spark, data_dir, "slot_events")
+    from_log = stored["event_time"].isNull()
+    kept = materialize(
+        firsts.join(stored, "event_id", "left").select(
+            "event_id",
+            *[F.coalesce(stored[name], firsts[name]).alias(f"kept_{name}") for name in values],
+            F.when(from_log, F.col("log_partition")).alias("kept_partition"),
+            F.when(from_log, F.col("log_offset")).alias("kept_offset"),
+        )
+    )
+    outcome = F.when(F.col("kept_offset").isNull(), "already_stored").otherwise("duplicate")
+    conflicts = F.greatest(*[F.col(name) != F.col(f"kept_{name}") for name in values])
+    return (
+        attach(valid, kept, ["event_id"])
+        .where("NOT (log_partition <=> kept_partition AND log_offset <=> kept_offset)")
+        .withColumns({"outcome": outcome, "conflicts": conflicts})
+        .select(*LOG_ORDER, "event_id", "outcome", "kept_partition", "kept_offset", "conflicts")
+    )
+
+
 def ingest_normalization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each field of a valid record that is stored otherwise than it was sent."""
     valid = check_records(read_log(spark, data_dir)).where(F.col("reason").isNull())

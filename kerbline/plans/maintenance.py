@@ -36,7 +36,7 @@ def compact(table: EventTable) -> DataFrame:
     """
     table.rewrite(table.read())
     return (
-        table.read_dated()
+        table.read_annotated()
         .groupBy("event_date")
         .agg(
             F.count("*").alias("events"),

@@ -9,7 +9,7 @@ from kerbline.operators.encoding import decode_events, encode_events, stamp_even
 from kerbline.operators.joins import matching
 from kerbline.schemas import LONG, TEXT, WIRE_FIELDS, columns
 from kerbline.sources.logs import FolderLog, Log
-from kerbline.sources.tables import read_table
+from kerbline.sources.tables import read_signals, read_table
 from kerbline.storage.keyed import KeyedTable
 from kerbline.storage.scratch import scratch_path
 
@@ -25,8 +25,11 @@ def publish_signals(
     events again, and the ingest ignores those that it already has.
     """
     outbox = KeyedTable(signals.sparkSession, outbox_path, STAMPED_SIGNAL, ["signal_id"])
+    holds_others = outbox.folder.exists()
     outbox.insert_absent(stamp_events(signals, clock))
-    stamped = matching(outbox.read(), signals.select("signal_id"))
+    stamped = outbox.read()
+    if holds_others:
+        stamped = matching(stamped, signals.select("signal_id"))
     log.publish(encode_events(stamped))
     return stamped
 
@@ -39,7 +42,7 @@ def republish(events: DataFrame, log: Log) -> None:
 def publish_events(spark: SparkSession, data_dir: str, clock: datetime | None = None) -> DataFrame:
     """Publish the waiting signals to a new log and return each as it is read back."""
     log = FolderLog(scratch_path(spark, "log"))
-    signals = read_table(spark, data_dir, "outgoing_signals")
+    signals = read_signals(spark, data_dir)
     stamped = publish_signals(signals, log, scratch_path(spark, "outbox"), clock)
     sent = decode_events(log.read(spark)).join(stamped.select("event_id", "signal_id"), "event_id")
     return sent.select(*STAMPED_SIGNAL.names, "payload")

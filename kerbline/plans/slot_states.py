@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.fields import is_entry
-from kerbline.functions.times import HOUR, SECOND, micros_between
-from kerbline.operators.joins import attach
+from kerbline.functions.times import SECOND, micros_between
 from kerbline.operators.ordering import Ordered, previous, running_max
 from kerbline.operators.register import slot_kinds
 from kerbline.operators.slots import in_slot_order, last_events, slot_runs, starts_run
@@ -14,7 +13,8 @@ from kerbline.sources.tables import read_table
 
 BURST_GAP = 60 * SECOND
 BURST_EVENTS = 5
-SILENT_AFTER = 72 * HOUR
+
+_NORMAL_QUANTILE_95 = 1.96
 
 
 def slot_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,24 +149,26 @@ def slot_flapping_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def slot_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match reporting slots with listed ones: unlisted, never reported, silent or active."""
-    events = read_table(spark, data_dir, "slot_events")
-    reporting = events.groupBy(*SLOT).agg(
-        F.count("*").alias("events"), F.max("event_time").alias("last_event_time")
-    )
-    listed = read_table(spark, data_dir, "slots").select(*SLOT, F.lit(True).alias("listed"))
-    lots = read_table(spark, data_dir, "lots").select("lot_id", F.lit(True).alias("lot_listed"))
-
-    silence = micros_between("last_event_time", events.agg(F.max("event_time")).scalar())
-    finding = (
-        F.when(F.col("listed").isNull(), "unlisted")
-        .when(F.col("events").isNull(), "never_reported")
-        .when(silence > SILENT_AFTER, "silent")
-        .otherwise("active")
-    )
+def sensor_accuracy_by_lot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per lot how often the sensors agree with the attendants, and which way they err.
+
+    Counted are the checks with both a sighting and a sensor reading. ``least_accuracy`` is the
+    lower end of the 95% Wilson interval, by which lots with few checks can be compared fairly.
+    """
+    lots = read_table(spark, data_dir, "slot_checks").select("check_id", "lot_id").distinct()
+    agrees, occupied = F.col("agrees"), F.col("occupied")
+    count, share, z = F.col("checks"), F.col("accuracy"), _NORMAL_QUANTILE_95
+    margin = z * F.sqrt(count * share * (1 - share) + z * z / 4)
     return (
-        attach(reporting.join(listed.distinct(), SLOT, "full"), lots, ["lot_id"])
-        .select(*SLOT, "events", "last_event_time", finding.alias("finding"), "lot_listed")
-        .fillna({"events": 0, "lot_listed": False})
+        slot_state_at_checks(spark, data_dir)
+        .where(agrees.isNotNull())
+        .join(lots, "check_id")
+        .groupBy("lot_id")
+        .agg(
+            F.count("*").alias("checks"),
+            F.count_if(~agrees & occupied).alias("falsely_occupied"),
+            F.count_if(~agrees & ~occupied).alias("falsely_free"),
+            (F.count_if(agrees) / F.count("*")).alias("accuracy"),
+        )
+        .withColumn("least_accuracy", (count * share + z * z / 2 - margin) / (count + z * z))
     )

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from kerbline.functions.times import MINUTE, micros_between
 from kerbline.operators.ordering import Ordered, running_sum
 from kerbline.operators.ranks import at_percentile, with_ranks
+from kerbline.operators.register import slot_kinds
+from kerbline.operators.rows import time_span
 from kerbline.operators.slots import stays
 from kerbline.schemas import SLOT
 from kerbline.sources.tables import read_table
@@ -61,6 +63,32 @@ def top_slots_by_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def slot_kind_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per lot how much each kind of slot is used, to tell where a kind is short or idle.
+
+    Only listed slots that report are counted, each once per kind. ``utilisation`` is the share of
+    the whole history's time for which they were occupied.
+    """
+    events = read_table(spark, data_dir, "slot_events")
+    span = time_span(events)
+    used = _stays_so_far(spark, data_dir).select(*SLOT, "length")
+    slots = (
+        used.unionByName(events.select(*SLOT), allowMissingColumns=True)
+        .groupBy(*SLOT)
+        .agg(F.count("length").alias("stays"), F.sum("length").alias("occupied_us"))
+    )
+    slot_share = F.try_divide(F.coalesce("occupied_us", F.lit(0)), F.lit(span.last - span.first))
+    return (
+        slots.join(slot_kinds(read_table(spark, data_dir, "slots")), SLOT)
+        .groupBy("lot_id", "slot_kind")
+        .agg(
+            F.count("*").alias("reporting_slots"),
+            F.sum("stays").alias("stays"),
+            F.avg(slot_share).alias("utilisation"),
+        )
+    )
+
+
 def stay_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per lot the chance that a vehicle is still parked after a given time.
 

@@ -1,5 +1,7 @@
 """The input tables: one Parquet file or folder per table, side by side in a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.schemas import INPUT_TABLES, LOG_ORDER
@@ -17,15 +19,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's log, for jobs that go on to parse its payloads."""
-    return across_cores(read_table(spark, data_dir, "event_log"))
+    return across_cores(read_table(spark, data_dir, "event_log"), LOG_ORDER)
+
+
+def read_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's waiting signals, for jobs that go on to encode them."""
+    return across_cores(read_table(spark, data_dir, "outgoing_signals"), ["signal_id"])
 
 
-def across_cores(records: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Deal log records out to all cores if their files would leave most of them idle.
+def across_cores(rows: DataFrame, key: Sequence[str], scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to all cores by a unique key, if their files would leave most cores idle.
 
-    Parsing a record costs several times as much as moving it. A log of any real size has enough
-    splits and is never shuffled. For a stream, pass a batch ``scan`` of the same files.
+    Reading or writing JSON costs several times as much as moving a row. A table of any real size
+    has enough splits and is never shuffled. For a stream, pass a batch ``scan`` of the same files.
     """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    splits = (records if scan is None else scan).rdd.getNumPartitions()
-    return records.repartition(cores, *LOG_ORDER) if 2 * splits < cores else records
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, *key) if 2 * splits < cores else rows

@@ -1,5 +1,6 @@
 """The insert-only event table on Parquet.
 
+    generation=N/history/             rows that the table was created with
     generation=N/recent/              files as the ingest appends them
     generation=N/days/event_date=D/   rows that compaction has sorted into their event day
     retired_ids/                      ids of archived events, which must stay refused
@@ -63,19 +64,27 @@ class EventTable:
         if history is None:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in STORED_EVENT]
             history = self.spark.range(0).select(*nulls)
-        staged = self.folder.staging()
-        history.select(*STORED_EVENT.names).write.parquet((staged / "recent").path)
-        (staged / "days").make()
+        staged = self._stage()
+        history.select(*STORED_EVENT.names).write.mode("append").parquet((staged / "history").path)
         staged.move_to(self._generation(0))
 
     def read(self) -> DataFrame:
         """All stored events."""
-        return self.read_dated().drop("event_date")
+        return self.read_annotated().select(*STORED_EVENT.names)
+
+    def read_annotated(self) -> DataFrame:
+        """All stored events, with what the table's layout tells about them.
 
-    def read_dated(self) -> DataFrame:
-        """All stored events with ``event_date``; a filter on it skips other compacted days."""
+        A filter on ``event_date`` skips the files of other compacted days. ``is_new`` marks the
+        rows that were inserted since the table was created or last rewritten.
+        """
         return self._read(self._live())
 
+    def stream_inserts(self) -> DataFrame:
+        """The rows inserted since the table was created, each once, across any rewrites."""
+        folders = f"{self.folder.path}/{_GENERATION}=*/recent"
+        return self.spark.readStream.schema(STORED_EVENT).parquet(folders, recursiveFileLookup=True)
+
     def absent(self, events: DataFrame) -> DataFrame:
         """Those of ``events``, one row per id, whose id was never stored.
 
@@ -103,8 +112,7 @@ class EventTable:
         stay for readers that still use them; :meth:`superseded` lists them.
         """
         current = self._live_number()
-        staged = self.folder.staging()
-        (staged / "recent").make()
+        staged = self._stage()
         dated = events.select(*STORED_EVENT.names, utc_date("event_time").alias("event_date"))
         rows_before = self.read().count()
         write_by_day(dated, (staged / "days").path, "event_date")
@@ -118,13 +126,22 @@ class EventTable:
         """Folders of earlier generations, which an operator may remove once no job reads them."""
         return [self._generation(n).path for n in self.folder.numbered(_GENERATION)[:-1]]
 
+    def _stage(self) -> Folder:
+        staged = self.folder.staging()
+        for part in ("history", "recent", "days"):
+            (staged / part).make()
+        return staged
+
     def _read(self, generation: Folder) -> DataFrame:
-        recent = self.spark.read.schema(STORED_EVENT).parquet(
-            (generation / "recent").path, recursiveFileLookup=True
-        )
+        def unsorted(part: str) -> DataFrame:
+            reader = self.spark.read.schema(STORED_EVENT)
+            rows = reader.parquet((generation / part).path, recursiveFileLookup=True)
+            return rows.withColumn("event_date", utc_date("event_time"))
+
         by_day = self.spark.read.schema(columns(STORED_EVENT, event_date=DATE))
-        return by_day.parquet((generation / "days").path).unionByName(
-            recent.withColumn("event_date", utc_date("event_time"))
+        settled = by_day.parquet((generation / "days").path).unionByName(unsorted("history"))
+        return settled.withColumn("is_new", F.lit(False)).unionByName(
+            unsorted("recent").withColumn("is_new", F.lit(True))
         )
 
     def _generation(self, number: int) -> Folder:

@@ -18,7 +18,7 @@ from kerbline.schemas import FLAG, INSTANT, LOG_ORDER, LOG_POSITION, LOG_RECORD,
 from kerbline.sources.replay import Replay
 from kerbline.sources.tables import read_table
 from kerbline.storage.revised import BatchTable, UpsertTable
-from kerbline.storage.scratch import cached, scratch_path
+from kerbline.storage.scratch import cached, materialize, scratch_path
 from kerbline.streaming.sinks import for_each_batch
 
 DEADLINE = 10 * MINUTE
@@ -65,14 +65,14 @@ class StoreConfirmations:
         with cached(batch):
             now = time_span(batch, "log_time").last
             too_old = F.col("created_at") < at_micros(now - RECORD_PATIENCE)
-            new_inserts = batch.select(*_INSERT.names).dropna()
+            self._inserts.upsert(batch.select(*_INSERT.names).dropna(), batch_id, expired=too_old)
             carried = self._waiting.read_revisions([batch_id - 1] if batch_id else [])
             records = batch.select(*_RECORD.names).dropna().union(carried.select(*_RECORD.names))
-            earlier = self._inserts.lookup(records.select("event_id").distinct(), before=batch_id)
+            stored = materialize(self._inserts.lookup(records.select("event_id").distinct()))
 
             delay = micros_between("log_time", "created_at")
             judged = (
-                attach(records, new_inserts.union(earlier), ["event_id"])
+                attach(records, stored, ["event_id"])
                 .withColumn("delay_us", F.when(delay.between(0, DEADLINE), delay))
                 .withColumn("confirmed", F.col("delay_us").isNotNull())
             )
@@ -82,7 +82,6 @@ class StoreConfirmations:
                 batch.sparkSession,
                 lambda: self.verdicts.append(judged.where(settled), batch_id),
                 lambda: self._waiting.append(judged.where(~settled), batch_id),
-                lambda: self._inserts.upsert(new_inserts, batch_id, expired=too_old),
             )
 
 

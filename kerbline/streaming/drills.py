@@ -10,7 +10,7 @@ from kerbline.plans.publishing import publish_signals
 from kerbline.schemas import LOG_ORDER, STATUS_ROW, TEXT_LIMITS
 from kerbline.sources.logs import FolderLog
 from kerbline.sources.replay import Replay
-from kerbline.sources.tables import read_table
+from kerbline.sources.tables import read_signals, read_table
 from kerbline.storage.event_table import EventTable
 from kerbline.storage.keyed import DailyTable, quarantine_table
 from kerbline.storage.revised import BatchTable
@@ -57,8 +57,7 @@ def ingest_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the waiting signals to one log and trace each through the status job and the ingest."""
     log = FolderLog(scratch_path(spark, "log"))
-    signals = read_table(spark, data_dir, "outgoing_signals")
-    stamped = publish_signals(signals, log, scratch_path(spark, "outbox"))
+    stamped = publish_signals(read_signals(spark, data_dir), log, scratch_path(spark, "outbox"))
 
     shown = BatchTable(spark, scratch_path(spark, "status"), STATUS_ROW)
     table = EventTable(spark, scratch_path(spark, "events"))
