@@ -22,11 +22,8 @@ def reports() -> dict[str, Report]:
     for package in _REPORT_PACKAGES:
         for listed in pkgutil.iter_modules([str(_HOME / package)], f"kerbline.{package}."):
             module = importlib.import_module(listed.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                signature = inspect.signature(function)
-                required = [p.name for p in signature.parameters.values() if p.default is p.empty]
-                takes_folder = required == ["spark", "data_dir"]
-                if takes_folder and signature.return_annotation is DataFrame and name[0] != "_":
+            for name, function in inspect.getmembers(module, _is_report):
+                if function.__module__ == module.__name__:
                     found[name] = function
     return dict(sorted(found.items()))
 
@@ -54,6 +51,14 @@ def with_shared_views(query: str) -> str:
     return f"WITH {views}\nSELECT * FROM (\n{query})"
 
 
+def _is_report(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    required = [name for name, each in signature.parameters.items() if each.default is each.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 @cache
 def _shared_views() -> dict[str, str]:
     return {file.stem: file.read_text("utf-8") for file in _HOME.glob("operators/sql/*.sql")}

@@ -1,57 +1,44 @@
 """The command line: one subcommand per job. Run ``python -m kerbline --help``."""
 
 import argparse
-import json
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline import commands
 from kerbline.catalog import reports
-from kerbline.operators.commits import TABLE_WRITER, group_position
-from kerbline.plans import loading, maintenance, publishing, recovery
-from kerbline.schemas import GROUP_COMMIT, INPUT_TABLES
+from kerbline.operators.commits import TABLE_WRITER
+from kerbline.plans.maintenance import RETENTION
 from kerbline.session import build_session
 from kerbline.sources.logs import open_log
-from kerbline.storage.database import Database, DatabaseEventTable
-from kerbline.storage.event_table import EventStore, EventTable
-from kerbline.storage.keyed import quarantine_table
-from kerbline.storage.revised import BatchTable
-from kerbline.streaming import ingest, live_state, status, stays, windows
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
-LIVE_VIEWS = {
-    "status-archive": status.start_status_archive,
-    "distinct-events": status.start_distinct_events,
-    "window-counts": windows.start_window_counts,
-    "sliding-arrivals": windows.start_sliding_arrivals,
-    "reject-rates": windows.start_reject_rates,
-    "feed-sessions": windows.start_feed_sessions,
-    "slot-states": live_state.start_slot_states,
-    "completed-stays": stays.start_completed_stays,
-}
-
 _OPTIONS = {
     "--log": {"required": True, "type": open_log, "help": "kafka://host:port/topic or a folder"},
     "--table": {"required": True, "help": "the event table's folder"},
     "--store": {"required": True, "help": "the event table's folder, or a jdbc: address"},
+    "--database": {"required": True, "help": "jdbc: address of a database with an event table"},
     "--credentials": {"type": Path, "help": "JSON file of JDBC properties, such as the user"},
     "--quarantine": {"required": True, "help": "folder for refused records"},
     "--checkpoint": {"required": True, "help": "folder in which the job saves its progress"},
-    "--keep-running": {"action": "store_true", "help": "follow the log instead of draining it"},
+    "--keep-running": {"action": "store_true", "help": "follow the input instead of draining it"},
     "--start": {"choices": ["earliest", "latest"], "default": "latest"},
     "--strict-time": {"action": "store_true", "help": "fail on an unreadable event time"},
     "--take-over": {"metavar": "COMMITS", "help": "start at a group's committed positions"},
+    "--progress": {"help": "folder for a report on each batch; needs a table in a folder"},
     "--commits": {"required": True, "help": "Parquet table of the reader groups' commits"},
     "--group": {"default": TABLE_WRITER, "help": "the reader group (default: %(default)s)"},
     "--signals": {"required": True, "help": "Parquet table of signals to send"},
     "--outbox": {"required": True, "help": "folder that keeps each signal's id and time"},
     "--rows": {"required": True, "help": "Parquet table of hand-entered rows"},
+    "--slots": {"required": True, "help": "Parquet table of the installed slots"},
+    "--lots": {"required": True, "help": "Parquet table of the lots"},
+    "--repairs": {"required": True, "help": "folder that notes the repaired records"},
     "--archive": {"required": True, "help": "the archive's folder"},
-    "--days": {"type": int, "default": maintenance.RETENTION.days, "help": "days to keep live"},
-    "--target": {"required": True, "help": "folder that the view is written to"},
+    "--days": {"type": int, "default": RETENTION.days, "help": "days to keep live"},
+    "--target": {"required": True, "help": "folder that the job keeps current"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--output": {"help": "new folder for the result; without it the first rows are shown"},
 }
@@ -71,137 +58,43 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("kerbline", description="Jobs for parking-slot events.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(name: str, run: Command, options: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
         return command
 
     store = "--store --credentials"
-    stream = "--log --checkpoint --keep-running"
-    add("setup", _setup, store)
-    add("publish", _publish, "--signals --log --outbox")
-    add("status", _status, f"{stream} --start --strict-time")
-    add("ingest", _ingest, f"{stream} {store} --quarantine --take-over --group")
-    add("backfill", _backfill, f"--log {store} --quarantine")
-    add("insert", _insert, "--rows --table --output")
-    add("recover", _recover, "--log --commits --group --table --output")
-    add("republish", _republish, "--table --log")
-    add("archive", _archive, "--log --archive")
-    add("compact", _compact, "--table --output")
-    add("retire", _retire, "--table --archive --days --output")
-    add("live", _live, f"{stream} --target").add_argument("view", choices=LIVE_VIEWS)
-
-    report = add("report", _report, "--data --output")
-    report.add_argument("name", choices=reports(), metavar="name")
+    stream = "--checkpoint --keep-running"
+    loading = f"--log {store} --quarantine"
+    add("setup", commands.set_up, store)
+    add("publish", commands.publish, "--signals --log --outbox")
+    add("status", commands.show_status, f"--log {stream} --start --strict-time")
+    add("ingest", commands.ingest_log, f"{loading} {stream} --take-over --group --progress")
+    add("backfill", commands.backfill, loading)
+    add("insert", commands.insert, "--rows --table --output")
+    add("import", commands.import_database, "--database --credentials --table")
+
+    add("recover", commands.recover, "--log --commits --group --table --output")
+    add("repair", commands.repair, "--log --quarantine --table --repairs --output")
+    add("republish", commands.republish, "--table --log")
+    add("archive", commands.archive, "--log --archive")
+    add("compact", commands.compact, "--table --output")
+    add("retire", commands.retire, "--table --archive --days --output")
+
+    live = add("live", commands.keep_view, f"--log --target {stream}")
+    live.add_argument("view", choices=commands.LIVE_VIEWS)
+    add("board", commands.keep_board, f"--log --table --slots --lots --target {stream}")
+    add("overstays", commands.alert_overstays, f"--table --target {stream}")
+    add("confirm", commands.confirm_storage, f"--log --table --target {stream}")
+    add("summarise", commands.keep_summaries, f"--table --target {stream}")
+
+    listed = reports()
+    report = add("report", commands.report, "--data --output")
+    report.add_argument("name", choices=listed, metavar="name")
     report.formatter_class = argparse.RawDescriptionHelpFormatter
-    report.epilog = "\n".join(f"{n}: {job.__doc__.splitlines()[0]}" for n, job in reports().items())
+    report.epilog = "\n".join(f"{n}: {job.__doc__.splitlines()[0]}" for n, job in listed.items())
     return parser
-
-
-def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Create the event table with its starter row, unless it exists."""
-    loading.set_up_table(spark, _store(spark, args))
-
-
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stamp signals with an id and a time and send them to the log."""
-    signals = _read(spark, args.signals, "outgoing_signals")
-    publishing.publish_signals(signals, args.log, args.outbox)
-
-
-def _status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the log's records as events with an occupied flag."""
-    status.start_status_job(
-        spark,
-        args.log,
-        args.checkpoint,
-        start=args.start,
-        strict_time=args.strict_time,
-        keep_running=args.keep_running,
-    ).awaitTermination()
-
-
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stream the log into the event table, each valid event once."""
-    handover = {}
-    if args.take_over:
-        own_commits = BatchTable(spark, f"{args.checkpoint}/group_offsets", GROUP_COMMIT)
-        handover = {
-            "start": group_position(_read(spark, args.take_over, "group_offsets"), args.group),
-            "after_batch": ingest.position_committer(own_commits, args.group),
-        }
-    ingest.start_ingest(
-        spark,
-        args.log,
-        _store(spark, args),
-        quarantine_table(spark, args.quarantine),
-        args.checkpoint,
-        keep_running=args.keep_running,
-        **handover,
-    ).awaitTermination()
-
-
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load all that the log holds into the event table in one batch."""
-    store = _store(spark, args)
-    store.create()
-    loading.load_records(args.log.read(spark), store, quarantine_table(spark, args.quarantine))
-
-
-def _insert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Insert hand-entered rows under the table's constraints and report on each."""
-    return loading.insert_rows(_read(spark, args.rows, "manual_rows"), EventTable(spark, args.table))
-
-
-def _recover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Insert the events that a reader group has read past but never stored."""
-    commits, table = _read(spark, args.commits, "group_offsets"), EventTable(spark, args.table)
-    return recovery.recover_lost_events(args.log.read(spark), commits, table, args.group)
-
-
-def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Send the stored history to a log."""
-    publishing.republish(EventTable(spark, args.table).read(), args.log)
-
-
-def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the log's records to an archive split by day."""
-    maintenance.archive_log(args.log.read(spark), args.archive)
-
-
-def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Rewrite the event table into few files per event day."""
-    return maintenance.compact(EventTable(spark, args.table))
-
-
-def _retire(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Move old events to an archive, keeping every slot's state."""
-    table = EventTable(spark, args.table)
-    return maintenance.retire_old_events(table, args.archive, timedelta(days=args.days))
-
-
-def _live(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a view of the log current in a folder."""
-    records = args.log.stream(spark, args.checkpoint)
-    start = LIVE_VIEWS[args.view]
-    start(records, args.target, args.checkpoint, keep_running=args.keep_running).awaitTermination()
-
-
-def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a report over a folder of input tables, which it leaves unchanged."""
-    return reports()[args.name](spark, args.data)
-
-
-def _store(spark: SparkSession, args: argparse.Namespace) -> EventStore:
-    if not args.store.startswith("jdbc:"):
-        return EventTable(spark, args.store)
-    credentials = json.loads(args.credentials.read_text("utf-8")) if args.credentials else {}
-    return DatabaseEventTable(spark, Database(args.store, credentials))
-
-
-def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
-    return spark.read.schema(INPUT_TABLES[table]).parquet(path)

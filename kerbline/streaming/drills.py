@@ -39,7 +39,7 @@ def ingest_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         raise PlannedCrash(f"Batch {batch.batch_id} is written; its progress is not saved.")
 
     replay.deliver()
-    doomed = start_ingest(spark, log, table, quarantine, checkpoint, after_batch=crash)
+    doomed = start_ingest(spark, log, table, quarantine, checkpoint, after_batch=[crash])
     try:
         doomed.awaitTermination()
     except StreamingQueryException as failure:

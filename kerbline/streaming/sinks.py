@@ -4,6 +4,7 @@ By default a query drains what its source holds and stops, which suits a schedul
 ``keep_running`` it follows the source until it is stopped. Either resumes from its checkpoint.
 """
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# A query copies the session's settings as it starts, so queries start one at a time.
+_starting = threading.Lock()
 
 
 def for_each_batch(
@@ -81,5 +84,5 @@ def _start(
         writer = writer.trigger(availableNow=True)
     # A checkpoint keeps its number of state partitions for good, so size it to the cluster.
     state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with session_defaults(spark, _STREAM_DEFAULTS | state_partitions):
+    with _starting, session_defaults(spark, _STREAM_DEFAULTS | state_partitions):
         return writer.option("checkpointLocation", checkpoint).start()

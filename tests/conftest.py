@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from kerbline.session import BROADCAST_BYTES, PIECE_ROWS, build_session, session_defaults
+from kerbline.session import BROADCAST_BYTES, PIECE_ROWS, build_session
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Australia/Adelaide",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
     }
     session = build_session("kerbline-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -55,8 +55,14 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def as_if_huge(spark):
-    """Make small tables take the paths meant for huge ones: keys are cut, nothing is broadcast."""
-    with session_defaults(spark, {PIECE_ROWS: "20", BROADCAST_BYTES: "0"}):
-        yield
+@pytest.fixture(scope="session")
+def huge_spark(spark):
+    """A session in which small tables take the paths meant for huge ones.
+
+    Keys are cut into pieces of 20 rows, and no side of a join is small enough to broadcast.
+    """
+    session = spark.newSession()
+    session.conf.set(PIECE_ROWS, "20")
+    session.conf.set(BROADCAST_BYTES, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session

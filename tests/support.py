@@ -1,5 +1,8 @@
 """Building small inputs and comparing results. All events built here are made up for the tests."""
 
+import collections
+import contextlib
+import io
 import json
 import math
 import uuid
@@ -46,6 +49,12 @@ def record(offset, payload, partition=0, log_time=START):
     return dict(zip(LOG_RECORD.names, (partition, offset, log_time, payload), strict=True))
 
 
+def sensed(offset, event_type, time, slot="A1", lot="L1", log_time=None):
+    """The log record of a valid event that takes its id from the offset."""
+    sent = wire(offset, event_type=event_type, timestamp=time.isoformat(), slot_id=slot, lot_id=lot)
+    return record(offset, sent, log_time=log_time or time)
+
+
 def event(number, event_type="ENTRY", time=START, slot="A1", lot="L1", created_at=None):
     """A row of the event table."""
     return {
@@ -89,8 +98,29 @@ def rows_of(result):
     return result.toArrow().to_pylist()
 
 
+def values_of(result, *names):
+    """Some columns of a Spark result, sorted: plain values for one column, else tuples."""
+    rows = [tuple(row.values()) for row in rows_of(result.select(*names))]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] for row in rows] if len(names) == 1 else rows
+
+
+def plan_of(result):
+    """The physical plan of a Spark result as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def grouped(rows, key):
+    groups = collections.defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return groups
+
+
 def sql_rows(data_dir, query):
-    """The rows that DuckDB gives for a query over a data folder, in the form of :func:`rows_of`."""
+    """The rows that DuckDB gives for a query over a data folder, as :func:`rows_of` would."""
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
