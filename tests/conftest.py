@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from kerbline.session import BROADCAST_BYTES, PIECE_ROWS, build_session
+from kerbline.storage.event_table import EventTable
+from kerbline.storage.keyed import quarantine_table
 from tests.awkward_data import awkward_tables
-from tests.support import write_tables
+from tests.support import Feed, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +68,25 @@ def huge_spark(spark):
     session.conf.set(BROADCAST_BYTES, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    """An event table that is not created yet."""
+    return EventTable(spark, tmp_path / "events")
+
+
+@pytest.fixture
+def quarantine(spark, tmp_path):
+    return quarantine_table(spark, tmp_path / "quarantine")
+
+
+@pytest.fixture
+def checkpoint(tmp_path):
+    return str(tmp_path / "checkpoint")
+
+
+@pytest.fixture
+def feed(tmp_path):
+    """An empty log in a folder."""
+    return Feed(tmp_path / "log")

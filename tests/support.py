@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from kerbline.schemas import INPUT_TABLES, LOG_RECORD
+from kerbline.sources.logs import FolderLog
 from kerbline.sources.tables import table_path
 
 START = datetime(2025, 3, 29, tzinfo=UTC)
@@ -83,10 +84,21 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
-def append_file(folder, rows, schema=LOG_RECORD):
-    """Add one more file of rows to a folder that a stream follows."""
-    folder.mkdir(exist_ok=True)
-    write_file(folder / f"{len(list(folder.iterdir())):04}.parquet", rows, schema)
+class Feed:
+    """A folder that a stream follows, to which a test adds one file of rows at a time."""
+
+    def __init__(self, folder, schema=LOG_RECORD):
+        folder.mkdir()
+        self.folder = folder
+        self.schema = schema
+        self.log = FolderLog(str(folder))
+
+    def add(self, *rows):
+        number = len(list(self.folder.iterdir()))
+        write_file(self.folder / f"{number:04}.parquet", list(rows), self.schema)
+
+    def stream(self, spark):
+        return spark.readStream.schema(self.schema).parquet(str(self.folder))
 
 
 def table_rows(data_dir, name):
