@@ -123,7 +123,7 @@ class Ordered:
         order: Sequence[str],
         drawn_from: DataFrame | None = None,
     ) -> Ordered:
-        """Order ``rows`` by columns that are never null and, within a key, tell all rows apart.
+        """Order ``rows`` by columns that tell all rows of a key apart. Keys are never null.
 
         Without keys, all rows are in one order.
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.session import piece_rows
+from kerbline.session import cores, piece_rows
 
 # Pieces grow with the table beyond this many, which bounds every sample, cut list and hot-key list
 # whatever the size of the table.
@@ -42,7 +42,7 @@ def find_skew(rows: DataFrame, keys: Sequence[str]) -> Skew | None:
     """Count ``rows`` and sample their keys. Gives None if no key is hot."""
     spark = rows.sparkSession
     total = rows.count()
-    core_share = max(total // spark.sparkContext.defaultParallelism, _LEAST_TASK_ROWS)
+    core_share = max(total // cores(spark), _LEAST_TASK_ROWS)
     task_rows, size = (
         max(min(share, piece_rows(spark)), total // MAX_PIECES)
         for share in (core_share, core_share // _PIECES_PER_CORE)

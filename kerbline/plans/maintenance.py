@@ -34,7 +34,7 @@ def compact(table: EventTable) -> DataFrame:
 
     ``late_events`` counts the rows that were stored on a later day than they happened.
     """
-    table.rewrite(table.read())
+    table.rewrite()
     return (
         table.read_annotated()
         .groupBy("event_date")
@@ -49,27 +49,28 @@ def compact(table: EventTable) -> DataFrame:
     )
 
 
-def retire_old_events(table: EventTable, archive_path: str, keep: timedelta = RETENTION) -> DataFrame:
+def retire_old_events(
+    table: EventTable, archive_path: str, keep: timedelta = RETENTION
+) -> DataFrame:
     """Move events that are more than ``keep`` behind the newest to an archive; report per lot.
 
     A slot's last event stays however old it is, because it holds the slot's state. The table goes
-    on refusing the archived ids. Both are written before the table shrinks, so a run that is
+    on refusing the archived ids. The archive is written before the table shrinks, so a run that is
     interrupted at any point loses nothing and is completed by the next.
     """
     archive = DailyTable(
         table.spark, archive_path, STORED_EVENT, ["event_id"], "event_time", "event_date"
     )
-    events = table.read()
-    cutoff = at_micros(time_span(events).last - keep // timedelta(microseconds=1))
+    cutoff = at_micros(time_span(table.read()).last - keep // timedelta(microseconds=1))
     is_old = F.col("event_time") < cutoff
 
-    states = materialize(last_events(events).where(is_old).select("event_id"))
-    expired = events.where(is_old).join(states, "event_id", "left_anti")
-    if not expired.isEmpty():
-        archive.insert_absent(expired)
-        table.retired_ids.insert_absent(expired)
-        kept_for_state = events.where(is_old).join(states, "event_id", "left_semi")
-        table.rewrite(events.where(~is_old).unionByName(kept_for_state))
+    def archive_expired(events: DataFrame) -> DataFrame:
+        old = events.where(is_old)
+        states = materialize(last_events(events).where(is_old).select("event_id"))
+        archive.insert_absent(old.join(states, "event_id", "left_anti"))
+        return events.where(~is_old).unionByName(old.join(states, "event_id", "left_semi"))
+
+    table.rewrite(keep=archive_expired)
     return _retention_report(table.read(), archive.read(), is_old)
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 PIECE_ROWS = "spark.kerbline.pieceRows"
 BROADCAST_BYTES = "spark.kerbline.broadcastBytes"
 
+_LEAST_ELASTIC_CORES = 200
+
 # Fixed when the session starts. Call-site capture triples the time it takes to build a plan.
 _STATIC_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -47,6 +49,17 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def cores(spark: SparkSession) -> int:
+    """How many tasks to plan for. A cluster that grows on demand may have no executor yet."""
+    grows = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(spark.sparkContext.defaultParallelism, _LEAST_ELASTIC_CORES if grows else 1)
+
+
 def piece_rows(spark: SparkSession) -> int:
     """The most rows of a hot key that one task should take."""
     return int(spark.conf.get(PIECE_ROWS, "2000000"))

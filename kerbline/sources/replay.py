@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.schemas import ARRIVAL_ORDER
+from kerbline.session import cores
 from kerbline.sources.tables import read_table
 from kerbline.storage.files import Folder
 from kerbline.storage.scratch import scratch_path
@@ -28,8 +29,7 @@ class Replay:
     def __init__(self, rows: DataFrame, order: Sequence[str], deliveries: int = 2) -> None:
         spark = rows.sparkSession
         total = rows.count()
-        cores = spark.sparkContext.defaultParallelism
-        files = max(1, min(cores, total // (deliveries * _LEAST_ROWS_PER_FILE)))
+        files = max(1, min(cores(spark), total // (deliveries * _LEAST_ROWS_PER_FILE)))
         deliveries = max(deliveries, -(-total // (files * _MOST_ROWS_PER_FILE)))
 
         home = Folder(spark, scratch_path(spark, "replay"))

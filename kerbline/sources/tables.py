@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.schemas import INPUT_TABLES, LOG_ORDER
+from kerbline.session import cores
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,6 +34,6 @@ def across_cores(rows: DataFrame, key: Sequence[str], scan: DataFrame | None = N
     Reading or writing JSON costs several times as much as moving a row. A table of any real size
     has enough splits and is never shuffled. For a stream, pass a batch ``scan`` of the same files.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = cores(rows.sparkSession)
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores, *key) if 2 * splits < cores else rows
+    return rows.repartition(tasks, *key) if 2 * splits < tasks else rows

@@ -1,14 +1,15 @@
 """The insert-only event table on Parquet.
 
     generation=N/history/             rows that the table was created with
-    generation=N/recent/              files as the ingest appends them
     generation=N/days/event_date=D/   rows that compaction has sorted into their event day
-    retired_ids/                      ids of archived events, which must stay refused
+    generation=N/ids/                 the ids of all those rows, and of rows that were retired
+    generation=N/recent/              files as the ingest appends them
 
 Only the greatest generation is live. Compaction and retention write the next one beside it, so an
 interrupted rewrite changes nothing. One job may write to a table at a time.
 """
 
+from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.times import utc_date
 from kerbline.operators.joins import absent_from
+from kerbline.parallel import side_by_side
 from kerbline.schemas import DATE, INSTANT, LOG_POSITION, STORED_EVENT, TEXT, columns
 from kerbline.storage.files import Folder
-from kerbline.storage.keyed import KeyedTable, record_table, write_by_day
+from kerbline.storage.id_index import read_id_index, write_id_index
+from kerbline.storage.keyed import record_table, write_by_day
 from kerbline.storage.scratch import cached
 
 _GENERATION = "generation"
@@ -48,9 +51,6 @@ class EventTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.retired_ids = KeyedTable(
-            spark, f"{self.folder.path}/retired_ids", columns(event_id=TEXT), ["event_id"]
-        )
 
     @property
     def recent_path(self) -> str:
@@ -65,7 +65,12 @@ class EventTable:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in STORED_EVENT]
             history = self.spark.range(0).select(*nulls)
         staged = self._stage()
-        history.select(*STORED_EVENT.names).write.mode("append").parquet((staged / "history").path)
+        rows = history.select(*STORED_EVENT.names)
+        side_by_side(
+            self.spark,
+            lambda: rows.write.mode("append").parquet((staged / "history").path),
+            lambda: write_id_index(rows.select("event_id"), staged / "ids"),
+        )
         staged.move_to(self._generation(0))
 
     def read(self) -> DataFrame:
@@ -88,13 +93,10 @@ class EventTable:
     def absent(self, events: DataFrame) -> DataFrame:
         """Those of ``events``, one row per id, whose id was never stored.
 
-        Every day is searched, because a repeated id may come with any time. Only the id column is
-        read.
+        All ids are searched, because a repeated id may come with any time. However many the events
+        are, only the ids inserted since the last rewrite can need a shuffle.
         """
-        ids = self.read().select("event_id")
-        if self.retired_ids.folder.exists():
-            ids = ids.union(self.retired_ids.read())
-        return absent_from(events, ids, ["event_id"])
+        return absent_from(events, ["event_id"], *self._ids(self._live()))
 
     def append(self, events: DataFrame) -> None:
         """Append events that are known to be absent."""
@@ -105,22 +107,28 @@ class EventTable:
         with cached(events.select(*STORED_EVENT.names)) as candidates:
             self.append(self.absent(candidates))
 
-    def rewrite(self, events: DataFrame) -> None:
-        """Replace the table's content by ``events``, laid out in few files per event day.
+    def rewrite(self, keep: Callable[[DataFrame], DataFrame] = lambda events: events) -> None:
+        """Lay out the stored events that ``keep`` selects in few files per event day.
 
-        The new files are read back and compared with ``events`` before they go live. The old ones
-        stay for readers that still use them; :meth:`superseded` lists them.
+        The ids of the others stay refused. The new files are read back and compared with the kept
+        events before they go live. The old ones stay for readers that still use them;
+        :meth:`superseded` lists them.
         """
-        current = self._live_number()
-        staged = self._stage()
-        dated = events.select(*STORED_EVENT.names, utc_date("event_time").alias("event_date"))
-        rows_before = self.read().count()
-        write_by_day(dated, (staged / "days").path, "event_date")
-        if _fingerprint(self._read(staged)) != _fingerprint(events):
-            raise RewriteError(f"The rows written to {staged.path} differ from those given.")
-        if self.read().count() != rows_before:
+        number = self._live_number()
+        current, staged = self._generation(number), self._stage()
+        stored = self._read(current).drop("is_new")
+        kept, ids = keep(stored), DataFrame.union(*self._ids(current))
+        expected, *_ = side_by_side(
+            self.spark,
+            lambda: _fingerprint(kept),
+            lambda: write_by_day(kept, (staged / "days").path, "event_date"),
+            lambda: write_id_index(ids, staged / "ids"),
+        )
+        if _fingerprint(self._read(staged)) != expected:
+            raise RewriteError(f"The rows written to {staged.path} differ from those to be kept.")
+        if self.read().count() != stored.count():
             raise RewriteError(f"Another job wrote to {self.folder.path} during the rewrite.")
-        staged.move_to(self._generation(current + 1))
+        staged.move_to(self._generation(number + 1))
 
     def superseded(self) -> list[str]:
         """Folders of earlier generations, which an operator may remove once no job reads them."""
@@ -133,17 +141,22 @@ class EventTable:
         return staged
 
     def _read(self, generation: Folder) -> DataFrame:
-        def unsorted(part: str) -> DataFrame:
-            reader = self.spark.read.schema(STORED_EVENT)
-            rows = reader.parquet((generation / part).path, recursiveFileLookup=True)
-            return rows.withColumn("event_date", utc_date("event_time"))
-
         by_day = self.spark.read.schema(columns(STORED_EVENT, event_date=DATE))
-        settled = by_day.parquet((generation / "days").path).unionByName(unsorted("history"))
+        days = by_day.parquet((generation / "days").path)
+        settled = days.unionByName(self._read_unsorted(generation / "history"))
         return settled.withColumn("is_new", F.lit(False)).unionByName(
-            unsorted("recent").withColumn("is_new", F.lit(True))
+            self._read_unsorted(generation / "recent").withColumn("is_new", F.lit(True))
         )
 
+    def _read_unsorted(self, part: Folder) -> DataFrame:
+        rows = self.spark.read.schema(STORED_EVENT).parquet(part.path, recursiveFileLookup=True)
+        return rows.withColumn("event_date", utc_date("event_time"))
+
+    def _ids(self, generation: Folder) -> tuple[DataFrame, DataFrame]:
+        """Every id that was ever stored: those in the index, and those inserted since."""
+        recent = self._read_unsorted(generation / "recent")
+        return read_id_index(generation / "ids"), recent.select("event_id")
+
     def _generation(self, number: int) -> Folder:
         return self.folder / f"{_GENERATION}={number}"
 

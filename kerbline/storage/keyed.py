@@ -37,7 +37,7 @@ class KeyedTable:
             self._append(rows)
             return
         with cached(rows):
-            self._append(absent_from(rows, self.candidates_for(rows), self.key))
+            self._append(absent_from(rows, self.key, self.candidates_for(rows)))
 
     def candidates_for(self, rows: DataFrame) -> DataFrame:
         """The part of the table that could hold the keys of ``rows``."""

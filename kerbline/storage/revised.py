@@ -86,6 +86,11 @@ class UpsertTable:
         """Like :meth:`read`, for just the keys that occur in ``rows``."""
         return self._current(before, wanted=rows.select(*self.key))
 
+    def keys_that_may_meet(self, condition: Column, before: int | None = None) -> DataFrame:
+        """The keys of all current rows that meet a condition, and some others, without a shuffle."""
+        rows = self.changes.read_revisions(self._live_revisions(before))
+        return rows.where(condition).select(*self.key)
+
     def upsert(
         self, rows: DataFrame, revision: int | None = None, expired: Column | None = None
     ) -> None:
@@ -115,10 +120,13 @@ class UpsertTable:
         stored = self.lookup(increments, before=revision)
         self.upsert(renamed.join(stored, self.key, "left").withColumns(sums), revision)
 
-    def _current(self, before: int | None, wanted: DataFrame | None) -> DataFrame:
+    def _live_revisions(self, before: int | None) -> list[int]:
         revisions = [n for n in self.changes.revisions() if before is None or n < before]
         snapshot = _last_snapshot(revisions)
-        revisions = [n for n in revisions if n >= snapshot]
+        return [n for n in revisions if n >= snapshot]
+
+    def _current(self, before: int | None, wanted: DataFrame | None) -> DataFrame:
+        revisions = self._live_revisions(before)
         rows = self.changes.read_revisions(revisions)
         if revisions and wanted is not None:
             rows = matching(rows, wanted)

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbline.session import session_defaults
+from kerbline.session import cores, session_defaults
 from kerbline.storage.files import Folder
 from kerbline.storage.revised import UpsertTable
 from kerbline.storage.scratch import short_lived_steps
@@ -83,6 +83,6 @@ def _start(
     if not keep_running:
         writer = writer.trigger(availableNow=True)
     # A checkpoint keeps its number of state partitions for good, so size it to the cluster.
-    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    state_partitions = {"spark.sql.shuffle.partitions": str(cores(spark))}
     with _starting, session_defaults(spark, _STREAM_DEFAULTS | state_partitions):
         return writer.option("checkpointLocation", checkpoint).start()

@@ -5,7 +5,7 @@ and reuse the batch logic for runs. A per-key state function would take a chatte
 batch into one task; this way its events are cut into pieces like any other hot key.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,11 +15,12 @@ from kerbline.operators.ordering import Ordered, earlier_max, following
 from kerbline.operators.rows import time_span
 from kerbline.operators.slots import run_starts
 from kerbline.operators.status import located_status_rows
+from kerbline.parallel import side_by_side
 from kerbline.schemas import EVENT_ORDER, FLAG, INSTANT, LONG, SLOT, TEXT, columns
 from kerbline.sources.replay import Replay, play_log
 from kerbline.sources.tables import read_table
 from kerbline.storage.revised import BatchTable, UpsertTable
-from kerbline.storage.scratch import cached, scratch_path
+from kerbline.storage.scratch import cached, materialize, scratch_path
 from kerbline.streaming.sinks import for_each_batch
 
 OVERSTAY = 24 * HOUR
@@ -50,46 +51,48 @@ def start_completed_stays(
     spark = records.sparkSession
     completed = BatchTable(spark, target, COMPLETED_STAY)
     state = UpsertTable(spark, f"{checkpoint}/slots", _STAY_STATE, SLOT)
-    arrival = ["kafka_timestamp", "partition", "offset"]
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            carried = state.lookup(batch.select(*SLOT).distinct(), before=batch_id).select(
-                *SLOT,
-                "newest",
-                F.col("parked_since").alias("started_at"),
-                F.col("parked_since").isNotNull().alias("occupied"),
-                F.lit(False).alias("is_new"),
+            known = materialize(state.lookup(batch.select(*SLOT).distinct(), before=batch_id))
+            stays = materialize(_continue_stays(known, batch))
+            is_open = F.col("ended_at").isNull()
+            parked = stays.where(is_open).select(*SLOT, F.col("started_at").alias("parked_since"))
+            times = known.select(*SLOT, "newest").union(batch.select(*SLOT, "event_timestamp"))
+            newest = times.groupBy(*SLOT).agg(F.max("newest").alias("newest"))
+            side_by_side(
+                spark,
+                lambda: completed.append(stays.where(~is_open), batch_id),
+                lambda: state.upsert(newest.join(parked, SLOT, "left"), batch_id),
             )
-            rows = batch.unionByName(carried, allowMissingColumns=True)
-            in_time = (
-                Ordered.of(rows, SLOT, ["is_new", *arrival], drawn_from=batch)
-                .scan(seen=earlier_max("newest"))
-                .where(F.col("seen").isNull() | (F.col("newest") > F.col("seen")))
-            )
-            runs = run_starts(in_time).scan(
-                ended_at=following("started_at"), end_type=following("event_type")
-            )
-            with cached(runs.to_frame().where("occupied")) as stays:
-                is_open = F.col("ended_at").isNull()
-                length = micros_between("started_at", "ended_at")
-                completed.append(stays.where(~is_open).withColumn("duration_us", length), batch_id)
-                parked = stays.where(is_open).select(*SLOT, F.col("started_at").alias("parked_since"))
-                newest = rows.groupBy(*SLOT).agg(F.max("newest").alias("newest"))
-                state.upsert(newest.join(parked, SLOT, "left"), batch_id)
-
-    rows = located_status_rows(records).select(
-        *SLOT,
-        *arrival,
-        "event_type",
-        "occupied",
-        F.col("event_timestamp").alias("started_at"),
-        F.col("event_timestamp").alias("newest"),
-        F.lit(True).alias("is_new"),
-    )
+
+    rows = located_status_rows(records).drop("event_id", "timestamp")
     return for_each_batch(rows, advance, checkpoint, keep_running=keep_running)
 
 
+def _continue_stays(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stays, closed or open, that a batch of status rows gives after its slots' states."""
+    time, since = F.col("event_timestamp"), F.col("parked_since")
+    new = batch.withColumns({"started_at": time, "newest": time, "is_new": F.lit(True)})
+    carried = known.withColumns(
+        {"started_at": since, "occupied": since.isNotNull(), "is_new": F.lit(False)}
+    )
+    rows = new.unionByName(carried, allowMissingColumns=True)
+    in_time = (
+        Ordered.of(rows, SLOT, ["is_new", "kafka_timestamp", "partition", "offset"])
+        .scan(seen=earlier_max("newest"))
+        .where(F.col("seen").isNull() | (F.col("newest") > F.col("seen")))
+    )
+    return (
+        run_starts(in_time)
+        .scan(ended_at=following("started_at"), end_type=following("event_type"))
+        .to_frame()
+        .where("occupied")
+        .withColumn("duration_us", micros_between("started_at", "ended_at"))
+        .select(*COMPLETED_STAY.names)
+    )
+
+
 def start_overstay_alerts(
     events: DataFrame, target: str, checkpoint: str, *, keep_running: bool = False
 ) -> StreamingQuery:
@@ -103,36 +106,46 @@ def start_overstay_alerts(
     state = UpsertTable(spark, f"{checkpoint}/slots", _ALERT_STATE, SLOT)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        now = at_micros(time_span(batch).last)
-        rows = batch.unionByName(state.read(before=batch_id).withColumn("is_new", F.lit(False)))
-        in_time = (
-            Ordered.of(rows, SLOT, ["is_new", *EVENT_ORDER], drawn_from=batch)
-            .scan(seen=earlier_max("event_time"))
-            .where(F.col("seen").isNull() | (F.col("event_time") >= F.col("seen")))
+        now = time_span(batch).last
+        falls_due = _unreported_stay() & (F.col("event_time") < at_micros(now - OVERSTAY))
+        slots = batch.select(*SLOT).union(state.keys_that_may_meet(falls_due, before=batch_id))
+        known = materialize(state.lookup(slots.distinct(), before=batch_id))
+        news = materialize(_overstay_news(known, batch, now))
+        names = {"event_id": "entry_event_id", "event_time": "started_at"}
+        side_by_side(
+            spark,
+            lambda: alerts.append(news.where("alerted").withColumnsRenamed(names), batch_id),
+            lambda: state.upsert(news.where(F.col("ended_at").isNull()), batch_id),
         )
-        runs = run_starts(in_time).scan(ended_at=following("event_time")).to_frame()
 
-        due_at = F.timestamp_micros(F.unix_micros("event_time") + OVERSTAY)
-        overdue = F.col("occupied") & ~F.col("alerted") & (F.coalesce("ended_at", now) > due_at)
-        is_current = F.col("ended_at").isNull()
-        news = runs.withColumns({"due_at": due_at, "alerted": overdue}).where(
-            F.col("alerted") | (is_current & F.col("is_new"))
-        )
-        with cached(news):
-            names = {"event_id": "entry_event_id", "event_time": "started_at"}
-            alerts.append(news.where("alerted").withColumnsRenamed(names), batch_id)
-            state.upsert(news.where(is_current), batch_id)
-
-    rows = events.select(
-        *SLOT,
-        *EVENT_ORDER,
-        is_entry().alias("occupied"),
-        F.lit(False).alias("alerted"),
-        F.lit(True).alias("is_new"),
-    )
+    rows = events.select(*SLOT, *EVENT_ORDER, is_entry().alias("occupied"))
     return for_each_batch(rows, advance, checkpoint, keep_running=keep_running)
 
 
+def _overstay_news(known: DataFrame, batch: DataFrame, now: int) -> DataFrame:
+    """The first events of the runs that are ``alerted`` just now, or that are a slot's new state."""
+    new = batch.withColumns({"alerted": F.lit(False), "is_new": F.lit(True)})
+    rows = new.unionByName(known.withColumn("is_new", F.lit(False)))
+    in_time = (
+        Ordered.of(rows, SLOT, ["is_new", *EVENT_ORDER])
+        .scan(seen=earlier_max("event_time"))
+        .where(F.col("seen").isNull() | (F.col("event_time") >= F.col("seen")))
+    )
+    due_at = F.timestamp_micros(F.unix_micros("event_time") + OVERSTAY)
+    overdue = _unreported_stay() & (F.coalesce("ended_at", at_micros(now)) > due_at)
+    return (
+        run_starts(in_time)
+        .scan(ended_at=following("event_time"))
+        .to_frame()
+        .withColumns({"due_at": due_at, "alerted": overdue})
+        .where("alerted OR (is_new AND ended_at IS NULL)")
+    )
+
+
+def _unreported_stay() -> Column:
+    return F.col("occupied") & ~F.col("alerted")
+
+
 def stream_completed_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each parking stay from the log as soon as its slot is freed."""
     target, _ = play_log(spark, data_dir, start_completed_stays)

@@ -28,13 +28,13 @@ def test_stored_and_absent_keys_are_told_apart_exactly(limited_to, limit):
     spark = limited_to(limit)
     stored, wanted = spark.range(50_000), spark.range(49_500, 50_500)
     assert values_of(matching(stored, wanted), "id") == list(range(49_500, 50_000))
-    assert values_of(absent_from(wanted, stored, ["id"]), "id") == list(range(50_000, 50_500))
+    assert values_of(absent_from(wanted, ["id"], stored), "id") == list(range(50_000, 50_500))
 
 
 def test_the_stored_side_is_shuffled_only_as_far_as_needed(limited_to):
     def broadcasts_and_shuffles(limit):
         spark = limited_to(LIMITS[limit])
-        plan = plan_of(absent_from(spark.range(1000), spark.range(50_000), ["id"]))
+        plan = plan_of(absent_from(spark.range(1000), ["id"], spark.range(50_000)))
         return "BroadcastExchange" in plan, "Exchange hashpartitioning" in plan
 
     assert broadcasts_and_shuffles("keys are sent") == (True, False)

@@ -8,11 +8,21 @@ import pytest
 from kerbline.parallel import side_by_side
 from kerbline.schemas import LOG_RECORD, LONG, STORED_EVENT, TEXT, columns
 from kerbline.storage import event_table, revised
-from kerbline.storage.event_table import RewriteError
+from kerbline.storage.event_table import EventTable, RewriteError
 from kerbline.storage.keyed import record_table, write_by_day
 from kerbline.storage.revised import BatchTable, UpsertTable
 from kerbline.storage.scratch import materialize, scratch_path, short_lived_steps
-from tests.support import assert_same_rows, at, event, frame, record, rows_of, uid, values_of
+from tests.support import (
+    assert_same_rows,
+    at,
+    event,
+    frame,
+    plan_of,
+    record,
+    rows_of,
+    uid,
+    values_of,
+)
 
 COUNTER = columns(name=TEXT, value=LONG)
 
@@ -38,12 +48,21 @@ def test_creating_again_keeps_the_rows(spark, table):
 
 def test_a_stored_id_stays_refused_on_any_day_after_a_rewrite(spark, table):
     table.create(events(spark, event(1)))
-    table.rewrite(table.read())
+    table.rewrite()
     table.insert_absent(events(spark, event(1, "EXIT", at(days=-30)), event(2)))
     assert_same_rows(rows_of(table.read()), [event(1), event(2)])
     assert [Path(path).name for path in table.superseded()] == ["generation=0"]
 
 
+def test_a_batch_too_large_to_broadcast_is_brought_to_the_indexed_ids(huge_spark, tmp_path):
+    table = EventTable(huge_spark, tmp_path / "it's 100% odd")
+    table.create(events(huge_spark, *map(event, range(45_000))))
+    table.insert_absent(events(huge_spark, event(45_000)))
+    absent = table.absent(events(huge_spark, *map(event, range(44_000, 45_002))))
+    assert "Bucketed: true" in plan_of(absent)
+    assert rows_of(absent) == [event(45_001)]
+
+
 def test_a_rewrite_that_loses_a_row_is_not_put_in_place(spark, table, monkeypatch):
     def lossy(rows, path, date):
         write_by_day(rows.limit(1), path, date)
@@ -51,7 +70,7 @@ def test_a_rewrite_that_loses_a_row_is_not_put_in_place(spark, table, monkeypatc
     table.create(events(spark, event(1), event(2)))
     monkeypatch.setattr(event_table, "write_by_day", lossy)
     with pytest.raises(RewriteError, match="differ"):
-        table.rewrite(table.read())
+        table.rewrite()
     assert_same_rows(rows_of(table.read()), [event(1), event(2)])
 
 
@@ -63,7 +82,7 @@ def test_a_rewrite_gives_way_to_a_job_that_inserts_meanwhile(spark, table, monke
     table.create(events(spark, event(1)))
     monkeypatch.setattr(event_table, "write_by_day", overtaken)
     with pytest.raises(RewriteError, match="Another job"):
-        table.rewrite(table.read())
+        table.rewrite()
     assert values_of(table.read(), "event_id") == [uid(1), uid(2)]
 
 

@@ -10,6 +10,7 @@ from kerbline.plans.loading import load_records
 from kerbline.plans.summaries import DailyCounts, SlotStates
 from kerbline.schemas import GROUP_COMMIT, LOG_RECORD, STORED_EVENT
 from kerbline.sources.logs import FolderLog
+from kerbline.storage import event_table
 from tests.plain_rules import DECODER, judge_object, judge_payload
 from tests.support import (
     START,
@@ -113,9 +114,9 @@ def test_interrupted_retention_is_completed_and_archived_ids_stay_refused(
     table.create(events(spark, old, state, new))
     archive, keep = str(tmp_path / "archive"), timedelta(days=1)
     with monkeypatch.context() as crash, pytest.raises(InterruptedError):
-        crash.setattr(table, "rewrite", interrupt)
+        crash.setattr(event_table, "write_by_day", interrupt)
         maintenance.retire_old_events(table, archive, keep)
-    assert table.read().count() == 3
+    assert (table.read().count(), spark.read.parquet(archive).count()) == (3, 1)
 
     for _ in range(2):
         report = maintenance.retire_old_events(table, archive, keep)
