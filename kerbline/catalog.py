@@ -35,7 +35,7 @@ def expected_sql() -> dict[str, str]:
 
 
 def with_shared_views(query: str) -> str:
-    """Put the views of ``operators/sql`` that a query names, and those they name, in front of it."""
+    """Put the views of ``operators/sql`` that a query needs, directly or not, in front of it."""
     needed: dict[str, str] = {}
 
     def gather(text: str) -> None:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from kerbline.models.training import in_fixed_layout
 from kerbline.operators.register import local_arrivals
 from kerbline.parallel import side_by_side
+from kerbline.scratch import cached, materialize
 from kerbline.sources.tables import read_table
-from kerbline.storage.scratch import cached, materialize
 
 KINDS = 4
 LEAST_ENTRIES = 20

@@ -15,8 +15,8 @@ from kerbline.operators.joins import attach
 from kerbline.operators.ordering import following
 from kerbline.operators.slots import in_slot_order
 from kerbline.schemas import SLOT
+from kerbline.scratch import materialize
 from kerbline.sources.tables import read_table
-from kerbline.storage.scratch import materialize
 
 # Events closer together than this are a sensor stuttering, not vehicles coming and going.
 STUTTER = MINUTE
@@ -108,7 +108,7 @@ def _fit_lengths(observed: DataFrame, sizes: DataFrame) -> DataFrame:
         pooled = (
             observed.unionByName(_split_gaps(sizes, fit), allowMissingColumns=True)
             .groupBy("lot_id")
-            .agg(F.max("stay_mean").alias("before"), *[F.sum(name).alias(name) for name in _MOMENTS])
+            .agg(F.max("stay_mean").alias("before"), *[F.sum(n).alias(n) for n in _MOMENTS])
         )
         fit = materialize(pooled.select("lot_id", "before", *_means_and_variances()))
         if fit.where(F.abs(F.col("stay_mean") - F.col("before")) > _SETTLED).isEmpty():

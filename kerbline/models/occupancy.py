@@ -14,8 +14,8 @@ from kerbline.functions.times import HOUR, local_hour, local_weekday, period_sta
 from kerbline.operators.occupancy import hourly_observations
 from kerbline.operators.register import capacities, with_time_zone
 from kerbline.operators.rows import time_span
+from kerbline.scratch import materialize
 from kerbline.sources.tables import read_table
-from kerbline.storage.scratch import materialize
 
 OUTLOOK_HOURS = 6
 FORECAST_HOURS = 168

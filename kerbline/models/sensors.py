@@ -16,8 +16,8 @@ from kerbline.operators.rows import last_per_key
 from kerbline.operators.slots import in_slot_order
 from kerbline.parallel import side_by_side
 from kerbline.schemas import SLOT
+from kerbline.scratch import cached, materialize
 from kerbline.sources.tables import read_table
-from kerbline.storage.scratch import cached, materialize
 
 FOLDS = 3
 

@@ -11,8 +11,8 @@ from kerbline.operators.joins import attach
 from kerbline.operators.register import with_time_zone
 from kerbline.operators.rows import time_span
 from kerbline.operators.slots import stays
+from kerbline.scratch import materialize
 from kerbline.sources.tables import read_table
-from kerbline.storage.scratch import materialize
 
 HELD_OUT = 168 * HOUR
 

@@ -9,7 +9,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.storage.scratch import materialize
+from kerbline.scratch import materialize
 
 # How many merges a node follows within one pass.
 _HOPS = 3

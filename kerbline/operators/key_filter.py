@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.storage.scratch import materialize
+from kerbline.scratch import materialize
 
 KEYS_PER_BLOCK = 16
 _WORDS = ("word_0", "word_1", "word_2", "word_3")

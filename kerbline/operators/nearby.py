@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.geo import AXES, cell_name, cell_numbers, surface_metres
 from kerbline.operators.joins import attach
-from kerbline.storage.scratch import materialize
+from kerbline.scratch import materialize
 
 OFFERS_PER_CELL = 64
 

@@ -68,7 +68,7 @@ def occupancy_by_period(
 
 
 def hourly_observations(events: DataFrame, hours: range) -> DataFrame:
-    """Each lot's number of ``occupied`` slots at the first instant of each numbered UTC ``hour``."""
+    """Each lot's number of ``occupied`` slots at the start of each numbered UTC ``hour``."""
     observed = occupancy_by_period(events, next_boundary("event_time", HOUR), hours)
     return observed.select(
         "lot_id", F.col("period").alias("hour"), F.col("closing").alias("occupied")

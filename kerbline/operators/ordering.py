@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kerbline.operators.rows import with_costly_columns
 from kerbline.operators.skew import KEY_HASH, Skew, find_skew, key_hash
-from kerbline.storage.scratch import materialize
+from kerbline.scratch import materialize
 
 # The number of a row's hot key, null if its key is not cut, and that of its piece within the key.
 _HOT = "_hot"
@@ -138,7 +138,7 @@ class Ordered:
             rows = _number_pieces(rows, skew, keys, order)
         elif keys:
             rows = rows.repartition(*keys)
-        # Spark sorts fastest on the first eight bytes of a key, which the ids of lots tend to share.
+        # Spark sorts fastest on the first eight bytes of a key, which lot ids tend to share.
         return cls(rows.select("*", key_hash(keys)), keys, order)
 
     def scan(self, **steps: Step) -> Ordered:
@@ -173,7 +173,7 @@ class Ordered:
 
 
 def _find_cuts(skew: Skew, keys: list[str], order: list[str]) -> DataFrame:
-    """One row per large key with ``_cuts``, the ascending places at which its later pieces begin."""
+    """One row per large key with ``_cuts``, the places at which its later pieces begin."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return materialize(
         skew.sample.withColumn("_rank", rank)

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.ordering import Ordered, key_total, position
-from kerbline.storage.scratch import materialize
+from kerbline.scratch import materialize
 
 
 def with_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add each row's ``rank`` by a non-null value within its key, from 1, and the key's ``size``."""
+    """Add each row's ``rank`` by a non-null value in its key, from 1, and the key's ``size``."""
     # The tie-breaker lets even a run of equal values be cut into pieces.
     stored = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
     ordered = Ordered.of(stored, keys, [value, "_tie"])

@@ -10,7 +10,7 @@ from kerbline.operators.skew import key_hash
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The least row of each key. Every task reduces its own rows first, so hot keys cost nothing."""
+    """The least row of each key. Every task reduces its own rows first, so a key may be hot."""
     return _pick(rows, keys, order, F.min_by)
 
 

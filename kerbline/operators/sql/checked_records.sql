@@ -31,12 +31,13 @@ SELECT log_partition, log_offset, log_time, payload, sent_id, sent_type, sent_ti
        CASE
            WHEN NOT well_formed THEN 'malformed_json'
            WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
-           WHEN NOT list_has_all(names, ['event_id', 'event_type', 'timestamp', 'slot_id', 'lot_id'])
+           WHEN NOT names @> ['event_id', 'event_type', 'timestamp', 'slot_id', 'lot_id']
                THEN 'missing_key'
            WHEN sent_id IS NOT NULL AND event_id IS NULL THEN 'bad_uuid'
            WHEN sent_time IS NOT NULL AND event_time IS NULL THEN 'bad_timestamp'
            WHEN length(rtrim(sent_slot, ' ')) > 50 OR length(rtrim(sent_lot, ' ')) > 50
                OR length(rtrim(sent_type, ' ')) > 10 THEN 'too_long'
-           WHEN (sent_id || sent_type || sent_time || sent_slot || sent_lot) IS NULL THEN 'null_value'
+           WHEN (sent_id || sent_type || sent_time || sent_slot || sent_lot) IS NULL
+               THEN 'null_value'
        END AS reason
 FROM converted

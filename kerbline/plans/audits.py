@@ -11,8 +11,8 @@ from kerbline.operators.rows import with_costly_columns
 from kerbline.operators.status import status_rows
 from kerbline.operators.validation import check_records, first_copies, rejected, valid_records
 from kerbline.schemas import EVENT_VALUES, LOG_ORDER, SLOT, WIRE_FIELDS
+from kerbline.scratch import materialize
 from kerbline.sources.tables import read_log, read_table
-from kerbline.storage.scratch import materialize
 
 
 def ingest_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def district_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna({"district": UNKNOWN_DISTRICT})
     )
     grain = F.col("grain")
-    grains = F.when(date.isNull(), F.lit(["lot", "district", "total"])).otherwise(F.lit(["lot_day"]))
+    grains = F.nvl2(date, F.lit(["lot_day"]), F.lit(["lot", "district", "total"]))
     return (
         per_lot.withColumn("grain", F.explode(grains))
         .groupBy(

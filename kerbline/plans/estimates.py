@@ -12,8 +12,8 @@ from kerbline.operators.rows import with_costly_columns
 from kerbline.operators.slots import stays
 from kerbline.operators.validation import valid_records
 from kerbline.schemas import EVENT_VALUES, SLOT
+from kerbline.scratch import materialize
 from kerbline.sources.tables import read_log, read_table
-from kerbline.storage.scratch import materialize
 
 # A HyperLogLog sketch of 2^n registers has a standard error of 1.04 / sqrt(2^n): 0.8% and 0.3%.
 SLOT_SKETCH_BITS = 14
@@ -31,7 +31,7 @@ SAMPLE_PER_LOT = 20
 
 
 def daily_slot_sketches(events: DataFrame, lots: DataFrame) -> DataFrame:
-    """Per district and UTC day, the ``events`` and a mergeable ``sketch`` of the reporting slots."""
+    """Per district and UTC day, the ``events`` and a mergeable ``sketch`` of their slots."""
     return (
         with_district(events.select(*SLOT, "event_time"), lots)
         .groupBy("district", utc_date("event_time").alias("event_date"))

@@ -17,10 +17,10 @@ from kerbline.operators.validation import (
 )
 from kerbline.parallel import side_by_side
 from kerbline.schemas import EVENT_VALUES, LOG_ORDER, TEXT_LIMITS
+from kerbline.scratch import cached, materialize, scratch_path
 from kerbline.sources.tables import read_log, read_table
 from kerbline.storage.event_table import EventStore, EventTable, TracedEventTable
 from kerbline.storage.keyed import KeyedTable, quarantine_table
-from kerbline.storage.scratch import cached, materialize, scratch_path
 
 # The row that a newly set up table starts with.
 STARTER_EVENT = {

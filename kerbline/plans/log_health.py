@@ -12,8 +12,8 @@ from kerbline.operators.ordering import Ordered, previous, running_max
 from kerbline.operators.ranks import at_percentile, with_ranks
 from kerbline.operators.validation import valid_records
 from kerbline.schemas import LOG_ORDER
+from kerbline.scratch import materialize
 from kerbline.sources.tables import read_log, read_table
-from kerbline.storage.scratch import materialize
 
 LATENESS_ALLOWANCES_S = (0, 10, 60, 600, 3600, 21600, 86400, 604800)
 STALL = 30 * MINUTE

@@ -11,10 +11,10 @@ from kerbline.operators.rows import time_span
 from kerbline.operators.slots import last_events
 from kerbline.plans.loading import working_copy
 from kerbline.schemas import LOG_ORDER, LOG_RECORD, STORED_EVENT, TEXT, columns
+from kerbline.scratch import materialize, scratch_path
 from kerbline.sources.tables import read_table
 from kerbline.storage.event_table import EventTable
 from kerbline.storage.keyed import DailyTable, record_table
-from kerbline.storage.scratch import materialize, scratch_path
 
 RETENTION = timedelta(days=14)
 

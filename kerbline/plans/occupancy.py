@@ -64,16 +64,19 @@ def lot_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lot_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each lot's highest and lowest occupancy per UTC day, and when the peak was first reached.
+    """Find each lot's highest and lowest occupancy per UTC day, and when it first peaked.
 
     Vehicles parked overnight count from midnight, also on days without events.
     """
     events = read_table(spark, data_dir, "slot_events")
     days = time_span(events).periods(DAY)
     empty_before = events.select(
-        "lot_id", at_micros(days.start * DAY - 1), F.lit(0).cast("long")
+        "lot_id",
+        at_micros(days.start * DAY - 1).alias("event_time"),
+        F.lit(0).cast("long").alias("occupied_slots"),
     ).distinct()
-    timeline = occupancy_timeline(events).to_frame().select("lot_id", "event_time", "occupied_slots")
+    timeline = occupancy_timeline(events).to_frame().drop("delta")
+    by_day = Window.partitionBy("lot_id").orderBy("active_day")
 
     def reached(occupancy: Column, at: Column) -> Column:
         """Ordered so that the least is the highest occupancy at its earliest instant."""
@@ -81,7 +84,7 @@ def lot_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 
     level = F.col("occupied_slots")
     active_days = (
-        timeline.union(empty_before)
+        timeline.unionByName(empty_before)
         .groupBy("lot_id", period_of("event_time", DAY).alias("active_day"))
         .agg(
             F.min(reached(level, F.col("event_time"))).alias("peak"),
@@ -89,7 +92,7 @@ def lot_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max_by(level, "event_time").alias("closing"),
             F.min("event_time").alias("first_change"),
         )
-        .withColumn("opening", F.lag("closing").over(Window.partitionBy("lot_id").orderBy("active_day")))
+        .withColumn("opening", F.lag("closing").over(by_day))
     )
 
     midnight = period_start(F.col("day"), DAY)
@@ -151,7 +154,7 @@ def occupancy_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
     by_slot = Window.partitionBy(*SLOT).orderBy("midnight")
     known, final = (
-        F.coalesce(F.max(view).over(by_slot)["occupied"], F.lit(False)) for view in ("known", "final")
+        F.max(view).over(by_slot)["occupied"].eqNullSafe(True) for view in ("known", "final")
     )
     flags = dict(zip(views, (known, final, known != final), strict=True))
     slot_steps = (
@@ -186,9 +189,10 @@ def _newest_by_midnight(events: DataFrame) -> DataFrame:
             "known_from": next_boundary(F.greatest("event_time", "created_at"), DAY),
         }
     )
+    first_counted = F.array_distinct(F.array("final_from", "known_from"))
     midnight = F.col("midnight")
     return (
-        dated.withColumn("midnight", F.explode(F.array_distinct(F.array("final_from", "known_from"))))
+        dated.withColumn("midnight", F.explode(first_counted))
         .groupBy(*SLOT, "midnight")
         .agg(
             F.max(F.when(midnight == F.col("known_from"), reading)).alias("known"),

@@ -9,8 +9,8 @@ from kerbline.operators.joins import attach
 from kerbline.operators.nearby import linked_cells, nearest_lots
 from kerbline.operators.register import capacities
 from kerbline.operators.slots import last_events
+from kerbline.scratch import materialize
 from kerbline.sources.tables import read_table
-from kerbline.storage.scratch import materialize
 
 SUGGESTIONS = 3
 SUGGESTION_RADIUS_M = 1000

@@ -8,10 +8,10 @@ from kerbline.functions.times import iso_text
 from kerbline.operators.encoding import decode_events, encode_events, stamp_events
 from kerbline.operators.joins import matching
 from kerbline.schemas import LONG, TEXT, WIRE_FIELDS, columns
+from kerbline.scratch import scratch_path
 from kerbline.sources.logs import FolderLog, Log
 from kerbline.sources.tables import read_signals, read_table
 from kerbline.storage.keyed import KeyedTable
-from kerbline.storage.scratch import scratch_path
 
 STAMPED_SIGNAL = columns(signal_id=LONG, **dict.fromkeys(WIRE_FIELDS, TEXT))
 

@@ -7,8 +7,8 @@ from kerbline.functions.times import micros_between, utc_hour
 from kerbline.operators.commits import POSITION, current_positions, unread_from
 from kerbline.operators.joins import attach
 from kerbline.operators.ordering import Ordered, previous
+from kerbline.scratch import materialize
 from kerbline.sources.tables import read_table
-from kerbline.storage.scratch import materialize
 
 READER = ["group_id", "log_partition"]
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from kerbline.functions.times import HOUR, micros_between
 from kerbline.operators.joins import attach
 from kerbline.schemas import SLOT
+from kerbline.scratch import materialize
 from kerbline.sources.tables import read_table
-from kerbline.storage.scratch import materialize
 
 SILENT_AFTER = 72 * HOUR
 

@@ -109,7 +109,7 @@ def lot_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count which event type follows which in each lot's slots, exposing doubled and missed ones."""
+    """Count which event type follows which in each lot, exposing doubled and missed events."""
     pairs = (
         in_slot_order(read_table(spark, data_dir, "slot_events"))
         .scan(from_type=previous("event_type"), time_before=previous("event_time"))

@@ -7,7 +7,7 @@ FROM (
     SELECT *, CASE
         WHEN reason IS NOT NULL THEN 'rejected'
         WHEN event_id IN (SELECT event_id FROM slot_events) THEN 'stored'
-        WHEN row_number() OVER (PARTITION BY event_id, reason ORDER BY log_partition, log_offset) > 1
+        WHEN rank() OVER (PARTITION BY event_id, reason ORDER BY log_partition, log_offset) > 1
             THEN 'duplicate'
         ELSE 'inserted'
     END AS outcome

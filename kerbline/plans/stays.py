@@ -10,8 +10,8 @@ from kerbline.operators.register import slot_kinds
 from kerbline.operators.rows import time_span
 from kerbline.operators.slots import stays
 from kerbline.schemas import SLOT
+from kerbline.scratch import materialize
 from kerbline.sources.tables import read_table
-from kerbline.storage.scratch import materialize
 
 TOP_SLOTS = 3
 SURVIVAL_MINUTES = (15, 30, 60, 120, 240, 480, 1440)

@@ -7,11 +7,11 @@ from kerbline.functions.fields import is_entry
 from kerbline.functions.times import utc_date
 from kerbline.operators.slots import last_events
 from kerbline.operators.validation import first_copies, valid_records
-from kerbline.schemas import DATE, EVENT_ORDER, EVENT_VALUES, FLAG, INSTANT, LONG, SLOT, TEXT, columns
+from kerbline.schemas import DATE, EVENT_ORDER, FLAG, INSTANT, LONG, SLOT, TEXT, columns
+from kerbline.scratch import cached, materialize, scratch_path
 from kerbline.sources.tables import read_log, read_table
 from kerbline.storage.keyed import DailyTable
 from kerbline.storage.revised import UpsertTable
-from kerbline.storage.scratch import cached, materialize, scratch_path
 
 LOT_DAY = ["lot_id", "event_date"]
 
@@ -122,7 +122,7 @@ def _new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that ingesting the data folder's log would add to its event table."""
     logged = first_copies(valid_records(read_log(spark, data_dir)).drop("log_time"))
     stored = read_table(spark, data_dir, "slot_events")
-    return logged.join(stored, "event_id", "left_anti").select(*EVENT_VALUES.names)
+    return logged.join(stored, "event_id", "left_anti")
 
 
 def _count_by_day(events: DataFrame, events_as: str, entries_as: str) -> DataFrame:

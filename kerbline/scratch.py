@@ -3,16 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.files import Folder
 from kerbline.session import is_local
-from kerbline.storage.files import Folder
 
 _run_folders: dict[tuple[str, str], Folder] = {}
-_short_lived: ContextVar[list[Folder] | None] = ContextVar("short_lived", default=None)
+_short_lived: ContextVar[ExitStack | None] = ContextVar("short_lived", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -24,14 +24,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return (_run_folders[run] / f"{label}-{uuid.uuid4().hex[:12]}").path
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
+    """A folder under a new scratch name, which is removed when the block ends."""
+    own = Folder(spark, scratch_path(spark, label))
+    try:
+        yield own
+    finally:
+        system, location = own.resolve()
+        system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and read them back, which cuts their lineage."""
-    spark = rows.sparkSession
-    folder = Folder(spark, scratch_path(spark, "step"))
-    rows.write.parquet(folder.path)
-    if (written := _short_lived.get()) is not None:
-        written.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    spark, block = rows.sparkSession, _short_lived.get()
+    if block is None:
+        path = scratch_path(spark, "step")
+    else:
+        path = block.enter_context(scratch_folder(spark, "step")).path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -40,15 +52,9 @@ def short_lived_steps() -> Iterator[None]:
 
     A streaming job would otherwise pile up the steps of every batch for as long as it runs.
     """
-    written: list[Folder] = []
-    outer = _short_lived.set(written)
-    try:
+    with ExitStack() as block:
+        block.callback(_short_lived.reset, _short_lived.set(block))
         yield
-    finally:
-        _short_lived.reset(outer)
-        for folder in written:
-            system, location = folder.resolve()
-            system.delete(location, True)
 
 
 @contextmanager

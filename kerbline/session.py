@@ -20,6 +20,7 @@ _STATIC_SETTINGS = {
 # Applied unless the deployment sets them. They affect speed and display, never results.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -29,7 +30,7 @@ _SQL_DEFAULTS = {
 def build_session(
     name: str = "kerbline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for these jobs. Without ``master``, ``spark-submit`` decides where it runs."""
+    """A session tuned for these jobs. Without ``master``, ``spark-submit`` says where it runs."""
     builder = SparkSession.builder.appName(name).config(map=_STATIC_SETTINGS | dict(settings or {}))
     if master:
         builder = builder.master(master)

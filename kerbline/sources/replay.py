@@ -1,16 +1,18 @@
 """Playing a recorded table back as a stream, to rebuild or try out a live job from history."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from kerbline.files import Folder
 from kerbline.schemas import ARRIVAL_ORDER
+from kerbline.scratch import scratch_folder, scratch_path
 from kerbline.session import cores
 from kerbline.sources.tables import read_table
-from kerbline.storage.files import Folder
-from kerbline.storage.scratch import scratch_path
 
 _DELIVERY = "delivery"
 
@@ -20,29 +22,13 @@ _MOST_ROWS_PER_FILE = 2_000_000
 
 
 class Replay:
-    """A table cut along an order into consecutive deliveries, which reach a folder one by one.
+    """Consecutive deliveries of rows, which reach a folder one by one."""
 
-    There are at least ``deliveries`` of them, and more where that keeps a batch within what the
-    cluster handles at once. No row of a later delivery precedes a row of an earlier one.
-    """
-
-    def __init__(self, rows: DataFrame, order: Sequence[str], deliveries: int = 2) -> None:
-        spark = rows.sparkSession
-        total = rows.count()
-        files = max(1, min(cores(spark), total // (deliveries * _LEAST_ROWS_PER_FILE)))
-        deliveries = max(deliveries, -(-total // (files * _MOST_ROWS_PER_FILE)))
-
-        home = Folder(spark, scratch_path(spark, "replay"))
-        self._schema = rows.schema
-        self._waiting = home / "waiting"
-        self._arrived = (home / "arrived").make()
-        (
-            rows.repartitionByRange(deliveries * files, *order)
-            .withColumn(_DELIVERY, F.floor(F.spark_partition_id() / files))
-            .write.partitionBy(_DELIVERY)
-            .parquet(self._waiting.path)
-        )
-        self._pending = self._waiting.numbered(_DELIVERY)
+    def __init__(self, waiting: Folder, arrived: Folder, schema: StructType) -> None:
+        self._waiting = waiting
+        self._arrived = arrived
+        self._schema = schema
+        self._pending = waiting.numbered(_DELIVERY)
 
     @property
     def path(self) -> str:
@@ -73,6 +59,27 @@ class Replay:
             started = True
 
 
+@contextmanager
+def replayed(rows: DataFrame, order: Sequence[str], deliveries: int = 2) -> Iterator[Replay]:
+    """Cut a scratch copy of ``rows`` along an order into deliveries, for the length of the block.
+
+    There are at least ``deliveries`` of them, and more where that keeps a batch within what the
+    cluster handles at once. No row of a later delivery precedes a row of an earlier one.
+    """
+    spark, total = rows.sparkSession, rows.count()
+    files = max(1, min(cores(spark), total // (deliveries * _LEAST_ROWS_PER_FILE)))
+    deliveries = max(deliveries, -(-total // (files * _MOST_ROWS_PER_FILE)))
+    with scratch_folder(spark, "replay") as home:
+        waiting = home / "waiting"
+        (
+            rows.repartitionByRange(deliveries * files, *order)
+            .withColumn(_DELIVERY, F.floor(F.spark_partition_id() / files))
+            .write.partitionBy(_DELIVERY)
+            .parquet(waiting.path)
+        )
+        yield Replay(waiting, (home / "arrived").make(), rows.schema)
+
+
 def play_log(
     spark: SparkSession, data_dir: str, start: Callable[[DataFrame, str, str], StreamingQuery]
 ) -> tuple[str, str]:
@@ -81,6 +88,6 @@ def play_log(
     Returns the target and the checkpoint, both new scratch folders.
     """
     target, checkpoint = scratch_path(spark, "target"), scratch_path(spark, "checkpoint")
-    replay = Replay(read_table(spark, data_dir, "event_log"), ARRIVAL_ORDER)
-    replay.play(lambda: start(replay.stream(), target, checkpoint))
+    with replayed(read_table(spark, data_dir, "event_log"), ARRIVAL_ORDER) as replay:
+        replay.play(lambda: start(replay.stream(), target, checkpoint))
     return target, checkpoint

@@ -15,14 +15,14 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.files import Folder
 from kerbline.functions.times import utc_date
 from kerbline.operators.joins import absent_from
 from kerbline.parallel import side_by_side
 from kerbline.schemas import DATE, INSTANT, LOG_POSITION, STORED_EVENT, TEXT, columns
-from kerbline.storage.files import Folder
+from kerbline.scratch import cached
 from kerbline.storage.id_index import read_id_index, write_id_index
 from kerbline.storage.keyed import record_table, write_by_day
-from kerbline.storage.scratch import cached
 
 _GENERATION = "generation"
 
@@ -171,7 +171,7 @@ class EventTable:
 
 
 class TracedEventTable(EventTable):
-    """An event table that also notes, in ``origins``, which log record each inserted row is from."""
+    """An event table that also notes, in ``origins``, the log record behind each inserted row."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)

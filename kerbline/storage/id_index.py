@@ -10,8 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from kerbline.files import Folder
 from kerbline.session import cores
-from kerbline.storage.files import Folder
 
 _BUCKETS = "buckets"
 _IDS_PER_BUCKET = 10_000_000
@@ -46,7 +46,8 @@ def _registered(folder: Folder) -> Iterator[str]:
     table = f"kerbline_ids_{uuid.uuid4().hex}"
     folder.spark.sql(
         f"CREATE TABLE {table} (event_id STRING) USING parquet "
-        f"CLUSTERED BY (event_id) SORTED BY (event_id) INTO {buckets} BUCKETS LOCATION {{location}}",
+        f"CLUSTERED BY (event_id) SORTED BY (event_id) INTO {buckets} BUCKETS "
+        "LOCATION {location}",
         location=location,
     )
     try:

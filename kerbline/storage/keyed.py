@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbline.files import Folder
 from kerbline.functions.times import utc_date
 from kerbline.operators.joins import absent_from
 from kerbline.schemas import DATE, LOG_ORDER, LOG_RECORD, TEXT, columns
-from kerbline.storage.files import Folder
-from kerbline.storage.scratch import cached
+from kerbline.scratch import cached
 
 
 class KeyedTable:

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbline.files import Folder
 from kerbline.operators.joins import matching
 from kerbline.operators.rows import last_per_key
 from kerbline.schemas import LONG, columns
-from kerbline.storage.files import Folder
 
 REVISION = "revision"
 
@@ -29,9 +29,9 @@ class BatchTable:
         self.folder = Folder(spark, path)
         self.schema = schema
 
-    def revisions(self) -> list[int]:
-        """The revisions that are in place, ascending."""
-        return self.folder.numbered(REVISION)
+    def revisions(self, before: int | None = None) -> list[int]:
+        """The revisions that are in place, or those ``before`` one, ascending."""
+        return [n for n in self.folder.numbered(REVISION) if before is None or n < before]
 
     def revision_folder(self, revision: int) -> Folder:
         """Where a revision lies once it is in place."""
@@ -53,6 +53,10 @@ class BatchTable:
         """The rows of all revisions."""
         return self.read_revisions(self.revisions()).drop(REVISION)
 
+    def read_latest(self, before: int | None = None) -> DataFrame:
+        """The rows of the latest revision alone, or of the latest ``before`` one."""
+        return self.read_revisions(self.revisions(before)[-1:]).drop(REVISION)
+
     def read_revisions(self, revisions: Sequence[int]) -> DataFrame:
         """The rows of some revisions, each with its ``revision``."""
         reader = self.folder.spark.read.schema(columns(self.schema, **{REVISION: LONG}))
@@ -87,7 +91,7 @@ class UpsertTable:
         return self._current(before, wanted=rows.select(*self.key))
 
     def keys_that_may_meet(self, condition: Column, before: int | None = None) -> DataFrame:
-        """The keys of all current rows that meet a condition, and some others, without a shuffle."""
+        """The keys whose row meets a condition now or once did, found without a shuffle."""
         rows = self.changes.read_revisions(self._live_revisions(before))
         return rows.where(condition).select(*self.key)
 
@@ -121,7 +125,7 @@ class UpsertTable:
         self.upsert(renamed.join(stored, self.key, "left").withColumns(sums), revision)
 
     def _live_revisions(self, before: int | None) -> list[int]:
-        revisions = [n for n in self.changes.revisions() if before is None or n < before]
+        revisions = self.changes.revisions(before)
         snapshot = _last_snapshot(revisions)
         return [n for n in revisions if n >= snapshot]
 

@@ -10,10 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kerbline.files import Folder
+from kerbline.scratch import short_lived_steps
 from kerbline.session import cores, session_defaults
-from kerbline.storage.files import Folder
 from kerbline.storage.revised import UpsertTable
-from kerbline.storage.scratch import short_lived_steps
 
 BatchHandler = Callable[[DataFrame, int], None]
 

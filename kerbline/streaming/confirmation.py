@@ -15,11 +15,11 @@ from kerbline.operators.rows import time_span
 from kerbline.operators.validation import valid_records
 from kerbline.parallel import side_by_side
 from kerbline.schemas import FLAG, INSTANT, LOG_ORDER, LOG_POSITION, LOG_RECORD, LONG, TEXT, columns
-from kerbline.sources.replay import Replay
+from kerbline.scratch import cached, materialize, scratch_path
+from kerbline.sources.replay import replayed
 from kerbline.sources.tables import read_table
 from kerbline.storage.revised import BatchTable, UpsertTable
-from kerbline.storage.scratch import cached, materialize, scratch_path
-from kerbline.streaming.sinks import for_each_batch
+from kerbline.storage.sinks import for_each_batch
 
 DEADLINE = 10 * MINUTE
 # How long an inserted row may take to appear in the stream of inserts.
@@ -57,7 +57,7 @@ class StoreConfirmations:
         verdicts = self.verdicts.read()
         if not final:
             return verdicts
-        waiting = self._waiting.read_revisions(self._waiting.revisions()[-1:])
+        waiting = self._waiting.read_latest()
         misses = waiting.select(*LOG_ORDER, "event_id", F.lit(False).alias("confirmed"))
         return verdicts.unionByName(misses, allowMissingColumns=True)
 
@@ -66,8 +66,8 @@ class StoreConfirmations:
             now = time_span(batch, "log_time").last
             too_old = F.col("created_at") < at_micros(now - RECORD_PATIENCE)
             self._inserts.upsert(batch.select(*_INSERT.names).dropna(), batch_id, expired=too_old)
-            carried = self._waiting.read_revisions([batch_id - 1] if batch_id else [])
-            records = batch.select(*_RECORD.names).dropna().union(carried.select(*_RECORD.names))
+            carried = self._waiting.read_latest(before=batch_id)
+            records = batch.select(*_RECORD.names).dropna().unionByName(carried)
             stored = materialize(self._inserts.lookup(records.select("event_id").distinct()))
 
             delay = micros_between("log_time", "created_at")
@@ -92,12 +92,12 @@ def stream_store_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both tables are played on one clock, so that neither stream runs ahead of the other.
     history = log.unionByName(stored, allowMissingColumns=True)
     timed = history.withColumn("time", F.coalesce("log_time", "created_at"))
-    replay = Replay(timed, ["time", *LOG_ORDER, "event_id"])
     is_record = F.col("log_time").isNotNull()
-    records = replay.stream().where(is_record).select(*LOG_RECORD.names)
-    inserts = replay.stream().where(~is_record)
 
     confirmations = StoreConfirmations(spark, scratch_path(spark, "confirmations"))
     checkpoint = scratch_path(spark, "checkpoint")
-    replay.play(lambda: confirmations.follow(records, inserts, checkpoint))
+    with replayed(timed, ["time", *LOG_ORDER, "event_id"]) as replay:
+        records = replay.stream().where(is_record).select(*LOG_RECORD.names)
+        inserts = replay.stream().where(~is_record)
+        replay.play(lambda: confirmations.follow(records, inserts, checkpoint))
     return confirmations.read(final=True)

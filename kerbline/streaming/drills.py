@@ -1,21 +1,22 @@
-"""End-to-end drills that show on real data, in scratch folders, that a deployment keeps its word."""
+"""End-to-end drills that try a deployment's guarantees on real data, in scratch folders."""
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.payloads import lenient_object
 from kerbline.plans.loading import working_copy
 from kerbline.plans.publishing import publish_signals
 from kerbline.schemas import LOG_ORDER, STATUS_ROW, TEXT_LIMITS
+from kerbline.scratch import materialize, scratch_path
 from kerbline.sources.logs import FolderLog
-from kerbline.sources.replay import Replay
+from kerbline.sources.replay import replayed
 from kerbline.sources.tables import read_signals, read_table
 from kerbline.storage.event_table import EventTable
 from kerbline.storage.keyed import DailyTable, quarantine_table
 from kerbline.storage.revised import BatchTable
-from kerbline.storage.scratch import materialize, scratch_path
-from kerbline.streaming.ingest import LoadedBatch, start_ingest
+from kerbline.streaming.ingest import BatchObserver, LoadedBatch, start_ingest
 from kerbline.streaming.status import start_status_job
 
 
@@ -30,32 +31,26 @@ def ingest_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = EventTable(spark, working_copy(spark, data_dir))
     quarantine = quarantine_table(spark, scratch_path(spark, "quarantine"))
-    replay = Replay(read_table(spark, data_dir, "event_log"), LOG_ORDER)
-    log, checkpoint = FolderLog(replay.path), scratch_path(spark, "checkpoint")
+    checkpoint, no_progress = (scratch_path(spark, "checkpoint") for _ in range(2))
     stages = _StageMeter(table, quarantine)
     before = stages.measure("before")
 
-    def crash(batch: LoadedBatch) -> None:
-        raise PlannedCrash(f"Batch {batch.batch_id} is written; its progress is not saved.")
+    with replayed(read_table(spark, data_dir, "event_log"), LOG_ORDER) as replay:
 
-    replay.deliver()
-    doomed = start_ingest(spark, log, table, quarantine, checkpoint, after_batch=[crash])
-    try:
-        doomed.awaitTermination()
-    except StreamingQueryException as failure:
-        if PlannedCrash.__name__ not in str(failure):
-            raise
+        def start(progress: str, *observers: BatchObserver) -> StreamingQuery:
+            log = FolderLog(replay.path)
+            return start_ingest(spark, log, table, quarantine, progress, after_batch=observers)
 
-    replay.play(lambda: start_ingest(spark, log, table, quarantine, checkpoint))
-    restarted = stages.measure("restarted")
-
-    no_progress = scratch_path(spark, "checkpoint")
-    start_ingest(spark, log, table, quarantine, no_progress).awaitTermination()
+        replay.deliver()
+        _await_crash(start(checkpoint, _crash))
+        replay.play(lambda: start(checkpoint))
+        restarted = stages.measure("restarted")
+        start(no_progress).awaitTermination()
     return before.union(restarted).union(stages.measure("replayed"))
 
 
 def publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the waiting signals to one log and trace each through the status job and the ingest."""
+    """Publish the waiting signals and trace each through both the status job and the ingest."""
     log = FolderLog(scratch_path(spark, "log"))
     stamped = publish_signals(read_signals(spark, data_dir), log, scratch_path(spark, "outbox"))
 
@@ -89,6 +84,18 @@ def publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _crash(batch: LoadedBatch) -> None:
+    raise PlannedCrash(f"Batch {batch.batch_id} is written; its progress is not saved.")
+
+
+def _await_crash(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as failure:
+        if PlannedCrash.__name__ not in str(failure):
+            raise
+
+
 class _StageMeter:
     """Measures the written tables, each time against checksums of the rows of the stage before."""
 

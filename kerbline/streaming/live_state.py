@@ -9,11 +9,11 @@ from kerbline.operators.slots import last_events
 from kerbline.operators.status import located_status_rows
 from kerbline.parallel import side_by_side
 from kerbline.schemas import FLAG, INSTANT, LONG, SLOT, TEXT, columns
+from kerbline.scratch import cached, materialize
 from kerbline.sources.replay import play_log
 from kerbline.sources.tables import read_table
 from kerbline.storage.revised import UpsertTable
-from kerbline.storage.scratch import cached, materialize
-from kerbline.streaming.sinks import for_each_batch, upsert_into
+from kerbline.storage.sinks import for_each_batch, upsert_into
 
 # Which of a slot's status rows is the newest.
 RECENCY = ["event_timestamp", "partition", "offset"]

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbline.functions.times import utc_date
 from kerbline.operators.status import located_status_rows, status_rows
 from kerbline.schemas import DATE, FLAG, INSTANT, LONG, STATUS_ROW, TEXT, columns
+from kerbline.scratch import cached, scratch_path
 from kerbline.sources.logs import FolderLog, Log, Start
 from kerbline.sources.replay import play_log
 from kerbline.sources.tables import table_path
 from kerbline.storage.revised import BatchTable
-from kerbline.storage.scratch import cached, scratch_path
-from kerbline.streaming.sinks import BatchHandler, append_to_folder, for_each_batch
+from kerbline.storage.sinks import BatchHandler, append_to_folder, for_each_batch
 
 PREVIEW_ROWS = 20
 
@@ -97,7 +97,7 @@ def status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print the 20 newest status rows of each batch, and return them with the batch's id and size."""
+    """Print the 20 newest status rows of each batch; return them with the batch's id and size."""
     schema = columns(columns(batch_id=LONG, batch_rows=LONG), STATUS_ROW)
     previews = BatchTable(spark, scratch_path(spark, "preview"), schema)
 
@@ -113,7 +113,7 @@ def status_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_stream_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the status stream in a folder across restarts, and summarise it per day and partition."""
+    """Keep the status stream in a folder across restarts; summarise it per day and partition."""
     target, _ = play_log(spark, data_dir, start_status_archive)
     return (
         spark.read.schema(columns(STATUS_ROW, log_date=DATE))

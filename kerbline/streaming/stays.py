@@ -17,11 +17,11 @@ from kerbline.operators.slots import run_starts
 from kerbline.operators.status import located_status_rows
 from kerbline.parallel import side_by_side
 from kerbline.schemas import EVENT_ORDER, FLAG, INSTANT, LONG, SLOT, TEXT, columns
-from kerbline.sources.replay import Replay, play_log
+from kerbline.scratch import cached, materialize, scratch_path
+from kerbline.sources.replay import play_log, replayed
 from kerbline.sources.tables import read_table
 from kerbline.storage.revised import BatchTable, UpsertTable
-from kerbline.storage.scratch import cached, materialize, scratch_path
-from kerbline.streaming.sinks import for_each_batch
+from kerbline.storage.sinks import for_each_batch
 
 OVERSTAY = 24 * HOUR
 
@@ -123,7 +123,7 @@ def start_overstay_alerts(
 
 
 def _overstay_news(known: DataFrame, batch: DataFrame, now: int) -> DataFrame:
-    """The first events of the runs that are ``alerted`` just now, or that are a slot's new state."""
+    """The first events of the runs that are ``alerted`` just now or are a slot's new state."""
     new = batch.withColumns({"alerted": F.lit(False), "is_new": F.lit(True)})
     rows = new.unionByName(known.withColumn("is_new", F.lit(False)))
     in_time = (
@@ -155,6 +155,6 @@ def stream_completed_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_overstay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert for each vehicle parked over 24 hours, playing the stored events in order."""
     target, checkpoint = scratch_path(spark, "alerts"), scratch_path(spark, "checkpoint")
-    replay = Replay(read_table(spark, data_dir, "slot_events"), EVENT_ORDER)
-    replay.play(lambda: start_overstay_alerts(replay.stream(), target, checkpoint))
+    with replayed(read_table(spark, data_dir, "slot_events"), EVENT_ORDER) as replay:
+        replay.play(lambda: start_overstay_alerts(replay.stream(), target, checkpoint))
     return BatchTable(spark, target, OVERSTAY_ALERT).read()

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.parallel import side_by_side
 from kerbline.plans.summaries import DailyCounts, SlotStates
-from kerbline.streaming.sinks import for_each_batch
+from kerbline.storage.sinks import for_each_batch
 
 
 def start_summaries(

@@ -10,7 +10,7 @@ from kerbline.operators.validation import check_records
 from kerbline.schemas import DOUBLE, FLAG, INSTANT, LONG, SLOT, TEXT, columns
 from kerbline.sources.replay import play_log
 from kerbline.storage.revised import UpsertTable
-from kerbline.streaming.sinks import append_to_folder, has_progress, upsert_into
+from kerbline.storage.sinks import append_to_folder, has_progress, upsert_into
 from kerbline.streaming.status import without_resends
 
 WINDOW_PATIENCE = "2 hours"
@@ -137,7 +137,7 @@ def stream_sliding_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the share of invalid records per hour, and flag the hours in which it passes a tenth."""
+    """Watch the share of invalid records per hour, and flag hours in which it passes a tenth."""
     target, _ = play_log(spark, data_dir, start_reject_rates)
     return reject_rates_table(spark, target).read()
 

@@ -8,6 +8,7 @@ import json
 import random
 from datetime import timedelta, timezone
 
+from kerbline.schemas import GROUP_COMMIT
 from tests.support import at, event, record, uid, wire, write_tables
 
 LOTS = ["L1", "L1 ", "l1", "", "Süd 🅿", "￮", "unlisted"]
@@ -23,7 +24,9 @@ def awkward_tables(folder, seed=0):
         return at(days=first_day, minutes=30 * chance.randrange(48 * days)) + chance.choice(NUDGES)
 
     def some_slot():
-        return ("L1", "A1") if chance.random() < 1 / 3 else (chance.choice(LOTS), chance.choice(SLOTS))
+        if chance.random() < 1 / 3:
+            return "L1", "A1"
+        return chance.choice(LOTS), chance.choice(SLOTS)
 
     events = []
     numbers = chance.sample(range(1, 2000), 500)
@@ -142,7 +145,7 @@ def _commits():
         ("audit", 1, 10**9, at()),
         ("elsewhere", 8, 1, at()),
     ]
-    return [dict(zip(("group_id", "log_partition", "next_offset", "committed_at"), c)) for c in commits]
+    return [dict(zip(GROUP_COMMIT.names, commit, strict=True)) for commit in commits]
 
 
 def _lots(chance):
@@ -152,7 +155,8 @@ def _lots(chance):
         (10 + chance.uniform(0, 0.012), (359.994 + chance.uniform(0, 0.012)) % 360 - 180)
         for _ in range(24)
     ]
-    places += [places[0], (90.0, 0.0), (89.999, 120.0), (91.0, 0.0), (None, 1.0), (float("nan"), 0.0)]
+    places += [places[0], (90.0, 0.0), (89.999, 120.0)]
+    places += [(91.0, 0.0), (None, 1.0), (float("nan"), 0.0)]
     names = LOTS[:-1] + [f"spare {n}" for n in range(len(places))]
     return [
         {

@@ -5,6 +5,7 @@ import contextlib
 import io
 import json
 import math
+import os
 import uuid
 from datetime import UTC, datetime, timedelta
 
@@ -95,7 +96,10 @@ class Feed:
 
     def add(self, *rows):
         number = len(list(self.folder.iterdir()))
-        write_file(self.folder / f"{number:04}.parquet", list(rows), self.schema)
+        path = self.folder / f"{number:04}.parquet"
+        write_file(path, list(rows), self.schema)
+        # Streams order files by this time, which would tie for files written in quick succession.
+        os.utime(path, (START.timestamp() + number,) * 2)
 
     def stream(self, spark):
         return spark.readStream.schema(self.schema).parquet(str(self.folder))

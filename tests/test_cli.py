@@ -29,7 +29,7 @@ def test_published_signals_reach_the_table_and_the_views(spark, kerbline, table,
     kerbline("status --log @log --checkpoint @at/status --start earliest")
     assert capsys.readouterr().out.count("|ENTRY") == 3
 
-    kerbline("ingest --log @log --store @events --quarantine @bad --checkpoint @at/in --progress @p")
+    kerbline("ingest --log @log --store @events --quarantine @bad --checkpoint @in --progress @p")
     assert values_of(table.read(), "slot_id") == ["A1", "B2", "T1"]
     assert values_of(spark.read.parquet(f"{tmp_path}/bad"), "reason") == ["null_value"]
     assert sum(values_of(spark.read.parquet(f"{tmp_path}/p"), "stored")) == 2
@@ -56,7 +56,7 @@ def test_summaries_follow_the_table_across_a_compaction(spark, kerbline, feed, t
     assert SlotStates(spark, tmp_path / "derived/slot_states").read().count() == 2
 
 
-def test_events_move_from_a_database_to_a_folder_and_back_to_a_log(spark, kerbline, table, tmp_path):
+def test_events_move_from_a_database_to_a_folder_and_on_to_a_log(spark, kerbline, table, tmp_path):
     url = Database.embedded(spark).url
     kerbline(f"setup --store '{url}'")
     kerbline(f"import --database '{url}' --table @events")

@@ -72,7 +72,7 @@ def test_distinct_ids_per_day(spark, data_dir):
 def test_ingest_delay_quantiles(spark, data_dir):
     days = exact(
         data_dir,
-        "SELECT created_at::DATE AS day, list(epoch_us(created_at) - epoch_us(event_time)) AS delays "
+        "SELECT created_at::DATE AS day, list(epoch_us(created_at - event_time)) AS delays "
         "FROM stored_events WHERE created_at IS NOT NULL GROUP BY ALL",
     )
     delays = {day["day"]: day["delays"] for day in days}

@@ -10,6 +10,7 @@ from kerbline.catalog import expected_sql, with_shared_views
 from kerbline.operators.commits import group_position
 from kerbline.plans.loading import STARTER_EVENT, event_table_setup, insert_rows
 from kerbline.schemas import GROUP_COMMIT, INPUT_TABLES, STORED_EVENT
+from kerbline.sources.logs import open_log
 from kerbline.storage.event_table import TracedEventTable
 from kerbline.storage.revised import BatchTable
 from kerbline.streaming import ingest
@@ -59,12 +60,26 @@ def test_a_restart_takes_late_events_and_leaves_stored_ones_alone(run, feed, tab
     run(clock=START)
     feed.add(record(1, wire(1, slot_id="B2")), record(2, wire(2, timestamp="2025-02-27")))
     offsets = []
-    run(clock=at(hours=1), after_batch=[lambda b: offsets.append(values_of(b.records, "log_offset"))])
+
+    def note(batch):
+        offsets.append(values_of(batch.records, "log_offset"))
+
+    run(clock=at(hours=1), after_batch=[note])
     assert offsets == [[1, 2]]
     late = event(2, time=at(days=-30), created_at=at(hours=1))
     assert_same_rows(rows_of(table.read()), [event(1, created_at=START), late])
 
 
+def test_batch_boundaries_do_not_change_what_is_stored(spark, feed, table, quarantine, checkpoint):
+    for offset, number in enumerate([1, 2, 1]):
+        feed.add(record(offset, wire(number, slot_id=str(offset))))
+    log = open_log(f"{feed.folder}?maxFilesPerTrigger=1")
+    query = ingest.start_ingest(spark, log, table, quarantine, checkpoint)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 2
+    assert values_of(table.read(), "event_id", "slot_id") == [(uid(1), "0"), (uid(2), "1")]
+
+
 def test_batches_with_nothing_to_store_do_not_fail(run, feed, table, quarantine):
     feed.add()
     run()
@@ -107,7 +122,8 @@ def test_a_redone_batch_is_reported_as_if_done_once(spark, run, feed, quarantine
     with pytest.raises(StreamingQueryException):
         run(traced, after_batch=[fail])
     run(traced, after_batch=[ingest.progress_recorder(report, traced, quarantine)])
-    figures = values_of(report.read(), "first_offset", "last_offset", "stored", "ignored", "rejected")
+    names = ("first_offset", "last_offset", "stored", "ignored", "rejected")
+    figures = values_of(report.read(), *names)
     assert figures == [(3, 6, 1, 1, 1)]
 
 

@@ -77,7 +77,8 @@ def test_a_late_arrival_corrects_four_windows_and_a_resend_none(spark, deliver,
     view = windows.start_sliding_arrivals
     deliver(view, sensed(0, "ENTRY", START), sensed(1, "EXIT", at(days=40)))
     deliver(view, sensed(2, "ENTRY", START), sensed(3, "ENTRY", at(minutes=15), slot="B2"))
-    counts = values_of(windows.sliding_arrivals_table(spark, target).read(), "window_start", "arrivals")
+    written = windows.sliding_arrivals_table(spark, target).read()
+    counts = values_of(written, "window_start", "arrivals")
     assert counts == [(at(minutes=15 * n - 45), count) for n, count in enumerate([1, 2, 2, 2, 1])]
 
 
@@ -107,7 +108,7 @@ def test_a_redone_batch_is_counted_into_a_slots_state_once(spark, deliver, targe
     assert values_of(states, "event_id", "occupied", "records") == [(uid(0), True, 2)]
 
 
-def test_the_board_moves_each_slot_once_even_if_its_batch_is_redone(spark, feed, target, checkpoint):
+def test_the_board_moves_a_slot_once_even_if_its_batch_is_redone(spark, feed, target, checkpoint):
     def counts():
         return values_of(board.read(), "occupied_slots", "free_slots", "unknown_slots")
 
@@ -160,7 +161,8 @@ def test_misses_are_reported_while_no_inserts_arrive_at_all(spark, feed, tmp_pat
 
     def verdicts_after(*records):
         feed.add(*records)
-        confirmations.follow(feed.stream(spark), inserts.stream(spark), checkpoint).awaitTermination()
+        streams = feed.stream(spark), inserts.stream(spark)
+        confirmations.follow(*streams, checkpoint).awaitTermination()
         return values_of(confirmations.read(), "log_offset", "confirmed", "delay_us")
 
     assert verdicts_after(sensed(0, "ENTRY", START), sensed(1, "ENTRY", START)) == []

@@ -4,9 +4,10 @@ import json
 
 import pytest
 
+from kerbline.files import Folder
 from kerbline.schemas import LOG_RECORD
 from kerbline.sources.logs import FolderLog, KafkaLog, from_kafka, open_log
-from kerbline.sources.replay import Replay
+from kerbline.sources.replay import replayed
 from tests.support import values_of
 
 
@@ -58,10 +59,11 @@ def test_later_records_get_higher_offsets_and_no_position_repeats(spark, tmp_pat
 
 
 def test_a_replay_delivers_every_row_once_and_in_order(spark):
-    replay = Replay(spark.range(100).selectExpr("id * 37 % 100 AS n"), ["n"], deliveries=3)
-    sizes = []
-    while replay.deliver():
-        arrived = values_of(spark.read.parquet(replay.path), "n")
-        assert arrived == list(range(len(arrived)))
-        sizes.append(len(arrived))
+    shuffled, sizes = spark.range(100).selectExpr("id * 37 % 100 AS n"), []
+    with replayed(shuffled, ["n"], deliveries=3) as replay:
+        while replay.deliver():
+            arrived = values_of(spark.read.parquet(replay.path), "n")
+            assert arrived == list(range(len(arrived)))
+            sizes.append(len(arrived))
+    assert not Folder(spark, replay.path).exists()
     assert len(set(sizes)) == 3 and sizes[-1] == 100

@@ -52,7 +52,8 @@ def test_republished_events_would_be_stored_as_they_were(spark, awkward_dir):
     sent = rows_of(republish_stored_events(spark, awkward_dir))
     assert_payloads_hold_their_rows(sent)
     stored = [row | {"created_at": None} for row in table_rows(awkward_dir, "slot_events")]
-    assert_same_rows([judge_payload(r["payload"].encode()) | {"created_at": None} for r in sent], stored)
+    ingested = [judge_payload(row["payload"].encode()) | {"created_at": None} for row in sent]
+    assert_same_rows(ingested, stored)
 
 
 def test_each_signal_reaches_both_readers_once(spark, awkward_dir):

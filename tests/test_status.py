@@ -62,4 +62,5 @@ def test_the_preview_holds_the_newest_records(spark, small_dir):
     log = table_rows(small_dir, "event_log")
     newest = sorted((r["log_time"], r["log_partition"], r["log_offset"], len(log)) for r in log)
     preview = status_console_preview(spark, small_dir)
-    assert values_of(preview, "kafka_timestamp", "partition", "offset", "batch_rows") == newest[-20:]
+    shown = values_of(preview, "kafka_timestamp", "partition", "offset", "batch_rows")
+    assert shown == newest[-20:]

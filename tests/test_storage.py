@@ -7,11 +7,11 @@ import pytest
 
 from kerbline.parallel import side_by_side
 from kerbline.schemas import LOG_RECORD, LONG, STORED_EVENT, TEXT, columns
+from kerbline.scratch import materialize, scratch_path, short_lived_steps
 from kerbline.storage import event_table, revised
 from kerbline.storage.event_table import EventTable, RewriteError
 from kerbline.storage.keyed import record_table, write_by_day
 from kerbline.storage.revised import BatchTable, UpsertTable
-from kerbline.storage.scratch import materialize, scratch_path, short_lived_steps
 from tests.support import (
     assert_same_rows,
     at,
@@ -119,7 +119,8 @@ def test_upserts_survive_snapshots_and_repeated_steps(spark, tmp_path, monkeypat
     assert values_of(totals.read(), "name", "value") == [("a", 21), ("b", 0), ("quiet", 7)]
     assert values_of(totals.lookup(counters(spark, a=0), before=2), "value") == [11]
     assert [Path(path).name for path in totals.superseded()] == ["revision=0", "revision=1"]
-    assert not any(old in file for old in totals.superseded() for file in totals.read().inputFiles())
+    live_files = totals.read().inputFiles()
+    assert not any(old in file for old in totals.superseded() for file in live_files)
 
 
 def test_scratch_files_go_to_the_folder_that_the_session_names(spark, tmp_path):

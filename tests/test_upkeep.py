@@ -54,7 +54,8 @@ def repaired_by_hand(payload):
 @pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir"])
 def test_repairs_agree_with_going_through_the_log_by_hand(request, spark, data_dir):
     data_dir = request.getfixturevalue(data_dir)
-    log = {(r["log_partition"], r["log_offset"]): r["payload"] for r in table_rows(data_dir, "event_log")}
+    records = table_rows(data_dir, "event_log")
+    log = {(row["log_partition"], row["log_offset"]): row["payload"] for row in records}
     verdicts = {position: judge_payload(payload) for position, payload in sorted(log.items())}
     valid = [verdict for verdict in verdicts.values() if isinstance(verdict, dict)]
     taken = {row["event_id"] for row in valid + table_rows(data_dir, "slot_events")}
