@@ -39,7 +39,7 @@ def lot_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         for number, centre in enumerate(_learn_centres(profiles))
     ]
     assigned = profiles.withColumn("cluster", F.array_min(F.array(*choices))["cluster"])
-    # One row per kind. It differs from the learned centre only if the fit stopped early.
+    # One row per kind. The fit may stop just short of these means.
     means = assigned.groupBy("cluster").agg(
         F.array(*[F.expr(f"avg(profile[{hour}])") for hour in range(24)]).alias("mean")
     )
@@ -57,7 +57,7 @@ def _learn_centres(profiles: DataFrame) -> list[list[float]]:
     )
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=KINDS, seed=seed, tol=0.0, maxIter=_MOST_ITERATIONS).fit(points)
+        return KMeans(k=KINDS, seed=seed, maxIter=_MOST_ITERATIONS).fit(points)
 
     with cached(points):
         starts = [partial(fit, seed) for seed in range(_STARTS)]

@@ -28,45 +28,70 @@ _WEEKDAY_PRIOR = 12
 _KINDS_OF_DAY = ((1, 2, 3, 4, 5), (6, 7))
 
 
+def markov_chains(observed: DataFrame) -> DataFrame:
+    """Learn from hourly observations how each lot's occupancy moves.
+
+    Gives one row per lot with its ``latest`` occupancy, and a ``chain`` that maps each occupancy to
+    those that followed it and how often. A chain has no more moves than the history has hours.
+    """
+    successor = F.lead("occupied").over(Window.partitionBy("lot_id").orderBy("hour"))
+    is_latest = F.col("successor").isNull()
+    return (
+        observed.withColumn("successor", successor)
+        .groupBy("lot_id", "occupied", "successor")
+        .agg(F.count("*").alias("times"))
+        .groupBy("lot_id", "occupied")
+        .agg(
+            F.collect_list(F.when(~is_latest, F.struct("successor", "times"))).alias("moves"),
+            F.max(F.when(is_latest, F.col("occupied"))).alias("latest"),
+        )
+        .groupBy("lot_id")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("occupied", "moves"))).alias("chain"),
+            F.max("latest").alias("latest"),
+        )
+    )
+
+
 def lot_occupancy_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project each lot's occupancy and its chance of being full over the next six hours.
 
     From its last observed occupancy a lot moves as it did from that occupancy before. An
     occupancy that it never left stays as it is.
     """
-    events = read_table(spark, data_dir, "slot_events")
-    hours = time_span(events).boundaries(HOUR)
-    successor = F.lead("occupied").over(Window.partitionBy("lot_id").orderBy("hour"))
-    pairs = materialize(
-        hourly_observations(events, hours)
-        .withColumn("then", successor)
-        .groupBy("lot_id", "occupied", "then")
-        .count()
+    events, slots = (read_table(spark, data_dir, name) for name in ("slot_events", "slots"))
+    observed = hourly_observations(events, time_span(events).boundaries(HOUR))
+    lots = markov_chains(observed).join(capacities(slots), "lot_id", "left")
+
+    # Column ``name_n`` maps each occupancy to what the figure is expected to be n hours later.
+    figures = {
+        "expected_occupied": lambda occupied, _: occupied.cast("double"),
+        "full_chance": lambda occupied, _: (occupied >= F.col("capacity")).cast("double"),
+    }
+    lots = lots.withColumns(
+        {f"{name}_0": F.transform_values("chain", figure) for name, figure in figures.items()}
     )
-    state = ["lot_id", "occupied"]
-    share = F.col("count") / F.sum("count").over(Window.partitionBy(*state))
-    moves = pairs.where(F.col("then").isNotNull()).select(*state, "then", share.alias("share"))
-
-    chances = pairs.where(F.col("then").isNull()).select(*state, F.lit(1.0).alias("chance"))
-    steps = []
+    outlook = []
     for ahead in range(1, OUTLOOK_HOURS + 1):
-        chances = (
-            chances.join(moves, state, "left")
-            .groupBy("lot_id", F.coalesce("then", "occupied").alias("occupied"))
-            .agg(F.sum(F.col("chance") * F.coalesce("share", F.lit(1.0))).alias("chance"))
+        lots = lots.withColumns(
+            {f"{name}_{ahead}": _after_one_move(F.col(f"{name}_{ahead - 1}")) for name in figures}
         )
-        steps.append(chances.withColumn("hours_ahead", F.lit(ahead)))
+        values = [F.col(f"{name}_{ahead}")[F.col("latest")].alias(name) for name in figures]
+        outlook.append(F.struct(F.lit(ahead).alias("hours_ahead"), *values))
+    return lots.select("lot_id", F.inline(F.array(*outlook)))
 
-    is_full = (F.col("occupied") >= F.col("capacity")).cast("double")
-    return (
-        reduce(DataFrame.union, steps)
-        .join(capacities(read_table(spark, data_dir, "slots")), "lot_id", "left")
-        .groupBy("lot_id", "hours_ahead")
-        .agg(
-            F.sum(F.col("chance") * F.col("occupied")).alias("expected_occupied"),
-            F.sum(F.col("chance") * is_full).alias("full_chance"),
+
+def _after_one_move(values: Column) -> Column:
+    """For each occupancy of the ``chain``, the mean of ``values`` over those that followed it."""
+
+    def mean(occupied: Column, moves: Column) -> Column:
+        times = F.aggregate(moves, F.lit(0.0), lambda total, move: total + move["times"])
+        weighted = F.aggregate(
+            moves, F.lit(0.0), lambda total, move: total + move["times"] * values[move["successor"]]
         )
-    )
+        return F.when(F.size(moves) > 0, weighted / times).otherwise(values[occupied])
+
+    return F.transform_values("chain", mean)
 
 
 def weekly_rhythm(observed: DataFrame) -> DataFrame:

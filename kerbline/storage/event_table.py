@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kerbline.files import Folder
 from kerbline.functions.times import utc_date
 from kerbline.operators.joins import absent_from
+from kerbline.operators.rows import no_rows
 from kerbline.parallel import side_by_side
 from kerbline.schemas import DATE, INSTANT, LOG_POSITION, STORED_EVENT, TEXT, columns
 from kerbline.scratch import cached
@@ -61,11 +62,8 @@ class EventTable:
         """Create the table unless it exists: empty, or from ``history`` with its unique ids."""
         if self.folder.numbered(_GENERATION):
             return
-        if history is None:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in STORED_EVENT]
-            history = self.spark.range(0).select(*nulls)
-        staged = self._stage()
-        rows = history.select(*STORED_EVENT.names)
+        history = no_rows(self.spark, STORED_EVENT) if history is None else history
+        rows, staged = history.select(*STORED_EVENT.names), self._stage()
         side_by_side(
             self.spark,
             lambda: rows.write.mode("append").parquet((staged / "history").path),

@@ -43,7 +43,7 @@ def _registered(folder: Folder) -> Iterator[str]:
     system, path = (folder / f"{_BUCKETS}={buckets}").resolve()
     # The catalog would read a relative path as one below its warehouse.
     location = system.makeQualified(path).toString()
-    table = f"kerbline_ids_{uuid.uuid4().hex}"
+    table = f"spark_catalog.default.kerbline_ids_{uuid.uuid4().hex}"
     folder.spark.sql(
         f"CREATE TABLE {table} (event_id STRING) USING parquet "
         f"CLUSTERED BY (event_id) SORTED BY (event_id) INTO {buckets} BUCKETS "

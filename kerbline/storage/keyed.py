@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from kerbline.files import Folder
 from kerbline.functions.times import utc_date
 from kerbline.operators.joins import absent_from
+from kerbline.operators.rows import no_rows
 from kerbline.schemas import DATE, LOG_ORDER, LOG_RECORD, TEXT, columns
 from kerbline.scratch import cached
 
@@ -28,7 +29,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All rows; none if nothing was inserted yet."""
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.make().path)
+        if not self.folder.exists():
+            return no_rows(self.folder.spark, self.schema)
+        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored. No key may occur twice among ``rows``."""

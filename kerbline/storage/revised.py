@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from kerbline.files import Folder
 from kerbline.operators.joins import matching
-from kerbline.operators.rows import last_per_key
+from kerbline.operators.rows import last_per_key, no_rows
 from kerbline.schemas import LONG, columns
 
 REVISION = "revision"
@@ -59,11 +59,11 @@ class BatchTable:
 
     def read_revisions(self, revisions: Sequence[int]) -> DataFrame:
         """The rows of some revisions, each with its ``revision``."""
-        reader = self.folder.spark.read.schema(columns(self.schema, **{REVISION: LONG}))
+        spark, schema = self.folder.spark, columns(self.schema, **{REVISION: LONG})
+        if not revisions:
+            return no_rows(spark, schema)
         paths = [self.revision_folder(revision).path for revision in revisions]
-        if not paths:
-            return reader.parquet(self.folder.make().path).limit(0)
-        return reader.option("basePath", self.folder.path).parquet(*paths)
+        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
 
 class UpsertTable:
