@@ -16,7 +16,7 @@ from kerbline.session import cores, piece_rows
 # whatever the size of the table.
 MAX_PIECES = 50_000
 # Below this, cutting a key takes longer than working through it.
-_LEAST_TASK_ROWS = 20_000
+_LEAST_TASK_ROWS = 10_000
 # Pieces land on tasks by hash. Several to a core even out the luck of that draw.
 _PIECES_PER_CORE = 8
 _SAMPLES_PER_PIECE = 32

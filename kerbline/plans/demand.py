@@ -1,16 +1,18 @@
-"""When and where vehicles arrive."""
+"""When and where vehicles arrive, and when a lot departs from its habits."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.fields import is_entry
-from kerbline.functions.times import DAY, date_of_day, period_of, utc_date
+from kerbline.functions.times import DAY, HOUR, date_of_day, period_of, period_start, utc_date
 from kerbline.operators.register import UNKNOWN_DISTRICT, local_arrivals
 from kerbline.operators.rows import carry_forward, time_span
 from kerbline.schemas import SLOT
 from kerbline.sources.tables import read_table
 
 BASELINE_DAYS = 7
+# Events that come at random at their usual rate all stay away one time in 22,000.
+SILENCE_EVENTS = 10
 
 
 def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,20 +65,10 @@ def arrival_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each lot's daily arrivals in standard deviations from its seven preceding days."""
     events = read_table(spark, data_dir, "slot_events")
     days = time_span(events).periods(DAY)
-    arrivals = events.where(is_entry()).select(
-        "lot_id", period_of("event_time", DAY).alias("active_day"), F.lit(1).alias("entries")
-    )
-    every_lot = events.select("lot_id", F.lit(days.start), F.lit(0))
-    active_days = (
-        arrivals.union(every_lot)
-        .groupBy("lot_id", "active_day")
-        .agg(F.sum("entries").alias("entries"))
-    )
-    entries = F.when(F.col("day") == F.col("active_day"), F.col("entries")).otherwise(0)
     week_before = Window.partitionBy("lot_id").orderBy("day").rowsBetween(-BASELINE_DAYS, -1)
     return (
-        carry_forward(active_days, ["lot_id"], "active_day", days[-1], "day")
-        .select("lot_id", "day", entries.alias("entries"))
+        _counts_by_period(events, is_entry(), days, DAY)
+        .withColumnsRenamed({"period": "day", "events": "entries"})
         .withColumn("baseline", F.avg("entries").over(week_before))
         .withColumn("spread", F.greatest(F.stddev_pop("entries").over(week_before), F.lit(1.0)))
         .where(F.col("day") >= days.start + BASELINE_DAYS)
@@ -89,3 +81,45 @@ def arrival_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
             ((F.col("entries") - F.col("baseline")) / F.col("spread")).alias("score"),
         )
     )
+
+
+def lot_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs of hours without any event in which a lot usually has ten or more.
+
+    Such a lot was closed or its events are lost for good, and its occupancy is not to be trusted.
+    What is usual is the lot's mean for that UTC hour on working days or on weekends.
+    """
+    events = read_table(spark, data_dir, "slot_events")
+    hours = _counts_by_period(events, F.lit(True), time_span(events).periods(HOUR), HOUR)
+    hour, count = F.col("period"), F.col("events")
+    is_weekend = F.weekday(utc_date(period_start(hour, HOUR))) >= 5
+    alike = Window.partitionBy("lot_id", F.pmod(hour, F.lit(24)), is_weekend)
+    so_far = Window.partitionBy("lot_id").orderBy(hour)
+    return (
+        # The hours of one silence all come after the same number of events.
+        hours.withColumn("events_before", F.sum(count).over(so_far))
+        .withColumn("usual", F.avg(count).over(alike))
+        .where(count == 0)
+        .groupBy("lot_id", "events_before")
+        .agg(
+            period_start(F.min(hour), HOUR).alias("silent_from"),
+            period_start(F.max(hour) + 1, HOUR).alias("silent_until"),
+            F.round(F.sum("usual"), 6).alias("usual_events"),
+        )
+        .where(F.col("usual_events") >= SILENCE_EVENTS)
+        .drop("events_before")
+    )
+
+
+def _counts_by_period(events: DataFrame, counted: Column, periods: range, length: int) -> DataFrame:
+    """Each lot's number of ``counted`` events in each numbered ``period``, 0 where it has none."""
+    # Every event also marks the first period, so that each lot's calendar begins there.
+    active = (
+        events.withColumn("own", period_of("event_time", length))
+        .withColumn("active", F.explode(F.array_distinct(F.array("own", F.lit(periods.start)))))
+        .groupBy("lot_id", "active")
+        .agg(F.count_if(counted & (F.col("active") == F.col("own"))).alias("events"))
+    )
+    count = F.when(F.col("period") == F.col("active"), F.col("events")).otherwise(0)
+    calendar = carry_forward(active, ["lot_id"], "active", periods[-1], "period")
+    return calendar.select("lot_id", "period", count.alias("events"))

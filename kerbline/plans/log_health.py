@@ -1,4 +1,4 @@
-"""Monitoring the flow of records: gaps, load, delivery lag, lateness and stalls.
+"""Monitoring the flow of records: gaps, load, delivery lag, disorder and stalls.
 
 A topic has few partitions, so each is a hot key. Nothing here gives one to a single task.
 """
@@ -10,8 +10,10 @@ from kerbline.functions.times import MINUTE, SECOND, micros_between, period_of,
 from kerbline.operators.joins import attach
 from kerbline.operators.ordering import Ordered, previous, running_max
 from kerbline.operators.ranks import at_percentile, with_ranks
+from kerbline.operators.rows import first_per_key
+from kerbline.operators.slots import in_slot_order, starts_run
 from kerbline.operators.validation import valid_records
-from kerbline.schemas import LOG_ORDER
+from kerbline.schemas import ARRIVAL_ORDER, LOG_ORDER
 from kerbline.scratch import materialize
 from kerbline.sources.tables import read_log, read_table
 
@@ -105,6 +107,31 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_lot.agg(F.array(*allowances).alias("profile")).select(F.inline("profile"))
 
 
+def slot_order_inversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per lot how often a slot's event reached the log before the one that preceded it.
+
+    Records have no key, so consecutive events are often ``split`` over two partitions, where no
+    reader is sure to get them in order. An ``inverted`` pair is ``misleading`` if a reader that
+    trusts the order of arrival is left with the wrong occupied flag. Resends are not counted.
+    """
+    valid = valid_records(read_log(spark, data_dir))
+    events = materialize(first_per_key(valid, ["event_id"], ARRIVAL_ORDER))
+    arrival, before = F.struct(*ARRIVAL_ORDER), F.col("arrival_before")
+    return (
+        in_slot_order(events)
+        .scan(arrival_before=previous(arrival), was_occupied=previous("occupied"))
+        .to_frame()
+        .where(before.isNotNull())
+        .groupBy("lot_id")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.count_if(F.col("log_partition") != before["log_partition"]).alias("split"),
+            F.count_if(arrival < before).alias("inverted"),
+            F.count_if((arrival < before) & starts_run()).alias("misleading"),
+        )
+    )
+
+
 def ingest_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pauses of over 30 minutes between inserts, and the backlog that each left."""
     events = read_table(spark, data_dir, "slot_events").dropna(subset=["created_at"])

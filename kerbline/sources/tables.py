@@ -1,21 +1,31 @@
-"""The input tables: one Parquet file or folder per table, side by side in a data folder."""
+"""The input tables, side by side in a data folder.
+
+Each is a Parquet file or folder named ``TABLE.parquet`` or ``TABLE``. The event table and the log
+may also be those that the ingest and the publisher maintain.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.files import Folder
 from kerbline.schemas import INPUT_TABLES, LOG_ORDER
 from kerbline.session import cores
+from kerbline.storage.event_table import EventTable
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    plain = Folder(spark, data_dir) / name
+    return plain.path if plain.exists() else f"{plain.path}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of :data:`kerbline.schemas.INPUT_TABLES` with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    path, schema = table_path(spark, data_dir, name), INPUT_TABLES[name]
+    if name == "slot_events" and (maintained := EventTable(spark, path)).exists():
+        return maintained.read()
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,9 +58,13 @@ class EventTable:
         """The folder to which new rows are appended until the next rewrite."""
         return (self._live() / "recent").path
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return bool(self.folder.numbered(_GENERATION))
+
     def create(self, history: DataFrame | None = None) -> None:
         """Create the table unless it exists: empty, or from ``history`` with its unique ids."""
-        if self.folder.numbered(_GENERATION):
+        if self.exists():
             return
         history = no_rows(self.spark, STORED_EVENT) if history is None else history
         rows, staged = history.select(*STORED_EVENT.names), self._stage()

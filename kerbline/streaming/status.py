@@ -137,6 +137,6 @@ def stream_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _drain_log(spark: SparkSession, data_dir: str, handler: BatchHandler) -> None:
-    log = FolderLog(table_path(data_dir, "event_log"))
+    log = FolderLog(table_path(spark, data_dir, "event_log"))
     checkpoint = scratch_path(spark, "checkpoint")
     start_status_job(spark, log, checkpoint, handler, start="earliest").awaitTermination()

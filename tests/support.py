@@ -16,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from kerbline.schemas import INPUT_TABLES, LOG_RECORD
 from kerbline.sources.logs import FolderLog
-from kerbline.sources.tables import table_path
 
 START = datetime(2025, 3, 29, tzinfo=UTC)
 
@@ -81,7 +80,7 @@ def write_tables(folder, **tables):
     """Write a data folder; tables that are not given are empty."""
     folder.mkdir(exist_ok=True)
     for name, schema in INPUT_TABLES.items():
-        write_file(table_path(folder, name), tables.get(name, []), schema)
+        write_file(folder / f"{name}.parquet", tables.get(name, []), schema)
     return str(folder)
 
 
@@ -106,7 +105,7 @@ class Feed:
 
 
 def table_rows(data_dir, name):
-    return pq.read_table(table_path(data_dir, name)).to_pylist()
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
 def rows_of(result):
@@ -139,7 +138,7 @@ def sql_rows(data_dir, query):
     """The rows that DuckDB gives for a query over a data folder, as :func:`rows_of` would."""
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         table = pa.table(connection.sql(query))
     instant = pa.timestamp("us", "UTC")
     fields = [f.with_type(instant) if pa.types.is_timestamp(f.type) else f for f in table.schema]

@@ -72,6 +72,14 @@ def test_a_report_is_written_to_a_folder(spark, kerbline, small_dir, tmp_path):
     assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/result")), expected)
 
 
+def test_reports_run_over_the_table_and_log_that_the_jobs_maintain(spark, kerbline, tmp_path):
+    kerbline("setup --store @slot_events")
+    kerbline("compact --table @slot_events")
+    kerbline("republish --table @slot_events --log @event_log")
+    kerbline("report ingest_outcome_counts --data @ --output @result")
+    assert values_of(spark.read.parquet(f"{tmp_path}/result"), "already_stored") == [1]
+
+
 def test_the_help_describes_every_report(capsys):
     with pytest.raises(SystemExit):
         main(["report", "--help"])

@@ -31,6 +31,7 @@ SIZE_SENSITIVE = [
     "lot_full_periods",
     "nearest_free_lots",
     "slot_flapping_bursts",
+    "slot_order_inversions",
     "slot_register_audit",
     "slot_state_at_checks",
     "slot_state_history",
