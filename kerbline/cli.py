@@ -19,7 +19,7 @@ _OPTIONS = {
     "--log": {"required": True, "type": open_log, "help": "kafka://host:port/topic or a folder"},
     "--table": {"required": True, "help": "the event table's folder"},
     "--store": {"required": True, "help": "the event table's folder, or a jdbc: address"},
-    "--database": {"required": True, "help": "jdbc: address of a database with an event table"},
+    "--source": {"required": True, "help": "an event table as Parquet, or a jdbc: address"},
     "--credentials": {"type": Path, "help": "JSON file of JDBC properties, such as the user"},
     "--quarantine": {"required": True, "help": "folder for refused records"},
     "--checkpoint": {"required": True, "help": "folder in which the job saves its progress"},
@@ -76,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", commands.ingest_log, f"{loading} {stream} --take-over --group --progress")
     add("backfill", commands.backfill, loading)
     add("insert", commands.insert, "--rows --table --output")
-    add("import", commands.import_database, "--database --credentials --table")
+    add("import", commands.import_events, "--source --credentials --table")
 
     add("recover", commands.recover, "--log --commits --group --table --output")
     add("repair", commands.repair, "--log --quarantine --table --repairs --output")

@@ -80,11 +80,15 @@ def insert(spark: SparkSession, args: Namespace) -> DataFrame:
     return loading.insert_rows(rows, EventTable(spark, args.table))
 
 
-def import_database(spark: SparkSession, args: Namespace) -> None:
-    """Copy the events of a database that a table in a folder does not have yet."""
+def import_events(spark: SparkSession, args: Namespace) -> None:
+    """Copy the rows of another event table whose ids are not stored yet."""
+    if args.source.startswith("jdbc:"):
+        events = _database_table(spark, args.source, args.credentials).read()
+    else:
+        events = _read(spark, args.source, "slot_events")
     table = EventTable(spark, args.table)
     table.create()
-    table.insert_absent(_database_table(spark, args.database, args.credentials).read())
+    table.insert_absent(events)
 
 
 def recover(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -42,11 +42,12 @@ def find_skew(rows: DataFrame, keys: Sequence[str]) -> Skew | None:
     """Count ``rows`` and sample their keys. Gives None if no key is hot."""
     spark = rows.sparkSession
     total = rows.count()
+
+    def within_limits(share: int) -> int:
+        return max(min(share, piece_rows(spark)), total // MAX_PIECES)
+
     core_share = max(total // cores(spark), _LEAST_TASK_ROWS)
-    task_rows, size = (
-        max(min(share, piece_rows(spark)), total // MAX_PIECES)
-        for share in (core_share, core_share // _PIECES_PER_CORE)
-    )
+    task_rows, size = within_limits(core_share), within_limits(core_share // _PIECES_PER_CORE)
     if total < 2 * task_rows:
         return None
 

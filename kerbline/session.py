@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 PIECE_ROWS = "spark.kerbline.pieceRows"
 BROADCAST_BYTES = "spark.kerbline.broadcastBytes"
+REPLAY_DELIVERIES = "spark.kerbline.replayDeliveries"
 
 _LEAST_ELASTIC_CORES = 200
 
@@ -71,6 +72,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
+def replay_deliveries(spark: SparkSession) -> int:
+    """In how many deliveries, at least, a recorded table is played to a streaming job."""
+    return int(spark.conf.get(REPLAY_DELIVERIES, "2"))
+
+
 def _set_missing(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     missing = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in missing:

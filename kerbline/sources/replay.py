@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from kerbline.files import Folder
 from kerbline.schemas import ARRIVAL_ORDER
 from kerbline.scratch import scratch_folder, scratch_path
-from kerbline.session import cores
+from kerbline.session import cores, replay_deliveries
 from kerbline.sources.tables import read_table
 
 _DELIVERY = "delivery"
@@ -60,13 +60,14 @@ class Replay:
 
 
 @contextmanager
-def replayed(rows: DataFrame, order: Sequence[str], deliveries: int = 2) -> Iterator[Replay]:
+def replayed(rows: DataFrame, order: Sequence[str]) -> Iterator[Replay]:
     """Cut a scratch copy of ``rows`` along an order into deliveries, for the length of the block.
 
-    There are at least ``deliveries`` of them, and more where that keeps a batch within what the
+    There are as many as the session asks for, and more where that keeps a batch within what the
     cluster handles at once. No row of a later delivery precedes a row of an earlier one.
     """
     spark, total = rows.sparkSession, rows.count()
+    deliveries = replay_deliveries(spark)
     files = max(1, min(cores(spark), total // (deliveries * _LEAST_ROWS_PER_FILE)))
     deliveries = max(deliveries, -(-total // (files * _MOST_ROWS_PER_FILE)))
     with scratch_folder(spark, "replay") as home:

@@ -66,6 +66,11 @@ class EventTable:
         """Create the table unless it exists: empty, or from ``history`` with its unique ids."""
         if self.exists():
             return
+        if self.folder.has_files():
+            raise FileExistsError(
+                f"{self.folder.path} holds files that a new event table would hide; "
+                "import them into a table in another folder."
+            )
         history = no_rows(self.spark, STORED_EVENT) if history is None else history
         rows, staged = history.select(*STORED_EVENT.names), self._stage()
         side_by_side(

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from kerbline.session import BROADCAST_BYTES, PIECE_ROWS, build_session
+from kerbline.session import BROADCAST_BYTES, PIECE_ROWS, REPLAY_DELIVERIES, build_session
 from kerbline.storage.event_table import EventTable
 from kerbline.storage.keyed import quarantine_table
 from tests.awkward_data import awkward_tables
@@ -61,11 +61,13 @@ def empty_dir(tmp_path_factory):
 def huge_spark(spark):
     """A session in which small tables take the paths meant for huge ones.
 
-    Keys are cut into pieces of 20 rows, and no side of a join is small enough to broadcast.
+    Keys are cut into pieces of 20 rows, no side of a join is small enough to broadcast, and a
+    replay takes one more delivery than usual.
     """
     session = spark.newSession()
     session.conf.set(PIECE_ROWS, "20")
     session.conf.set(BROADCAST_BYTES, "0")
+    session.conf.set(REPLAY_DELIVERIES, "3")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

@@ -59,7 +59,7 @@ def test_summaries_follow_the_table_across_a_compaction(spark, kerbline, feed, t
 def test_events_move_from_a_database_to_a_folder_and_on_to_a_log(spark, kerbline, table, tmp_path):
     url = Database.embedded(spark).url
     kerbline(f"setup --store '{url}'")
-    kerbline(f"import --database '{url}' --table @events")
+    kerbline(f"import --source '{url}' --table @events")
     kerbline("republish --table @events --log @log")
     kerbline("archive --log @log --archive @archive")
     [text] = values_of(spark.read.parquet(f"{tmp_path}/archive"), "json_string")

@@ -58,12 +58,12 @@ def test_later_records_get_higher_offsets_and_no_position_repeats(spark, tmp_pat
     assert [payload for _, _, payload in records] == [b"a"] * 10 + [b"b"] * 10
 
 
-def test_a_replay_delivers_every_row_once_and_in_order(spark):
-    shuffled, sizes = spark.range(100).selectExpr("id * 37 % 100 AS n"), []
-    with replayed(shuffled, ["n"], deliveries=3) as replay:
+def test_a_replay_delivers_every_row_once_and_in_order(huge_spark):
+    shuffled, sizes = huge_spark.range(100).selectExpr("id * 37 % 100 AS n"), []
+    with replayed(shuffled, ["n"]) as replay:
         while replay.deliver():
-            arrived = values_of(spark.read.parquet(replay.path), "n")
+            arrived = values_of(huge_spark.read.parquet(replay.path), "n")
             assert arrived == list(range(len(arrived)))
             sizes.append(len(arrived))
-    assert not Folder(spark, replay.path).exists()
+    assert not Folder(huge_spark, replay.path).exists()
     assert len(set(sizes)) == 3 and sizes[-1] == 100

@@ -40,6 +40,12 @@ def test_a_missing_table_is_an_error_and_not_an_empty_one(table):
         table.read()
 
 
+def test_a_table_is_not_created_on_top_of_other_files(spark, table):
+    events(spark, event(1)).write.parquet(table.folder.path)
+    with pytest.raises(FileExistsError):
+        table.create()
+
+
 def test_creating_again_keeps_the_rows(spark, table):
     table.create(events(spark, event(1)))
     table.create(events(spark, event(2)))
