@@ -57,7 +57,8 @@ def _learn_centres(profiles: DataFrame) -> list[list[float]]:
     )
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=KINDS, seed=seed, maxIter=_MOST_ITERATIONS).fit(points)
+        # The block solver fails where there are fewer distinct profiles than kinds.
+        return KMeans(k=KINDS, seed=seed, maxIter=_MOST_ITERATIONS, solver="row").fit(points)
 
     with cached(points):
         starts = [partial(fit, seed) for seed in range(_STARTS)]
