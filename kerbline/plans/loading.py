@@ -95,8 +95,8 @@ def insert_rows(rows: DataFrame, table: EventTable, clock: datetime | None = Non
 
 
 def traced_events(table: TracedEventTable) -> DataFrame:
-    """The stored events that came from the log, each with its record's position."""
-    traced = table.read().join(table.origins.read(), "event_id")
+    """The table's new events that came from the log, each with its record's position."""
+    traced = table.read_annotated().where("is_new").join(table.origins.read(), "event_id")
     return traced.select(*EVENT_VALUES.names, *LOG_ORDER)
 
 

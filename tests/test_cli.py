@@ -1,16 +1,30 @@
 """A deployment run from the command line alone, in folders."""
 
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
 from kerbline.catalog import expected_sql, reports
 from kerbline.cli import main
 from kerbline.plans.summaries import DailyCounts, SlotStates
+from kerbline.schemas import GROUP_COMMIT
 from kerbline.storage.database import Database
 from kerbline.streaming.confirmation import StoreConfirmations
 from kerbline.streaming.live_state import AvailabilityBoard
-from tests.support import assert_same_rows, record, rows_of, sql_rows, values_of, wire, write_tables
+from tests.support import (
+    START,
+    assert_same_rows,
+    event,
+    record,
+    rows_of,
+    sql_rows,
+    uid,
+    values_of,
+    wire,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -46,6 +60,33 @@ def test_published_signals_reach_the_table_and_the_views(spark, kerbline, table,
     assert values_of(spark.read.parquet(f"{tmp_path}/distinct"), "slot_id") == ["A1", "B2"]
 
 
+def test_a_takeover_with_recovery_repair_and_upkeep(spark, kerbline, feed, table, tmp_path):
+    skipped, miscased = wire(1), wire(3, slot_id=None) | {"SLOT_ID": "C3"}
+    feed.add(record(1, skipped), record(2, wire(2, timestamp="2025-04-02")), record(3, miscased))
+    commit = dict(zip(GROUP_COMMIT.names, ("table-writer", 0, 2, START), strict=True))
+    typed = event(4, "EXIT", slot="C3") | {"row_no": 1, "event_time": "2025-03-29 01:00:00"}
+    write_tables(tmp_path, group_offsets=[commit], manual_rows=[typed])
+
+    commits = "@group_offsets.parquet"
+    ingest = "ingest --log @log --store @events --quarantine @q --checkpoint @in"
+    steps = [
+        (f"{ingest} --take-over {commits}", 2),
+        (f"recover --log @log --table @events --commits {commits}", 1),
+        ("repair --log @log --table @events --quarantine @q --repairs @repairs", 3),
+        ("insert --table @events --rows @manual_rows.parquet", 4),
+    ]
+    stored = []
+    for line, number in steps:
+        kerbline(line)
+        stored.append(uid(number))
+        assert values_of(table.read(), "event_id") == sorted(stored)
+
+    kerbline("overstays --table @events --target @alerts --checkpoint @at")
+    assert values_of(spark.read.parquet(f"{tmp_path}/alerts"), "entry_event_id") == [uid(1)]
+    kerbline("retire --table @events --archive @old --days 1")
+    assert values_of(table.read(), "event_id") == [uid(2), uid(4)]
+
+
 def test_summaries_follow_the_table_across_a_compaction(spark, kerbline, feed, tmp_path):
     for number in (1, 2):
         feed.add(record(number, wire(number, slot_id=str(number))))
@@ -85,3 +126,9 @@ def test_the_help_describes_every_report(capsys):
         main(["report", "--help"])
     printed = capsys.readouterr().out
     assert all(f"{name}: " in printed for name in reports())
+
+
+def test_the_guide_lists_every_report_with_its_module():
+    guide = (Path(__file__).parents[1] / "docs" / "reports.md").read_text("utf-8")
+    listed = {name: f"kerbline.{home}" for name, home in re.findall(r"`(\w+)` \| `(.+?)`", guide)}
+    assert listed == {name: report.__module__ for name, report in reports().items()}
