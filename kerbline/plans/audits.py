@@ -16,7 +16,11 @@ from kerbline.sources.tables import read_log, read_table
 
 
 def ingest_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every log record per day and partition: rejected, known, duplicate or new."""
+    """Account for every log record per day and partition: rejected, known, duplicate or new.
+
+    A record has the first outcome that applies: ``rejected``; ``already_stored`` if the table has
+    its id; ``duplicate`` of an earlier valid record in log order; else ``inserted``.
+    """
     checked = check_records(read_log(spark, data_dir))
     stored = read_table(spark, data_dir, "slot_events").select("event_id", F.lit(1).alias("known"))
 
@@ -79,7 +83,11 @@ def ingest_ignored_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_normalization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each field of a valid record that is stored otherwise than it was sent."""
+    """List each field of a valid record that is stored otherwise than it was sent.
+
+    Ids are respelled, times converted to UTC, and spaces beyond a length limit cut. Senders that
+    show up here do not follow the wire format.
+    """
     valid = check_records(read_log(spark, data_dir)).where(F.col("reason").isNull())
     fields = [
         F.struct(
@@ -97,7 +105,11 @@ def ingest_normalization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ids sent more than once, and count the copies that differ from the stored first one."""
+    """Find ids sent more than once, and count the copies that differ from the stored first one.
+
+    ``spellings`` counts the ways in which the id was written, and ``versions`` the different events
+    sent under it. One version means harmless resends; ``conflicting`` copies are lost events.
+    """
     valid = check_records(read_log(spark, data_dir)).where(F.col("reason").isNull())
     copies = valid.select(
         "event_id",
@@ -138,7 +150,11 @@ def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per lot and reason, the records that the status job shows but the ingest refuses."""
+    """Count, per lot and reason, the records that the status job shows but the ingest refuses.
+
+    These explain why a live view and the stored history differ. Only records in which the status
+    job can read a lot and a slot are counted.
+    """
     rejects = rejected(check_records(read_log(spark, data_dir)))
     shown = with_costly_columns(rejects, shown=lenient_object(F.col("payload"), WIRE_FIELDS))
     return (
@@ -155,7 +171,11 @@ def flow_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which JSON keys and kinds of value senders use, how often and since when."""
+    """Show which JSON keys and kinds of value senders use, how often and since when.
+
+    Every well-formed object counts with its top-level keys, valid event or not. Keys that are not
+    ``declared`` in the wire format reveal new or misspelled fields.
+    """
     text = utf8_text(F.col("payload"))
     members = F.when(strict_object(text, WIRE_FIELDS[:1]).isNotNull(), key_kinds(text))
     return (
@@ -172,7 +192,11 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_strict_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the records that would stop the status job in its strict time mode."""
+    """List the records that would stop the status job in its strict time mode.
+
+    These have a time that is given but unreadable. ``stops_first`` marks the one that the job would
+    meet first in each partition.
+    """
     unreadable = materialize(
         status_rows(read_log(spark, data_dir))
         .where(F.col("timestamp").isNotNull() & F.col("event_timestamp").isNull())

@@ -16,7 +16,10 @@ SILENCE_EVENTS = 10
 
 
 def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each lot's arrivals by weekday and hour on the lot's own clock."""
+    """Count each lot's arrivals by weekday and hour on the lot's own clock.
+
+    Weekdays run from 1 for Monday. A lot without a known time zone is counted in UTC.
+    """
     events, lots = (read_table(spark, data_dir, name) for name in ("slot_events", "lots"))
     lot_entries = F.sum("entries").over(Window.partitionBy("lot_id"))
     return (
@@ -62,7 +65,11 @@ def district_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each lot's daily arrivals in standard deviations from its seven preceding days."""
+    """Score each lot's daily arrivals in standard deviations from its seven preceding days.
+
+    A surge scores above 0 and a closure below. The ``spread`` is at least 1, so that a lot with a
+    very steady week does not turn one more vehicle into an alarm.
+    """
     events = read_table(spark, data_dir, "slot_events")
     days = time_span(events).periods(DAY)
     week_before = Window.partitionBy("lot_id").orderBy("day").rowsBetween(-BASELINE_DAYS, -1)

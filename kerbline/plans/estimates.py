@@ -58,7 +58,11 @@ def weekly_active_slots(sketches: DataFrame) -> DataFrame:
 
 
 def approx_active_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many slots reported per district, each day and over the trailing week."""
+    """Estimate how many slots reported per district, each day and over the trailing week.
+
+    One sketch per district and day is written, and the weeks are merged from those alone. The
+    standard error is below 1%.
+    """
     events, lots = (read_table(spark, data_dir, name) for name in ("slot_events", "lots"))
     return weekly_active_slots(materialize(daily_slot_sketches(events, lots)))
 
@@ -134,7 +138,10 @@ def approx_heavy_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_id_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the log's ids with a Bloom filter of the stored ones, and look up those that pass."""
+    """Screen the log's ids with a Bloom filter of the stored ones, and look up those that pass.
+
+    ``maybe_stored`` is the filter's answer, which is never wrongly false. ``is_stored`` is exact.
+    """
     stored = read_table(spark, data_dir, "slot_events").select("event_id")
     incoming = valid_records(read_log(spark, data_dir)).select("event_id").distinct()
     probed = KeyFilter.of(stored, stored.count()).probe(incoming)

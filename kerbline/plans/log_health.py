@@ -6,8 +6,8 @@ A topic has few partitions, so each is a hot key. Nothing here gives one to a si
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.times import MINUTE, SECOND, micros_between, period_of, utc_hour
-from kerbline.operators.joins import attach
+from kerbline.functions.times import MINUTE, SECOND, floor_div, micros_between, period_of, utc_hour
+from kerbline.operators.joins import attach, matching
 from kerbline.operators.ordering import Ordered, previous, running_max
 from kerbline.operators.ranks import at_percentile, with_ranks
 from kerbline.operators.rows import first_per_key
@@ -20,14 +20,16 @@ from kerbline.sources.tables import read_log, read_table
 LATENESS_ALLOWANCES_S = (0, 10, 60, 600, 3600, 21600, 86400, 604800)
 STALL = 30 * MINUTE
 
+_OFFSETS_PER_BLOCK = 64
+
 
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ranges of offsets that are missing between the records of each partition."""
-    log = read_table(spark, data_dir, "event_log").select(*LOG_ORDER, "log_time")
-    offset, before = F.col("log_offset"), F.col("offset_before")
+    stretches = _unbroken_stretches(read_table(spark, data_dir, "event_log"))
+    offset, before = F.col("first_offset"), F.col("offset_before")
     return (
-        Ordered.of(log, ["log_partition"], ["log_offset"])
-        .scan(offset_before=previous("log_offset"), time_before=previous("log_time"))
+        Ordered.of(stretches, ["log_partition"], ["first_offset"])
+        .scan(offset_before=previous("last_offset"), time_before=previous("last_time"))
         .to_frame()
         .where(offset > before + 1)
         .select(
@@ -36,11 +38,34 @@ def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             (offset - 1).alias("last_missing"),
             (offset - before - 1).alias("missing"),
             "time_before",
-            F.col("log_time").alias("time_after"),
+            F.col("first_time").alias("time_after"),
         )
     )
 
 
+def _unbroken_stretches(log: DataFrame) -> DataFrame:
+    """The log as stretches without a gap, each with the offset and time of both its ends.
+
+    A block of offsets is one stretch, unless it has a gap; then each of its records is one. Where
+    gaps are rare, little of the log is left to sort.
+    """
+    offset, time, block = F.col("log_offset"), F.col("log_time"), ["log_partition", "block"]
+    records = log.withColumn("block", floor_div(offset, _OFFSETS_PER_BLOCK))
+    blocks = materialize(
+        records.groupBy(*block).agg(
+            F.min(offset).alias("first_offset"),
+            F.max(offset).alias("last_offset"),
+            F.min_by(time, offset).alias("first_time"),
+            F.max_by(time, offset).alias("last_time"),
+            (F.max(offset) - F.min(offset) >= F.count("*")).alias("has_gap"),
+        )
+    )
+    ends = {"first_offset": offset, "last_offset": offset, "first_time": time, "last_time": time}
+    singles = matching(records, blocks.where("has_gap").select(*block)).withColumns(ends)
+    whole = blocks.where("NOT has_gap").select("log_partition", *ends)
+    return materialize(whole.union(singles.select(*whole.columns)))
+
+
 def log_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each partition's hourly records and bytes, and its share of the hour's records."""
     size = F.coalesce(F.octet_length("payload"), F.lit(0)).cast("long")
@@ -133,7 +158,11 @@ def slot_order_inversions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pauses of over 30 minutes between inserts, and the backlog that each left."""
+    """Find the pauses of over 30 minutes between inserts, and the backlog that each left.
+
+    The backlog is the events that happened during a pause and were stored after it. A pause without
+    any was merely a quiet time.
+    """
     events = read_table(spark, data_dir, "slot_events").dropna(subset=["created_at"])
 
     # No stall fits inside a half hour, so only the first and last insert of each one matter.

@@ -13,7 +13,10 @@ SILENT_AFTER = 72 * HOUR
 
 
 def slot_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match reporting slots with listed ones: unlisted, never reported, silent or active."""
+    """Match reporting slots with listed ones: unlisted, never reported, silent or active.
+
+    A listed slot is ``silent`` if its last event lies over 72 hours before the newest of any slot.
+    """
     slots = _all_slots(spark, data_dir)
     lots = read_table(spark, data_dir, "lots").select("lot_id", F.lit(True).alias("lot_listed"))
     silence = micros_between("last_event_time", slots.agg(F.max("last_event_time")).scalar())

@@ -39,7 +39,11 @@ def slot_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slot_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the intervals in which each slot's occupied flag held; ``valid_to`` is exclusive."""
+    """Give the intervals in which each slot's occupied flag held; ``valid_to`` is exclusive.
+
+    A slot's intervals alternate, leave no gap, and are numbered by ``version``. Events at one
+    instant can give an interval of no length, and the last interval has no end.
+    """
     return slot_runs(read_table(spark, data_dir, "slot_events")).select(
         *SLOT,
         "version",
@@ -92,7 +96,11 @@ def slot_state_at_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lot_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each lot's occupied, free and unknown slots by kind, as a sign would show them."""
+    """Count each lot's occupied, free and unknown slots by kind, as a sign would show them.
+
+    Only listed slots count, once under each kind that they are listed with. A slot is unknown until
+    its first event.
+    """
     states = last_events(read_table(spark, data_dir, "slot_events"))
     occupied = F.col("occupied")
     return (
@@ -109,7 +117,11 @@ def lot_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count which event type follows which in each lot, exposing doubled and missed events."""
+    """Count which event type follows which in each lot, exposing doubled and missed events.
+
+    Pairs are consecutive events of one slot. ``tied_pairs`` happened at the same instant, so that
+    only their ids put them in order.
+    """
     pairs = (
         in_slot_order(read_table(spark, data_dir, "slot_events"))
         .scan(from_type=previous("event_type"), time_before=previous("event_time"))
@@ -132,7 +144,11 @@ def event_type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slot_flapping_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs of five or more events of a slot, each within a minute of the one before."""
+    """Find runs of five or more events of a slot, each within a minute of the one before.
+
+    Vehicles do not come and go that fast, so the sensor is at fault. ``flips`` counts how often the
+    occupied flag changed within the burst.
+    """
     continues = F.coalesce(micros_between("time_before", "event_time") <= BURST_GAP, F.lit(False))
     return (
         in_slot_order(read_table(spark, data_dir, "slot_events"))

@@ -18,12 +18,19 @@ SURVIVAL_MINUTES = (15, 30, 60, 120, 240, 480, 1440)
 
 
 def parking_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each arrival with the event that frees its slot: one row per stay, with its length."""
+    """Pair each arrival with the event that frees its slot: one row per stay, with its length.
+
+    A stay that has not ended has no end and no length. ``repeated_entries`` counts the further
+    ``ENTRY`` events within a stay, each a resend or the sign of a missed exit.
+    """
     return stays(read_table(spark, data_dir, "slot_events"))
 
 
 def dwell_time_by_lot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the lengths of each lot's closed stays, with exact percentiles."""
+    """Summarise the lengths of each lot's closed stays, with exact percentiles.
+
+    A percentile is the length of an actual stay, never a value between two.
+    """
     lengths = parking_stays(spark, data_dir).select(
         "lot_id",
         F.col("duration_us").isNotNull().alias("closed"),
@@ -44,7 +51,10 @@ def dwell_time_by_lot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_slots_by_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the three slots of each lot that serve the most vehicles."""
+    """Rank the three slots of each lot that serve the most vehicles.
+
+    Ties go to the slot that was occupied for longer, an open stay counting up to the newest event.
+    """
     slots = materialize(
         _stays_so_far(spark, data_dir)
         .groupBy(*SLOT)

@@ -25,7 +25,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path, schema = table_path(spark, data_dir, name), INPUT_TABLES[name]
     if name == "slot_events" and (maintained := EventTable(spark, path)).exists():
         return maintained.read()
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    # A log is all the files below its folder, be they loose or in published segments.
+    rows = spark.read.schema(schema).parquet(path, recursiveFileLookup=name == "event_log")
+    return rows.select(*schema.names)
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:

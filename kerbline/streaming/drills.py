@@ -50,7 +50,11 @@ def ingest_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the waiting signals and trace each through both the status job and the ingest."""
+    """Publish the waiting signals and trace each through both the status job and the ingest.
+
+    Every signal should give one status row. Its ``outcome`` is ``stored``, with the stored texts,
+    or the reason for which the ingest refused it.
+    """
     log = FolderLog(scratch_path(spark, "log"))
     stamped = publish_signals(read_signals(spark, data_dir), log, scratch_path(spark, "outbox"))
 

@@ -8,7 +8,8 @@ from kerbline.files import Folder
 from kerbline.schemas import LOG_RECORD
 from kerbline.sources.logs import FolderLog, KafkaLog, from_kafka, open_log
 from kerbline.sources.replay import replayed
-from tests.support import values_of
+from kerbline.sources.tables import read_table
+from tests.support import Feed, record, values_of
 
 
 def test_an_address_names_a_topic_or_a_folder():
@@ -58,6 +59,14 @@ def test_later_records_get_higher_offsets_and_no_position_repeats(spark, tmp_pat
     assert [payload for _, _, payload in records] == [b"a"] * 10 + [b"b"] * 10
 
 
+def test_reports_see_loose_and_published_records_alike(spark, tmp_path):
+    feed = Feed(tmp_path / "event_log")
+    feed.add(record(7, "loose"))
+    feed.log.publish(spark.range(1).selectExpr("binary('published') AS payload"))
+    records = values_of(read_table(spark, tmp_path, "event_log"), "log_offset", "payload")
+    assert records == [(7, b"loose"), (8, b"published")]
+
+
 def test_a_replay_delivers_every_row_once_and_in_order(huge_spark):
     shuffled, sizes = huge_spark.range(100).selectExpr("id * 37 % 100 AS n"), []
     with replayed(shuffled, ["n"]) as replay:

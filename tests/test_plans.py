@@ -44,7 +44,7 @@ def test_a_table_with_enough_splits_is_not_dealt_out_again(spark):
 @pytest.mark.parametrize(
     "name, unread",
     [
-        ("log_offset_gaps", "payload"),
+        ("log_partition_load", "log_offset"),
         ("parking_stays", "created_at"),
         ("district_traffic_rollup", "event_id"),
         ("weekly_demand_profile", "event_id"),
