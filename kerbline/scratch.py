@@ -9,7 +9,10 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.files import Folder
-from kerbline.session import is_local
+from kerbline.session import is_local, session_defaults
+
+# Without this a small cached batch keeps every shuffle partition, and is written as so many files.
+_CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 _run_folders: dict[tuple[str, str], Folder] = {}
 _short_lived: ContextVar[ExitStack | None] = ContextVar("short_lived", default=None)
@@ -63,8 +66,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    with session_defaults(rows.sparkSession, _CACHE_DEFAULTS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

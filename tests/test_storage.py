@@ -7,7 +7,7 @@ import pytest
 
 from kerbline.parallel import side_by_side
 from kerbline.schemas import LOG_RECORD, LONG, STORED_EVENT, TEXT, columns
-from kerbline.scratch import materialize, scratch_path, short_lived_steps
+from kerbline.scratch import cached, materialize, scratch_path, short_lived_steps
 from kerbline.storage import event_table, revised
 from kerbline.storage.event_table import EventTable, RewriteError
 from kerbline.storage.keyed import record_table, write_by_day
@@ -129,6 +129,14 @@ def test_upserts_survive_snapshots_and_repeated_steps(spark, tmp_path, monkeypat
     assert not any(old in file for old in totals.superseded() for file in live_files)
 
 
+def test_a_small_cached_result_does_not_keep_every_shuffle_partition(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    with cached(session.range(1000).selectExpr("id % 500 AS n").distinct()) as numbers:
+        assert len(materialize(numbers).inputFiles()) == 1
+    assert not numbers.is_cached
+
+
 def test_scratch_files_go_to_the_folder_that_the_session_names(spark, tmp_path):
     session = SimpleNamespace(
         conf={"spark.checkpoint.dir": str(tmp_path)}, sparkContext=spark.sparkContext
