@@ -6,6 +6,7 @@ gradient descent and calibrates the rejection: a temperature makes the probabili
 the texts of known languages tell how many familiar subwords such a text has at least.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.texts import SPACE, folding, over_texts, unpack
+from kerbline.llm.texts import SPACE, bounds_of, folding, over_texts, pack, ranges, unpack
 from kerbline.llm.training import SampleBounds, labelled_sample
 
 UNDETERMINED = "und"
@@ -25,6 +26,7 @@ _LONGEST_SUBWORD = 4
 # Where a subword would run across a word's end, this bucket stands in; its embedding stays zero.
 _NO_SUBWORD = 0
 _BLOCK = 2**14
+_PASSAGES_AT_ONCE = 500
 _LEARNING_RATE = 0.1
 _TEMPERATURES = np.geomspace(0.25, 16, 25)
 _PREDICTION = "lang_pred string, score double, accepted boolean"
@@ -145,27 +147,36 @@ def _train(languages: list[str], texts: pa.Array, targets: np.ndarray, updates:
     embeddings = np.zeros((2**_BUCKET_BITS, _DIMENSIONS), np.float32)
     output = random.normal(0, 0.3, (_DIMENSIONS, len(languages))).astype(np.float32)
     familiar = np.zeros(2**_BUCKET_BITS, bool)
-    data, bounds = unpack(texts)
-    for update in range(updates):
-        row = update % len(targets)
-        text, length = data[bounds[row] : bounds[row + 1]], 2 ** random.integers(6, 12)
-        start = random.integers(max(len(text) - length, 0) + 1)
-        subwords = _subwords(pa.array([text[start : start + length].tobytes()]))[0]
+    for update, (row, subwords) in enumerate(_passages(texts, updates, random)):
         buckets, counts = np.unique(subwords[subwords != _NO_SUBWORD], return_counts=True)
         if not len(buckets):
             continue
         familiar[buckets] = True
         shares = (counts / counts.sum()).astype(np.float32)
-        average = shares @ embeddings[buckets]
+        own = embeddings.take(buckets, axis=0)
+        average = shares @ own
         errors = _softmax(average @ output)
         errors[targets[row]] -= 1
         errors *= _LEARNING_RATE * (1 - update / updates)
         # Scaled so that the average moves as far for a long passage as for a short one.
-        embeddings[buckets] -= np.outer(shares / (shares @ shares), output @ errors)
+        embeddings[buckets] = own - np.outer(shares / (shares @ shares), output @ errors)
         output -= np.outer(average, errors)
     return LanguageModel(languages, embeddings, output, familiar, 0.5, 0.0)
 
 
+def _passages(
+    texts: pa.Array, count: int, random: np.random.Generator
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The texts' numbers in turn, each with the subwords of a passage of 64 to 2048 bytes."""
+    data, bounds = unpack(texts)
+    for first in range(0, count, _PASSAGES_AT_ONCE):
+        rows = np.arange(first, min(first + _PASSAGES_AT_ONCE, count)) % len(texts)
+        sizes = np.diff(bounds)[rows]
+        lengths = np.minimum(2 ** random.integers(6, 12, len(rows)), sizes)
+        starts = bounds[rows] + random.integers(sizes - lengths + 1)
+        yield from zip(rows, _subwords(pack(data[ranges(starts, lengths)], bounds_of(lengths))))
+
+
 def _calibrated(
     model: LanguageModel, texts: pa.Array, targets: np.ndarray, error_rate: float
 ) -> LanguageModel:
