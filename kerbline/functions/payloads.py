@@ -4,6 +4,9 @@
 lenient reading discards such partial results. The strict reading also has to prove that nothing
 follows the value, so it parses the text as the first item of an array whose second item is a seal:
 only a text of exactly one value leaves that array with two items and the seal intact.
+
+The reader also respells numbers (``1.50`` as ``1.5``) and gives up on very long keys. The few texts
+that may hold either are rewritten first: numbers become sealed strings, and long keys values.
 """
 
 import secrets
@@ -26,12 +29,25 @@ _LENIENT = {
     "columnNameOfCorruptRecord": _CORRUPT,
     "maxNestingDepth": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
 _STRICT = _LENIENT | {"allowSingleQuotes": "false"}
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_TAG = "s"
 
+_QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
+_SHORT_QUOTED = r"""(?:"(?:[^"\\]|\\.){0,999}+"|'(?:[^'\\]|\\.){0,999}+')"""
+# Quoting a faulty number, or one in the place of a key, would mend a malformed text.
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?![\d.eE+-]|\s*+:)"
+# Each match starts where the last one ended, so these two never begin inside a string.
+_NEXT_NUMBER = rf"""\G((?:{_QUOTED}|[^"'\d-]++)*+)({_NUMBER})"""
+_NEXT_LONG_KEY = rf"""\G((?:{_SHORT_QUOTED}|{_QUOTED}(?!\s*+:)|[^"']++)*+)({_QUOTED})"""
+# A value that is, or may contain, a number other than a plain whole one.
+_MAY_BE_RESPELLED = r":(?<!\d:)\s*+(?:[\[{]|-0|-?\d++[.eE])"
+_LONGEST_KEY = 50_000
+_MOVED_KEY, _MOVED_VALUE = f"{_SEAL}_key", f"{_SEAL}_value"
+
 # The kind of a JSON value by the first character of its text; strings carry the tag.
 _KINDS = {_STRING_TAG: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
@@ -46,9 +62,9 @@ def lenient_object(payload: Column, fields: Sequence[str]) -> Column:
 
     Bad bytes, single quotes and trailing text are tolerated. Any other payload gives null.
     """
-    schema = _text_fields([*fields, _CORRUPT])
-    parsed = F.from_json(F.make_valid_utf8(payload.cast("string")), schema, _LENIENT)
-    return _let(parsed, lambda found: F.when(found[_CORRUPT].isNull(), found.dropFields(_CORRUPT)))
+    text = _readable(F.make_valid_utf8(payload.cast("string")))
+    parsed = F.from_json(text, _text_fields([*fields, _CORRUPT]), _LENIENT)
+    return _let(parsed, lambda found: F.when(found[_CORRUPT].isNull(), _as_sent(found, fields)))
 
 
 def strict_object(text: Column, fields: Sequence[str]) -> Column:
@@ -58,22 +74,23 @@ def strict_object(text: Column, fields: Sequence[str]) -> Column:
     """
     marker = fields[0]
     return _read_sealed(
-        text,
+        _readable(text),
         _text_fields(fields),
         f'{{"{marker}":"{_SEAL}"}}',
-        lambda value, seal: F.when(seal[marker] == _SEAL, value),
+        lambda value, seal: F.when(seal[marker] == _SEAL, _as_sent(value, fields)),
     )
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one standard JSON value of any kind."""
-    sealed = _read_sealed(text, TEXT, f'"{_SEAL}"', lambda _, seal: seal == _SEAL)
+    short = _without_long_keys(text)
+    sealed = _read_sealed(short, TEXT, f'"{_SEAL}"', lambda _, seal: seal == _SEAL)
     return F.coalesce(sealed, F.lit(False))
 
 
 def has_keys(text: Column, keys: Sequence[str]) -> Column:
     """Whether a well-formed JSON object has all the keys, even with null values."""
-    present = F.map_keys(F.from_json(text, _TEXT_MAP, _STRICT))
+    present = F.map_keys(F.from_json(_without_long_keys(text), _TEXT_MAP, _STRICT))
     return F.size(F.array_except(F.lit(list(keys)), present)) == 0
 
 
@@ -82,9 +99,9 @@ def caseless_object(text: Column, fields: Sequence[str]) -> Column:
 
     def pick(members: Column, name: str) -> Column:
         matches = F.filter(members, lambda member: _ascii_lower(member["key"]) == name)
-        return F.try_element_at(matches, F.lit(-1))["value"].alias(name)
+        return _unsealed(F.try_element_at(matches, F.lit(-1))["value"]).alias(name)
 
-    members = F.map_entries(F.from_json(text, _TEXT_MAP, _LENIENT))
+    members = F.map_entries(F.from_json(_readable(text), _TEXT_MAP, _LENIENT))
     return F.when(
         lenient_object(text, fields).isNotNull(),
         _let(members, lambda found: F.struct(*[pick(found, name) for name in fields])),
@@ -97,8 +114,18 @@ def key_kinds(text: Column) -> Column:
     A repeated key appears once, with its last value. Every string literal is tagged before parsing,
     because ``"7"`` and ``7`` would otherwise come back as the same text.
     """
-    tagged = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_TAG}$1"')
-    last_first = F.reverse(F.map_entries(F.from_json(tagged, _TEXT_MAP, _STRICT)))
+    tagged = F.regexp_replace(_without_long_keys(text), _STRING_LITERAL, f'"{_STRING_TAG}$1"')
+
+    def with_long_keys(members: Column) -> Column:
+        def named(member: Column, at: Column) -> Column:
+            was_moved = member["key"] == _STRING_TAG + _MOVED_VALUE
+            key = F.when(was_moved, F.get(members, at - 1)["value"]).otherwise(member["key"])
+            return member.withField("key", key)
+
+        return F.filter(F.transform(members, named), lambda m: m["key"] != _STRING_TAG + _MOVED_KEY)
+
+    members = F.map_entries(F.from_json(tagged, _TEXT_MAP, _STRICT))
+    last_first = F.reverse(_let(members, with_long_keys))
 
     def without_repeats(members: Column) -> Column:
         keys = members["key"]
@@ -115,6 +142,32 @@ def key_kinds(text: Column) -> Column:
     return F.transform(_let(last_first, without_repeats), describe)
 
 
+def _readable(text: Column) -> Column:
+    """The text without long keys, and with sealed numbers if the reader might respell any."""
+
+    def with_sealed_numbers(short: Column) -> Column:
+        sealed = F.regexp_replace(short, _NEXT_NUMBER, f'$1"{_SEAL}#$2"')
+        return F.when(short.rlike(_MAY_BE_RESPELLED), sealed).otherwise(short)
+
+    return _let(_let(text, _without_long_keys), with_sealed_numbers)
+
+
+def _without_long_keys(text: Column) -> Column:
+    """A long key becomes the value of a member in front, where the reader still checks it."""
+    moved = F.regexp_replace(text, _NEXT_LONG_KEY, f'$1"{_MOVED_KEY}":$2,"{_MOVED_VALUE}"')
+    return F.when(F.octet_length(text) > _LONGEST_KEY, moved).otherwise(text)
+
+
+def _as_sent(found: Column, fields: Sequence[str]) -> Column:
+    values = F.struct(*[_unsealed(found[name]).alias(name) for name in fields])
+    return F.when(found.isNotNull(), values)
+
+
+def _unsealed(value: Column) -> Column:
+    bare = F.regexp_replace(value, f'"?{_SEAL}#([^"]*)"?', "$1")
+    return F.when(value.contains(_SEAL), bare).otherwise(value)
+
+
 def _read_sealed(
     text: Column, item: DataType, seal_json: str, verdict: Callable[[Column, Column], Column]
 ) -> Column:

@@ -14,7 +14,11 @@ def _refuse(constant):
     raise ValueError(f"{constant} is not standard JSON")
 
 
-DECODER = json.JSONDecoder(parse_constant=_refuse)
+class Number(str):
+    """A number as it was written."""
+
+
+DECODER = json.JSONDecoder(parse_constant=_refuse, parse_int=Number, parse_float=Number)
 
 
 def judge_payload(payload):
@@ -46,9 +50,15 @@ def judge_object(sent):
 
 
 def _text(value):
-    if isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return str(value) if isinstance(value, str) else _json(value)
+
+
+def _json(value):
+    if isinstance(value, list):
+        return f"[{','.join(map(_json, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_json(key)}:{_json(item)}" for key, item in value.items()) + "}"
+    return value if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
 
 
 def _id(text):

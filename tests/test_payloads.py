@@ -57,6 +57,22 @@ CASES = {
     "null type": (wire(event_type=None), "null_value", {"occupied": False}),
     "null id": (wire(event_id=None), "null_value", {"event_id": None}),
     "number as slot": (wire(slot_id=7), {"slot_id": "7"}, {"slot_id": "7"}),
+    **{
+        f"{text} as slot": (with_member(f'"slot_id" : {text}'), *[{"slot_id": text}] * 2)
+        for text in ("1.50", "1e2", "-0", "1E400", '[1.50,{"a":-0,"1.0":"2.0"}]')
+    },
+    "62-character number": (with_member(f'"slot_id": 1.{"0" * 60}'), "too_long", {}),
+    "number as key": (with_member('"a": 1.5, 2.5: 1'), "malformed_json", UNREAD),
+    "leading zero": (with_member('"a": 1.5, "b": 01.5'), "malformed_json", UNREAD),
+    "number after single quotes": (
+        """{'a': '"1.0', 'slot_id': 1.50}""",
+        "malformed_json",
+        {"slot_id": "1.50"},
+    ),
+    "huge key": (with_member(f'"{"k" * 50_001}": 1, "lot_id": 2.0'), {"lot_id": "2.0"}, READ),
+    "huge nested key": (with_member(f'"a": {{"{"é" * 50_001}": 1}}'), {}, READ),
+    "huge key alone": (f'{{"{"k" * 50_001}": 1}}', "missing_key", UNREAD),
+    "bad escape in a huge key": (with_member(f'"{"k" * 50_001}\\x": 1'), "malformed_json", UNREAD),
     "flag as slot": (wire(slot_id=True), {"slot_id": "true"}, {"slot_id": "true"}),
     "empty slot": (wire(slot_id=""), {"slot_id": ""}, {"slot_id": ""}),
     "50 wide characters": (wire(slot_id="🅿" * 50), {"slot_id": "🅿" * 50}, {}),
@@ -121,6 +137,7 @@ def test_both_readings(readings, name):
 def test_randomly_damaged_payloads_are_judged_as_by_pythons_json(spark):
     chance = random.Random(1)
     originals = [GOOD, with_member('"more": [1.5e3, {"a": null}, "x\\n"]'), "[1, true]", '"a"', "0"]
+    originals.append(with_member('"slot_id": -10.50e0, "lot_id": [0.10]'))
     snippets = [*"{}[]\",:\\' 0-.eE\n\x00\x0cé", "", "", "null", "/**/", '"lot_id": 5,']
 
     def damaged():
