@@ -1,18 +1,19 @@
 """Filling in the exits that sensors missed.
 
-Where one ``ENTRY`` follows another, the gap between them holds a stay and then a vacancy. Both are
-taken as log-normal per lot. By expectation maximisation, the gaps are split in the light of the
-lot's lengths and the lengths refitted with the split gaps, until they settle.
+Where one ``ENTRY`` follows another, the gap between them holds a stay and then a vacancy. Where a
+slot's last event is an ``ENTRY``, the stay is open: the vehicle is still there, or its exit was
+missed as a share of the lot's exits are. Stays and vacancies are taken as log-normal per lot. By
+expectation maximisation, gaps and open stays are weighed in the light of the lot's lengths, and
+the lengths refitted with them, until every parameter has settled.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.times import MINUTE, SECOND, micros_between
+from kerbline.functions.times import MINUTE, SECOND, at_micros, micros_between
 from kerbline.operators.joins import attach
 from kerbline.operators.ordering import following
+from kerbline.operators.rows import time_span
 from kerbline.operators.slots import in_slot_order
 from kerbline.schemas import SLOT
 from kerbline.scratch import materialize
@@ -20,133 +21,179 @@ from kerbline.sources.tables import read_table
 
 # Events closer together than this are a sensor stuttering, not vehicles coming and going.
 STUTTER = MINUTE
+MOST_ITERATIONS = 50
 
-# The splits of a gap that are weighed: the stay's share of it, evenly spaced in log-odds.
-_SHARES = [1 / (1 + math.exp(-step / 4)) for step in range(-28, 29)]
+# The stays that are weighed lie so many steps to either side. In a gap a step is a quarter in the
+# log-odds of the stay's share, which reaches one second of 15 years. For an open stay it is a tenth
+# of a standard deviation.
+_STEPS = 80
 _PHASES = ("stay", "vacancy")
+_PARAMETERS = [f"{phase}_{name}" for phase in _PHASES for name in ("mean", "variance")]
 # The sums that a log-normal is fitted from: their phase, and the power of its log length.
 _MOMENTS = {
     f"{phase}_{name}": (phase, power)
     for phase in _PHASES
     for power, name in enumerate(("count", "sum", "squares"))
 }
+_SIZE = ["lot_id", "kind", "log_length"]
 # Every lot is lent this many typical lengths, so that one without a whole stay can be fitted too.
 _LENT_LENGTHS = 5
+# It is also lent so many exits, of which one was missed.
+_LENT_EXITS = 20
 _LEAST_VARIANCE = 0.05
 # Beyond this a weight would be 0 in floating point, and an extreme gap would have no split at all.
 _MOST_SURPRISE = 700.0
 _SETTLED = 0.01
-_MOST_ITERATIONS = 20
 
 
-def missed_exit_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate when a vehicle left where one ``ENTRY`` follows another with no exit between.
+def missed_exit_imputation(
+    spark: SparkSession, data_dir: str, most_iterations: int = MOST_ITERATIONS
+) -> DataFrame:
+    """Estimate when the vehicle left, for every ``ENTRY`` that no event of another type follows.
 
-    ``overcounted_us`` is how long the slot was wrongly shown as occupied.
+    ``kind`` is ``gap`` if the next event is an ``ENTRY`` too, ``stutter`` if that comes within a
+    minute, so that nobody left, and ``open`` if there is none. ``chance_left`` is the chance that
+    the vehicle had gone by then, or by the table's last event; an open stay in which it more likely
+    had not ends in the future. ``overcounted_us`` is how long the slot was wrongly shown as
+    occupied. ``converged`` is false where the lot's fit had not settled after ``most_iterations``.
     """
     spans = materialize(_spans(read_table(spark, data_dir, "slot_events")))
-    # Gaps of nearly equal length are split alike, which bounds each lot's work per iteration.
-    gaps = spans.where(F.col("phase") == "gap").select(
-        "lot_id", F.round("log_length", 1).alias("log_length"), "gap.*"
-    )
-    sizes = materialize(gaps.groupBy("lot_id", "log_length").agg(F.count("*").alias("gaps")))
-    shares = _split_gaps(sizes, _fit_lengths(_observed_moments(spans), sizes)).select(
-        "lot_id", "log_length", F.exp(F.expr("stay_sum / gaps - log_length")).alias("stay_share")
+    # Spans of nearly equal length are weighed alike, which bounds each lot's work per iteration.
+    entries = spans.where(F.col("entry").isNotNull()).select(
+        "lot_id", "kind", F.round("log_length", 1).alias("log_length"), "entry.*"
     )
+    sizes = materialize(entries.where("kind != 'stutter'").groupBy(_SIZE).count())
+    fit = _fit_lengths(_observed_moments(spans), sizes, most_iterations)
+    estimates = _weigh(sizes, fit).select(*_SIZE, "chance_left", "stay_ratio", "converged")
 
-    length = micros_between("event_time", "next_time")
-    stay = F.round(length * F.round("stay_share", 6)).cast("long")
-    return attach(gaps, materialize(shares), ["lot_id", "log_length"]).select(
+    is_stutter, length = F.col("kind") == "stutter", F.greatest("length", F.lit(SECOND))
+    stay = F.round(length * F.col("stay_ratio")).cast("long")
+    return attach(entries, materialize(estimates), _SIZE).select(
         F.col("event_id").alias("entry_event_id"),
         *SLOT,
+        "kind",
         F.col("event_time").alias("started_at"),
         F.col("next_time").alias("next_entry_at"),
+        F.when(is_stutter, 0.0).otherwise(F.col("chance_left")).alias("chance_left"),
         F.timestamp_micros(F.unix_micros("event_time") + stay).alias("estimated_exit_at"),
         stay.alias("estimated_stay_us"),
-        (length - stay).alias("overcounted_us"),
+        F.greatest(F.col("length") - stay, F.lit(0)).alias("overcounted_us"),
+        (is_stutter | F.col("converged")).alias("converged"),
     )
 
 
 def _spans(events: DataFrame) -> DataFrame:
-    """The times between a slot's consecutive events: each a stay, a vacancy or a gap of both."""
-    length = micros_between("event_time", "next_time")
-    phase = (
-        F.when(F.col("occupied") & F.col("next_occupied"), "gap")
-        .when(F.col("occupied"), "stay")
-        .when(F.col("next_occupied"), "vacancy")
+    """The time from each event to its slot's next one, or to the table's last, and its ``kind``."""
+    now = at_micros(time_span(events).last)
+    length = micros_between("event_time", F.coalesce("next_time", now))
+    occupied, next_occupied = F.col("occupied"), F.col("next_occupied")
+    kind = (
+        F.when(occupied & next_occupied.isNull(), "open")
+        .when(length <= STUTTER, F.when(occupied & next_occupied, "stutter"))
+        .when(occupied & next_occupied, "gap")
+        .when(occupied, "stay")
+        .when(next_occupied, "vacancy")
     )
-    gap = F.when(phase == "gap", F.struct("event_id", "slot_id", "event_time", "next_time"))
+    entry = F.struct("event_id", "slot_id", "event_time", "next_time", length.alias("length"))
     return (
         in_slot_order(events)
         .scan(next_time=following("event_time"), next_occupied=following("occupied"))
         .to_frame()
-        .where((length > STUTTER) & phase.isNotNull())
-        .withColumns({"phase": phase, "log_length": F.log(length / SECOND), "gap": gap})
-        .select("lot_id", "phase", "log_length", "gap")
+        .where(kind.isNotNull())
+        .select(
+            "lot_id",
+            kind.alias("kind"),
+            F.log(F.greatest(length / SECOND, F.lit(1.0))).alias("log_length"),
+            F.when(~kind.isin(*_PHASES), entry).alias("entry"),
+        )
     )
 
 
 def _observed_moments(spans: DataFrame) -> DataFrame:
-    """Per lot, the moments of its whole stays and vacancies and of the lengths lent to it."""
-    terms, typical = {}, []
+    """Per lot, its ``miss_rate`` and the moments of its whole and its lent stays and vacancies."""
+    kind, terms, typical = F.col("kind"), {}, []
     for name, (phase, power) in _MOMENTS.items():
         term = F.pow("log_length", power)
-        terms[name] = F.when(F.col("phase") == phase, term)
+        terms[name] = F.when(kind == phase, term)
         typical.append(F.coalesce(F.avg(terms[name]), F.avg(term), F.lit(1.0)).alias(name))
     lent = spans.agg(*typical).first()
     moments = [
         (F.coalesce(F.sum(term), F.lit(0.0)) + _LENT_LENGTHS * lent[name]).alias(name)
         for name, term in terms.items()
     ]
-    return materialize(spans.groupBy("lot_id").agg(*moments))
+    exits = F.count_if(kind.isin("gap", "stay")) + _LENT_EXITS
+    miss_rate = ((F.count_if(kind == "gap") + 1) / exits).alias("miss_rate")
+    return materialize(spans.groupBy("lot_id").agg(miss_rate, *moments))
 
 
-def _fit_lengths(observed: DataFrame, sizes: DataFrame) -> DataFrame:
+def _fit_lengths(observed: DataFrame, sizes: DataFrame, most_iterations: int) -> DataFrame:
     """Per lot, the mean and variance of the log length of its stays and of its vacancies."""
-    fit = observed.select("lot_id", *_means_and_variances())
-    for _ in range(_MOST_ITERATIONS):
-        pooled = (
-            observed.unionByName(_split_gaps(sizes, fit), allowMissingColumns=True)
-            .groupBy("lot_id")
-            .agg(F.max("stay_mean").alias("before"), *[F.sum(n).alias(n) for n in _MOMENTS])
-        )
-        fit = materialize(pooled.select("lot_id", "before", *_means_and_variances()))
-        if fit.where(F.abs(F.col("stay_mean") - F.col("before")) > _SETTLED).isEmpty():
+    fit = observed.withColumns(_means_and_variances()).withColumn("converged", F.lit(False))
+    fit = fit.select("lot_id", "miss_rate", "converged", *_PARAMETERS)
+    for _ in range(most_iterations):
+        moving = fit.where(~F.col("converged"))
+        if moving.isEmpty():
             break
+        expected = _weigh(sizes, moving).select("lot_id", *_MOMENTS)
+        pooled = expected.union(observed.select("lot_id", *_MOMENTS)).groupBy("lot_id")
+        refitted = _means_and_variances()
+        change = F.greatest(*(F.abs(value - F.col(name)) for name, value in refitted.items()))
+        moved = moving.join(pooled.agg(*(F.sum(name).alias(name) for name in _MOMENTS)), "lot_id")
+        moved = moved.withColumns(refitted | {"converged": change <= _SETTLED})
+        fit = materialize(
+            fit.where("converged").union(moved.select(*fit.columns)).hint("rebalance")
+        )
     return fit
 
 
-def _means_and_variances() -> list[Column]:
-    fitted = []
+def _means_and_variances() -> dict[str, Column]:
+    fitted = {}
     for phase in _PHASES:
         count = F.col(f"{phase}_count")
         mean = F.col(f"{phase}_sum") / count
         variance = F.col(f"{phase}_squares") / count - mean * mean
         # Few digits are kept, so that the order in which tasks add up their parts leaves no trace.
-        fitted += [
-            F.round(mean, 4).alias(f"{phase}_mean"),
-            F.round(F.greatest(variance, F.lit(_LEAST_VARIANCE)), 4).alias(f"{phase}_variance"),
-        ]
+        fitted[f"{phase}_mean"] = F.round(mean, 4)
+        fitted[f"{phase}_variance"] = F.round(F.greatest(variance, F.lit(_LEAST_VARIANCE)), 4)
     return fitted
 
 
-def _split_gaps(sizes: DataFrame, fit: DataFrame) -> DataFrame:
-    """Per lot and size of gap, the expected moments of the stays and vacancies in those gaps."""
-    share, weight = F.col("share"), F.col("weight")
-    parts = {"stay": share, "vacancy": 1 - share}
+def _weigh(sizes: DataFrame, fit: DataFrame) -> DataFrame:
+    """Per lot, kind and size: the expected moments, ``chance_left``, and the stay over the size."""
+    step, size, is_gap = F.col("step"), F.col("log_length"), F.col("kind") == "gap"
+    typical_stay = F.col("stay_mean") + F.sqrt("stay_variance") * step / 10
+    lengths = {
+        "stay": F.when(is_gap, size - F.log1p(F.exp(-step / 4))).otherwise(typical_stay),
+        "vacancy": F.when(is_gap, size - F.log1p(F.exp(step / 4))),
+    }
     surprise = sum(
-        F.pow(F.col(phase) - F.col(f"{phase}_mean"), 2) / (2 * F.col(f"{phase}_variance"))
+        F.zeroifnull(F.pow(F.col(phase) - F.col(f"{phase}_mean"), 2) / F.col(f"{phase}_variance"))
         for phase in _PHASES
     )
+    has_left, weight = F.col("stay") < size, F.col("weight")
+    unnoticed = F.when(has_left & ~is_gap, F.col("miss_rate")).otherwise(1)
+
+    def mean(value: Column, given: Column) -> Column:
+        return F.sum(F.when(given, weight * value)) / F.sum(F.when(given, weight))
+
+    always = F.lit(True)
+    chance_left = F.round(mean(has_left.cast("int"), always), 6)
+    stay = F.when(chance_left >= 0.5, mean(F.col("stay"), has_left)).otherwise(
+        mean(F.col("stay"), ~has_left)
+    )
     moments = [
-        (F.col("gaps") * F.sum(weight * F.pow(phase, power)) / F.sum(weight)).alias(name)
+        (F.col("count") * mean(F.pow(phase, power), always)).alias(name)
         for name, (phase, power) in _MOMENTS.items()
     ]
     return (
         sizes.join(fit, "lot_id")
-        .withColumn("share", F.explode(F.lit(_SHARES)))
-        .withColumns({phase: F.col("log_length") + F.log(part) for phase, part in parts.items()})
-        .withColumn("weight", F.exp(-F.least(surprise, F.lit(_MOST_SURPRISE))))
-        .groupBy(*sizes.columns, "stay_mean")
-        .agg(*moments)
+        .withColumn("step", F.explode(F.sequence(F.lit(-_STEPS), F.lit(_STEPS))))
+        .withColumns(lengths)
+        .withColumn("weight", unnoticed * F.exp(-F.least(surprise / 2, F.lit(_MOST_SURPRISE))))
+        .groupBy(*sizes.columns, "converged")
+        .agg(
+            chance_left.alias("chance_left"),
+            F.exp(F.round(stay - size, 9)).alias("stay_ratio"),
+            *moments,
+        )
     )
