@@ -4,16 +4,27 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.fields import is_entry
-from kerbline.functions.times import DAY, HOUR, date_of_day, period_of, period_start, utc_date
+from kerbline.functions.times import (
+    DAY,
+    HOUR,
+    date_of_day,
+    floor_div,
+    period_of,
+    period_start,
+    utc_date,
+)
 from kerbline.operators.register import UNKNOWN_DISTRICT, local_arrivals
 from kerbline.operators.rows import carry_forward, time_span
 from kerbline.schemas import SLOT
+from kerbline.scratch import materialize
 from kerbline.sources.tables import read_table
 
 BASELINE_DAYS = 7
 # Events that come at random at their usual rate all stay away one time in 22,000.
 SILENCE_EVENTS = 10
 
+_WEEK_HOURS = 7 * 24
+
 
 def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each lot's arrivals by weekday and hour on the lot's own clock.
@@ -94,27 +105,64 @@ def lot_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of hours without any event in which a lot usually has ten or more.
 
     Such a lot was closed or its events are lost for good, and its occupancy is not to be trusted.
-    What is usual is the lot's mean for that UTC hour on working days or on weekends.
+    What is usual is the lot's mean for that UTC hour on working days or on weekends, over the days
+    on which it has any event. A lot is in service from its tenth event to the table's last, so
+    neither the time before it opened nor a stray old row makes a silence.
     """
     events = read_table(spark, data_dir, "slot_events")
-    hours = _counts_by_period(events, F.lit(True), time_span(events).periods(HOUR), HOUR)
-    hour, count = F.col("period"), F.col("events")
-    is_weekend = F.weekday(utc_date(period_start(hour, HOUR))) >= 5
-    alike = Window.partitionBy("lot_id", F.pmod(hour, F.lit(24)), is_weekend)
-    so_far = Window.partitionBy("lot_id").orderBy(hour)
+    active = materialize(
+        events.groupBy("lot_id", period_of("event_time", HOUR).alias("hour")).count()
+    )
+    so_far = Window.partitionBy("lot_id").orderBy("hour")
+    gaps = active.select(
+        "lot_id",
+        (F.col("hour") + 1).alias("start"),
+        F.lead("hour", 1, time_span(events).periods(HOUR).stop).over(so_far).alias("end"),
+        F.sum("count").over(so_far).alias("events_before"),
+    ).where((F.col("start") < F.col("end")) & (F.col("events_before") >= SILENCE_EVENTS))
+
+    def usual_before(hour: Column) -> Column:
+        weeks, last = floor_div(hour - 1, _WEEK_HOURS), F.pmod(hour - 1, F.lit(_WEEK_HOURS))
+        return weeks * F.element_at("usual_so_far", -1) + F.get("usual_so_far", last.cast("int"))
+
+    # Counted from the start's own week, which keeps the two terms small.
+    start = F.pmod("start", F.lit(_WEEK_HOURS))
+    usual = usual_before(start + F.col("end") - F.col("start")) - usual_before(start)
     return (
-        # The hours of one silence all come after the same number of events.
-        hours.withColumn("events_before", F.sum(count).over(so_far))
-        .withColumn("usual", F.avg(count).over(alike))
-        .where(count == 0)
-        .groupBy("lot_id", "events_before")
-        .agg(
-            period_start(F.min(hour), HOUR).alias("silent_from"),
-            period_start(F.max(hour) + 1, HOUR).alias("silent_until"),
-            F.round(F.sum("usual"), 6).alias("usual_events"),
+        gaps.join(_usual_weeks(active), "lot_id")
+        .select(
+            "lot_id",
+            period_start(F.col("start"), HOUR).alias("silent_from"),
+            period_start(F.col("end"), HOUR).alias("silent_until"),
+            F.round(usual, 6).alias("usual_events"),
         )
         .where(F.col("usual_events") >= SILENCE_EVENTS)
-        .drop("events_before")
+    )
+
+
+def _usual_weeks(active: DataFrame) -> DataFrame:
+    """Per lot, ``usual_so_far``: its usual events up to and including each hour of a week."""
+    hour = F.col("hour")
+    alike = {
+        "is_weekend": F.weekday(utc_date(period_start(hour, HOUR))) >= 5,
+        "hour_of_day": F.pmod(hour, F.lit(24)),
+    }
+    active = active.withColumns(alike)
+    totals = active.groupBy("lot_id", *alike).agg(F.sum("count").alias("events"))
+    days = active.groupBy("lot_id", "is_weekend").agg(
+        F.count_distinct(floor_div(hour, 24)).alias("days")
+    )
+    week = F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1)))
+    usual = F.zeroifnull(F.col("events") / F.col("days"))
+    return (
+        active.select("lot_id")
+        .distinct()
+        .withColumn("hour", week)
+        .withColumns(alike)
+        .join(totals.join(days, ["lot_id", "is_weekend"]), ["lot_id", *alike], "left")
+        .withColumn("so_far", F.sum(usual).over(Window.partitionBy("lot_id").orderBy(hour)))
+        .groupBy("lot_id")
+        .agg(F.sort_array(F.collect_list("so_far")).alias("usual_so_far"))
     )
 
 
