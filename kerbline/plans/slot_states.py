@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.fields import is_entry
 from kerbline.functions.times import SECOND, micros_between
+from kerbline.operators.joins import attach
 from kerbline.operators.ordering import Ordered, previous, running_max
 from kerbline.operators.register import slot_kinds
+from kerbline.operators.skew import key_hash
 from kerbline.operators.slots import in_slot_order, last_events, slot_runs, starts_run
 from kerbline.schemas import EVENT_ORDER, SLOT
+from kerbline.scratch import materialize
 from kerbline.sources.tables import read_table
 
 BURST_GAP = 60 * SECOND
@@ -18,24 +21,30 @@ _NORMAL_QUANTILE_95 = 1.96
 
 
 def slot_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether each slot is occupied now, and since when it has been in that state."""
-    events = in_slot_order(read_table(spark, data_dir, "slot_events"))
-    return (
-        events.scan(was_occupied=previous("occupied"))
-        .to_frame()
+    """Tell whether each slot is occupied now, and since when it has been in that state.
+
+    Both passes reduce the events where they are read: first to a slot's last event of each flag,
+    then to its first event after the earlier of these two.
+    """
+    events = read_table(spark, data_dir, "slot_events").withColumn("occupied", is_entry())
+    latest = F.struct(*EVENT_ORDER, "event_type", "occupied")
+    other = F.when(F.count("*") > 1, F.min("last").dropFields("event_type", "occupied"))
+    slots = materialize(
+        events.groupBy(key_hash(SLOT), *SLOT, "occupied")
+        .agg(F.max(latest).alias("last"), F.count("*").alias("events"))
         .groupBy(*SLOT)
-        .agg(
-            F.max(F.struct(*EVENT_ORDER, "event_type", "occupied")).alias("last"),
-            F.max(F.when(starts_run(), F.col("event_time"))).alias("state_since"),
-            F.count("*").alias("events"),
-        )
-        .select(
-            *SLOT,
-            *[f"last.{name}" for name in ("event_id", "event_type", "event_time", "occupied")],
-            "state_since",
-            "events",
-        )
+        .agg(F.max("last").alias("last"), other.alias("other"), F.sum("events").alias("events"))
+    )
+    ends = slots.select(*SLOT, "other.*").toDF(*SLOT, "other_time", "other_id")
+    in_last_run = F.struct(*EVENT_ORDER) > F.struct("other_time", "other_id")
+    since = (
+        attach(events.select(*SLOT, *EVENT_ORDER), ends, SLOT, "inner")
+        .where(F.col("other_id").isNull() | in_last_run)
+        .groupBy(*SLOT)
+        .agg(F.min("event_time").alias("state_since"))
     )
+    last = [f"last.{name}" for name in ("event_id", "event_type", "event_time", "occupied")]
+    return slots.join(since, SLOT).select(*SLOT, *last, "state_since", "events")
 
 
 def slot_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
