@@ -12,6 +12,7 @@ from kerbline.operators.commits import TABLE_WRITER
 from kerbline.plans.maintenance import RETENTION
 from kerbline.session import build_session
 from kerbline.sources.logs import open_log
+from kerbline.streaming.relay import PARTITIONS
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -27,7 +28,10 @@ _OPTIONS = {
     "--start": {"choices": ["earliest", "latest"], "default": "latest"},
     "--strict-time": {"action": "store_true", "help": "fail on an unreadable event time"},
     "--take-over": {"metavar": "COMMITS", "help": "start at a group's committed positions"},
-    "--progress": {"help": "folder for a report on each batch; needs a table in a folder"},
+    "--commit-to": {"help": "folder for the group's commits (default: CHECKPOINT/group_offsets)"},
+    "--progress": {"help": "folder for a report on what each batch stored, ignored and rejected"},
+    "--to": {"required": True, "type": open_log, "help": "the keyed log: a topic or a folder"},
+    "--partitions": {"type": int, "default": PARTITIONS, "help": "partitions of the keyed log"},
     "--commits": {"required": True, "help": "Parquet table of the reader groups' commits"},
     "--group": {"default": TABLE_WRITER, "help": "the reader group (default: %(default)s)"},
     "--signals": {"required": True, "help": "Parquet table of signals to send"},
@@ -64,22 +68,25 @@ def _parser() -> argparse.ArgumentParser:
         command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options.split():
-            command.add_argument(option, **_OPTIONS[option])
+            names = option.split("/")
+            command.add_argument(*names, **_OPTIONS[names[0]])
         return command
 
-    store = "--store --credentials"
+    store = "--store/--table --credentials"
     stream = "--checkpoint --keep-running"
     loading = f"--log {store} --quarantine"
     add("setup", commands.set_up, store)
     add("publish", commands.publish, "--signals --log --outbox")
     add("status", commands.show_status, f"--log {stream} --start --strict-time")
-    add("ingest", commands.ingest_log, f"{loading} {stream} --take-over --group --progress")
+    group = "--group --commit-to --take-over"
+    add("ingest", commands.ingest_log, f"{loading} {stream} {group} --progress")
+    add("relay", commands.relay_log, f"--log --to --partitions --quarantine {stream}")
     add("backfill", commands.backfill, loading)
-    add("insert", commands.insert, "--rows --table --output")
+    add("insert", commands.insert, f"--rows {store} --output")
     add("import", commands.import_events, "--source --credentials --table")
 
-    add("recover", commands.recover, "--log --commits --group --table --output")
-    add("repair", commands.repair, "--log --quarantine --table --repairs --output")
+    add("recover", commands.recover, f"--log --commits --group {store} --output")
+    add("repair", commands.repair, f"{loading} --repairs --output")
     add("republish", commands.republish, "--table --log")
     add("archive", commands.archive, "--log --archive")
     add("compact", commands.compact, "--table --output")

@@ -8,15 +8,23 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.catalog import reports
-from kerbline.operators.commits import group_position
 from kerbline.operators.validation import valid_records
 from kerbline.plans import loading, maintenance, publishing, recovery
-from kerbline.schemas import GROUP_COMMIT, INPUT_TABLES
+from kerbline.schemas import INPUT_TABLES
 from kerbline.storage.database import Database, DatabaseEventTable
-from kerbline.storage.event_table import EventStore, EventTable, TracedEventTable
+from kerbline.storage.event_table import EventStore, EventTable, TracedStore
 from kerbline.storage.keyed import quarantine_table
 from kerbline.storage.revised import BatchTable
-from kerbline.streaming import confirmation, ingest, live_state, status, stays, summaries, windows
+from kerbline.streaming import (
+    confirmation,
+    ingest,
+    live_state,
+    relay,
+    status,
+    stays,
+    summaries,
+    windows,
+)
 
 LIVE_VIEWS = {
     "status-archive": status.start_status_archive,
@@ -49,35 +57,40 @@ def show_status(spark: SparkSession, args: Namespace) -> None:
 
 
 def ingest_log(spark: SparkSession, args: Namespace) -> None:
-    """Stream the log into the event table, each valid event once."""
+    """Stream the log into the event table, each valid event once, and commit the positions."""
     table, quarantine = _store(spark, args), quarantine_table(spark, args.quarantine)
-    start, observers = "earliest", []
+    commits_path = args.commit_to or f"{args.checkpoint}/group_offsets"
+    group = ingest.ReaderGroup(spark, commits_path, args.group)
     if args.take_over:
-        start = group_position(_read(spark, args.take_over, "group_offsets"), args.group)
-        commits = BatchTable(spark, f"{args.checkpoint}/group_offsets", GROUP_COMMIT)
-        observers.append(ingest.position_committer(commits, args.group))
+        group.take_over(_read(spark, args.take_over, "group_offsets"))
+    observers = []
     if args.progress:
-        if not isinstance(table, EventTable):
-            raise SystemExit("--progress needs an event table in a folder.")
-        table = TracedEventTable(spark, args.store)
+        table = TracedStore(spark, table, f"{args.checkpoint}/origins")
         progress = BatchTable(spark, args.progress, ingest.PROGRESS)
         observers.append(ingest.progress_recorder(progress, table, quarantine))
     ingest.start_ingest(
-        spark, args.log, table, quarantine, start=start, after_batch=observers, **_streaming(args)
+        spark, args.log, table, quarantine, group=group, after_batch=observers, **_streaming(args)
+    ).awaitTermination()
+
+
+def relay_log(spark: SparkSession, args: Namespace) -> None:
+    """Send the log's valid records on to a log that is keyed by slot."""
+    quarantine = quarantine_table(spark, args.quarantine)
+    relay.start_relay(
+        spark, args.log, args.to, quarantine, partitions=args.partitions, **_streaming(args)
     ).awaitTermination()
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load all that the log holds into the event table in one batch."""
     store = _store(spark, args)
-    store.create()
     loading.load_records(args.log.read(spark), store, quarantine_table(spark, args.quarantine))
 
 
 def insert(spark: SparkSession, args: Namespace) -> DataFrame:
     """Insert hand-entered rows under the table's constraints and report on each."""
     rows = _read(spark, args.rows, "manual_rows")
-    return loading.insert_rows(rows, EventTable(spark, args.table))
+    return loading.insert_rows(rows, _store(spark, args))
 
 
 def import_events(spark: SparkSession, args: Namespace) -> None:
@@ -93,14 +106,14 @@ def import_events(spark: SparkSession, args: Namespace) -> None:
 
 def recover(spark: SparkSession, args: Namespace) -> DataFrame:
     """Insert the events that a reader group has read past but never stored."""
-    commits, table = _read(spark, args.commits, "group_offsets"), EventTable(spark, args.table)
+    commits, table = _read(spark, args.commits, "group_offsets"), _store(spark, args)
     return recovery.recover_lost_events(args.log.read(spark), commits, table, args.group)
 
 
 def repair(spark: SparkSession, args: Namespace) -> DataFrame:
     """Insert the quarantined events whose only faults are of formatting."""
     reserved_ids = valid_records(args.log.read(spark)).select("event_id").distinct()
-    quarantine, table = quarantine_table(spark, args.quarantine), EventTable(spark, args.table)
+    quarantine, table = quarantine_table(spark, args.quarantine), _store(spark, args)
     return recovery.reload_repaired(quarantine, table, args.repairs, reserved_ids)
 
 
@@ -140,9 +153,11 @@ def keep_board(spark: SparkSession, args: Namespace) -> None:
 
 
 def alert_overstays(spark: SparkSession, args: Namespace) -> None:
-    """Follow the event table's inserts and write an alert for each stay beyond 24 hours."""
-    inserts = EventTable(spark, args.table).stream_inserts()
-    stays.start_overstay_alerts(inserts, args.target, **_streaming(args)).awaitTermination()
+    """Write an alert for each stay beyond 24 hours, from the event table's history on."""
+    table = EventTable(spark, args.table)
+    stays.start_overstay_alerts(
+        table.stream_inserts(), args.target, history=table.read(), **_streaming(args)
+    ).awaitTermination()
 
 
 def confirm_storage(spark: SparkSession, args: Namespace) -> None:
@@ -154,9 +169,9 @@ def confirm_storage(spark: SparkSession, args: Namespace) -> None:
 
 
 def keep_summaries(spark: SparkSession, args: Namespace) -> None:
-    """Follow the event table's inserts and keep slot states and daily counts current."""
-    inserts = EventTable(spark, args.table).stream_inserts()
-    summaries.start_summaries(inserts, args.target, **_streaming(args)).awaitTermination()
+    """Keep slot states and daily counts current, from the event table's history on."""
+    table = EventTable(spark, args.table)
+    summaries.start_summaries(table, args.target, **_streaming(args)).awaitTermination()
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -169,9 +184,13 @@ def _streaming(args: Namespace) -> dict[str, str | bool]:
 
 
 def _store(spark: SparkSession, args: Namespace) -> EventStore:
+    """The event table in a folder or a database, created unless it exists."""
     if args.store.startswith("jdbc:"):
-        return _database_table(spark, args.store, args.credentials)
-    return EventTable(spark, args.store)
+        store = _database_table(spark, args.store, args.credentials)
+    else:
+        store = EventTable(spark, args.store)
+    store.create()
+    return store
 
 
 def _database_table(spark: SparkSession, url: str, credentials: Path | None) -> DatabaseEventTable:

@@ -28,8 +28,23 @@ class Folder:
 
     def has_files(self) -> bool:
         """Whether the folder holds anything but hidden entries."""
-        system, pattern = (self / "[^._]*").resolve()
-        return bool(system.globStatus(pattern))
+        return bool(self.names())
+
+    def names(self, pattern: str = "[^._]*") -> list[str]:
+        """The names of the entries that match a glob pattern, by default of all but hidden ones."""
+        system, matched = (self / pattern).resolve()
+        if not (entries := system.globStatus(matched)):
+            return []
+        # One text, "{folder/a,folder/b}", spares several calls into the JVM for each entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
+
+    def usage(self) -> tuple[int, int]:
+        """The number of files below the folder, and their bytes."""
+        system, location = self.resolve()
+        summary = system.getContentSummary(location)
+        return summary.getFileCount(), summary.getLength()
 
     def make(self) -> "Folder":
         """Create the folder and its parents unless they exist."""
@@ -46,9 +61,7 @@ class Folder:
 
     def numbered(self, label: str) -> list[int]:
         """The numbers of the subfolders named ``label=number``, ascending."""
-        system, pattern = (self / f"{label}=*").resolve()
-        names = [status.getPath().getName() for status in system.globStatus(pattern) or []]
-        return sorted(int(name.partition("=")[2]) for name in names)
+        return sorted(int(name.partition("=")[2]) for name in self.names(f"{label}=*"))
 
     def staging(self) -> "Folder":
         """A new subfolder name that readers skip, for output that is not complete yet."""
@@ -62,7 +75,8 @@ class Folder:
 
     def resolve(self) -> tuple[JavaObject, JavaObject]:
         """Hadoop's file system for this folder, and its path there."""
-        context = self.spark.sparkContext
-        path_class = JavaClass("org.apache.hadoop.fs.Path", context._gateway._gateway_client)
-        location = path_class(self.path)
-        return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+        location = self._java("org.apache.hadoop.fs.Path")(self.path)
+        return location.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), location
+
+    def _java(self, name: str) -> JavaClass:
+        return JavaClass(name, self.spark.sparkContext._gateway._gateway_client)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.payloads import strict_object, utf8_text
@@ -21,10 +21,14 @@ def stamp_events(signals: DataFrame, clock: datetime | None = None) -> DataFrame
     )
 
 
+def wire_payload() -> Column:
+    """A row as UTF-8 JSON, with the wire fields in order and nulls spelled out."""
+    return F.to_json(F.struct(*WIRE_FIELDS), {"ignoreNullFields": "false"}).cast("binary")
+
+
 def encode_events(events: DataFrame) -> DataFrame:
-    """One UTF-8 JSON ``payload`` per row, with the wire fields in order and nulls spelled out."""
-    text = F.to_json(F.struct(*WIRE_FIELDS), {"ignoreNullFields": "false"})
-    return events.select(text.cast("binary").alias("payload"))
+    """One ``payload`` per row; see :func:`wire_payload`."""
+    return events.select(wire_payload().alias("payload"))
 
 
 def decode_events(records: DataFrame) -> DataFrame:

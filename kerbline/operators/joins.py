@@ -1,7 +1,6 @@
 """Joins that broadcast a side only after measuring it, and have another way beyond that size."""
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -68,22 +67,20 @@ def matching(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.select(*stored.columns)
 
 
-def absent_from(rows: DataFrame, keys: Sequence[str], *stored: DataFrame) -> DataFrame:
-    """The rows whose key none of some large tables holds. Keys are unique on both sides.
+def absent_from(rows: DataFrame, keys: Sequence[str], stored: DataFrame) -> DataFrame:
+    """The rows whose key a large table does not hold. Keys are unique on both sides.
 
     An anti-join can broadcast only the stored side, which is the large one. So a small batch first
-    picks its own keys out of the tables, and is then compared with just those. A large batch meets
-    the tables one by one, so that one which is bucketed by the keys need not be shuffled.
+    picks its own keys out of the table, and is then compared with just those.
     """
-    keys, names = list(keys), rows.columns
-    wanted, tables = rows.select(*keys), [table.select(*keys) for table in stored]
+    keys = list(keys)
+    wanted, stored = rows.select(*keys), stored.select(*keys)
     size = measure(wanted)
     if size.fits_broadcast:
-        found = reduce(DataFrame.union, tables).join(F.broadcast(wanted), keys, "left_semi")
-        return rows.join(F.broadcast(found), keys, "left_anti").select(*names)
-    for table in tables:
-        rows = rows.join(_screened(table, wanted, size.rows), keys, "left_anti")
-    return rows.select(*names)
+        found = F.broadcast(stored.join(F.broadcast(wanted), keys, "left_semi"))
+    else:
+        found = _screened(stored, wanted, size.rows)
+    return rows.join(found, keys, "left_anti").select(*rows.columns)
 
 
 def _screened(stored: DataFrame, wanted: DataFrame, count: int) -> DataFrame:

@@ -35,7 +35,7 @@ class KeyFilter:
     def of(cls, keys: DataFrame, count: int) -> KeyFilter:
         """Summarise a table of ``count`` rows, all of whose columns make up the key."""
         block_count = blocks_for(count)
-        blocks = keys.groupBy(_block(keys.columns, block_count).alias("block")).agg(
+        blocks = keys.groupBy(block_of(keys.columns, block_count).alias("block")).agg(
             *[F.bit_or(_mask(keys.columns, n)).alias(word) for n, word in enumerate(_WORDS)]
         )
         return cls(materialize(blocks), block_count, keys.columns)
@@ -51,7 +51,7 @@ class KeyFilter:
             mask = _mask(self.key, n)
             present &= F.col(word).bitwiseAND(mask).eqNullSafe(mask)
         return (
-            rows.withColumn("block", _block(self.key, self.block_count))
+            rows.withColumn("block", block_of(self.key, self.block_count))
             .join(self.blocks, "block", "left")
             .select(*rows.columns, present.alias("maybe_present"))
         )
@@ -62,7 +62,8 @@ def blocks_for(count: int) -> int:
     return count // KEYS_PER_BLOCK + 1
 
 
-def _block(key: Sequence[str], block_count: int) -> Column:
+def block_of(key: Sequence[str], block_count: int) -> Column:
+    """The number of the block in which a key sets its bits."""
     return F.pmod(F.xxhash64(*key), F.lit(block_count))
 
 

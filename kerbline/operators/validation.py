@@ -62,16 +62,16 @@ def check_fields(rows: DataFrame, earlier_fault: Column | None = None) -> DataFr
     ).drop("_event_id", "_event_time")
 
 
-def verdicts(records: DataFrame, allow_nul: bool = True) -> DataFrame:
-    """Checked records, cut down to what :func:`accepted` and :func:`rejected` need of each.
+def refuse_nul(checked: DataFrame) -> DataFrame:
+    """Also refuse text with a NUL character, on which some databases would fail the whole batch."""
+    has_nul = F.concat(*TEXT_LIMITS).contains("\0")
+    return checked.withColumn("reason", F.coalesce("reason", F.when(has_nul, "nul_in_text")))
 
-    Without ``allow_nul``, text with a NUL character is refused as ``nul_in_text``; some databases
-    would fail the whole batch on it.
-    """
+
+def verdicts(records: DataFrame, allow_nul: bool = True) -> DataFrame:
+    """Checked records, cut down to what :func:`accepted` and :func:`rejected` need of each."""
     checked = check_records(records).drop("sent")
-    if not allow_nul:
-        has_nul = F.concat(*TEXT_LIMITS).contains("\0")
-        checked = checked.withColumn("reason", F.coalesce("reason", F.when(has_nul, "nul_in_text")))
+    checked = checked if allow_nul else refuse_nul(checked)
     return checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
 

@@ -12,6 +12,7 @@ from kerbline.operators.validation import (
     check_fields,
     check_records,
     first_copies,
+    refuse_nul,
     rejected,
     verdicts,
 )
@@ -19,7 +20,8 @@ from kerbline.parallel import side_by_side
 from kerbline.schemas import EVENT_VALUES, LOG_ORDER, TEXT_LIMITS
 from kerbline.scratch import cached, materialize, scratch_path
 from kerbline.sources.tables import read_log, read_table
-from kerbline.storage.event_table import EventStore, EventTable, TracedEventTable
+from kerbline.storage.database import Database, DatabaseEventTable
+from kerbline.storage.event_table import EventStore, EventTable
 from kerbline.storage.keyed import KeyedTable, quarantine_table
 
 # The row that a newly set up table starts with.
@@ -62,7 +64,7 @@ def load_records(
         )
 
 
-def insert_rows(rows: DataFrame, table: EventTable, clock: datetime | None = None) -> DataFrame:
+def insert_rows(rows: DataFrame, table: EventStore, clock: datetime | None = None) -> DataFrame:
     """Insert hand-entered rows as if one by one in ``row_no`` order, and report on each.
 
     ``outcome`` is a constraint that the row breaks, ``already_stored``, ``duplicate`` of an earlier
@@ -71,6 +73,7 @@ def insert_rows(rows: DataFrame, table: EventTable, clock: datetime | None = Non
     """
     sent = F.struct("event_id", *TEXT_LIMITS, F.col("event_time").alias("timestamp"))
     checked = check_fields(rows.withColumn("sent", sent)).drop("sent")
+    checked = checked if table.stores_nul else refuse_nul(checked)
     valid = checked.where(F.col("reason").isNull())
     claims = valid.groupBy("event_id").agg(F.min("row_no").alias("claimed_by"))
     with cached(claims):
@@ -94,10 +97,9 @@ def insert_rows(rows: DataFrame, table: EventTable, clock: datetime | None = Non
     )
 
 
-def traced_events(table: TracedEventTable) -> DataFrame:
-    """The table's new events that came from the log, each with its record's position."""
-    traced = table.read_annotated().where("is_new").join(table.origins.read(), "event_id")
-    return traced.select(*EVENT_VALUES.names, *LOG_ORDER)
+def traced_events(table: EventTable) -> DataFrame:
+    """The stored values of the table's new events, each with its record's position."""
+    return table.read_new().select(*EVENT_VALUES.names, *LOG_ORDER)
 
 
 def working_copy(spark: SparkSession, data_dir: str) -> str:
@@ -107,6 +109,17 @@ def working_copy(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def database_copy(
+    spark: SparkSession, data_dir: str, database: Database | None
+) -> DatabaseEventTable:
+    """Load a data folder's ``slot_events`` into a relational table, by default an embedded one."""
+    table = DatabaseEventTable(spark, database or Database.embedded(spark))
+    within_limits = {name: F.substring(name, 1, limit) for name, limit in TEXT_LIMITS.items()}
+    table.create()
+    table.insert_absent(read_table(spark, data_dir, "slot_events").withColumns(within_limits))
+    return table
+
+
 def event_table_setup(
     spark: SparkSession, data_dir: str, clock: datetime | None = None
 ) -> DataFrame:
@@ -120,7 +133,7 @@ def event_table_setup(
 
 def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the event table from the whole log, keeping each id's first valid record."""
-    table = TracedEventTable(spark, scratch_path(spark, "events"))
+    table = EventTable(spark, scratch_path(spark, "events"))
     table.create()
     quarantine = quarantine_table(spark, scratch_path(spark, "quarantine"))
     load_records(read_log(spark, data_dir), table, quarantine)

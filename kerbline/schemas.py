@@ -42,6 +42,8 @@ ARRIVAL_ORDER = ["log_time", *LOG_ORDER]
 
 LOG_POSITION = columns(log_partition=LONG, log_offset=LONG)
 LOG_RECORD = columns(LOG_POSITION, log_time=INSTANT, payload=BYTES)
+# A record of the relayed log, with the position that it had in the raw one.
+KEYED_RECORD = columns(LOG_RECORD, record_key=TEXT, origin_partition=LONG, origin_offset=LONG)
 EVENT_VALUES = columns(
     event_id=TEXT, slot_id=TEXT, lot_id=TEXT, event_type=TEXT, event_time=INSTANT
 )

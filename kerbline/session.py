@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 PIECE_ROWS = "spark.kerbline.pieceRows"
 BROADCAST_BYTES = "spark.kerbline.broadcastBytes"
 REPLAY_DELIVERIES = "spark.kerbline.replayDeliveries"
+IDS_PER_BUCKET = "spark.kerbline.idsPerBucket"
 
 _LEAST_ELASTIC_CORES = 200
 
@@ -72,10 +73,15 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def replay_deliveries(spark: SparkSession) -> int:
-    """In how many deliveries, at least, a recorded table is played to a streaming job."""
+    """In how many deliveries a recorded table is played to a streaming job."""
     return int(spark.conf.get(REPLAY_DELIVERIES, "2"))
 
 
+def ids_per_bucket(spark: SparkSession) -> int:
+    """How many stored ids have to be read to look one up."""
+    return int(spark.conf.get(IDS_PER_BUCKET, "250000"))
+
+
 def _set_missing(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     missing = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in missing:

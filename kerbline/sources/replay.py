@@ -1,34 +1,32 @@
-"""Playing a recorded table back as a stream, to rebuild or try out a live job from history."""
+"""Playing a recorded table back as a stream, to rebuild or try out a live job from history.
+
+The table is cut into deliveries by plain conditions, so nothing is sorted. Where they fall follows
+from the data and ``spark.kerbline.replayDeliveries`` alone, never from the size of the cluster.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from kerbline.files import Folder
-from kerbline.schemas import ARRIVAL_ORDER
+from kerbline.functions.times import at_micros
+from kerbline.operators.rows import time_span
 from kerbline.scratch import scratch_folder, scratch_path
-from kerbline.session import cores, replay_deliveries
-from kerbline.sources.tables import read_table
-
-_DELIVERY = "delivery"
-
-# A delivery has one file per core unless the files would be tiny, and grows no further.
-_LEAST_ROWS_PER_FILE = 5_000
-_MOST_ROWS_PER_FILE = 2_000_000
+from kerbline.session import replay_deliveries
+from kerbline.sources.tables import across_cores, read_table
 
 
 class Replay:
     """Consecutive deliveries of rows, which reach a folder one by one."""
 
-    def __init__(self, waiting: Folder, arrived: Folder, schema: StructType) -> None:
-        self._waiting = waiting
+    def __init__(self, rows: DataFrame, deliveries: Sequence[Column], arrived: Folder) -> None:
+        self._rows = rows
+        self._pending = list(enumerate(deliveries))
         self._arrived = arrived
-        self._schema = schema
-        self._pending = waiting.numbered(_DELIVERY)
 
     @property
     def path(self) -> str:
@@ -37,15 +35,16 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The delivered rows as a stream."""
-        reader = self._arrived.spark.readStream.schema(self._schema)
+        reader = self._arrived.spark.readStream.schema(self._rows.schema)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def deliver(self) -> bool:
         """Let the next delivery arrive; false if there is none left."""
         if not self._pending:
             return False
-        name = f"{_DELIVERY}={self._pending.pop(0)}"
-        (self._waiting / name).move_to(self._arrived / name)
+        number, condition = self._pending.pop(0)
+        arriving = across_cores(self._rows.where(condition), self._rows.columns)
+        arriving.write.parquet((self._arrived / f"delivery={number}").path)
         return True
 
     def play(self, start: Callable[[], StreamingQuery]) -> None:
@@ -60,35 +59,57 @@ class Replay:
 
 
 @contextmanager
-def replayed(rows: DataFrame, order: Sequence[str]) -> Iterator[Replay]:
-    """Cut a scratch copy of ``rows`` along an order into deliveries, for the length of the block.
-
-    There are as many as the session asks for, and more where that keeps a batch within what the
-    cluster handles at once. No row of a later delivery precedes a row of an earlier one.
-    """
-    spark, total = rows.sparkSession, rows.count()
-    deliveries = replay_deliveries(spark)
-    files = max(1, min(cores(spark), total // (deliveries * _LEAST_ROWS_PER_FILE)))
-    deliveries = max(deliveries, -(-total // (files * _MOST_ROWS_PER_FILE)))
-    with scratch_folder(spark, "replay") as home:
-        waiting = home / "waiting"
-        (
-            rows.repartitionByRange(deliveries * files, *order)
-            .withColumn(_DELIVERY, F.floor(F.spark_partition_id() / files))
-            .write.partitionBy(_DELIVERY)
-            .parquet(waiting.path)
-        )
-        yield Replay(waiting, (home / "arrived").make(), rows.schema)
+def replayed(rows: DataFrame, deliveries: Sequence[Column]) -> Iterator[Replay]:
+    """Deliver the rows that meet each condition in turn, to a folder that ends with the block."""
+    with scratch_folder(rows.sparkSession, "replay") as home:
+        yield Replay(rows, deliveries, home.make())
 
 
-def play_log(
-    spark: SparkSession, data_dir: str, start: Callable[[DataFrame, str, str], StreamingQuery]
-) -> tuple[str, str]:
-    """Play a data folder's log in arrival order through ``start(records, target, checkpoint)``.
+def in_any_order(log: DataFrame) -> list[Column]:
+    """Deliveries that take a log's offsets by turns, for jobs to which order does not matter."""
+    count = replay_deliveries(log.sparkSession)
+    return [F.pmod("log_offset", F.lit(count)) == turn for turn in range(count)]
+
+
+def in_time_order(rows: DataFrame, time: str = "log_time") -> list[Column]:
+    """Deliveries that cover equal parts of the span of a time column without nulls."""
+    count, (first, last) = replay_deliveries(rows.sparkSession), time_span(rows, time)
+    cuts = [first + (last + 1 - first) * part // count for part in range(1, count)]
+    return _between([F.col(time) >= at_micros(cut) for cut in cuts])
+
 
-    Returns the target and the checkpoint, both new scratch folders.
-    """
+def in_log_order(log: DataFrame) -> list[Column]:
+    """Deliveries that cover equal parts of the partitions' offset ranges, laid end to end."""
+    count = replay_deliveries(log.sparkSession)
+    partition, offset = F.col("log_partition"), F.col("log_offset")
+    # One row for each partition of the topic.
+    ranges = sorted(log.groupBy(partition).agg(F.min(offset), F.max(offset)).collect())
+    total = sum(last + 1 - first for _, first, last in ranges)
+
+    def after(skipped: int) -> Column:
+        for number, first, last in ranges:
+            if first + skipped <= last:
+                return (partition > number) | (partition == number) & (offset >= first + skipped)
+            skipped -= last + 1 - first
+        return F.lit(False)
+
+    return _between([after(total * part // count) for part in range(1, count)])
+
+
+def play_log(
+    spark: SparkSession,
+    data_dir: str,
+    start: Callable[[DataFrame, str, str], StreamingQuery],
+    order: Callable[[DataFrame], list[Column]] = in_any_order,
+) -> str:
+    """Play a data folder's log through ``start(records, target, checkpoint)``; give the target."""
     target, checkpoint = scratch_path(spark, "target"), scratch_path(spark, "checkpoint")
-    with replayed(read_table(spark, data_dir, "event_log"), ARRIVAL_ORDER) as replay:
+    log = read_table(spark, data_dir, "event_log")
+    with replayed(log, order(log)) as replay:
         replay.play(lambda: start(replay.stream(), target, checkpoint))
-    return target, checkpoint
+    return target
+
+
+def _between(from_cuts: list[Column]) -> list[Column]:
+    edges = [F.lit(True), *from_cuts, F.lit(False)]
+    return [begun & ~ended for begun, ended in pairwise(edges)]

@@ -2,8 +2,8 @@
 
     generation=N/history/             rows that the table was created with
     generation=N/days/event_date=D/   rows that compaction has sorted into their event day
-    generation=N/ids/                 the ids of all those rows, and of rows that were retired
-    generation=N/recent/              files as the ingest appends them
+    generation=N/recent/              rows as they are inserted, with their log position if any
+    generation=N/ids/, runs/          the index of all ids, those of retired rows included
 
 Only the greatest generation is live. Compaction and retention write the next one beside it, so an
 interrupted rewrite changes nothing. One job may write to a table at a time.
@@ -20,22 +20,29 @@ from kerbline.functions.times import utc_date
 from kerbline.operators.joins import absent_from
 from kerbline.operators.rows import no_rows
 from kerbline.parallel import side_by_side
-from kerbline.schemas import DATE, INSTANT, LOG_POSITION, STORED_EVENT, TEXT, columns
-from kerbline.scratch import cached
-from kerbline.storage.id_index import read_id_index, write_id_index
+from kerbline.schemas import DATE, INSTANT, LOG_POSITION, STORED_EVENT, columns
+from kerbline.scratch import cached, materialize
+from kerbline.storage.id_index import IdIndex
 from kerbline.storage.keyed import record_table, write_by_day
 
 _GENERATION = "generation"
+_INSERTED_EVENT = columns(STORED_EVENT, LOG_POSITION)
 
 
 class EventStore(Protocol):
-    """What the ingest needs from the place where events are kept."""
+    """What the ingest and the corrections need from the place where events are kept."""
 
     stores_nul: bool
 
     def create(self) -> None:
         """Create the table unless it exists."""
 
+    def absent(self, events: DataFrame) -> DataFrame:
+        """Those of ``events``, one row per id, whose id was never stored."""
+
+    def append(self, events: DataFrame) -> None:
+        """Store events that are known to be absent."""
+
     def insert_absent(self, events: DataFrame) -> None:
         """Store the events, one row per id, whose id is not stored yet. Never change a row."""
 
@@ -55,8 +62,8 @@ class EventTable:
 
     @property
     def recent_path(self) -> str:
-        """The folder to which new rows are appended until the next rewrite."""
-        return (self._live() / "recent").path
+        """The folder to which the next rows are appended."""
+        return self._index().open_part().path
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -76,7 +83,7 @@ class EventTable:
         side_by_side(
             self.spark,
             lambda: rows.write.mode("append").parquet((staged / "history").path),
-            lambda: write_id_index(rows.select("event_id"), staged / "ids"),
+            lambda: IdIndex(staged).begin(rows.select("event_id")),
         )
         staged.move_to(self._generation(0))
 
@@ -92,27 +99,47 @@ class EventTable:
         """
         return self._read(self._live())
 
+    def read_new(self) -> DataFrame:
+        """The rows inserted since the last rewrite, with the position of the record behind each."""
+        recent = self._live() / "recent"
+        return self.spark.read.schema(_INSERTED_EVENT).parquet(
+            recent.path, recursiveFileLookup=True
+        )
+
     def stream_inserts(self) -> DataFrame:
-        """The rows inserted since the table was created, each once, across any rewrites."""
-        folders = f"{self.folder.path}/{_GENERATION}=*/recent"
-        return self.spark.readStream.schema(STORED_EVENT).parquet(folders, recursiveFileLookup=True)
+        """The rows inserted into any generation that is still there, each once."""
+        reader = self.spark.readStream.schema(STORED_EVENT)
+        return reader.parquet(self._all_inserts(), recursiveFileLookup=True)
+
+    def read_unstreamed(self) -> DataFrame:
+        """The stored events that a new :meth:`stream_inserts` would not deliver."""
+        reader = self.spark.read.schema(STORED_EVENT)
+        inserts = reader.parquet(self._all_inserts(), recursiveFileLookup=True)
+        settled = self.read_annotated().where(~F.col("is_new")).select(*STORED_EVENT.names)
+        return settled.join(inserts, "event_id", "left_anti")
 
     def absent(self, events: DataFrame) -> DataFrame:
         """Those of ``events``, one row per id, whose id was never stored.
 
-        All ids are searched, because a repeated id may come with any time. However many the events
-        are, only the ids inserted since the last rewrite can need a shuffle.
+        A repeated id may come with any time, so the index is searched by id and never by date.
         """
-        return absent_from(events, ["event_id"], *self._ids(self._live()))
+        return absent_from(events, ["event_id"], self._index().around(events))
 
     def append(self, events: DataFrame) -> None:
         """Append events that are known to be absent."""
-        events.select(*STORED_EVENT.names).write.mode("append").parquet(self.recent_path)
+        index = self._index()
+        position = [name for name in LOG_POSITION.names if name in events.columns]
+        writer = events.select(*STORED_EVENT.names, *position).write
+        writer.mode("append").parquet(index.open_part().path)
+        index.catch_up()
 
     def insert_absent(self, events: DataFrame) -> None:
         """Store the events, one row per id, whose id is not stored yet."""
-        with cached(events.select(*STORED_EVENT.names)) as candidates:
-            self.append(self.absent(candidates))
+        if self._index().is_empty():
+            self.append(events)
+            return
+        with cached(events):
+            self.append(self.absent(events))
 
     def rewrite(self, keep: Callable[[DataFrame], DataFrame] = lambda events: events) -> None:
         """Lay out the stored events that ``keep`` selects in few files per event day.
@@ -124,12 +151,12 @@ class EventTable:
         number = self._live_number()
         current, staged = self._generation(number), self._stage()
         stored = self._read(current).drop("is_new")
-        kept, ids = keep(stored), DataFrame.union(*self._ids(current))
+        kept, ids = keep(stored), IdIndex(current).read()
         expected, *_ = side_by_side(
             self.spark,
             lambda: _fingerprint(kept),
             lambda: write_by_day(kept, (staged / "days").path, "event_date"),
-            lambda: write_id_index(ids, staged / "ids"),
+            lambda: IdIndex(staged).begin(ids),
         )
         if _fingerprint(self._read(staged)) != expected:
             raise RewriteError(f"The rows written to {staged.path} differ from those to be kept.")
@@ -159,10 +186,11 @@ class EventTable:
         rows = self.spark.read.schema(STORED_EVENT).parquet(part.path, recursiveFileLookup=True)
         return rows.withColumn("event_date", utc_date("event_time"))
 
-    def _ids(self, generation: Folder) -> tuple[DataFrame, DataFrame]:
-        """Every id that was ever stored: those in the index, and those inserted since."""
-        recent = self._read_unsorted(generation / "recent")
-        return read_id_index(generation / "ids"), recent.select("event_id")
+    def _index(self) -> IdIndex:
+        return IdIndex(self._live())
+
+    def _all_inserts(self) -> str:
+        return f"{self.folder.path}/{_GENERATION}=*/recent"
 
     def _generation(self, number: int) -> Folder:
         return self.folder / f"{_GENERATION}={number}"
@@ -177,20 +205,32 @@ class EventTable:
         return generations[-1]
 
 
-class TracedEventTable(EventTable):
-    """An event table that also notes, in ``origins``, the log record behind each inserted row."""
+class TracedStore:
+    """An event store that also notes, in ``origins``, which log records it inserted."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        schema = columns(LOG_POSITION, log_time=INSTANT, event_id=TEXT)
-        self.origins = record_table(spark, f"{self.folder.path}/origins", schema)
+    def __init__(self, spark: SparkSession, store: EventStore, origins_path: str) -> None:
+        self.origins = record_table(spark, origins_path, columns(LOG_POSITION, log_time=INSTANT))
+        self.stores_nul = store.stores_nul
+        self._store = store
 
-    def insert_absent(self, events: DataFrame) -> None:
+    def create(self) -> None:
+        """Create the table unless it exists."""
+        self._store.create()
+
+    def absent(self, events: DataFrame) -> DataFrame:
+        """Those of ``events``, one row per id, whose id was never stored."""
+        return self._store.absent(events)
+
+    def append(self, events: DataFrame) -> None:
         """Store absent events that carry their log position and log time."""
-        with cached(events), cached(self.absent(events)) as fresh:
-            # Origins go first: once the events are stored, a retry no longer finds them absent.
-            self.origins.insert_absent(fresh)
-            self.append(fresh)
+        # Origins go first: once the events are stored, a retry no longer finds them absent.
+        self.origins.insert_absent(events)
+        self._store.append(events)
+
+    def insert_absent(self, events: DataFrame) -> None:
+        """Store the events, one row per id, whose id is not stored yet."""
+        with cached(events):
+            self.append(materialize(self.absent(events)))
 
 
 def _fingerprint(events: DataFrame) -> Row:

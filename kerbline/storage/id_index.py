@@ -1,57 +1,140 @@
-"""Event ids in bucketed Parquet files, so that a join on them moves only its other side.
+"""The ids of one generation of the event table, laid out so that a batch reads few of them.
 
-Spark knows about buckets only through its catalog. The folder is therefore registered as an
-external table for just as long as it takes to write it or to plan a read.
-"""
+    ids/             a run: the ids that the generation began with
+    recent/part=N/   the inserted rows; only the last part is open, and is searched as it is
+    runs/until=N/    a run: the ids of the parts just below N, as many as the greatest power of
+                     eight that divides N
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+A full part is indexed by the insert that fills it, and eight runs of one size give way to one, so
+the runs grow with the logarithm of the inserts. A run is split into buckets by a hash of the id,
+each with its share of a Bloom filter. A batch reads the filter of the buckets that its ids fall
+in, and the ids of only those buckets where the filter lets one through. No id is ever forgotten.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbline.files import Folder
-from kerbline.session import cores
+from kerbline.operators.joins import matching
+from kerbline.operators.key_filter import BLOCK_COLUMNS, KeyFilter, block_of
+from kerbline.operators.rows import no_rows
+from kerbline.schemas import LONG, TEXT, columns
+from kerbline.session import ids_per_bucket
 
-_BUCKETS = "buckets"
-_IDS_PER_BUCKET = 10_000_000
-_LEAST_IDS_PER_BUCKET = 20_000
-# Spark's own limit, unless a deployment raises it.
+# A part is full with so many files or bytes.
+PART_FILES, PART_BYTES = 64, 2**26
+
+_RUNS_PER_MERGE = 8
 _MOST_BUCKETS = 100_000
+_ID = columns(event_id=TEXT)
+_BLOCK = columns(**dict.fromkeys(BLOCK_COLUMNS, LONG))
+
+
+class IdIndex:
+    """Every id that a generation holds or refuses."""
+
+    def __init__(self, generation: Folder) -> None:
+        self._first = _Run(generation / "ids")
+        self._recent = generation / "recent"
+        self._runs = generation / "runs"
+
+    def begin(self, ids: DataFrame) -> None:
+        """Write the distinct ``event_id`` values that a new generation begins with."""
+        self._first.write(ids)
+
+    def open_part(self) -> Folder:
+        """The folder to which inserted rows are appended."""
+        return self._recent / f"part={self._indexed_parts()}"
+
+    def catch_up(self) -> None:
+        """Index the open part if it is full. If this is interrupted, the part simply stays open."""
+        files, size = self.open_part().usage()
+        if files >= PART_FILES or size >= PART_BYTES:
+            until, staged = self._indexed_parts() + 1, self._runs.staging()
+            covered = [f"part={number}" for number in range(until - _span(until), until)]
+            _Run(staged).write(_read(self._recent, covered, _ID))
+            staged.move_to(self._runs / f"until={until}")
+
+    def is_empty(self) -> bool:
+        """Whether nothing was ever written."""
+        return not (self._live_runs() or self._unindexed())
+
+    def read(self) -> DataFrame:
+        """All ids."""
+        ids = _read(self._recent, self._unindexed(), _ID)
+        for run in self._live_runs():
+            ids = ids.union(run.read())
+        return ids
+
+    def around(self, wanted: DataFrame) -> DataFrame:
+        """Some of the ids, among them all that ``wanted`` has too."""
+        ids = _read(self._recent, self._unindexed(), _ID)
+        for run in self._live_runs():
+            ids = ids.union(run.around(wanted.select(*_ID.names)))
+        return ids
+
+    def _indexed_parts(self) -> int:
+        return max(self._runs.numbered("until"), default=0)
+
+    def _unindexed(self) -> list[str]:
+        indexed = {f"part={number}" for number in range(self._indexed_parts())}
+        return [name for name in self._recent.names() if name not in indexed]
+
+    def _live_runs(self) -> list["_Run"]:
+        runs, until = [self._first] if self._first.folder.exists() else [], self._indexed_parts()
+        while until:
+            runs.append(_Run(self._runs / f"until={until}"))
+            until -= _span(until)
+        return runs
+
+
+class _Run:
+    """Ids in ``buckets=K``; if that is more than one, with their filter in ``blocks=M``."""
+
+    def __init__(self, folder: Folder) -> None:
+        self.folder = folder
+
+    def write(self, ids: DataFrame) -> None:
+        count = ids.count()
+        buckets = min(-(-count // ids_per_bucket(self.folder.spark)), _MOST_BUCKETS)
+        if buckets == 1:
+            ids.write.parquet((self.folder / "buckets=1").path)
+        elif buckets:
+            screen = KeyFilter.of(ids, count)
+            for rows, block, name in (
+                (ids, block_of(_ID.names, screen.block_count), f"buckets={buckets}"),
+                (screen.blocks, F.col("block"), f"blocks={screen.block_count}"),
+            ):
+                dealt = rows.withColumn("bucket", block % buckets).repartition(buckets, "bucket")
+                dealt.write.partitionBy("bucket").parquet((self.folder / name).path)
+
+    def read(self) -> DataFrame:
+        return _read(self.folder, self.folder.names("buckets=*"), _ID)
+
+    def around(self, wanted: DataFrame) -> DataFrame:
+        if not (block_counts := self.folder.numbered("blocks")):
+            return self.read()
+        [block_count], [buckets] = block_counts, self.folder.numbered("buckets")
+        block: Column = block_of(_ID.names, block_count).alias("block")
+
+        def buckets_of(ids: DataFrame, home: Folder, schema: StructType) -> DataFrame:
+            # There are at most _MOST_BUCKETS.
+            hit = {f"bucket={n}" for (n,) in ids.select(block % buckets).distinct().collect()}
+            return _read(home, [name for name in home.names() if name in hit], schema)
+
+        blocks = buckets_of(wanted, self.folder / f"blocks={block_count}", _BLOCK)
+        screen = KeyFilter(matching(blocks, wanted.select(block)), block_count, _ID.names)
+        suspects = screen.probe(wanted).where("maybe_present")
+        return buckets_of(suspects, self.folder / f"buckets={buckets}", _ID)
+
+
+def _span(until: int) -> int:
+    return 1 if until % _RUNS_PER_MERGE else _RUNS_PER_MERGE * _span(until // _RUNS_PER_MERGE)
 
 
-def write_id_index(ids: DataFrame, folder: Folder) -> None:
-    """Write distinct ``event_id`` values to a new folder, as one sorted file per bucket."""
-    count = ids.count()
-    for_all_cores = min(cores(folder.spark), count // _LEAST_IDS_PER_BUCKET + 1)
-    buckets = min(max(count // _IDS_PER_BUCKET, for_all_cores), _MOST_BUCKETS)
-    (folder / f"{_BUCKETS}={buckets}").make()
-    if count:
-        with _registered(folder) as table:
-            ids.repartition(buckets, "event_id").write.insertInto(table)
-
-
-def read_id_index(folder: Folder) -> DataFrame:
-    """The ids in a folder that :func:`write_id_index` wrote."""
-    with _registered(folder) as table:
-        return folder.spark.table(table)
-
-
-@contextmanager
-def _registered(folder: Folder) -> Iterator[str]:
-    [buckets] = folder.numbered(_BUCKETS)
-    system, path = (folder / f"{_BUCKETS}={buckets}").resolve()
-    # The catalog would read a relative path as one below its warehouse.
-    location = system.makeQualified(path).toString()
-    table = f"spark_catalog.default.kerbline_ids_{uuid.uuid4().hex}"
-    folder.spark.sql(
-        f"CREATE TABLE {table} (event_id STRING) USING parquet "
-        f"CLUSTERED BY (event_id) SORTED BY (event_id) INTO {buckets} BUCKETS "
-        "LOCATION {location}",
-        location=location,
-    )
-    try:
-        yield table
-    finally:
-        # Dropping an external table leaves its files alone.
-        folder.spark.sql(f"DROP TABLE {table}")
+def _read(home: Folder, names: list[str], schema: StructType) -> DataFrame:
+    if not names:
+        return no_rows(home.spark, schema)
+    paths = [(home / name).path for name in names]
+    return home.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)

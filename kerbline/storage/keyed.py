@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,7 +53,7 @@ class KeyedTable:
 class DailyTable(KeyedTable):
     """A keyed table split by the UTC date of a time that is the same on every copy of a key.
 
-    Inserting then reads only the days that the new rows span, however long the history is.
+    Inserting then reads only the days that the new rows fall on, however long the history is.
     """
 
     def __init__(
@@ -73,10 +73,16 @@ class DailyTable(KeyedTable):
         super().insert_absent(rows.withColumn(self.date, utc_date(self.time)))
 
     def candidates_for(self, rows: DataFrame) -> DataFrame:
-        day = F.unix_date(utc_date(self.time))
-        span = rows.agg(F.min(day), F.max(day)).first()
-        first, last = (F.date_from_unix_date(F.lit(end).cast("int")) for end in span)
-        return self.read().where(F.col(self.date).between(first, last))
+        return self.on_days_of(rows, F.col(self.time))
+
+    def on_days_of(self, rows: DataFrame, *times: Column) -> DataFrame:
+        """The part of the table on whose days any of these times of any of ``rows`` falls."""
+        if not self.folder.exists():
+            return self.read()
+        days = rows.select(F.explode(F.array(*(F.unix_date(utc_date(time)) for time in times))))
+        # The calendar bounds the number of days.
+        dates = [F.date_from_unix_date(F.lit(day)) for (day,) in days.distinct().collect()]
+        return self.read().where(F.col(self.date).isin(dates))
 
     def _append(self, rows: DataFrame) -> None:
         write_by_day(rows, self.folder.path, self.date)

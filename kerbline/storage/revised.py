@@ -2,7 +2,7 @@
 
 A step is written aside and renamed into place. Repeating a step that is in place does nothing,
 which turns Structured Streaming's at-least-once batches into exactly-once effects when the step
-number is the batch id. Such a table therefore belongs to one checkpoint folder.
+number is the batch id. Such a table therefore belongs to one checkpoint, and refuses any other.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from kerbline.files import Folder
 from kerbline.operators.joins import matching
 from kerbline.operators.rows import last_per_key, no_rows
 from kerbline.schemas import LONG, columns
+from kerbline.storage.ownership import claim
 
 REVISION = "revision"
 
@@ -39,6 +40,7 @@ class BatchTable:
 
     def append(self, rows: DataFrame, revision: int) -> None:
         """Publish ``rows`` as a revision, unless that revision is in place."""
+        claim(self.folder)
         target = self.revision_folder(revision)
         if target.exists():
             # A stateful stream saves its state only as its batch is computed.
@@ -95,19 +97,13 @@ class UpsertTable:
         rows = self.changes.read_revisions(self._live_revisions(before))
         return rows.where(condition).select(*self.key)
 
-    def upsert(
-        self, rows: DataFrame, revision: int | None = None, expired: Column | None = None
-    ) -> None:
-        """Insert or replace ``rows``, one per key, as the given revision or else the next.
-
-        Stored rows that are ``expired`` may be forgotten, now or later.
-        """
+    def upsert(self, rows: DataFrame, revision: int | None = None) -> None:
+        """Insert or replace ``rows``, one per key, as the given revision or else the next."""
         revision = self.next_revision() if revision is None else revision
         if revision and revision % SNAPSHOT_EVERY == 0:
             new = rows.select(*self.changes.schema.names).withColumn("_new", F.lit(True))
             old = self.read(before=revision).withColumn("_new", F.lit(False))
-            kept = old if expired is None else old.where(~expired)
-            rows = last_per_key(new.unionByName(kept), self.key, ["_new"])
+            rows = last_per_key(new.unionByName(old), self.key, ["_new"])
         self.changes.append(rows, revision)
 
     def superseded(self) -> list[str]:

@@ -13,40 +13,29 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from kerbline.files import Folder
 from kerbline.scratch import short_lived_steps
 from kerbline.session import cores, session_defaults
+from kerbline.storage.ownership import claim, writing_for
 from kerbline.storage.revised import UpsertTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# State lives on disk rather than on the heap and is not read before each write. Sessions merge
-# before they are shuffled.
-_STREAM_DEFAULTS = {
+# State lives on disk rather than on the heap and is not read before each write.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 # A query copies the session's settings as it starts, so queries start one at a time.
 _starting = threading.Lock()
 
 
 def for_each_batch(
-    stream: DataFrame,
-    handler: BatchHandler,
-    checkpoint: str,
-    *,
-    mode: str = "append",
-    keep_running: bool = False,
+    stream: DataFrame, handler: BatchHandler, checkpoint: str, *, keep_running: bool = False
 ) -> StreamingQuery:
     """Hand each micro-batch and its id to ``handler``. A batch that fails is handed over again."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with short_lived_steps():
-            handler(batch, batch_id)
-
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    return _start(stream, writer, checkpoint, keep_running)
+    writer = _handing_to(stream, handler, checkpoint)
+    return _start(stream, writer, checkpoint, keep_running, stateful=False)
 
 
 def append_to_folder(
@@ -55,20 +44,22 @@ def append_to_folder(
     checkpoint: str,
     *,
     split_by: Sequence[str] = (),
+    stateful: bool = False,
     keep_running: bool = False,
 ) -> StreamingQuery:
     """Append a stream to a Parquet folder, in which Spark readers see every row exactly once."""
+    with writing_for(Folder(stream.sparkSession, checkpoint)):
+        claim(Folder(stream.sparkSession, target))
     writer = stream.writeStream.format("parquet").option("path", target).partitionBy(*split_by)
-    return _start(stream, writer, checkpoint, keep_running)
+    return _start(stream, writer, checkpoint, keep_running, stateful)
 
 
 def upsert_into(
     aggregates: DataFrame, table: UpsertTable, checkpoint: str, *, keep_running: bool = False
 ) -> StreamingQuery:
     """Upsert the rows of a streaming aggregation that each batch changes."""
-    return for_each_batch(
-        aggregates, table.upsert, checkpoint, mode="update", keep_running=keep_running
-    )
+    writer = _handing_to(aggregates, table.upsert, checkpoint).outputMode("update")
+    return _start(aggregates, writer, checkpoint, keep_running, stateful=True)
 
 
 def has_progress(spark: SparkSession, checkpoint: str) -> bool:
@@ -76,13 +67,22 @@ def has_progress(spark: SparkSession, checkpoint: str) -> bool:
     return (Folder(spark, checkpoint) / "commits").has_files()
 
 
+def _handing_to(stream: DataFrame, handler: BatchHandler, checkpoint: str) -> DataStreamWriter:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_steps(), writing_for(Folder(stream.sparkSession, checkpoint)):
+            handler(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(handle)
+
+
 def _start(
-    stream: DataFrame, writer: DataStreamWriter, checkpoint: str, keep_running: bool
+    stream: DataFrame, writer: DataStreamWriter, checkpoint: str, keep_running: bool, stateful: bool
 ) -> StreamingQuery:
     spark = stream.sparkSession
     if not keep_running:
         writer = writer.trigger(availableNow=True)
     # A checkpoint keeps its number of state partitions for good, so size it to the cluster.
-    state_partitions = {"spark.sql.shuffle.partitions": str(cores(spark))}
-    with _starting, session_defaults(spark, _STREAM_DEFAULTS | state_partitions):
+    # Without state, Spark fits each batch's partitions to its size.
+    for_state = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores(spark))}
+    with _starting, session_defaults(spark, for_state if stateful else {}):
         return writer.option("checkpointLocation", checkpoint).start()

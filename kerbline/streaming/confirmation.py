@@ -3,29 +3,32 @@
 Spark's join of two streams would give all copies of a recurring id to one task, and would fall
 silent along with the inserts, just when the ingest is down. So the streams are joined batch by
 batch, with hot ids spread out, and time passes with the log alone.
+
+Either stream may run any distance ahead of the other, so nothing expires. Inserts and misses are
+kept by day, and a batch reads only the days on which it can have a match.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.functions.times import HOUR, MINUTE, at_micros, micros_between
-from kerbline.operators.joins import attach
-from kerbline.operators.rows import time_span
+from kerbline.functions.times import MINUTE, at_micros, micros_between
+from kerbline.operators.joins import attach, matching
+from kerbline.operators.rows import last_per_key, time_span
 from kerbline.operators.validation import valid_records
 from kerbline.parallel import side_by_side
-from kerbline.schemas import FLAG, INSTANT, LOG_ORDER, LOG_POSITION, LOG_RECORD, LONG, TEXT, columns
+from kerbline.schemas import FLAG, INSTANT, LOG_ORDER, LOG_POSITION, LONG, TEXT, columns
 from kerbline.scratch import cached, materialize, scratch_path
-from kerbline.sources.replay import replayed
+from kerbline.sources.replay import in_time_order, replayed
 from kerbline.sources.tables import read_table
-from kerbline.storage.revised import BatchTable, UpsertTable
+from kerbline.storage.keyed import DailyTable, record_table
+from kerbline.storage.revised import BatchTable
 from kerbline.storage.sinks import for_each_batch
 
 DEADLINE = 10 * MINUTE
-# How long an inserted row may take to appear in the stream of inserts.
-INSERT_PATIENCE = 5 * MINUTE
-# How far a record's log time may lie behind the newest one and still find its insert.
-RECORD_PATIENCE = 2 * HOUR
+# How long past a deadline the log must be before a miss is reported. It spares false alarms from
+# inserts that are on their way, and has no bearing on the final verdict.
+GRACE = 5 * MINUTE
 
 CONFIRMATION = columns(LOG_POSITION, event_id=TEXT, confirmed=FLAG, delay_us=LONG)
 _RECORD = columns(LOG_POSITION, event_id=TEXT, log_time=INSTANT)
@@ -35,14 +38,18 @@ _INSERT = columns(event_id=TEXT, created_at=INSTANT)
 class StoreConfirmations:
     """A verdict for each valid record: was its id stored within ten minutes of its log time?
 
-    A confirmation is written at once, and a miss when the log has moved past the record's deadline.
+    A confirmation is written to ``verdicts`` at once, and a miss when the log has moved past the
+    record's deadline. If a timely insert is read only later, a confirmation follows that miss.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.verdicts = BatchTable(spark, f"{path}/verdicts", CONFIRMATION)
         # Each revision holds all the records that still wait after its batch.
         self._waiting = BatchTable(spark, f"{path}/waiting", _RECORD)
-        self._inserts = UpsertTable(spark, f"{path}/inserts", _INSERT, ["event_id"])
+        self._missed = record_table(spark, f"{path}/missed", _RECORD)
+        self._inserts = DailyTable(
+            spark, f"{path}/stored", _INSERT, ["event_id"], "created_at", "created_on"
+        )
 
     def follow(
         self, records: DataFrame, inserts: DataFrame, checkpoint: str, *, keep_running: bool = False
@@ -53,51 +60,65 @@ class StoreConfirmations:
         return for_each_batch(both, self._advance, checkpoint, keep_running=keep_running)
 
     def read(self, final: bool = False) -> DataFrame:
-        """The verdicts so far. If the streams are ``final``, records that still wait are misses."""
+        """Each record's verdict so far. If the streams are ``final``, waiting ones are misses."""
         verdicts = self.verdicts.read()
-        if not final:
-            return verdicts
-        waiting = self._waiting.read_latest()
-        misses = waiting.select(*LOG_ORDER, "event_id", F.lit(False).alias("confirmed"))
-        return verdicts.unionByName(misses, allowMissingColumns=True)
+        if final:
+            waiting = self._waiting.read_latest()
+            misses = waiting.select(*LOG_ORDER, "event_id", F.lit(False).alias("confirmed"))
+            verdicts = verdicts.unionByName(misses, allowMissingColumns=True)
+        return last_per_key(verdicts, LOG_ORDER, ["confirmed"])
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             now = time_span(batch, "log_time").last
-            too_old = F.col("created_at") < at_micros(now - RECORD_PATIENCE)
-            self._inserts.upsert(batch.select(*_INSERT.names).dropna(), batch_id, expired=too_old)
-            carried = self._waiting.read_latest(before=batch_id)
-            records = batch.select(*_RECORD.names).dropna().unionByName(carried)
-            stored = materialize(self._inserts.lookup(records.select("event_id").distinct()))
-
-            delay = micros_between("log_time", "created_at")
-            judged = (
-                attach(records, stored, ["event_id"])
-                .withColumn("delay_us", F.when(delay.between(0, DEADLINE), delay))
-                .withColumn("confirmed", F.col("delay_us").isNotNull())
-            )
-            overdue = F.col("log_time") < at_micros(now - DEADLINE - INSERT_PATIENCE)
-            settled = F.col("confirmed") | overdue
-            side_by_side(
-                batch.sparkSession,
-                lambda: self.verdicts.append(judged.where(settled), batch_id),
-                lambda: self._waiting.append(judged.where(~settled), batch_id),
+            inserts = batch.select(*_INSERT.names).dropna()
+            self._inserts.insert_absent(inserts)
+            missed = self._missed.on_days_of(inserts, *_within("created_at", -DEADLINE))
+            reopened = matching(missed.select(*_RECORD.names), inserts.select("event_id"))
+            records = materialize(
+                batch.select(*_RECORD.names)
+                .dropna()
+                .unionByName(self._waiting.read_latest(before=batch_id))
+                .withColumn("reported", F.lit(False))
+                .unionByName(reopened.withColumn("reported", F.lit(True)))
             )
+        in_reach = self._inserts.on_days_of(records, *_within("log_time", DEADLINE))
+        stored = matching(in_reach.select(*_INSERT.names), records.select("event_id").distinct())
+
+        delay = micros_between("log_time", "created_at")
+        judged = (
+            attach(records, materialize(stored), ["event_id"])
+            .withColumn("delay_us", F.when(delay.between(0, DEADLINE), delay))
+            .withColumn("confirmed", F.col("delay_us").isNotNull())
+        )
+        unsettled = ~F.col("confirmed") & ~F.col("reported")
+        overdue = F.col("log_time") < at_micros(now - DEADLINE - GRACE)
+        news = F.col("confirmed") | unsettled & overdue
+        side_by_side(
+            batch.sparkSession,
+            lambda: self.verdicts.append(judged.where(news), batch_id),
+            lambda: self._missed.insert_absent(judged.where(unsettled & overdue)),
+            lambda: self._waiting.append(judged.where(unsettled & ~overdue), batch_id),
+        )
 
 
 def stream_store_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each valid log record whether its event was stored within ten minutes."""
+    """Tell for each valid log record whether its event was stored within ten minutes.
+
+    The log and the inserts are played as separate streams, each on its own clock.
+    """
     log = read_table(spark, data_dir, "event_log")
     stored = read_table(spark, data_dir, "slot_events").select(*_INSERT.names).dropna()
-    # Both tables are played on one clock, so that neither stream runs ahead of the other.
-    history = log.unionByName(stored, allowMissingColumns=True)
-    timed = history.withColumn("time", F.coalesce("log_time", "created_at"))
-    is_record = F.col("log_time").isNotNull()
-
     confirmations = StoreConfirmations(spark, scratch_path(spark, "confirmations"))
     checkpoint = scratch_path(spark, "checkpoint")
-    with replayed(timed, ["time", *LOG_ORDER, "event_id"]) as replay:
-        records = replay.stream().where(is_record).select(*LOG_RECORD.names)
-        inserts = replay.stream().where(~is_record)
-        replay.play(lambda: confirmations.follow(records, inserts, checkpoint))
+    with (
+        replayed(log, in_time_order(log)) as records,
+        replayed(stored, in_time_order(stored, "created_at")) as inserts,
+    ):
+        while any(side_by_side(spark, records.deliver, inserts.deliver)):
+            confirmations.follow(records.stream(), inserts.stream(), checkpoint).awaitTermination()
     return confirmations.read(final=True)
+
+
+def _within(time: str, micros: int) -> tuple[Column, Column]:
+    return F.col(time), F.timestamp_micros(F.unix_micros(time) + micros)

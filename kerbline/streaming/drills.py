@@ -1,24 +1,32 @@
 """End-to-end drills that try a deployment's guarantees on real data, in scratch folders."""
 
+from datetime import UTC, datetime
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.payloads import lenient_object
+from kerbline.functions.times import job_clock
+from kerbline.operators.commits import current_positions
+from kerbline.operators.joins import attach
+from kerbline.operators.validation import valid_records
 from kerbline.plans.loading import working_copy
 from kerbline.plans.publishing import publish_signals
 from kerbline.schemas import LOG_ORDER, STATUS_ROW, TEXT_LIMITS
 from kerbline.scratch import materialize, scratch_path
-from kerbline.sources.logs import FolderLog
-from kerbline.sources.replay import replayed
+from kerbline.sources.logs import FolderLog, at_or_after
+from kerbline.sources.replay import in_log_order, replayed
 from kerbline.sources.tables import read_signals, read_table
 from kerbline.storage.event_table import EventTable
 from kerbline.storage.keyed import DailyTable, quarantine_table
 from kerbline.storage.revised import BatchTable
-from kerbline.streaming.ingest import BatchObserver, LoadedBatch, start_ingest
+from kerbline.streaming.ingest import BatchObserver, LoadedBatch, ReaderGroup, start_ingest
 from kerbline.streaming.status import start_status_job
 
+STOP_AT = datetime(2025, 4, 1, tzinfo=UTC)
+
 
 class PlannedCrash(RuntimeError):
     """Stops the ingest at its weakest moment: the batch is written, its progress is not."""
@@ -35,7 +43,8 @@ def ingest_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = _StageMeter(table, quarantine)
     before = stages.measure("before")
 
-    with replayed(read_table(spark, data_dir, "event_log"), LOG_ORDER) as replay:
+    records = read_table(spark, data_dir, "event_log")
+    with replayed(records, in_log_order(records)) as replay:
 
         def start(progress: str, *observers: BatchObserver) -> StreamingQuery:
             log = FolderLog(replay.path)
@@ -49,6 +58,35 @@ def ingest_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.union(restarted).union(stages.measure("replayed"))
 
 
+def ingest_group_commits(
+    spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT
+) -> DataFrame:
+    """Stop and resume the ingest as a reader group; check its commits against the table each time.
+
+    The first run sees each partition up to its first record from ``stop_at`` on. Per ``stage`` and
+    partition, ``lost_ids`` counts ids that were read but are not stored, and should be 0.
+    """
+    records = read_table(spark, data_dir, "event_log")
+    table = EventTable(spark, working_copy(spark, data_dir))
+    quarantine = quarantine_table(spark, scratch_path(spark, "quarantine"))
+    group = ReaderGroup(spark, scratch_path(spark, "commits"))
+    checkpoint = scratch_path(spark, "checkpoint")
+    after_stop = records.where(F.col("log_time") >= job_clock(stop_at))
+    # One row for each partition of the topic.
+    stops = dict(after_stop.groupBy("log_partition").min("log_offset").collect())
+    comes_later = at_or_after(stops) & F.col("log_partition").isin(list(stops))
+
+    stages = []
+    with replayed(records, [~comes_later, comes_later]) as replay:
+        log = FolderLog(replay.path)
+        for stage in ("stopped", "finished"):
+            replay.deliver()
+            start_ingest(spark, log, table, quarantine, checkpoint, group=group).awaitTermination()
+            standing = _group_standing(group, records, log.read(spark), table)
+            stages.append(materialize(standing.select(F.lit(stage).alias("stage"), "*")))
+    return DataFrame.union(*stages)
+
+
 def publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the waiting signals and trace each through both the status job and the ingest.
 
@@ -88,6 +126,30 @@ def publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _group_standing(
+    group: ReaderGroup, records: DataFrame, seen: DataFrame, table: EventTable
+) -> DataFrame:
+    """Per partition, the group's position and backlog, and what became of the ids it has seen."""
+    is_unread = F.coalesce(F.col("log_offset") >= F.col("next_offset"), F.lit(True))
+    backlog = (
+        attach(records.select(*LOG_ORDER), current_positions(group.commits()), ["log_partition"])
+        .groupBy("log_partition", "next_offset")
+        .agg(F.count_if(is_unread).alias("unread_records"))
+    )
+    stored = table.read().select("event_id", F.lit(True).alias("stored"))
+    fates = (
+        valid_records(seen)
+        .select("log_partition", "event_id")
+        .distinct()
+        .join(stored, "event_id", "left")
+        .groupBy("log_partition")
+        .agg(
+            F.count("stored").alias("stored_ids"), F.count_if(F.isnull("stored")).alias("lost_ids")
+        )
+    )
+    return backlog.join(fates, "log_partition", "left").fillna({"stored_ids": 0, "lost_ids": 0})
+
+
 def _crash(batch: LoadedBatch) -> None:
     raise PlannedCrash(f"Batch {batch.batch_id} is written; its progress is not saved.")
 

@@ -119,7 +119,7 @@ class AvailabilityBoard:
 
 def stream_slot_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each slot's live occupied flag from the log."""
-    target, _ = play_log(spark, data_dir, start_slot_states)
+    target = play_log(spark, data_dir, start_slot_states)
     return slot_state_table(spark, target).read()
 
 
@@ -132,7 +132,7 @@ def stream_lot_availability(spark: SparkSession, data_dir: str) -> DataFrame:
         board.create(*tables)
         return board.follow(records, checkpoint)
 
-    target, _ = play_log(spark, data_dir, start)
+    target = play_log(spark, data_dir, start)
     return AvailabilityBoard(spark, target).read()
 
 

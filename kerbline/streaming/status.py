@@ -68,7 +68,7 @@ def start_distinct_events(
 ) -> StreamingQuery:
     """Append each event when it is first seen, and never again however late its copies come."""
     events = without_resends(located_status_rows(records), DISTINCT_EVENT.names)
-    return append_to_folder(events, target, checkpoint, keep_running=keep_running)
+    return append_to_folder(events, target, checkpoint, stateful=True, keep_running=keep_running)
 
 
 def without_resends(stream: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -114,7 +114,7 @@ def status_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_stream_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the status stream in a folder across restarts; summarise it per day and partition."""
-    target, _ = play_log(spark, data_dir, start_status_archive)
+    target = play_log(spark, data_dir, start_status_archive)
     return (
         spark.read.schema(columns(STATUS_ROW, log_date=DATE))
         .parquet(target)
@@ -132,7 +132,7 @@ def status_stream_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the status stream without resends, however far apart the copies arrive."""
-    target, _ = play_log(spark, data_dir, start_distinct_events)
+    target = play_log(spark, data_dir, start_distinct_events)
     return spark.read.schema(DISTINCT_EVENT).parquet(target)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbline.files import Folder
 from kerbline.functions.fields import is_entry
 from kerbline.functions.times import HOUR, at_micros, micros_between
 from kerbline.operators.ordering import Ordered, earlier_max, following
@@ -18,8 +19,9 @@ from kerbline.operators.status import located_status_rows
 from kerbline.parallel import side_by_side
 from kerbline.schemas import EVENT_ORDER, FLAG, INSTANT, LONG, SLOT, TEXT, columns
 from kerbline.scratch import cached, materialize, scratch_path
-from kerbline.sources.replay import play_log, replayed
+from kerbline.sources.replay import in_time_order, play_log, replayed
 from kerbline.sources.tables import read_table
+from kerbline.storage.ownership import writing_for
 from kerbline.storage.revised import BatchTable, UpsertTable
 from kerbline.storage.sinks import for_each_batch
 
@@ -94,32 +96,44 @@ def _continue_stays(known: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def start_overstay_alerts(
-    events: DataFrame, target: str, checkpoint: str, *, keep_running: bool = False
+    events: DataFrame,
+    target: str,
+    checkpoint: str,
+    *,
+    history: DataFrame | None = None,
+    keep_running: bool = False,
 ) -> StreamingQuery:
     """Append one alert for each stay that lasts beyond 24 hours, from a stream of stored events.
 
     Time is the newest event time of the batch, whichever slot sent it, so a silent slot is reported
-    too. An event older than the start of its slot's current state is ignored.
+    too. An event that does not come after the start of its slot's current state is ignored. The
+    first start goes through ``history``; the stream may then repeat any of it.
     """
     spark = events.sparkSession
     alerts = BatchTable(spark, target, OVERSTAY_ALERT)
     state = UpsertTable(spark, f"{checkpoint}/slots", _ALERT_STATE, SLOT)
 
-    def advance(batch: DataFrame, batch_id: int) -> None:
+    def advance(stored: DataFrame, revision: int) -> None:
+        batch = stored.select(*SLOT, *EVENT_ORDER, is_entry().alias("occupied"))
         now = time_span(batch).last
         falls_due = _unreported_stay() & (F.col("event_time") < at_micros(now - OVERSTAY))
-        slots = batch.select(*SLOT).union(state.keys_that_may_meet(falls_due, before=batch_id))
-        known = materialize(state.lookup(slots.distinct(), before=batch_id))
+        slots = batch.select(*SLOT).union(state.keys_that_may_meet(falls_due, before=revision))
+        known = materialize(state.lookup(slots.distinct(), before=revision))
         news = materialize(_overstay_news(known, batch, now))
         names = {"event_id": "entry_event_id", "event_time": "started_at"}
         side_by_side(
             spark,
-            lambda: alerts.append(news.where("alerted").withColumnsRenamed(names), batch_id),
-            lambda: state.upsert(news.where(F.col("ended_at").isNull()), batch_id),
+            lambda: alerts.append(news.where("alerted").withColumnsRenamed(names), revision),
+            lambda: state.upsert(news.where(F.col("ended_at").isNull()), revision),
         )
 
-    rows = events.select(*SLOT, *EVENT_ORDER, is_entry().alias("occupied"))
-    return for_each_batch(rows, advance, checkpoint, keep_running=keep_running)
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        advance(batch, batch_id + 1)
+
+    if history is not None and not (alerts.revisions() and state.next_revision()):
+        with writing_for(Folder(spark, checkpoint)):
+            advance(history, 0)
+    return for_each_batch(events, follow, checkpoint, keep_running=keep_running)
 
 
 def _overstay_news(known: DataFrame, batch: DataFrame, now: int) -> DataFrame:
@@ -128,8 +142,8 @@ def _overstay_news(known: DataFrame, batch: DataFrame, now: int) -> DataFrame:
     rows = new.unionByName(known.withColumn("is_new", F.lit(False)))
     in_time = (
         Ordered.of(rows, SLOT, ["is_new", *EVENT_ORDER])
-        .scan(seen=earlier_max("event_time"))
-        .where(F.col("seen").isNull() | (F.col("event_time") >= F.col("seen")))
+        .scan(seen=earlier_max(F.struct(*EVENT_ORDER)))
+        .where(F.col("seen").isNull() | (F.struct(*EVENT_ORDER) > F.col("seen")))
     )
     due_at = F.timestamp_micros(F.unix_micros("event_time") + OVERSTAY)
     overdue = _unreported_stay() & (F.coalesce("ended_at", at_micros(now)) > due_at)
@@ -148,13 +162,14 @@ def _unreported_stay() -> Column:
 
 def stream_completed_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each parking stay from the log as soon as its slot is freed."""
-    target, _ = play_log(spark, data_dir, start_completed_stays)
+    target = play_log(spark, data_dir, start_completed_stays, in_time_order)
     return BatchTable(spark, target, COMPLETED_STAY).read()
 
 
 def stream_overstay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert for each vehicle parked over 24 hours, playing the stored events in order."""
     target, checkpoint = scratch_path(spark, "alerts"), scratch_path(spark, "checkpoint")
-    with replayed(read_table(spark, data_dir, "slot_events"), EVENT_ORDER) as replay:
+    events = read_table(spark, data_dir, "slot_events")
+    with replayed(events, in_time_order(events, "event_time")) as replay:
         replay.play(lambda: start_overstay_alerts(replay.stream(), target, checkpoint))
     return BatchTable(spark, target, OVERSTAY_ALERT).read()

@@ -5,21 +5,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.parallel import side_by_side
 from kerbline.plans.summaries import DailyCounts, SlotStates
+from kerbline.storage.event_table import EventTable
 from kerbline.storage.sinks import for_each_batch
 
 
 def start_summaries(
-    inserts: DataFrame, target: str, checkpoint: str, *, keep_running: bool = False
+    table: EventTable, target: str, checkpoint: str, *, keep_running: bool = False
 ) -> StreamingQuery:
-    """Merge each batch of inserted events into ``slot_states`` and ``daily_counts`` in ``target``.
+    """Keep ``slot_states`` and ``daily_counts`` in ``target`` current with an event table.
 
+    They start from the rows that the stream of inserts lacks, and merge in each of its batches.
     Both merges can be repeated, so a batch that is handed over twice counts once.
     """
-    spark = inserts.sparkSession
+    spark, history = table.spark, table.read_unstreamed()
     states = SlotStates(spark, f"{target}/slot_states")
     counts = DailyCounts(spark, f"{target}/daily_counts")
+    side_by_side(spark, lambda: states.create(history), lambda: counts.create(history))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         side_by_side(spark, lambda: states.merge(batch), lambda: counts.merge(batch))
 
-    return for_each_batch(inserts, merge, checkpoint, keep_running=keep_running)
+    return for_each_batch(table.stream_inserts(), merge, checkpoint, keep_running=keep_running)

@@ -1,22 +1,20 @@
 """Live counts over time: tumbling and sliding windows, hourly reject rates and contact sessions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.functions.times import MINUTE, micros_between, utc_hour
+from kerbline.functions.times import MINUTE, micros_between, period_of, utc_hour
 from kerbline.operators.status import located_status_rows, status_rows
 from kerbline.operators.validation import check_records
 from kerbline.schemas import DOUBLE, FLAG, INSTANT, LONG, SLOT, TEXT, columns
-from kerbline.sources.replay import play_log
+from kerbline.sources.replay import in_time_order, play_log
 from kerbline.storage.revised import UpsertTable
-from kerbline.storage.sinks import append_to_folder, has_progress, upsert_into
+from kerbline.storage.sinks import append_to_folder, upsert_into
 from kerbline.streaming.status import without_resends
 
 WINDOW_PATIENCE = "2 hours"
-SESSION_GAP = "30 minutes"
-# How far a record's log time may lie behind the newest one before its session is given up on.
-SESSION_PATIENCE = "2 hours"
+SESSION_GAP = 30 * MINUTE
 DELAYED_AFTER = 10 * MINUTE
 
 WINDOW_COUNT = columns(lot_id=TEXT, window_start=INSTANT, records=LONG, entries=LONG)
@@ -44,7 +42,7 @@ def start_window_counts(
         .withColumn("window_start", F.col("window.start"))
         .select(*WINDOW_COUNT.names)
     )
-    return append_to_folder(counts, target, checkpoint, keep_running=keep_running)
+    return append_to_folder(counts, target, checkpoint, stateful=True, keep_running=keep_running)
 
 
 def sliding_arrivals_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -93,55 +91,68 @@ def start_reject_rates(
 def start_feed_sessions(
     records: DataFrame, target: str, checkpoint: str, *, keep_running: bool = False
 ) -> StreamingQuery:
-    """Append each lot's spells of contact with the log once they are over.
+    """Keep each lot's contact with the log current, for :func:`read_feed_sessions`.
 
-    A spell lasts while each record follows the one before within 30 minutes of log time.
+    Records within one half hour always belong to the same session, so a row is kept per lot and
+    half hour. A record of any age still joins its row, and may bridge two sessions.
     """
     delayed = micros_between("event_timestamp", "kafka_timestamp") > DELAYED_AFTER
-    sessions = (
+    contact = (
         status_rows(records)
         .where(F.col("lot_id").isNotNull())
-        .withWatermark("kafka_timestamp", SESSION_PATIENCE)
-        .groupBy("lot_id", F.session_window("kafka_timestamp", SESSION_GAP))
+        .groupBy("lot_id", period_of("kafka_timestamp", SESSION_GAP).alias("period"))
         .agg(
             F.min("kafka_timestamp").alias("first_seen"),
             F.max("kafka_timestamp").alias("last_seen"),
             F.count("*").alias("records"),
-            F.sum(F.when(delayed, 1).otherwise(0)).alias("delayed_records"),
+            F.count_if(delayed).alias("delayed_records"),
+        )
+    )
+    table = _contact_table(records.sparkSession, target)
+    return upsert_into(contact, table, checkpoint, keep_running=keep_running)
+
+
+def read_feed_sessions(spark: SparkSession, target: str) -> DataFrame:
+    """Each lot's sessions: runs of records that follow each other within 30 minutes of log time."""
+    in_turn = Window.partitionBy("lot_id").orderBy("period")
+    after_outage = micros_between(F.lag("last_seen").over(in_turn), "first_seen") > SESSION_GAP
+    return (
+        _contact_table(spark, target)
+        .read()
+        .withColumn("after_outage", after_outage)
+        .withColumn("outages", F.count_if("after_outage").over(in_turn))
+        .groupBy("lot_id", "outages")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            *[F.sum(name).alias(name) for name in ("records", "delayed_records")],
         )
         .select(*SESSION.names)
     )
-    return append_to_folder(sessions, target, checkpoint, keep_running=keep_running)
-
-
-def read_feed_sessions(spark: SparkSession, target: str, checkpoint: str) -> DataFrame:
-    """The finished sessions of a stopped job, and those that its saved state still holds open."""
-    finished = spark.read.schema(SESSION).parquet(target)
-    if not has_progress(spark, checkpoint):
-        return finished
-    # The state names each running aggregate after its function.
-    state = spark.read.format("statestore").load(checkpoint).select("value.*")
-    return finished.union(state.select("lot_id", "min", "max", "count", "sum"))
 
 
 def stream_lot_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit final 15-minute counts per lot from the log, waiting two hours for late records."""
-    target, _ = play_log(spark, data_dir, start_window_counts)
+    target = play_log(spark, data_dir, start_window_counts, in_time_order)
     return spark.read.schema(WINDOW_COUNT).parquet(target)
 
 
 def stream_sliding_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each lot's arrivals over sliding hours, ignoring resends and including late records."""
-    target, _ = play_log(spark, data_dir, start_sliding_arrivals)
+    target = play_log(spark, data_dir, start_sliding_arrivals)
     return sliding_arrivals_table(spark, target).read()
 
 
 def stream_reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the share of invalid records per hour, and flag hours in which it passes a tenth."""
-    target, _ = play_log(spark, data_dir, start_reject_rates)
+    target = play_log(spark, data_dir, start_reject_rates)
     return reject_rates_table(spark, target).read()
 
 
 def stream_lot_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each lot's spells of contact with the log; outages are the gaps between them."""
-    return read_feed_sessions(spark, *play_log(spark, data_dir, start_feed_sessions))
+    return read_feed_sessions(spark, play_log(spark, data_dir, start_feed_sessions, in_time_order))
+
+
+def _contact_table(spark: SparkSession, path: str) -> UpsertTable:
+    return UpsertTable(spark, path, columns(SESSION, period=LONG), ["lot_id", "period"])

@@ -5,11 +5,18 @@ from pathlib import Path
 
 import pytest
 
-from kerbline.session import BROADCAST_BYTES, PIECE_ROWS, REPLAY_DELIVERIES, build_session
+from kerbline.catalog import reports
+from kerbline.session import (
+    BROADCAST_BYTES,
+    IDS_PER_BUCKET,
+    PIECE_ROWS,
+    REPLAY_DELIVERIES,
+    build_session,
+)
 from kerbline.storage.event_table import EventTable
 from kerbline.storage.keyed import quarantine_table
 from tests.awkward_data import awkward_tables
-from tests.support import Feed, write_tables
+from tests.support import Feed, values_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -61,12 +68,13 @@ def empty_dir(tmp_path_factory):
 def huge_spark(spark):
     """A session in which small tables take the paths meant for huge ones.
 
-    Keys are cut into pieces of 20 rows, no side of a join is small enough to broadcast, and a
-    replay takes one more delivery than usual.
+    Keys are cut into pieces of 20 rows, no side of a join is small enough to broadcast, stored
+    ids lie in buckets of 100, and a replay takes one more delivery than usual.
     """
     session = spark.newSession()
     session.conf.set(PIECE_ROWS, "20")
     session.conf.set(BROADCAST_BYTES, "0")
+    session.conf.set(IDS_PER_BUCKET, "100")
     session.conf.set(REPLAY_DELIVERIES, "3")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
@@ -92,3 +100,14 @@ def checkpoint(tmp_path):
 def feed(tmp_path):
     """An empty log in a folder."""
     return Feed(tmp_path / "log")
+
+
+@pytest.fixture
+def report(spark, tmp_path_factory):
+    """Run a report over the given rows of some tables; its rows come as sorted tuples."""
+
+    def run(name, **tables):
+        result = reports()[name](spark, write_tables(tmp_path_factory.mktemp(name), **tables))
+        return values_of(result, *result.columns)
+
+    return run

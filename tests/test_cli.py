@@ -9,14 +9,16 @@ import pytest
 from kerbline.catalog import expected_sql, reports
 from kerbline.cli import main
 from kerbline.plans.summaries import DailyCounts, SlotStates
-from kerbline.schemas import GROUP_COMMIT
-from kerbline.storage.database import Database
+from kerbline.schemas import GROUP_COMMIT, STORED_EVENT
+from kerbline.storage.database import Database, DatabaseEventTable
 from kerbline.streaming.confirmation import StoreConfirmations
 from kerbline.streaming.live_state import AvailabilityBoard
 from tests.support import (
     START,
     assert_same_rows,
+    at,
     event,
+    frame,
     record,
     rows_of,
     sql_rows,
@@ -97,6 +99,56 @@ def test_summaries_follow_the_table_across_a_compaction(spark, kerbline, feed, t
     assert SlotStates(spark, tmp_path / "derived/slot_states").read().count() == 2
 
 
+def test_summaries_and_alerts_start_from_the_tables_history(spark, kerbline, table, tmp_path):
+    history = [event(1, time=at(hours=1)), event(2, slot="B2"), event(3, "EXIT", at(days=3), "C3")]
+    table.create(frame(spark, history, STORED_EVENT))
+    late = [event(4, "EXIT"), event(5, "EXIT", at(hours=1), "B2")]
+    table.insert_absent(frame(spark, late, STORED_EVENT))
+    kerbline("compact --table @events")
+    for _ in range(2):
+        kerbline("summarise --table @events --target @derived --checkpoint @at/summaries")
+        kerbline("overstays --table @events --target @alerts --checkpoint @at/alerts")
+    counts = DailyCounts(spark, tmp_path / "derived/daily_counts").read()
+    assert values_of(counts, "events") == [1, 4]
+    states = SlotStates(spark, tmp_path / "derived/slot_states").read()
+    assert values_of(states, "slot_id", "occupied") == [("A1", True), ("B2", False), ("C3", False)]
+    assert values_of(spark.read.parquet(f"{tmp_path}/alerts"), "entry_event_id") == [uid(1)]
+
+
+def test_a_database_is_filled_reported_on_and_mended(spark, kerbline, feed, tmp_path):
+    miscased = wire(3, slot_id=None) | {"SLOT_ID": "C3"}
+    feed.add(record(1, wire(1)), record(2, wire(1)), record(3, miscased))
+    write_tables(tmp_path, manual_rows=[event(4) | {"row_no": 1, "event_time": "2025-03-29"}])
+    first, second = Database.embedded(spark), Database.embedded(spark)
+
+    kerbline(
+        f"ingest --log @log --store '{first.url}' --quarantine @q --checkpoint @in --progress @p"
+    )
+    progress = spark.read.parquet(f"{tmp_path}/p")
+    assert values_of(progress, "stored", "ignored", "rejected") == [(1, 1, 1)]
+    commits = spark.read.parquet(f"{tmp_path}/in/group_offsets")
+    assert values_of(commits, "group_id", "log_partition", "next_offset") == [
+        ("table-writer", 0, 4)
+    ]
+
+    store = f"--store '{second.url}'"
+    kerbline(f"recover --log @log {store} --commits @in/group_offsets")
+    kerbline(f"repair --log @log {store} --quarantine @q --repairs @repairs")
+    for _ in range(2):
+        kerbline(f"insert {store} --rows @manual_rows.parquet")
+    stored = DatabaseEventTable(spark, second).read()
+    assert values_of(stored, "event_id") == [uid(1), uid(3), uid(4)]
+
+
+def test_a_new_checkpoint_resumes_at_the_groups_commits(spark, kerbline, feed, table):
+    ingest = "ingest --log @keyed --quarantine @q --commit-to @commits"
+    for number, store in [(1, "elsewhere"), (2, "events")]:
+        feed.add(record(number, wire(number)))
+        kerbline("relay --log @log --to @keyed --quarantine @refused --checkpoint @at/relay")
+        kerbline(f"{ingest} --store @{store} --checkpoint @at/{store}")
+    assert values_of(table.read(), "event_id") == [uid(2)]
+
+
 def test_events_move_from_a_database_to_a_folder_and_on_to_a_log(spark, kerbline, table, tmp_path):
     url = Database.embedded(spark).url
     kerbline(f"setup --store '{url}'")

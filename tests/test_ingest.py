@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from kerbline.catalog import expected_sql, with_shared_views
 from kerbline.operators.commits import group_position
 from kerbline.plans.loading import STARTER_EVENT, event_table_setup, insert_rows
-from kerbline.schemas import GROUP_COMMIT, INPUT_TABLES, STORED_EVENT
+from kerbline.schemas import INPUT_TABLES, LOG_RECORD, STORED_EVENT
 from kerbline.sources.logs import open_log
-from kerbline.storage.event_table import TracedEventTable
+from kerbline.storage.database import Database, DatabaseEventTable
+from kerbline.storage.event_table import TracedStore
 from kerbline.storage.revised import BatchTable
 from kerbline.streaming import ingest
 from tests.support import (
@@ -103,20 +104,25 @@ def test_a_failed_write_stops_the_job_and_is_made_up_for(request, run, feed, bro
 def test_positions_are_committed_only_after_the_rows_are_stored(
     spark, run, feed, table, tmp_path, monkeypatch
 ):
-    commits = BatchTable(spark, tmp_path / "commits", GROUP_COMMIT)
-    options = {"start": {0: 5}, "after_batch": [ingest.position_committer(commits)]}
+    group = ingest.ReaderGroup(spark, tmp_path / "commits")
+    group.commit(ingest.LoadedBatch(0, frame(spark, [record(4, None)], LOG_RECORD), 0))
+    options = {"group": group}
     feed.add(record(4, wire(1)), record(5, wire(2)), record(0, wire(3), partition=1))
     with monkeypatch.context() as outage, pytest.raises(StreamingQueryException):
         outage.setattr(table, "insert_absent", fail)
         run(**options)
-    assert group_position(commits.read()) == {}
+    assert group_position(group.commits()) == {0: 5}
     run(**options)
     assert values_of(table.read(), "event_id") == [uid(2), uid(3)]
-    assert group_position(commits.read()) == {0: 6, 1: 1}
+    assert group_position(group.commits()) == {0: 6, 1: 1}
 
 
-def test_a_redone_batch_is_reported_as_if_done_once(spark, run, feed, quarantine, tmp_path):
-    traced = TracedEventTable(spark, tmp_path / "traced")
+@pytest.mark.parametrize("relational", [False, True])
+def test_a_redone_batch_is_reported_as_if_done_once(
+    spark, run, feed, table, quarantine, tmp_path, relational
+):
+    store = DatabaseEventTable(spark, Database.embedded(spark)) if relational else table
+    traced = TracedStore(spark, store, tmp_path / "origins")
     report = BatchTable(spark, tmp_path / "progress", ingest.PROGRESS)
     feed.add(record(3, wire(1)), record(4, wire(1)), record(6, "[]"))
     with pytest.raises(StreamingQueryException):

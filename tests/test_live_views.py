@@ -1,16 +1,28 @@
 """What the streaming views have written after each of several stops and restarts."""
 
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 
 from kerbline.catalog import with_shared_views
 from kerbline.schemas import INPUT_TABLES, STORED_EVENT
+from kerbline.storage import revised
 from kerbline.storage.revised import BatchTable
 from kerbline.streaming import live_state, status, stays, windows
 from kerbline.streaming.confirmation import StoreConfirmations
-from tests.support import START, Feed, at, event, frame, grouped, sensed, sql_rows, uid, values_of
+from tests.support import (
+    START,
+    Feed,
+    at,
+    event,
+    frame,
+    grouped,
+    lose_progress_of,
+    sensed,
+    sql_rows,
+    uid,
+    values_of,
+)
 
 
 @pytest.fixture
@@ -29,12 +41,6 @@ def deliver(spark, feed, target, checkpoint):
     return run
 
 
-def lose_progress_of(batch_id, checkpoint):
-    """Leave a checkpoint as a crash would between writing a batch and saving its progress."""
-    for name in (str(batch_id), f".{batch_id}.crc"):
-        (Path(checkpoint) / "commits" / name).unlink()
-
-
 def test_a_window_is_written_once_and_then_forgotten(spark, deliver, target, checkpoint):
     def written():
         counts = spark.read.schema(windows.WINDOW_COUNT).parquet(target)
@@ -89,17 +95,35 @@ def test_a_copy_that_comes_weeks_later_is_not_emitted_again(spark, deliver, targ
     assert values_of(spark.read.parquet(target), "event_id") == [uid(0), uid(1)]
 
 
-def test_a_session_grows_across_restarts_up_to_a_gap_of_half_an_hour(
-    spark, deliver, target, checkpoint
-):
+def test_a_session_grows_across_restarts_up_to_a_gap_of_half_an_hour(spark, deliver, target):
     times = [START, at(minutes=30), at(minutes=60, microseconds=1)]
     for offset, time in enumerate(times):
         deliver(windows.start_feed_sessions, sensed(offset, "ENTRY", START, log_time=time))
-    sessions = windows.read_feed_sessions(spark, target, checkpoint)
+    sessions = windows.read_feed_sessions(spark, target)
     found = values_of(sessions, "first_seen", "last_seen", "records", "delayed_records")
     assert found == [(START, times[1], 2, 1), (times[2], times[2], 1, 1)]
 
 
+def test_a_partition_read_days_behind_loses_no_record_and_bridges_sessions(spark, deliver, target):
+    view = windows.start_feed_sessions
+    deliver(view, *[sensed(n, "ENTRY", at(hours=hours)) for n, hours in enumerate([0, 1, 99])])
+    deliver(view, sensed(3, "EXIT", at(minutes=30)), sensed(4, "EXIT", START, lot="L2"))
+    assert values_of(
+        windows.read_feed_sessions(spark, target), "lot_id", "first_seen", "records"
+    ) == [
+        ("L1", START, 3),
+        ("L1", at(hours=99), 1),
+        ("L2", START, 1),
+    ]
+
+
+@pytest.mark.parametrize("view", [live_state.start_slot_states, status.start_status_archive])
+def test_a_target_refuses_another_checkpoint(spark, deliver, feed, target, checkpoint, view):
+    deliver(view, sensed(0, "ENTRY", START))
+    with pytest.raises(Exception, match="another checkpoint"):
+        view(feed.stream(spark), target, f"{checkpoint}-new").awaitTermination()
+
+
 def test_a_redone_batch_is_counted_into_a_slots_state_once(spark, deliver, target, checkpoint):
     deliver(live_state.start_slot_states, sensed(0, "ENTRY", at(hours=1)))
     lose_progress_of(0, checkpoint)
@@ -171,3 +195,43 @@ def test_misses_are_reported_while_no_inserts_arrive_at_all(spark, feed, tmp_pat
     assert verdicts_after() == [just_in_time]
     assert verdicts_after(sensed(2, "EXIT", at(minutes=16))) == [just_in_time, (1, False, None)]
     assert values_of(confirmations.read(final=True), "log_offset") == [0, 1, 2]
+
+
+@pytest.mark.parametrize("turns", ["rrii", "iirr", "riir"])
+def test_final_verdicts_do_not_depend_on_which_stream_is_ahead(
+    spark, feed, tmp_path, checkpoint, turns
+):
+    inserts = Feed(tmp_path / "inserts", STORED_EVENT)
+    confirmations = StoreConfirmations(spark, tmp_path / "confirmations")
+    # The first record is stored a second later but on the next day, the second one too late.
+    records = [
+        [sensed(n, "ENTRY", at(seconds=-1)) for n in (0, 1)], [sensed(2, "EXIT", at(days=9))]
+    ]
+    stored = [
+        [event(n, created_at=at(minutes=10 * n)) for n in (0, 1)], [event(2, created_at=at(days=9))]
+    ]
+    for batch_id, turn in enumerate(turns):
+        if turn == "r":
+            feed.add(*records.pop(0))
+        else:
+            inserts.add(*stored.pop(0))
+        if batch_id == 3:
+            lose_progress_of(2, checkpoint)
+        streams = feed.stream(spark), inserts.stream(spark)
+        confirmations.follow(*streams, checkpoint).awaitTermination()
+    found = values_of(confirmations.read(final=True), "log_offset", "confirmed", "delay_us")
+    assert found == [(0, True, 1_000_000), (1, False, None), (2, True, 0)]
+
+
+def test_an_insert_is_still_found_in_a_batch_that_would_write_a_snapshot(
+    spark, feed, tmp_path, checkpoint, monkeypatch
+):
+    monkeypatch.setattr(revised, "SNAPSHOT_EVERY", 1)
+    inserts = Feed(tmp_path / "inserts", STORED_EVENT)
+    confirmations = StoreConfirmations(spark, tmp_path / "confirmations")
+    inserts.add(event(0, created_at=START))
+    for arriving in ([], [sensed(0, "ENTRY", START), sensed(1, "EXIT", at(days=9))]):
+        feed.add(*arriving)
+        streams = feed.stream(spark), inserts.stream(spark)
+        confirmations.follow(*streams, checkpoint).awaitTermination()
+    assert values_of(confirmations.read(), "log_offset", "confirmed") == [(0, True)]

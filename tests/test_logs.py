@@ -7,9 +7,9 @@ import pytest
 from kerbline.files import Folder
 from kerbline.schemas import LOG_RECORD
 from kerbline.sources.logs import FolderLog, KafkaLog, from_kafka, open_log
-from kerbline.sources.replay import replayed
+from kerbline.sources.replay import in_log_order, in_time_order, replayed
 from kerbline.sources.tables import read_table
-from tests.support import Feed, record, values_of
+from tests.support import Feed, at, frame, record, values_of
 
 
 def test_an_address_names_a_topic_or_a_folder():
@@ -67,12 +67,21 @@ def test_reports_see_loose_and_published_records_alike(spark, tmp_path):
     assert records == [(7, b"loose"), (8, b"published")]
 
 
-def test_a_replay_delivers_every_row_once_and_in_order(huge_spark):
-    shuffled, sizes = huge_spark.range(100).selectExpr("id * 37 % 100 AS n"), []
-    with replayed(shuffled, ["n"]) as replay:
+def test_an_empty_segment_does_not_hide_the_offsets_before_it(spark, tmp_path):
+    log = FolderLog(str(tmp_path / "log"))
+    for count in (2, 0, 1):
+        log.publish(spark.range(count, numPartitions=1).selectExpr("binary('x') AS payload"))
+    assert values_of(log.read(spark), "log_offset") == [0, 1, 2]
+
+
+@pytest.mark.parametrize("order", [in_log_order, in_time_order])
+def test_a_replay_delivers_every_row_once_and_in_order(huge_spark, order):
+    shuffled, sizes = [n * 37 % 100 for n in range(100)], []
+    log = frame(huge_spark, [record(n, "", n // 40, at(hours=n)) for n in shuffled], LOG_RECORD)
+    with replayed(log, order(log)) as replay:
         while replay.deliver():
-            arrived = values_of(huge_spark.read.parquet(replay.path), "n")
+            arrived = values_of(huge_spark.read.parquet(replay.path), "log_offset")
             assert arrived == list(range(len(arrived)))
             sizes.append(len(arrived))
     assert not Folder(huge_spark, replay.path).exists()
-    assert len(set(sizes)) == 3 and sizes[-1] == 100
+    assert sizes == [33, 66, 100]

@@ -7,6 +7,8 @@ import pytest
 from kerbline.catalog import reports
 from kerbline.operators.status import located_status_rows
 from kerbline.operators.validation import check_records, first_copies, valid_records
+from kerbline.sources.logs import at_or_after
+from kerbline.sources.replay import in_any_order, in_log_order, in_time_order
 from kerbline.sources.tables import across_cores, read_table
 from tests.support import plan_of
 
@@ -59,7 +61,7 @@ def test_the_filter_for_arrivals_reaches_the_files(spark, small_dir):
     assert re.search(r"PushedFilters: \[[^\]]*event_type,ENTRY", plan)
 
 
-@pytest.mark.parametrize("name", ["parking_stays", "slot_current_state", "slot_flapping_bursts"])
+@pytest.mark.parametrize("name", ["parking_stays", "slot_flapping_bursts"])
 def test_reports_per_slot_shuffle_the_events_once(spark, small_dir, name):
     assert report_plan(spark, small_dir, name).count("Exchange") == 1
 
@@ -67,3 +69,32 @@ def test_reports_per_slot_shuffle_the_events_once(spark, small_dir, name):
 @pytest.mark.parametrize("name", ["audit_sample_per_lot", "top_slots_by_turnover"])
 def test_rankings_keep_only_each_tasks_best_before_the_shuffle(spark, small_dir, name):
     assert re.search("WindowGroupLimit .*Partial", report_plan(spark, small_dir, name))
+
+
+def test_the_current_state_needs_no_window_and_shuffles_no_event(spark, small_dir):
+    lines = report_plan(spark, small_dir, "slot_current_state").splitlines()
+    assert not any("Window" in line for line in lines)
+    [scan] = [n for n, line in enumerate(lines) if "FileScan parquet [event_id" in line]
+    shuffle = max(n for n, line in enumerate(lines[:scan]) if "Exchange hash" in line)
+    assert "partial_min" in lines[shuffle + 1]
+
+
+def test_a_backfill_reads_positions_from_its_own_rows(spark, small_dir):
+    assert "Join" not in report_plan(spark, small_dir, "ingest_backfill")
+
+
+def test_reconciliation_reads_unlogged_rows_only_from_the_logs_start_on(spark, small_dir):
+    plan = report_plan(spark, small_dir, "log_table_reconciliation")
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(created_at", plan)
+    assert "FullOuter" not in plan
+
+
+def test_start_offsets_reach_the_files_for_any_number_of_partitions(log):
+    plan = plan_of(log.where(at_or_after({0: 5})))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(log_offset", plan)
+    assert log.where(at_or_after(dict.fromkeys(range(1500), 2**62))).isEmpty()
+
+
+@pytest.mark.parametrize("order", [in_any_order, in_time_order, in_log_order])
+def test_deliveries_are_cut_without_a_shuffle(log, order):
+    assert not any("Exchange" in plan_of(log.where(delivery)) for delivery in order(log))

@@ -8,7 +8,7 @@ import pytest
 from kerbline.parallel import side_by_side
 from kerbline.schemas import LOG_RECORD, LONG, STORED_EVENT, TEXT, columns
 from kerbline.scratch import cached, materialize, scratch_path, short_lived_steps
-from kerbline.storage import event_table, revised
+from kerbline.storage import event_table, id_index, revised
 from kerbline.storage.event_table import EventTable, RewriteError
 from kerbline.storage.keyed import record_table, write_by_day
 from kerbline.storage.revised import BatchTable, UpsertTable
@@ -17,7 +17,6 @@ from tests.support import (
     at,
     event,
     frame,
-    plan_of,
     record,
     rows_of,
     uid,
@@ -60,13 +59,41 @@ def test_a_stored_id_stays_refused_on_any_day_after_a_rewrite(spark, table):
     assert [Path(path).name for path in table.superseded()] == ["generation=0"]
 
 
-def test_a_batch_too_large_to_broadcast_is_brought_to_the_indexed_ids(huge_spark, tmp_path):
+def test_a_batch_too_large_to_broadcast_is_checked_against_the_indexed_ids(huge_spark, tmp_path):
     table = EventTable(huge_spark, tmp_path / "it's 100% odd")
-    table.create(events(huge_spark, *map(event, range(45_000))))
-    table.insert_absent(events(huge_spark, event(45_000)))
-    absent = table.absent(events(huge_spark, *map(event, range(44_000, 45_002))))
-    assert "Bucketed: true" in plan_of(absent)
-    assert rows_of(absent) == [event(45_001)]
+    table.create(events(huge_spark, *map(event, range(4500))))
+    table.insert_absent(events(huge_spark, event(4500)))
+    absent = table.absent(events(huge_spark, *map(event, range(3500, 4502))))
+    assert rows_of(absent) == [event(4501)]
+
+
+def test_a_small_batch_reads_the_ids_of_only_the_buckets_that_hold_its_repeats(
+    huge_spark, tmp_path
+):
+    table = EventTable(huge_spark, tmp_path)
+    table.create(events(huge_spark, *map(event, range(2000))))
+    absent = table.absent(events(huge_spark, *map(event, range(1999, 2030))))
+    assert len(list(tmp_path.glob("*/ids/buckets=*/*/*.parquet"))) == 20
+    assert len(absent.inputFiles()) <= 2
+    assert values_of(absent, "event_id") == list(map(uid, range(2000, 2030)))
+
+
+def test_inserts_are_indexed_as_they_come_even_after_an_interruption(spark, table, monkeypatch):
+    def interrupted(*_):
+        raise OSError("storage is down")
+
+    monkeypatch.setattr(id_index, "PART_FILES", 1)
+    table.create()
+    with monkeypatch.context() as outage, pytest.raises(OSError):
+        outage.setattr(id_index.Folder, "move_to", interrupted)
+        table.insert_absent(events(spark, event(0)))
+    for number in range(1, 10):
+        table.append(events(spark, event(number)))
+    absent = table.absent(events(spark, *map(event, range(11))))
+    assert {Path(file).parents[1].name for file in absent.inputFiles()} == {"until=8", "until=9"}
+    assert rows_of(absent) == [event(10)]
+    table.rewrite(keep=lambda stored: stored.limit(0))
+    assert rows_of(table.absent(events(spark, *map(event, range(11))))) == [event(10)]
 
 
 def test_a_rewrite_that_loses_a_row_is_not_put_in_place(spark, table, monkeypatch):
@@ -100,6 +127,8 @@ def test_a_daily_table_holds_each_key_once_and_searches_only_its_days(spark, tmp
     assert values_of(records.candidates_for(later), "log_offset") == [1]
     records.insert_absent(later)
     assert values_of(records.read(), "log_offset") == [0, 1, 2]
+    far_apart = frame(spark, [first, third], LOG_RECORD)
+    assert values_of(records.candidates_for(far_apart), "log_offset") == [0, 2]
 
 
 def test_a_revision_appears_wholly_once_or_not_at_all(spark, tmp_path):
