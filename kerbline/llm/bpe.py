@@ -70,7 +70,8 @@ class Encoder:
         word_bounds = _word_bounds(data, bounds, self.vocabulary)
         words = pack(data, word_bounds).dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(word_bounds.searchsorted(bounds)), ids.values)
+        first_words = word_bounds.searchsorted(bounds)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
     @cached_property
     def _memos(self) -> tuple["_Memo", "_Memo"]:

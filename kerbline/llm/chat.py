@@ -37,7 +37,9 @@ def fold_events(events: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     known = events.where(F.col("kind").isin(DELTA, EDIT, REGENERATE, DELETE))
     part = F.floor(F.col("turn") / part_turns).alias("part")
     log = known.select("conv_id", part, "turn", "variant", "seq", "kind", "role", "text")
-    order = Window.partitionBy(_MESSAGE).orderBy("seq", F.col("kind") == DELTA, "kind", "text", "role")
+    order = Window.partitionBy(_MESSAGE).orderBy(
+        "seq", F.col("kind") == DELTA, "kind", "text", "role"
+    )
     numbered = log.repartition(*_PART).distinct().withColumn("step", F.row_number().over(order))
 
     restart = F.max(F.when(F.col("kind") != DELTA, F.col("step")).otherwise(0))
@@ -58,10 +60,10 @@ def fold_events(events: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
 
 
 def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """Per ``conv_id`` and ``part`` of :func:`fold_events`: the ``formatted`` text and ``loss_spans``.
+    """Per ``conv_id`` and ``part`` of the folded messages: ``formatted`` and its ``loss_spans``.
 
     The spans (code points, ``end`` exclusive) cover exactly the texts of ``trained_role``. A
-    conversation is its parts in order. Null parts, turns and variants come last. No further shuffle.
+    conversation is its parts in order. Null parts, turns and variants come last. No new shuffle.
     """
     order = Window.partitionBy(_PART).orderBy(F.asc_nulls_last("turn"), F.asc_nulls_last("variant"))
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

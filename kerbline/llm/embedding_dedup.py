@@ -78,10 +78,13 @@ def near_duplicate_vectors(
 
     graphs = materialize(sharded.groupBy("group", "shard").applyInArrow(build, _GRAPHS))
     met = graphs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    pairs = met.withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
+    pairs = met.withColumns(
+        {"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
+    )
     tallies = pairs.groupBy("group", "low", "high").applyInArrow(search, TALLY)
     linked = with_components(materialize(rows.select("vec_id", "node")), tallies, "vec_id")
-    return linked.withColumn("kept", F.ifnull(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+    is_first = F.col("vec_id") == F.col("component_id")
+    return linked.withColumn("kept", F.ifnull(is_first, F.lit(False)))
 
 
 def audited_beam(
@@ -98,7 +101,8 @@ def audited_beam(
     aside -= targets * (aside * targets).sum(axis=1, keepdims=True)
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-30)
     angle = 0.999 * np.arccos(threshold)
-    probes = np.vstack([queries[-settings.audited :], np.cos(angle) * targets + np.sin(angle) * aside])
+    turned = np.cos(angle) * targets + np.sin(angle) * aside
+    probes = np.vstack([queries[-settings.audited :], turned])
     truth = probes @ graph.points.T >= threshold
     probes, truth = probes[truth.any(axis=1)], truth[truth.any(axis=1)]
 
@@ -152,7 +156,9 @@ def _search_pair(pair: pa.Table, threshold: float, settings: GraphSettings) -> p
     norms, indexed, alone = np.linalg.norm(vectors, axis=1), len(pair["node"][0]), len(pair) == 1
     layers = [np.frombuffer(layer, np.int32) for layer in pair["layers"][0].as_py()]
     units = _unit(vectors)
-    graph = SmallWorld(units[:indexed], [layer.reshape(-1, 2 * settings.degree) for layer in layers])
+    graph = SmallWorld(
+        units[:indexed], [layer.reshape(-1, 2 * settings.degree) for layer in layers]
+    )
     queries = np.arange(0 if alone else indexed, len(nodes))
     beam = audited_beam(graph, units[queries], threshold, settings)
 

@@ -70,7 +70,9 @@ def fit_languages(
     return _calibrated(model, sample["text"].filter(calibrating), targets[calibrating], error_rate)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: Column | str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text: Column | str = "text"
+) -> DataFrame:
     """Add the likeliest ``lang_pred``, its calibrated probability ``score``, and ``accepted``.
 
     ``accepted`` is false where the languages are hard to tell apart or the text looks like none of
@@ -141,7 +143,9 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def _train(languages: list[str], texts: pa.Array, targets: np.ndarray, updates: int) -> LanguageModel:
+def _train(
+    languages: list[str], texts: pa.Array, targets: np.ndarray, updates: int
+) -> LanguageModel:
     """One step per random passage. Passages of all lengths teach it short texts as well."""
     random = np.random.default_rng(0)
     embeddings = np.zeros((2**_BUCKET_BITS, _DIMENSIONS), np.float32)

@@ -94,8 +94,10 @@ def divide_skip(index: InvertedLists, query: Query) -> np.ndarray:
     return index.verified(query, candidates, overlaps, short_lists)
 
 
-def merge_skip(members: list[int], spans: list[tuple[int, int]], times: int) -> list[tuple[int, int]]:
-    """Each value in at least ``times`` of the sorted lists ``members[start:end]``, and its count."""
+def merge_skip(
+    members: list[int], spans: list[tuple[int, int]], times: int
+) -> list[tuple[int, int]]:
+    """Each value in at least ``times`` sorted lists ``members[start:end]``, with its count."""
     heap = [(members[start], start, end) for start, end in spans]
     heapq.heapify(heap)
     found = []

@@ -87,7 +87,7 @@ def pack_documents(
 
 
 def assemble(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id`` with its ``tokens``, the ``lengths`` of its pieces and its ``cost``.
+    """Each ``sequence_id`` with its ``tokens``, the ``lengths`` of its pieces and its ``cost``.
 
     A sequence is padded to ``capacity`` unless its length is a power of two.
     """
@@ -99,7 +99,9 @@ def assemble(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0
     padding = F.lit(np.array(pad_id, _TOKEN_TYPE).tobytes())
     padded = F.rpad("tokens", capacity * _TOKEN_TYPE.itemsize, padding)
     is_power_of_two = F.bit_count(F.octet_length("tokens")) == 1
-    return sequences.withColumn("tokens", F.when(is_power_of_two, F.col("tokens")).otherwise(padded))
+    return sequences.withColumn(
+        "tokens", F.when(is_power_of_two, F.col("tokens")).otherwise(padded)
+    )
 
 
 def attention_cost(length, break_even: float):
@@ -132,4 +134,5 @@ def place(sizes: list[int], capacity: int, break_even: float) -> Iterator[Placem
         if length < wanted:
             heapq.heappush(pieces, (length - wanted, doc, start + length))
         yield Placement(doc, start, length, sequence, filled)
-        heapq.heappush(waiting, (filled + length, cost + attention_cost(length, break_even), sequence))
+        cost += attention_cost(length, break_even)
+        heapq.heappush(waiting, (filled + length, cost, sequence))

@@ -93,7 +93,8 @@ def gradients(model: QualityModel, texts: pa.Array, good: np.ndarray) -> Quality
     chunks, bounds = _chunks(texts)
     blocks = np.split(chunks, range(_BLOCK, len(chunks), _BLOCK))
     peak_places = np.concatenate([_convolve(model, block).argmax(axis=1) for block in blocks])
-    windows = sliding_window_view(chunks, _WIDTH, axis=1)[np.arange(len(chunks))[:, None], peak_places]
+    at_peaks = np.arange(len(chunks))[:, None], peak_places
+    windows = sliding_window_view(chunks, _WIDTH, axis=1)[at_peaks]
     inputs = model.embeddings.take(windows, axis=0).reshape(len(chunks), _FILTERS, -1)
     responses = np.maximum(np.einsum("cfi,fi->cf", inputs, model.filters) + model.filter_bias, 0)
     pooled, predicted = _combine(model, responses, bounds)
@@ -103,7 +104,8 @@ def gradients(model: QualityModel, texts: pa.Array, good: np.ndarray) -> Quality
     doc = np.repeat(np.arange(len(counts)), counts)
     is_top = responses == pooled[doc, _FILTERS:]
     share_of_top = is_top / np.add.reduceat(is_top, bounds[:-1], dtype=np.float32)[doc]
-    through_pools = model.output[:_FILTERS] / counts[doc, None] + model.output[_FILTERS:] * share_of_top
+    of_mean, of_top = np.split(model.output, 2)
+    through_pools = of_mean / counts[doc, None] + of_top * share_of_top
     by_peak = (by_logit[doc, None] * through_pools * (responses > 0)).astype(np.float32)
     # How much each byte value matters at each tap of each filter.
     taps = np.arange(_FILTERS * _WIDTH).reshape(_FILTERS, _WIDTH)
@@ -160,7 +162,8 @@ def _train(
     for step in range(1, steps + 1):
         batch = random.integers(len(good), size=_BATCH)
         slopes = gradients(model, texts.take(batch), good[batch])
-        rate = _LEARNING_RATE * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        unbiasing = np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        rate = _LEARNING_RATE * (1 - step / (steps + 1)) * unbiasing
         for weights, slope, mean, square in zip(model, slopes, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)

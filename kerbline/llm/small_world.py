@@ -103,7 +103,8 @@ class SmallWorld:
                 pending.append((rows[_SPREAD_BLOCK:], nodes[_SPREAD_BLOCK:]))
                 rows, nodes = rows[:_SPREAD_BLOCK], nodes[:_SPREAD_BLOCK]
             degrees = bounds[nodes + 1] - bounds[nodes]
-            cells = rows.repeat(degrees) * len(self.points) + targets[ranges(bounds[nodes], degrees)]
+            neighbours = targets[ranges(bounds[nodes], degrees)]
+            cells = rows.repeat(degrees) * len(self.points) + neighbours
             rows, nodes = np.divmod(np.unique(cells[~seen.ravel()[cells]]), len(self.points))
             seen[rows, nodes] = True
             close = np.einsum("ij,ij->i", queries[rows], self.points[nodes]) >= least

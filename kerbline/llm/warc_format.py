@@ -23,7 +23,8 @@ Fields = dict[str, str]
 def chunked_response(payload: bytes, chunk_bytes: int) -> bytes:
     """An HTTP response that carries the payload in chunks."""
     chunks = [payload[start : start + chunk_bytes] for start in range(0, len(payload), chunk_bytes)]
-    return _RESPONSE_HEAD + b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in [*chunks, b""])
+    frames = (b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in [*chunks, b""])
+    return _RESPONSE_HEAD + b"".join(frames)
 
 
 def response_payload(message: bytes) -> bytes | None:
