@@ -19,17 +19,17 @@ from kerbline.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Null is scored as empty; repeated rows fare alike."""
+    """Drop what the classifier rejects. Null is scored as empty, and repeated rows fare alike."""
     return keep_good(docs, quality_model(spark, sf_dir))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts of no recognised language, null and letterless ones too. Repeated rows fare alike."""
+    """Drop texts of no known language, null and letterless ones too. Repeated rows fare alike."""
     return keep_identified(docs, language_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near copies. Texts without words stay."""
+    """Keep the row with the smallest id of each group of near copies. Texts without words stay."""
     return drop_near_duplicates(docs)
 
 
@@ -40,7 +40,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row's tokens into sequences, one row per piece. A null text is its end id alone."""
+    """Pack every row's tokens into sequences, one row per piece. A null text is one end id."""
     return pack_documents(docs, load_vocabulary())
 
 
