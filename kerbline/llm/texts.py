@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PORTION_BYTES = 2**21
@@ -21,19 +21,33 @@ SPACE = ord(" ")
 # The odd number nearest to 2**64 over the golden ratio; multiplying by it scatters bits well.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python one portion at a time, unless the session sets a size of its own.
+
+    Its usual batches suit short rows; of documents they hold tens of megabytes in every worker.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(PORTION_BYTES))
+
 
 def text_or_empty(text: Column | str) -> Column:
     """A text column in which null is the empty text."""
     return F.coalesce(text, F.lit(""))
 
 
-def over_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
+def over_texts(
+    function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str
+) -> Column:
     """A column with ``function``'s value for each text. Null texts are passed as empty ones."""
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, portions(batch))
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(over_batches, returns)(text_or_empty(text))
 
 
@@ -52,7 +66,7 @@ def pooled(docs: DataFrame, pool_bytes: int = POOL_BYTES) -> tuple[DataFrame, in
 
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about ``size`` bytes."""
-    marks = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
+    marks = bounds_of(pc.binary_length(texts).to_numpy())[:-1] // size
     for start, end in pairwise(run_bounds(marks)):
         yield texts[start:end]
 
