@@ -34,9 +34,14 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask live-looking credentials and recount ``n_chars``. Every row stays; null stays null."""
-    redacted = redact(docs, scan_secrets(docs))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Mask live-looking credentials, and change ``n_chars`` by as much as the text changes.
+
+    Every row stays, and so does any null.
+    """
+    length = F.zeroifnull(F.length("text"))
+    without_length = docs.withColumn("n_chars", F.col("n_chars") - length)
+    redacted = redact(without_length, scan_secrets(docs))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
