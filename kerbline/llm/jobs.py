@@ -79,6 +79,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.concat(*arrays))["text"], ",")
 
     def without_repeats(text: Column) -> Column:
+        # Spark finds repeats among strings in linear time, but not among structs.
         return F.array_join(F.array_distinct(F.split(text, ",")), ",")
 
     base = spans(having("kind", *base_kinds), "kind", "start")
