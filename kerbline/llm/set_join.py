@@ -30,6 +30,7 @@ from kerbline.llm.links import TALLY, LinkTally, with_components
 from kerbline.llm.texts import POOL_BYTES, bounds_of, pack, pooled, run_bounds, unpack
 from kerbline.operators.joins import attach
 from kerbline.scratch import materialize
+from kerbline.session import session_defaults
 
 SHARD_TOKENS = 2**16
 
@@ -39,6 +40,8 @@ SetMaker = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 _COUNTS = "pool long, bucket long, keys binary, counts binary"
 _PROFILES = "doc_id long, size long, node binary, shared binary, prefix array<long>, locality long"
 _PARTITION_SHIFT = 40
+# Once a step is written down, its shuffle files need not wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def link_similar_sets(
@@ -56,12 +59,13 @@ def link_similar_sets(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     exact = Fraction(threshold).limit_denominator(10**6)
-    profiles = materialize(_profiles(docs, sets_of, exact, pool_bytes))
-    residents = materialize(_with_homes(profiles, threshold, shard_tokens))
 
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, search, exact)
 
+    with session_defaults(docs.sparkSession, _FREE_SHUFFLES):
+        profiles = materialize(_profiles(docs, sets_of, exact, pool_bytes))
+        residents = materialize(_with_homes(profiles, threshold, shard_tokens))
     tiles = _tiles(residents, shard_tokens).groupBy("shard", "wave")
     members = profiles.select("doc_id", "size", "node")
     return with_components(members, tiles.applyInArrow(search_tile, TALLY), "doc_id")
