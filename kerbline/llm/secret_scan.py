@@ -17,31 +17,27 @@ from kerbline.scratch import materialize
 
 
 class Rule(NamedTuple):
-    """A kind of candidate. Its value is ``group``, which ends the match, of ``least`` characters."""
+    """A kind of candidate: a match whose value, the ``group`` that ends it, matches ``valid``."""
 
     kind: str
     pattern: str
     group: int = 0
-    least: int = 1
+    valid: str = ""
 
 
 # Assignments to a secret's name, cloud access key ids, and long lower-case hex numbers.
+_SECRET_NAME = "(?i)(password|passwd|secret|token|api_?key)"
 BASE_RULES = (
-    Rule(
-        "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2,
-        least=6,
-    ),
+    Rule("assign", rf"""{_SECRET_NAME}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, ".{6}"),
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
-# Tokens with a vendor's prefix, the bodies of private keys, and long mixed-case strings with digits.
+# Tokens with a vendor's prefix, private keys, and long strings of digits and both cases.
 RULES = (
     *BASE_RULES,
-    Rule("vendor", r"\b(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]+)", 1, 32),
-    Rule("random", r"\b(?=[A-Za-z0-9]{32})(?=[A-Za-z]*\d)(?=[A-Z\d]*[a-z])(?=[a-z\d]*[A-Z])\w+"),
+    Rule("vendor", "(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{16,}"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]{32,})", 1),
+    Rule("random", "[A-Za-z0-9]{32,}", valid="^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"),
 )
 # What people write where a credential is to go.
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|redacted|change_?me|^your|x{5}|^(.)\1*+$"
@@ -113,7 +109,7 @@ def redact(docs: DataFrame, findings: DataFrame, mask: str = MASK) -> DataFrame:
             start = F.coalesce(value["covered"], F.lit(0))
             return F.substring(data, start + 1, value["start"] - start).cast("string")
 
-        opening = F.filter(found, lambda value: F.ifnull(value["start"] > value["covered"], F.lit(True)))
+        opening = F.filter(found, lambda at: at["start"] > F.ifnull(at["covered"], F.lit(-1)))
         rest = F.substring(data, F.array_max(found["end"]) + 1, F.octet_length(data)).cast("string")
         return F.array_join(F.array_append(F.transform(F.sort_array(opening), before), rest), mask)
 
@@ -138,7 +134,7 @@ def _matches(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
                 F.length(value).alias("value_chars"),
                 F.octet_length(value).alias("value_size"),
                 F.sha2(value, 256).alias("value_hash"),
-                (F.length(value) >= rule.least).alias("is_candidate"),
+                value.rlike(rule.valid).alias("is_candidate"),
                 value.rlike(_PLACEHOLDER).alias("is_placeholder"),
             )
 
@@ -172,13 +168,15 @@ def _located(matches: DataFrame) -> DataFrame:
 
 
 def _joined(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, Column]:
+    """The hash is taken first, so that texts are shuffled only if they are used afterwards."""
     details = [name for name in findings.columns if name not in _TEXT_KEY]
     per_text = findings.groupBy(_TEXT_KEY).agg(F.collect_list(F.struct(*details)).alias("found"))
-    # Once written its size is known, and Spark spares the texts their shuffle if it is small.
-    per_text = materialize(per_text)
+    unused_name = f"_{max(docs.columns, key=len)}".replace(".", "_").replace("`", "_")
+    hashed = docs.withColumn(unused_name, F.xxhash64(text_or_empty("text")))
     same_id = docs["doc_id"].eqNullSafe(per_text["doc_id"])
-    same_text = F.xxhash64(text_or_empty(docs["text"])) == per_text["text_hash"]
-    return docs.join(per_text, same_id & same_text, "left"), F.coalesce(per_text["found"], F.array())
+    same_text = hashed[unused_name] == per_text["text_hash"]
+    joined = hashed.join(per_text.hint("shuffle_hash"), same_id & same_text, "left")
+    return joined, F.coalesce(per_text["found"], F.array())
 
 
 def _columns_with(docs: DataFrame, name: str, value: Column) -> list[Column]:
