@@ -63,9 +63,10 @@ def awkward_tables(folder, seed=0):
         log_time = time + timedelta(minutes=chance.choice([0, 0, 0, 10, 11, 600, -5]))
         log.append(record(offsets[partition], _garble(sent, chance), partition, log_time))
 
+    falls_silent = [event(3100 + n, "EXIT", at(days=-3, hours=n), lot="gone") for n in range(10)]
     return write_tables(
         folder,
-        slot_events=events,
+        slot_events=events + falls_silent,
         event_log=log,
         group_offsets=_commits(),
         outgoing_signals=[
