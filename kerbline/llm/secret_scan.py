@@ -89,7 +89,7 @@ def scan_secrets(
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, name: str = "findings") -> DataFrame:
-    """Add each row's findings as an array, in no order. An earlier column of that name is replaced."""
+    """Add each row's findings as an array in no order, in place of any column of that name."""
     joined, found = _joined(docs, findings)
     return joined.select(*_columns_with(docs, name, found))
 

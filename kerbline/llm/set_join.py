@@ -22,6 +22,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +72,9 @@ def link_similar_sets(
     return with_components(members, tiles.applyInArrow(search_tile, TALLY), "doc_id")
 
 
-def _profiles(docs: DataFrame, sets_of: SetMaker, threshold: Fraction, pool_bytes: int) -> DataFrame:
+def _profiles(
+    docs: DataFrame, sets_of: SetMaker, threshold: Fraction, pool_bytes: int
+) -> DataFrame:
     texts, pools = pooled(docs, pool_bytes)
     buckets = np.uint64(pools // 2 + 1)
 
@@ -96,7 +99,10 @@ def _profiles(docs: DataFrame, sets_of: SetMaker, threshold: Fraction, pool_byte
     return texts.groupBy("pool").cogroup(totals.groupBy("pool")).applyInArrow(profile, _PROFILES)
 
 
-def _count_rows(pools, buckets, keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa.Table:
+def _count_rows(
+    pools: ArrayLike, buckets: ArrayLike, keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray
+) -> pa.Table:
+    """One row per pool and bucket, with the low 32 bits of its keys and their counts packed."""
     packed = {"keys": pack(keys.astype(np.uint32), bounds), "counts": pack(counts, bounds)}
     return pa.table({"pool": pools, "bucket": buckets, **packed}).filter(np.diff(bounds) > 0)
 
@@ -216,8 +222,8 @@ def _search_tile(tile: pa.Table, search: Search, threshold: Fraction) -> pa.Tabl
 
     tally = LinkTally(tile)
     for row, first in queries:
-        query = index.query(tokens[bounds[row] : bounds[row + 1]], sizes.item(row), threshold, first)
-        if query is not None:
+        own = tokens[bounds[row] : bounds[row + 1]]
+        if query := index.query(own, sizes.item(row), threshold, first):
             partners = residents[search(index, query)]
             tally.add(np.full(len(partners), row), partners)
     return tally.rows()
