@@ -26,6 +26,7 @@ from kerbline.llm.texts import (
     hashed_words,
     over_texts,
     ranges,
+    text_or_empty,
 )
 
 # Articles, prepositions, conjunctions and auxiliaries of English, German, French and Spanish.
@@ -39,7 +40,8 @@ THRESHOLD = 0.75
 
 _FOLD = folding(lambda character: not character.isalnum())
 _QUIET_WORDS = 8
-_SIGNATURE = np.dtype(">u8")
+# Sixteen hex digits and a space.
+_SIGNATURE_CHARS = 17
 
 
 class SpotSignatures:
@@ -75,7 +77,7 @@ class SpotSignatures:
 
 
 def fingerprint(text: Column | str, signatures: SpotSignatures | None = None) -> Column:
-    """A whole text's signatures in ascending order, 16 hex digits each. No shuffle.
+    """A whole text's signatures in ascending order, as hex numbers with spaces. No shuffle.
 
     Equal texts have equal fingerprints. That of a null text, or one without words, is empty.
     """
@@ -83,9 +85,9 @@ def fingerprint(text: Column | str, signatures: SpotSignatures | None = None) ->
 
     def spell(texts: pa.Array) -> pa.Array:
         hashes, bounds = signatures(texts)
-        digits = hashes.astype(_SIGNATURE).tobytes().hex()
-        cuts = pairwise((2 * _SIGNATURE.itemsize * bounds).tolist())
-        return pa.array([digits[start:end] for start, end in cuts], pa.string())
+        numbers = hashes.astype(">u8")
+        own = (numbers[start:end].tobytes() for start, end in pairwise(bounds.tolist()))
+        return pa.array([data.hex(" ", numbers.itemsize) for data in own], pa.string())
 
     return over_texts(spell, "string", text)
 
@@ -96,23 +98,15 @@ def likeness(left: Column | str, right: Column | str, floor: float = 0.0) -> Col
     Pairs whose lengths alone rule out ``floor`` are not compared. Null counts as empty, and two
     empty fingerprints are alike like any equal ones.
     """
-
-    def of_pair(one: str, other: str) -> float:
-        if one == other:
-            return 1.0
-        one, other = sorted((one, other), key=len)
-        if len(one) / len(other) < floor:
-            return 0.0
-        few, many = (np.frombuffer(bytes.fromhex(digits), _SIGNATURE) for digits in (one, other))
-        overlap = np.count_nonzero(many.take(many.searchsorted(few), mode="clip") == few)
-        similarity = overlap / (len(few) + len(many) - overlap)
-        return similarity if similarity >= floor else 0.0
-
-    def of_batch(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = ((one.as_py() or "", other.as_py() or "") for one, other in zip(lefts, rights))
-        return pa.array([of_pair(*pair) for pair in pairs], pa.float64())
-
-    return F.arrow_udf(of_batch, "double")(left, right)
+    left, right = text_or_empty(left), text_or_empty(right)
+    sizes = [F.ceil(F.octet_length(digits) / _SIGNATURE_CHARS) for digits in (left, right)]
+    overlap = F.size(F.array_intersect(F.split(left, " "), F.split(right, " ")))
+    similarity = overlap / (sum(sizes) - overlap)
+    return (
+        F.when(left == right, 1.0)
+        .when(F.least(*sizes) / F.greatest(*sizes) < floor, 0.0)
+        .otherwise(F.when(similarity >= floor, similarity).otherwise(0.0) if floor else similarity)
+    )
 
 
 def near_duplicates(
@@ -131,7 +125,9 @@ def near_duplicates(
     A null ``doc_id`` links, but names no component. Other columns are ignored.
     """
     signatures = signatures or SpotSignatures()
-    linked = link_similar_sets(docs, signatures, _pruned_search, threshold, pool_bytes, shard_tokens)
+    linked = link_similar_sets(
+        docs, signatures, _pruned_search, threshold, pool_bytes, shard_tokens
+    )
     return linked.withColumnRenamed("size", "n_signatures")
 
 
