@@ -48,7 +48,7 @@ def fit_languages(
     label: str = "lang",
     bounds: SampleBounds = SampleBounds(per_label=1000),
     updates: int = 20_000,
-    error_rate: float = 0.01,
+    error_rate: float = 0.005,
 ) -> LanguageModel:
     """Learn the non-null values of ``label`` from the texts of a bounded sample.
 
