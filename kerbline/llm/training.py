@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.llm.texts import text_or_empty
+from kerbline.operators.joins import attach
+from kerbline.scratch import materialize
 
 
 class SampleBounds(NamedTuple):
@@ -35,14 +37,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) ->
     known = labels.select("doc_id", "label").dropna()
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     if bounds.per_label is None:
-        ordered = known.orderBy(draw, "label")
+        ordered = _shortlist(known, F.lit(0), draw, bounds.rows).orderBy(draw, "label")
     else:
         turn = F.row_number().over(Window.partitionBy("label").orderBy(draw))
-        ranked = known.withColumn("turn", turn).where(F.col("turn") <= bounds.per_label)
-        ordered = ranked.orderBy("turn", "label")
+        ranked = _shortlist(known, F.col("label"), draw, bounds.per_label).withColumn("turn", turn)
+        ordered = ranked.where(F.col("turn") <= bounds.per_label).orderBy("turn", "label")
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
     picked = texts.join(F.broadcast(ordered.limit(bounds.rows)), "doc_id")
     fitting = picked.where(F.octet_length("text") <= bounds.text_bytes)
     # Rows that repeat an id count once, so they cannot break the bound.
     sample = fitting.groupBy(draw.alias("draw"), "label").agg(F.min("text").alias("text"))
     return sample.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
+
+
+def _shortlist(rows: DataFrame, stratum: Column, draw: Column, wanted: int) -> DataFrame:
+    """The rows with the lowest draws, about twice as many per stratum as are wanted.
+
+    Ranking all rows would bring every task's best together, and so grow with the table.
+    """
+    rows = rows.withColumn("stratum", stratum)
+    sized = attach(rows, materialize(rows.groupBy("stratum").count()), ["stratum"])
+    return sized.where(draw / 2.0**64 + 0.5 <= (2 * wanted + 50) / F.col("count"))
