@@ -16,16 +16,6 @@ def corpus(spark, medium_dir):
     return jobs.read_corpus(spark, medium_dir)
 
 
-@pytest.fixture(scope="module")
-def quality_model(spark, medium_dir):
-    return jobs.quality_model(spark, medium_dir)
-
-
-@pytest.fixture(scope="module")
-def language_model(spark, medium_dir):
-    return jobs.language_model(spark, medium_dir)
-
-
 @pytest.fixture(scope="module")
 def clean(medium_dir):
     """A good text of each language."""

@@ -12,13 +12,10 @@ from tests.support import table_rows, values_of
 SECRET = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"
 
 
-@pytest.fixture(scope="module", autouse=True)
-def models_fitted_once(spark, medium_dir):
-    with pytest.MonkeyPatch.context() as patch:
-        for name in ("quality_model", "language_model"):
-            model = getattr(jobs, name)(spark, medium_dir)
-            patch.setattr(corpus_pipeline, name, lambda *_, model=model: model)
-        yield
+@pytest.fixture(autouse=True)
+def models_fitted_once(monkeypatch, quality_model, language_model):
+    monkeypatch.setattr(corpus_pipeline, "quality_model", lambda *_: quality_model)
+    monkeypatch.setattr(corpus_pipeline, "language_model", lambda *_: language_model)
 
 
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, medium_dir, tokenizer):
