@@ -41,14 +41,16 @@ def text_or_empty(text: Column | str) -> Column:
 def over_texts(
     function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str
 ) -> Column:
-    """A column with ``function``'s value for each text. Null texts are passed as empty ones."""
+    """A column with ``function``'s value for each text. Null texts are passed as empty ones.
 
-    def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(function, portions(batch))
+    All such columns of one projection share a Python worker.
+    """
+
+    def over_batch(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(portion) for portion in portions(texts)])
 
     limit_batches(SparkSession.active())
-    return F.arrow_udf(over_batches, returns)(text_or_empty(text))
+    return F.arrow_udf(over_batch, returns)(text_or_empty(text))
 
 
 def pooled(docs: DataFrame, pool_bytes: int = POOL_BYTES) -> tuple[DataFrame, int]:
