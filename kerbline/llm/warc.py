@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.llm import warc_format
-from kerbline.llm.texts import PORTION_BYTES, text_or_empty
+from kerbline.llm.texts import PORTION_BYTES, limit_batches, text_or_empty
 from kerbline.operators.joins import attach
 from kerbline.scratch import materialize
 
@@ -63,6 +63,7 @@ def write_archives(
                     written.append(_open_ended_member(warc_format.framed(*record)))
             yield pa.record_batch({"member": pa.array(written, pa.binary())})
 
+    limit_batches(pages.sparkSession)
     records = _page_records(pages, revisit_bytes, date).mapInArrow(members, "member binary")
     writer = records.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", max(file_bytes // segment_bytes, 1)).text(path, "none", "\0")
@@ -76,6 +77,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     in any order, and repeated ones count once. An archive is read up to any damage. A task holds
     one archive as stored, and only the segments of segmented records are shuffled.
     """
+    limit_batches(spark)
     archives = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     whole = _parsed(archives, segmented=False)
     whole = whole.withColumn("fault", F.when(F.col("block").isNull(), DAMAGED))
@@ -199,7 +201,9 @@ def _open_ended_member(record: bytes) -> bytes:
 
 
 def _parsed(archives: DataFrame, segmented: bool) -> DataFrame:
-    types = {"archive": pa.string(), "fields": pa.map_(pa.string(), pa.string()), "block": pa.binary()}
+    types = {
+        "archive": pa.string(), "fields": pa.map_(pa.string(), pa.string()), "block": pa.binary()
+    }
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -224,7 +228,9 @@ def _field(name: str) -> Column:
 def _record_id(*columns: str) -> Column:
     """A name-based UUID, so that a task which runs again gives its records the same ids."""
     digits = F.md5(F.to_json(F.struct(*columns)))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 def _one_line(url: str) -> Column:
