@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from kerbline.llm import jobs
 from kerbline.scratch import materialize
 from tests.llm.support import documents
 from tests.support import table_rows, values_of
