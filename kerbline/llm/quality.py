@@ -4,6 +4,9 @@ The text is covered by overlapping chunks. Bytes are embedded, learned filters s
 chunk, and every filter keeps its strongest response there. The mean and the maximum of these over
 the chunks say how much of the document shows a pattern and how badly; a logistic unit turns them
 into one probability.
+
+A filter spans a few bytes, too few to notice that words or lines recur. So a byte that only
+continues an earlier stretch of its chunk enters the network as a symbol of its own, an *echo*.
 """
 
 from typing import NamedTuple
@@ -14,14 +17,18 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.texts import bounds_of, over_texts, ranges, unpack
+from kerbline.llm.texts import GOLDEN, bounds_of, over_texts, ranges, unpack
 from kerbline.llm.training import SampleBounds, labelled_sample
 
 THRESHOLD = 0.3
 
 _CHUNK, _OVERLAP = 128, 8
 _WIDTH, _DIMENSIONS, _FILTERS = 5, 8, 32
-_PADDING = 256
+# The symbols beside the 256 byte values.
+_ECHO, _PADDING = 256, 257
+_ECHO_BYTES = 8
+# Only peak windows learn. The echo's embedding starts this much larger, so that it is among them.
+_ECHO_EMPHASIS = 10
 # So many chunks are convolved at a time, which stays within the processor's cache.
 _BLOCK = 64
 _BATCH, _LEARNING_RATE = 32, 0.02
@@ -58,6 +65,7 @@ def fit_quality(
         np.zeros(2 * _FILTERS, np.float32),
         np.zeros(1, np.float32),
     )
+    model.embeddings[_ECHO] *= _ECHO_EMPHASIS
     if len(sample):
         _train(model, sample["text"], sample["label"].to_numpy() == 1, steps, random)
     return model
@@ -125,17 +133,30 @@ def _score(model: QualityModel, text: Column | str) -> Column:
 
 
 def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One row of bytes per chunk, padded at a text's end, and the bounds of each text's chunks."""
+    """A row of symbols per chunk, padded at a text's end, and the bounds of each text's chunks."""
     data, bounds = unpack(texts)
     stride = _CHUNK - _OVERLAP
     counts = np.maximum(-((_OVERLAP - np.diff(bounds)) // stride), 1)
     starts = np.repeat(bounds[:-1], counts) + stride * ranges(0, counts)
-    chunks = sliding_window_view(np.pad(data, (0, _CHUNK)), _CHUNK)[starts].astype(np.int16)
+    chunks = _with_echoes(sliding_window_view(np.pad(data, (0, _CHUNK)), _CHUNK)[starts])
     remaining = np.repeat(bounds[1:], counts) - starts
     chunks[np.arange(_CHUNK) >= remaining[:, None]] = _PADDING
     return chunks, bounds_of(counts)
 
 
+def _with_echoes(chunks: np.ndarray) -> np.ndarray:
+    """The bytes as symbols: an echo wherever the last eight occurred before in the same chunk."""
+    grams = sliding_window_view(chunks, _ECHO_BYTES, axis=1).view(np.uint64)[:, :, 0]
+    # With the place in the low bits of a hash, one sort brings equal grams together in order.
+    keys = (grams * GOLDEN >> np.uint64(39)).astype(np.uint32) * _CHUNK
+    keys += np.arange(keys.shape[1], dtype=np.uint32)
+    keys.sort(axis=1)
+    rows, ranks = np.nonzero(keys[:, 1:] ^ keys[:, :-1] < _CHUNK)
+    symbols = chunks.astype(np.int16)
+    symbols[rows, keys[rows, ranks + 1] % _CHUNK + _ECHO_BYTES - 1] = _ECHO
+    return symbols
+
+
 def _convolve(model: QualityModel, chunks: np.ndarray) -> np.ndarray:
     """The response by chunk, position and filter."""
     embedded = model.embeddings.take(chunks, axis=0).reshape(len(chunks), -1)

@@ -59,6 +59,18 @@ def test_quality_reads_a_long_text_to_its_end(spark, quality_model, clean):
     assert values_of(kept, "doc_id", "score") == [(0, "extra")]
 
 
+def test_good_words_said_over_and_over_are_junk(quality_model, clean):
+    stuttered = ["".join(f"{word} " * 40 for word in text.split()[:8]) for text in clean.values()]
+    assert quality.probabilities(quality_model, pa.array(stuttered)).max() < quality.THRESHOLD
+    assert quality.probabilities(quality_model, pa.array(clean.values())).min() > quality.THRESHOLD
+
+
+def test_a_quality_score_does_not_depend_on_the_neighbouring_texts(quality_model, clean):
+    texts = ["again and ", "again and ", "", "again and again and again", clean["fr"]]
+    alone = [quality.probabilities(quality_model, pa.array([text]))[0] for text in texts]
+    assert quality.probabilities(quality_model, pa.array(texts)) == pytest.approx(alone, abs=1e-6)
+
+
 def test_languages_on_held_out_documents(corpus, language_model):
     identified = language.identify_languages(corpus.where(in_fold(2, 4)), language_model)
     assert "Exchange" not in plan_of(identified)
