@@ -1,9 +1,9 @@
 """Window functions for keys of any size.
 
 A plain window gives each key to one task, so a chattering sensor, a large lot or a log partition
-would hold up the whole job. :class:`Ordered` cuts such keys into pieces along their order, runs the
-window inside each piece and carries one summary per piece across the cuts. The results equal those
-of the plain window, and where no key is hot, so does the plan.
+would hold up the whole job. :class:`Ordered` cuts such keys into pieces along their order, writes
+these down once, runs the window inside each and carries one summary per piece across the cuts. The
+results equal those of the plain window, which is all that the other keys go through.
 
     runs = (
         Ordered.of(events, ["lot_id", "slot_id"], ["event_time", "event_id"])
@@ -20,11 +20,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbline.operators.rows import with_costly_columns
 from kerbline.operators.skew import KEY_HASH, Skew, find_skew, key_hash
 from kerbline.scratch import materialize
 
-# The number of a row's hot key, null if its key is not cut, and that of its piece within the key.
+# The number of a row's hot key, and that of its piece within the key.
 _HOT = "_hot"
 _PIECE = "_piece"
 
@@ -109,9 +108,13 @@ def key_total(value: Column | str) -> Step:
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows in order within their keys. Successive scans share one shuffle and one sort."""
+    """Rows in order within their keys. Successive scans share one shuffle and one sort.
 
-    rows: DataFrame
+    The rows of keys that are cut lie in ``pieces``, and all others in ``whole``.
+    """
+
+    whole: DataFrame
+    pieces: DataFrame | None
     keys: list[str]
     order: list[str]
 
@@ -133,43 +136,46 @@ class Ordered:
         """
         keys, order = list(keys), list(order)
         skew = find_skew((rows if drawn_from is None else drawn_from).select(*keys, *order), keys)
+        pieces = None
         if skew:
             rows = rows if drawn_from is None else materialize(rows)
-            rows = _number_pieces(rows, skew, keys, order)
-        elif keys:
+            rows, pieces = _split(rows, skew, keys, order)
+        if keys:
             rows = rows.repartition(*keys)
         # Spark sorts fastest on the first eight bytes of a key, which lot ids tend to share.
-        return cls(rows.select("*", key_hash(keys)), keys, order)
+        return cls(rows.select("*", key_hash(keys)), pieces, keys, order)
 
     def scan(self, **steps: Step) -> Ordered:
         """Add one column per step."""
-        if _PIECE not in self.rows.columns:
-            window = Window.partitionBy(KEY_HASH, *self.keys).orderBy(*self.order)
-            values = {name: step.value(F.lit(None), window) for name, step in steps.items()}
-            return replace(self, rows=self.rows.withColumns(values))
-
-        carried = {f"_carry_{name}": step for name, step in steps.items()}
-        pieces = Window.partitionBy(_HOT).orderBy(_PIECE)
-        # Written down, so that later scans do not work them out again.
-        carries = materialize(
-            self.rows.where(F.col(_HOT).isNotNull())
-            .groupBy(_PIECE, _HOT)
-            .agg(*[step.summary(F.struct(*self.order)).alias(c) for c, step in carried.items()])
-            .withColumns({c: step.carry(F.col(c), pieces) for c, step in carried.items()})
-        )
-        piece = Window.partitionBy(KEY_HASH, *self.keys, _HOT, _PIECE).orderBy(*self.order)
-        values = {name: step.value(F.col(f"_carry_{name}"), piece) for name, step in steps.items()}
-        # One row per piece, and skew.MAX_PIECES bounds the pieces.
-        joined = self.rows.join(F.broadcast(carries), [_HOT, _PIECE], "left")
-        return replace(self, rows=joined.withColumns(values).drop(*carried))
+        window = Window.partitionBy(KEY_HASH, *self.keys).orderBy(*self.order)
+        values = {name: step.value(F.lit(None), window) for name, step in steps.items()}
+        pieces = None if self.pieces is None else _scan_pieces(self.pieces, self.order, steps)
+        return replace(self, whole=self.whole.withColumns(values), pieces=pieces)
 
     def where(self, condition: Column) -> Ordered:
         """Keep some rows; later scans see only these."""
-        return replace(self, rows=self.rows.where(condition))
+        pieces = None if self.pieces is None else self.pieces.where(condition)
+        return replace(self, whole=self.whole.where(condition), pieces=pieces)
 
     def to_frame(self) -> DataFrame:
         """The rows with every scanned column."""
-        return self.rows.drop(KEY_HASH, _HOT, _PIECE)
+        whole = self.whole.drop(KEY_HASH)
+        return whole if self.pieces is None else whole.unionByName(self.pieces.drop(_HOT, _PIECE))
+
+
+def _split(
+    rows: DataFrame, skew: Skew, keys: list[str], order: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that stay whole, and the others in numbered pieces."""
+    # skew.MAX_PIECES bounds the cuts of all keys together.
+    cuts = _find_cuts(skew, keys, order)
+    if keys:
+        whole = rows.join(F.broadcast(cuts.select(*keys)), keys, "left_anti")
+        cut = rows.join(F.broadcast(cuts), keys)
+    else:
+        whole = rows.limit(0)
+        cut = rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
+    return whole, materialize(_number_pieces(cut, order, max(skew.pieces_by_key_hash.values())))
 
 
 def _find_cuts(skew: Skew, keys: list[str], order: list[str]) -> DataFrame:
@@ -184,23 +190,31 @@ def _find_cuts(skew: Skew, keys: list[str], order: list[str]) -> DataFrame:
     )
 
 
-def _number_pieces(rows: DataFrame, skew: Skew, keys: list[str], order: list[str]) -> DataFrame:
-    """Count the cuts at or before each row by a binary search, one projection per halving."""
-    # skew.MAX_PIECES bounds the cuts of all keys together.
-    cuts = _find_cuts(skew, keys, order)
-    most_cuts = max(skew.pieces_by_key_hash.values())
+def _number_pieces(rows: DataFrame, order: list[str], most_cuts: int) -> DataFrame:
+    """Count the ``_cuts`` at or before each row by a binary search, one projection per halving."""
     piece = F.col(_PIECE)
-    if keys:
-        rows = rows.join(F.broadcast(cuts), keys, "left")
-    else:
-        rows = rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
     rows = rows.withColumn(_PIECE, F.lit(0))
     for power in reversed(range(most_cuts.bit_length())):
         further = piece + 2**power
         reached = F.get("_cuts", further - 1) <= F.struct(*order)
         rows = rows.withColumn(_PIECE, F.when(reached, further).otherwise(piece))
-    # A filter on the piece that was pushed through the search would triple in size at each halving.
-    return with_costly_columns(rows.drop("_cuts"), **{_PIECE: piece})
+    return rows.drop("_cuts")
+
+
+def _scan_pieces(rows: DataFrame, order: list[str], steps: dict[str, Step]) -> DataFrame:
+    carried = {f"_carry_{name}": step for name, step in steps.items()}
+    pieces = Window.partitionBy(_HOT).orderBy(_PIECE)
+    # Written down, so that later scans do not work them out again.
+    carries = materialize(
+        rows.groupBy(_PIECE, _HOT)
+        .agg(*[step.summary(F.struct(*order)).alias(c) for c, step in carried.items()])
+        .withColumns({c: step.carry(F.col(c), pieces) for c, step in carried.items()})
+    )
+    piece = Window.partitionBy(_PIECE, _HOT).orderBy(*order)
+    values = {name: step.value(F.col(f"_carry_{name}"), piece) for name, step in steps.items()}
+    # One row per piece, and skew.MAX_PIECES bounds the pieces.
+    joined = rows.join(F.broadcast(carries), [_HOT, _PIECE], "left")
+    return joined.withColumns(values).drop(*carried)
 
 
 def _greatest(value: Column | str, frame: Callable[[WindowSpec], WindowSpec]) -> Step:

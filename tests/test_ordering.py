@@ -90,7 +90,23 @@ def test_cuts_may_come_from_a_larger_table(huge_spark, rows):
 
 def test_no_piece_of_a_hot_key_is_much_larger_than_asked_for(huge_spark, rows):
     ordered = Ordered.of(frame(huge_spark, rows, SCHEMA), ["key"], ["at"])
-    assert max(values_of(ordered.rows.groupBy("key", "_piece").count(), "count")) <= 40
+    both = ordered.pieces.unionByName(ordered.whole, allowMissingColumns=True)
+    assert max(values_of(both.groupBy("key", "_piece").count(), "count")) <= 40
+
+
+def test_scans_of_hot_keys_do_not_read_the_table_again(huge_spark, rows):
+    reads = huge_spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    table = frame(huge_spark, rows, SCHEMA).mapInArrow(counted, SCHEMA)
+    ordered = Ordered.of(table, ["key"], ["at"])
+    before = reads.value
+    scan_all(ordered.scan(n=ordering.position()).scan(m=ordering.previous("n")))
+    assert reads.value - before == len(rows)
 
 
 def test_without_hot_keys_successive_scans_share_one_shuffle_and_sort(spark, rows):
