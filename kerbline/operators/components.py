@@ -9,6 +9,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.joins import attach
 from kerbline.scratch import materialize
 
 # How many merges a node follows within one pass.
@@ -42,7 +43,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("first")
     )
-    one_hop = ends.groupBy("node").agg(F.min("first")["node"].alias("component"))
+    one_hop = materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("component")))
     targets = one_hop
     for _ in range(_HOPS - 1):
         targets = _follow(targets, "component", one_hop)
@@ -50,6 +51,9 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by the nodes that they merge into, if any."""
-    joined = rows.join(merge.select("node", "component").toDF(column, "_into"), column, "left")
+    """Replace the nodes in a column by the nodes that they merge into, if any.
+
+    Most of a large component comes to share one node, so that node is a hot key.
+    """
+    joined = attach(rows, merge.select("node", "component").toDF(column, "_into"), [column])
     return joined.withColumn(column, F.coalesce("_into", column)).select(*rows.columns)

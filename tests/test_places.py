@@ -48,3 +48,10 @@ def test_long_chains_and_stars_become_one_component_each(spark):
     members = grouped(rows_of(labels), lambda row: row["component"]).values()
     found = sorted(sorted(row["node"] for row in rows) for rows in members)
     assert found == [list(range(301)), list(range(1000, 1100))]
+
+
+def test_a_hub_too_large_for_one_task_keeps_its_component(huge_spark):
+    star = frame(huge_spark, [{"a": 0, "b": n} for n in range(1, 200)], columns(a=LONG, b=LONG))
+    labels = rows_of(connected_components(star))
+    assert sorted(row["node"] for row in labels) == list(range(200))
+    assert len({row["component"] for row in labels}) == 1
