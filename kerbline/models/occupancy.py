@@ -1,6 +1,7 @@
 """Looking ahead at each lot's occupancy: hours by a Markov chain, a week by its weekly rhythm.
 
-Both work on one observation per lot and hour, so the largest lot has no more rows than any other.
+Both observe each lot once an hour, so the calendar bounds even the largest lot's rows. Hours in
+which nothing changes are taken together as one stretch, so a long quiet history costs little.
 """
 
 import operator
@@ -11,14 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.times import HOUR, local_hour, local_weekday, period_start
-from kerbline.operators.occupancy import hourly_observations
+from kerbline.operators.occupancy import hourly_stretches
 from kerbline.operators.register import capacities, with_time_zone
 from kerbline.operators.rows import time_span
 from kerbline.scratch import materialize
 from kerbline.sources.tables import read_table
 
 OUTLOOK_HOURS = 6
-FORECAST_HOURS = 168
+WEEK_HOURS = 168
+FORECAST_HOURS = WEEK_HOURS
 
 # Each mean of a lot's rhythm is drawn towards the next coarser one, as if that had this many
 # observations. A weekday is seen only once a week and is trusted little.
@@ -28,18 +30,23 @@ _WEEKDAY_PRIOR = 12
 _KINDS_OF_DAY = ((1, 2, 3, 4, 5), (6, 7))
 
 
-def markov_chains(observed: DataFrame) -> DataFrame:
-    """Learn from hourly observations how each lot's occupancy moves.
+def markov_chains(stretches: DataFrame) -> DataFrame:
+    """Learn from :func:`hourly_stretches` how each lot's occupancy moves.
 
     Gives one row per lot with its ``latest`` occupancy, and a ``chain`` that maps each occupancy to
     those that followed it and how often. A chain has no more moves than the history has hours.
     """
-    successor = F.lead("occupied").over(Window.partitionBy("lot_id").orderBy("hour"))
+    successor = F.lead("occupied").over(Window.partitionBy("lot_id").orderBy("start"))
+    unchanged = F.col("stop") - F.col("start") - 1
+    within = F.struct(F.col("occupied").alias("successor"), unchanged.alias("times"))
+    onward = F.struct("successor", F.lit(1).alias("times"))
     is_latest = F.col("successor").isNull()
     return (
-        observed.withColumn("successor", successor)
+        stretches.withColumn("successor", successor)
+        .select("lot_id", "occupied", F.inline(F.array(within, onward)))
+        .where(F.col("times") > 0)
         .groupBy("lot_id", "occupied", "successor")
-        .agg(F.count("*").alias("times"))
+        .agg(F.sum("times").alias("times"))
         .groupBy("lot_id", "occupied")
         .agg(
             F.collect_list(F.when(~is_latest, F.struct("successor", "times"))).alias("moves"),
@@ -60,8 +67,8 @@ def lot_occupancy_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     occupancy that it never left stays as it is.
     """
     events, slots = (read_table(spark, data_dir, name) for name in ("slot_events", "slots"))
-    observed = hourly_observations(events, time_span(events).boundaries(HOUR))
-    lots = markov_chains(observed).join(capacities(slots), "lot_id", "left")
+    stretches = hourly_stretches(events, time_span(events).boundaries(HOUR))
+    lots = markov_chains(stretches).join(capacities(slots), "lot_id", "left")
 
     # Column ``name_n`` maps each occupancy to what the figure is expected to be n hours later.
     figures = {
@@ -98,15 +105,15 @@ def weekly_rhythm(observed: DataFrame) -> DataFrame:
     """Learn each lot's usual occupancy from observations with a ``local_hour`` and ``weekday``.
 
     Gives one row per lot and hour with ``by_weekday``, seven values from Monday on. They are the
-    lot's mean at that hour, refined by kind of day and then by weekday. ``baseline`` is the lot's
-    plain mean. Rows whose ``occupied`` is null teach nothing, but get their place in the result.
+    lot's mean at that hour, refined by kind of day and then by weekday. Each row counts ``weeks``
+    times; one that counts 0 times teaches nothing, but gets its place in the result.
     """
     weekdays = [day for kind in _KINDS_OF_DAY for day in kind]
     tallies = []
     for day in weekdays:
-        seen = F.when(F.col("weekday") == day, F.col("occupied"))
-        tallies += [F.coalesce(F.sum(seen), F.lit(0)).alias(f"sum_{day}")]
-        tallies += [F.count(seen).alias(f"count_{day}")]
+        weeks = F.when(F.col("weekday") == day, F.col("weeks")).otherwise(0)
+        tallies += [F.sum(weeks * F.col("occupied")).alias(f"sum_{day}")]
+        tallies += [F.sum(weeks).alias(f"count_{day}")]
 
     def total(tally: str, days: Sequence[int]) -> Column:
         return reduce(operator.add, [F.col(f"{tally}_{day}") for day in days])
@@ -116,7 +123,7 @@ def weekly_rhythm(observed: DataFrame) -> DataFrame:
 
     lot = Window.partitionBy("lot_id")
     lot_sum, lot_count = (F.sum(total(tally, weekdays)).over(lot) for tally in ("sum", "count"))
-    by_hour = mean(weekdays, F.col("baseline"), _HOUR_PRIOR)
+    by_hour = mean(weekdays, F.col("lot_mean"), _HOUR_PRIOR)
     by_weekday = []
     for kind in _KINDS_OF_DAY:
         by_kind = mean(kind, by_hour, _KIND_OF_DAY_PRIOR)
@@ -124,36 +131,50 @@ def weekly_rhythm(observed: DataFrame) -> DataFrame:
     return (
         observed.groupBy("lot_id", "local_hour")
         .agg(*tallies)
-        .withColumn("baseline", F.coalesce(F.try_divide(lot_sum, lot_count), F.lit(0.0)))
-        .select("lot_id", "local_hour", "baseline", F.array(*by_weekday).alias("by_weekday"))
+        .withColumn("lot_mean", F.coalesce(F.try_divide(lot_sum, lot_count), F.lit(0.0)))
+        .select("lot_id", "local_hour", F.array(*by_weekday).alias("by_weekday"))
     )
 
 
 def lot_occupancy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each lot's hourly occupancy for the last week from the weeks before it.
 
-    ``predicted`` follows the lot's weekly rhythm, ``baseline`` is its plain mean, and ``actual``
-    what the held-out week really showed.
+    ``predicted`` follows the lot's weekly rhythm since its first event, ``baseline`` is its plain
+    mean over all earlier hours, and ``actual`` what the held-out week really showed.
     """
     events, lots = (read_table(spark, data_dir, name) for name in ("slot_events", "lots"))
     hours = time_span(events).boundaries(HOUR)
-    held_out = F.col("hour") >= hours.stop - FORECAST_HOURS
-    hour_start, zone = period_start(F.col("hour"), HOUR), F.col("time_zone")
-    observed = materialize(
-        with_time_zone(hourly_observations(events, hours), lots, drawn_from=lots)
-        .withColumn("local_hour", local_hour(hour_start, zone))
-        .withColumn("weekday", local_weekday(hour_start, zone))
-        .drop("time_zone")
-    )
-    rhythm = weekly_rhythm(observed.withColumn("occupied", F.when(~held_out, F.col("occupied"))))
+    stretches = materialize(with_time_zone(hourly_stretches(events, hours), lots, drawn_from=lots))
+    start, stop, cut = F.col("start"), F.col("stop"), F.lit(hours.stop - FORECAST_HOURS)
+    earlier = stretches.where(start < cut).withColumn("stop", F.least(stop, cut))
+    held_out = _last_week(stretches.where(stop > cut).withColumn("start", F.greatest(start, cut)))
+
+    mean = F.sum(F.col("occupied") * (stop - start)) / F.sum(stop - start)
+    in_service = earlier.where((start > hours.start) | (F.col("occupied") > 0))
+    observed = _last_week(in_service).unionByName(held_out.withColumn("weeks", F.lit(0)))
     return (
-        observed.where(held_out)
-        .join(rhythm, ["lot_id", "local_hour"])
+        held_out.join(weekly_rhythm(observed), ["lot_id", "local_hour"])
+        .join(earlier.groupBy("lot_id").agg(mean.alias("baseline")), "lot_id", "left")
         .select(
             "lot_id",
-            hour_start.alias("hour_start"),
+            "hour_start",
             F.col("occupied").alias("actual"),
-            "baseline",
+            F.coalesce("baseline", F.lit(0.0)).alias("baseline"),
             F.element_at("by_weekday", F.col("weekday")).alias("predicted"),
         )
     )
+
+
+def _last_week(stretches: DataFrame) -> DataFrame:
+    """The hours of each stretch's last week, each standing for so many ``weeks`` of the stretch."""
+    start, stop, hour, zone = map(F.col, ("start", "stop", "hour", "time_zone"))
+    hours = F.sequence(F.greatest(start, stop - WEEK_HOURS), stop - 1)
+    hour_start = period_start(hour, HOUR)
+    return stretches.withColumn("hour", F.explode(hours)).select(
+        "lot_id",
+        "occupied",
+        hour_start.alias("hour_start"),
+        local_hour(hour_start, zone).alias("local_hour"),
+        local_weekday(hour_start, zone).alias("weekday"),
+        (F.floor((hour - start) / WEEK_HOURS) + 1).alias("weeks"),
+    )

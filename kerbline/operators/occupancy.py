@@ -15,10 +15,12 @@ from kerbline.operators.slots import in_slot_order, run_starts
 
 
 def occupancy_steps(events: DataFrame) -> DataFrame:
-    """The events that fill a free slot or free an occupied one, with a ``delta`` of 1 or -1."""
-    starts = run_starts(in_slot_order(events)).to_frame()
-    changes = starts.where(F.col("occupied") | F.col("was_occupied"))
-    return changes.withColumn("delta", F.when(F.col("occupied"), 1).otherwise(-1))
+    """The events that fill a free slot or free an occupied one, with a ``delta`` of 1 or -1.
+
+    A slot that is free at its first event has a step of 0 there, so every lot has some step.
+    """
+    delta = F.when(F.col("occupied"), 1).when(F.col("was_occupied"), -1).otherwise(0)
+    return run_starts(in_slot_order(events)).to_frame().withColumn("delta", delta)
 
 
 def occupancy_timeline(events: DataFrame, lots: DataFrame | None = None) -> Ordered:
@@ -47,18 +49,9 @@ def occupancy_by_period(
     before and after the period's steps, and each of ``step_sums`` is summed over those steps.
     Steps are added up per period first, so even the largest lot's window has only calendar size.
     """
-    sums = {"_net": F.col("delta"), **step_sums}
-    steps = occupancy_steps(events).select(
-        "lot_id", period.alias("_active"), *[value.alias(name) for name, value in sums.items()]
-    )
-    every_lot = events.select("lot_id", F.lit(periods.start).cast("long").alias("_active"))
-    active = (
-        steps.unionByName(every_lot, allowMissingColumns=True)
-        .groupBy("lot_id", "_active")
-        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums])
-        .withColumn("closing", F.sum("_net").over(Window.partitionBy("lot_id").orderBy("_active")))
-    )
+    active = _active_periods(events, period, periods.start, **step_sums)
     quiet = F.col("period") > F.col("_active")
+    sums = ["_net", *step_sums]
     return (
         carry_forward(active, ["lot_id"], "_active", periods.stop - 1, "period")
         .withColumns({name: F.when(quiet, 0).otherwise(F.col(name)) for name in sums})
@@ -67,9 +60,34 @@ def occupancy_by_period(
     )
 
 
-def hourly_observations(events: DataFrame, hours: range) -> DataFrame:
-    """Each lot's number of ``occupied`` slots at the start of each numbered UTC ``hour``."""
-    observed = occupancy_by_period(events, next_boundary("event_time", HOUR), hours)
-    return observed.select(
-        "lot_id", F.col("period").alias("hour"), F.col("closing").alias("occupied")
+def hourly_stretches(events: DataFrame, hours: range) -> DataFrame:
+    """Each lot's number of ``occupied`` slots at the start of each of the numbered UTC ``hours``.
+
+    A row holds for the hours from ``start`` to before ``stop``. Hours without a step get no row of
+    their own, so the result grows with the events, however far back a wrong clock puts one.
+    """
+    stop = F.lead("start", 1, hours.stop).over(Window.partitionBy("lot_id").orderBy("start"))
+    return (
+        _active_periods(events, next_boundary("event_time", HOUR), hours.start)
+        .select("lot_id", F.col("closing").alias("occupied"), F.col("_active").alias("start"))
+        .where(F.col("start") < hours.stop)
+        .withColumn("stop", stop)
+    )
+
+
+def _active_periods(
+    events: DataFrame, period: Column, first: int, **step_sums: Column
+) -> DataFrame:
+    """Each lot's sums and ``closing`` occupancy in the ``first`` period and in those with steps."""
+    sums = {"_net": F.col("delta"), **step_sums}
+    in_own_period = F.col("_active") == period
+    # A slot's first step also stands, empty, in the first period.
+    opens_slot = F.col("was_occupied").isNull()
+    periods = F.when(opens_slot, F.array_distinct(F.array(F.lit(first), period)))
+    return (
+        occupancy_steps(events)
+        .withColumn("_active", F.explode(periods.otherwise(F.array(period))))
+        .groupBy("lot_id", "_active")
+        .agg(*[F.sum(F.when(in_own_period, sums[name]).otherwise(0)).alias(name) for name in sums])
+        .withColumn("closing", F.sum("_net").over(Window.partitionBy("lot_id").orderBy("_active")))
     )

@@ -66,6 +66,12 @@ def test_reports_per_slot_shuffle_the_events_once(spark, small_dir, name):
     assert report_plan(spark, small_dir, name).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("name", ["lot_hourly_occupancy", "lot_occupancy_outlook"])
+def test_the_lots_and_their_steps_come_from_one_scan(spark, small_dir, name):
+    # The other scan is that of the slot register.
+    assert report_plan(spark, small_dir, name).count("FileScan") == 2
+
+
 @pytest.mark.parametrize("name", ["audit_sample_per_lot", "top_slots_by_turnover"])
 def test_rankings_keep_only_each_tasks_best_before_the_shuffle(spark, small_dir, name):
     assert re.search("WindowGroupLimit .*Partial", report_plan(spark, small_dir, name))
