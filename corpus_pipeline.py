@@ -24,7 +24,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts of no known language, null and letterless ones too. Repeated rows fare alike."""
+    """Drop texts in which no known language prevails, null and letterless ones too.
+
+    Repeated rows fare alike.
+    """
     return keep_identified(docs, language_model(spark, sf_dir))
 
 

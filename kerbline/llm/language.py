@@ -49,11 +49,14 @@ def fit_languages(
     bounds: SampleBounds = SampleBounds(per_label=1000),
     updates: int = 20_000,
     error_rate: float = 0.005,
+    sure_score: float = 0.65,
 ) -> LanguageModel:
     """Learn the non-null values of ``label`` from the texts of a bounded sample.
 
-    Rejection is set to lose about ``error_rate`` of the texts that are identified rightly. With
-    nothing to learn from, every text is undetermined. The same rows always give the same model.
+    Rejection is set to lose at most about ``error_rate`` of the texts that are identified rightly.
+    A calibrated probability of ``sure_score`` always suffices, which spares texts that quote a
+    second language. With nothing to learn from, every text is undetermined. The same rows always
+    give the same model.
     """
     labels = docs.select("doc_id", F.col(label).cast("string").alias("label"))
     sample = labelled_sample(docs.where(_has_letter("text")), labels, bounds)
@@ -67,7 +70,8 @@ def fit_languages(
     )
     if not calibrating.any():
         return model
-    return _calibrated(model, sample["text"].filter(calibrating), targets[calibrating], error_rate)
+    model = _calibrated(model, sample["text"].filter(calibrating), targets[calibrating], error_rate)
+    return model._replace(least_score=min(model.least_score, sure_score))
 
 
 def identify_languages(
@@ -195,9 +199,9 @@ def _calibrated(
     if not right.any():
         return model
     scores = _softmax(logits[right] / temperature).max(axis=1)
-    # On an easy sample the quantiles lie near 1, which would reject for no reason.
     return model._replace(
         output=model.output / temperature,
-        least_score=min(np.quantile(scores, error_rate), 0.9),
+        least_score=np.quantile(scores, error_rate),
+        # On an easy sample this quantile lies near 1, which would reject for no reason.
         least_familiar=0.8 * np.quantile(familiarity[right], error_rate),
     )

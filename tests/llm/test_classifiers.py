@@ -95,6 +95,13 @@ def test_unknown_scripts_are_rejected_and_texts_without_letters_undetermined(
     assert kept.columns == docs.columns and values_of(kept, "doc_id") == [5, 6, 6]
 
 
+def test_a_text_that_quotes_a_second_language_stays(spark, language_model, clean):
+    pairs = [(own, quoted) for own in sorted(clean) for quoted in sorted(clean) if own != quoted]
+    texts = [f"{clean[own][:900]} {clean[quoted][-300:]}" for own, quoted in pairs]
+    identified = language.identify_languages(documents(spark, texts), language_model)
+    assert values_of(identified, "lang_pred", "accepted") == [(own, True) for own, _ in pairs]
+
+
 @pytest.mark.parametrize(
     "job, table, column, fold, falsified",
     [
