@@ -37,10 +37,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) ->
     known = labels.select("doc_id", "label").dropna()
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     if bounds.per_label is None:
-        ordered = _shortlist(known, F.lit(0), draw, bounds.rows).orderBy(draw, "label")
+        sized = known.withColumn("count", F.lit(max(known.count(), 1)))
+        ordered = _shortlist(sized, draw, bounds.rows).orderBy(draw, "label")
     else:
         turn = F.row_number().over(Window.partitionBy("label").orderBy(draw))
-        ranked = _shortlist(known, F.col("label"), draw, bounds.per_label).withColumn("turn", turn)
+        sized = attach(known, materialize(known.groupBy("label").count()), ["label"])
+        ranked = _shortlist(sized, draw, bounds.per_label).withColumn("turn", turn)
         ordered = ranked.where(F.col("turn") <= bounds.per_label).orderBy("turn", "label")
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
     picked = texts.join(F.broadcast(ordered.limit(bounds.rows)), "doc_id")
@@ -50,11 +52,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) ->
     return sample.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
 
 
-def _shortlist(rows: DataFrame, stratum: Column, draw: Column, wanted: int) -> DataFrame:
-    """The rows with the lowest draws, about twice as many per stratum as are wanted.
+def _shortlist(sized: DataFrame, draw: Column, wanted: int) -> DataFrame:
+    """The rows with the lowest draws, about twice as many of every ``count`` as are wanted.
 
     Ranking all rows would bring every task's best together, and so grow with the table.
     """
-    rows = rows.withColumn("stratum", stratum)
-    sized = attach(rows, materialize(rows.groupBy("stratum").count()), ["stratum"])
     return sized.where(draw / 2.0**64 + 0.5 <= (2 * wanted + 50) / F.col("count"))
