@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from kerbline.operators.key_filter import BLOCK_COLUMNS, KeyFilter, blocks_for
 from kerbline.operators.skew import KEY_HASH, Skew, find_skew, key_hash
@@ -25,11 +25,10 @@ class Size(NamedTuple):
 
 
 def measure(rows: DataFrame) -> Size:
-    """Count a table of flat columns and add up its bytes, in one pass."""
-    size = F.lit(_row_bytes(rows.columns))
+    """Count a table and add up its bytes, nested values included, in one pass."""
+    size = F.lit(_BYTES_PER_ROW)
     for field in rows.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        size += _value_bytes(F.col(field.name), field.dataType)
     count, total = rows.agg(F.count("*"), F.sum(size)).first()
     return Size(count, (total or 0) <= broadcast_bytes(rows.sparkSession))
 
@@ -116,5 +115,24 @@ def _salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    def of_items(items: Column, item_kind: DataType) -> Column:
+        none = F.lit(0).cast("long")
+        return F.aggregate(items, none, lambda total, item: total + _value_bytes(item, item_kind))
+
+    match kind:
+        case StringType() | BinaryType():
+            contents = [F.octet_length(value)]
+        case ArrayType(elementType=items):
+            contents = [of_items(value, items)]
+        case MapType(keyType=keys, valueType=values):
+            contents = [of_items(F.map_keys(value), keys), of_items(F.map_values(value), values)]
+        case StructType():
+            contents = [_value_bytes(value[field.name], field.dataType) for field in kind]
+        case _:
+            contents = []
+    return sum(map(F.zeroifnull, contents), F.lit(_BYTES_PER_COLUMN).cast("long"))
+
+
 def _row_bytes(columns: Sequence[str]) -> int:
     return _BYTES_PER_ROW + _BYTES_PER_COLUMN * len(columns)

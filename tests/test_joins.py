@@ -31,6 +31,22 @@ def test_stored_and_absent_keys_are_told_apart_exactly(limited_to, limit):
     assert values_of(absent_from(wanted, ["id"], stored), "id") == list(range(50_000, 50_500))
 
 
+@pytest.mark.parametrize(
+    "nested",
+    [
+        "sequence(1, 2000)",
+        "array(NULL, array(repeat('x', 16000)))",
+        "map(1, repeat('x', 16000))",
+        "named_struct('a.b', repeat('x', 16000))",
+    ],
+)
+def test_nested_values_count_against_the_broadcast_limit(limited_to, nested):
+    spark = limited_to(10_000)
+    lookup = spark.range(2).selectExpr("id", f"IF(id = 0, {nested}, NULL) AS value")
+    assert measure(lookup) == (2, False)
+    assert measure(lookup.where("value IS NULL")) == (1, True)
+
+
 def test_the_stored_side_is_shuffled_only_as_far_as_needed(limited_to):
     def broadcasts_and_shuffles(limit):
         spark = limited_to(LIMITS[limit])
