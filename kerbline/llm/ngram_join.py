@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbline.llm.inverted_lists import InvertedLists, Query
-from kerbline.llm.set_join import SHARD_TOKENS, link_similar_sets
+from kerbline.llm.set_join import SHARD_TOKENS, first_of_similar_sets, link_similar_sets
 from kerbline.llm.texts import (
     POOL_BYTES,
     as_sets,
@@ -58,14 +58,23 @@ def jaccard_join(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+    docs: DataFrame,
+    words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    pool_bytes: int = POOL_BYTES,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> DataFrame:
     """Keep one row of each component of :func:`jaccard_join`, that with the smallest ``doc_id``.
 
-    All columns stay. Of rows that repeat a ``doc_id`` one is kept; rows without one all go.
+    The search is the same, but no links are counted, which spares a large group of near copies
+    most of its comparisons.
+
+    All columns stay. A null ``doc_id`` comes after all others, and a tie in ``doc_id`` is settled
+    by the rows' values, alike in every run. Unrelated texts all stay even if they share an id.
+    Texts without words stay too, once per id and text. No documents give no rows.
     """
-    kept = jaccard_join(docs, words, threshold).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs["*"])
+    sets_of = partial(shingle_sets, width=words)
+    return first_of_similar_sets(docs, sets_of, divide_skip, threshold, pool_bytes, shard_tokens)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.llm.columns import quoted, unused_name
 from kerbline.llm.texts import text_or_empty
 from kerbline.operators.joins import attach
 from kerbline.scratch import materialize
@@ -171,14 +172,14 @@ def _joined(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, Column]:
     """The hash is taken first, so that texts are shuffled only if they are used afterwards."""
     details = [name for name in findings.columns if name not in _TEXT_KEY]
     per_text = findings.groupBy(_TEXT_KEY).agg(F.collect_list(F.struct(*details)).alias("found"))
-    unused_name = f"_{max(docs.columns, key=len)}".replace(".", "_").replace("`", "_")
-    hashed = docs.withColumn(unused_name, F.xxhash64(text_or_empty("text")))
+    text_hash = unused_name(docs, "own_text_hash")
+    hashed = docs.withColumn(text_hash, F.xxhash64(text_or_empty("text")))
     same_id = docs["doc_id"].eqNullSafe(per_text["doc_id"])
-    same_text = hashed[unused_name] == per_text["text_hash"]
+    same_text = hashed[text_hash] == per_text["text_hash"]
     joined = hashed.join(per_text.hint("shuffle_hash"), same_id & same_text, "left")
     return joined, F.coalesce(per_text["found"], F.array())
 
 
 def _columns_with(docs: DataFrame, name: str, value: Column) -> list[Column]:
-    columns = {own: docs[f"`{own.replace('`', '``')}`"] for own in docs.columns}
+    columns = {own: docs[quoted(own)] for own in docs.columns}
     return list((columns | {name: value.alias(name)}).values())

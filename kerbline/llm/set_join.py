@@ -10,8 +10,9 @@
    holds for some resident, in waves of bounded size.
 5. A task indexes one shard, and searches it for its residents or for one wave of visitors.
 
-Nothing is capped or sampled. A large group of near copies spreads over many tasks; since all its
-links are counted, the work for it is quadratic, though no pair is ever emitted.
+Nothing is capped or sampled, and no pair is ever emitted. A large group of near copies spreads over
+many tasks. Counting all its links is quadratic work; merely finding the group is not, because sets
+that are known to be connected need not visit each other (see :mod:`kerbline.llm.shard_visits`).
 """
 
 import math
@@ -23,12 +24,22 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.llm import shard_visits
+from kerbline.llm.columns import quoted, unused_name
 from kerbline.llm.inverted_lists import InvertedLists, Search, least_overlap
-from kerbline.llm.links import TALLY, LinkTally, with_components
-from kerbline.llm.texts import POOL_BYTES, bounds_of, pack, pooled, run_bounds, unpack
+from kerbline.llm.links import TALLY, LinkTally, component_roots, with_components
+from kerbline.llm.texts import (
+    POOL_BYTES,
+    bounds_of,
+    pack,
+    pooled,
+    run_bounds,
+    text_or_empty,
+    unpack,
+)
 from kerbline.operators.joins import attach
 from kerbline.scratch import materialize
 from kerbline.session import session_defaults
@@ -39,8 +50,10 @@ SHARD_TOKENS = 2**16
 SetMaker = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _COUNTS = "pool long, bucket long, keys binary, counts binary"
-_PROFILES = "doc_id long, size long, node binary, shared binary, prefix array<long>, locality long"
-_PARTITION_SHIFT = 40
+_PROFILES = (
+    "doc_id long, text_hash long, size long, node binary, shared binary, prefix array<long>,"
+    " locality long"
+)
 # Once a step is written down, its shuffle files need not wait for a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -57,25 +70,79 @@ def link_similar_sets(
 
     ``pool_bytes`` and ``shard_tokens`` bound the memory of a task, and never change the result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
-    exact = Fraction(threshold).limit_denominator(10**6)
+    profiles, residents = _sharded(docs, sets_of, threshold, pool_bytes, shard_tokens)
+    tiles = _tiles(residents, shard_visits.all_visits(residents), shard_tokens)
+    members = profiles.select("doc_id", "size", "node")
+    return with_components(members, _tallies(tiles, search, threshold), "doc_id")
 
-    def search_tile(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, search, exact)
 
+def first_of_similar_sets(
+    docs: DataFrame,
+    sets_of: SetMaker,
+    search: Search,
+    threshold: float,
+    pool_bytes: int = POOL_BYTES,
+    shard_tokens: int = SHARD_TOKENS,
+) -> DataFrame:
+    """The first row of ``docs`` in each component of :func:`link_similar_sets`.
+
+    Rows go by ``doc_id`` with nulls last, then by a hash of their text, then by their other values.
+    """
+    profiles, residents = _sharded(docs, sets_of, threshold, pool_bytes, shard_tokens)
     with session_defaults(docs.sparkSession, _FREE_SHUFFLES):
-        profiles = materialize(_profiles(docs, sets_of, exact, pool_bytes))
-        residents = materialize(_with_homes(profiles, threshold, shard_tokens))
-    tiles = _tiles(residents, shard_tokens).groupBy("shard", "wave")
-    members = profiles.select("doc_id", "size", "node")
-    return with_components(members, tiles.applyInArrow(search_tile, TALLY), "doc_id")
+        scouting = _tiles(residents, shard_visits.scouting_visits(residents), shard_tokens)
+        scouted = materialize(_tallies(scouting, search, threshold))
+        roots = component_roots(scouted.select("node", "root"))
+        closing = _tiles(residents, shard_visits.visits_between(residents, roots), shard_tokens)
+        tallies = (
+            _tallies(closing.where("wave > 0"), search, threshold)
+            .unionByName(scouted.drop("root"), allowMissingColumns=True)
+            .unionByName(roots, allowMissingColumns=True)
+        )
+        members = profiles.select("node", _row_key(F.col("text_hash")).alias("row"))
+        firsts = with_components(members, tallies, "row").where("row = component_id")
+    return _one_row_each(docs, firsts.select("row").distinct())
+
+
+def _row_key(text_hash: Column) -> Column:
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.isNull().alias("last"), doc_id.alias("id"), text_hash.alias("hash"))
+
+
+def _one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spark drops a task's repeats before the window's shuffle, which the join then shares."""
+    key, rank = unused_name(docs, "key"), unused_name(docs, "rank")
+    others = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
+    repeats = Window.partitionBy(key).orderBy(F.to_json(others))
+    return (
+        docs.withColumn(key, _row_key(F.xxhash64(text_or_empty("text"))))
+        .withColumn(rank, F.row_number().over(repeats))
+        .where(F.col(rank) == 1)
+        .join(keys.toDF(key), key, "left_semi")
+        .drop(key, rank)
+    )
+
+
+def _sharded(
+    docs: DataFrame, sets_of: SetMaker, threshold: float, pool_bytes: int, shard_tokens: int
+) -> tuple[DataFrame, DataFrame]:
+    """The profile of every row, and the nodes that may have a link with their home shards."""
+    with session_defaults(docs.sparkSession, _FREE_SHUFFLES):
+        profiles = materialize(_profiles(docs, sets_of, _exactly(threshold), pool_bytes))
+        return profiles, materialize(_with_homes(profiles, threshold, shard_tokens))
+
+
+def _exactly(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    return Fraction(threshold).limit_denominator(10**6)
 
 
 def _profiles(
     docs: DataFrame, sets_of: SetMaker, threshold: Fraction, pool_bytes: int
 ) -> DataFrame:
     texts, pools = pooled(docs, pool_bytes)
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     buckets = np.uint64(pools // 2 + 1)
 
     def keys_of(tokens: np.ndarray) -> np.ndarray:
@@ -152,7 +219,8 @@ def _profile_rows(
         "locality": pa.int64(),
     }
     found = {name: pa.array([row.get(name) for row in rows], kind) for name, kind in types.items()}
-    return pa.table({"doc_id": pool["doc_id"], "size": np.diff(bounds), **found})
+    named = {name: pool[name] for name in ("doc_id", "text_hash")}
+    return pa.table({**named, "size": np.diff(bounds), **found})
 
 
 def _with_homes(profiles: DataFrame, threshold: float, shard_tokens: int) -> DataFrame:
@@ -173,24 +241,13 @@ def _with_homes(profiles: DataFrame, threshold: float, shard_tokens: int) -> Dat
     placed = placed.join(F.broadcast(per_partition), "partition")
     way = F.pmod(F.xxhash64("node"), F.coalesce("ways", F.lit(1)))
     home = F.pmod(F.pmod(F.xxhash64("locality"), "shards") + way, "shards")
-    shard = F.shiftleft("partition", _PARTITION_SHIFT) + home
+    shard = F.shiftleft("partition", shard_visits.PARTITION_SHIFT) + home
     return placed.select("node", "copies", "size", "shared", "prefix", shard.alias("shard"))
 
 
-def _visits(residents: DataFrame) -> DataFrame:
-    """Each ``node`` that has to visit other shards, with its ``size`` and these ``hosts``."""
-    postings = residents.select("node", "size", "shard", F.explode("prefix").alias("token"))
-    spread = postings.groupBy("token").agg(F.sort_array(F.collect_set("shard")).alias("hosts"))
-    reached = attach(postings, materialize(spread.where(F.size("hosts") > 1)), ["token"], "inner")
-    beyond = F.shiftleft(F.shiftright("shard", _PARTITION_SHIFT) + 2, _PARTITION_SHIFT)
-    later = F.filter("hosts", lambda host: (host > F.col("shard")) & (host < beyond))
-    hosts = F.array_distinct(F.flatten(F.collect_set(later)))
-    return reached.groupBy("node", "size").agg(hosts.alias("hosts")).where(F.size("hosts") > 0)
-
-
-def _tiles(residents: DataFrame, shard_tokens: int) -> DataFrame:
+def _tiles(residents: DataFrame, visits: DataFrame, shard_tokens: int) -> DataFrame:
     """Every shard's residents once per ``wave``, and each visitor in one wave of each host."""
-    visits = materialize(_visits(residents))
+    visits = materialize(visits)
     waves = materialize(
         visits.select(F.explode("hosts").alias("shard"), "size")
         .groupBy("shard")
@@ -208,6 +265,15 @@ def _tiles(residents: DataFrame, shard_tokens: int) -> DataFrame:
     return attach(present, waves, ["shard"]).withColumn("wave", wave).drop("waves")
 
 
+def _tallies(tiles: DataFrame, search: Search, threshold: float) -> DataFrame:
+    exact = _exactly(threshold)
+
+    def search_tile(tile: pa.Table) -> pa.Table:
+        return _search_tile(tile, search, exact)
+
+    return tiles.groupBy("shard", "wave").applyInArrow(search_tile, TALLY)
+
+
 def _search_tile(tile: pa.Table, search: Search, threshold: Fraction) -> pa.Table:
     tile = tile.sort_by("node")
     tokens, bounds = unpack(tile["shared"], np.uint64)

@@ -1,12 +1,13 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import collections
+import itertools
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from kerbline.llm import jobs, set_join
+from kerbline.llm import jobs, set_join, shard_visits
 from kerbline.llm.links import component_roots
 from kerbline.llm.ngram_join import drop_near_duplicates, jaccard_join, merge_skip
 from tests.llm.support import documents, edited, families, links_and_components, prose
@@ -50,7 +51,10 @@ def test_tiny_pools_and_shards_lose_no_link(request, session, width, percent):
     texts = families()
     docs = documents(request.getfixturevalue(session), texts)
     linked = jaccard_join(docs, width, percent / 100, pool_bytes=5000, shard_tokens=600)
-    assert values_of(linked, *RESULT) == brute_force(texts, width, percent)
+    expected = brute_force(texts, width, percent)
+    assert values_of(linked, *RESULT) == expected
+    kept = drop_near_duplicates(docs, width, percent / 100, pool_bytes=5000, shard_tokens=600)
+    assert values_of(kept, "doc_id") == sorted({component for *_, component in expected})
 
 
 def test_odd_texts_and_the_exact_threshold(spark):
@@ -74,13 +78,26 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
         (7, 0, 0, 7),
     ]
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and values_of(kept, "doc_id") == [4, 7]
+    assert kept.columns == docs.columns and values_of(kept, "doc_id") == [None, 4, 7]
     assert jaccard_join(documents(spark, [])).collect() == []
 
 
+def test_each_group_keeps_one_row_even_where_ids_repeat(spark):
+    rows = [(1, "a", "z"), (1, "a", "y"), (1, "b", "x"), (2, "b", "x"), (2, "c", "x")]
+    rows += [(3, "d", "x"), (3, "D", "x"), (4, "", "x"), (4, "", "x"), (5, "", "x")]
+    ids, texts, sources = zip(*rows)
+    odd_columns = {"KEY": F.create_map(F.lit(1), F.lit(2)), "rank": F.lit(9), "a.`b": F.lit(0)}
+    docs = documents(spark, texts, ids, sources).withColumns(odd_columns)
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert values_of(kept, "doc_id", F.lower("text"), "source") == [
+        (1, "a", "y"), (1, "b", "x"), (2, "c", "x"), (3, "d", "x"), (4, "", "x"), (5, "", "x")
+    ]
+
+
 def test_a_large_group_of_near_copies_is_spread_over_bounded_tasks(spark, monkeypatch):
-    def measured(residents, shard_tokens):
-        tiles = make_tiles(residents, shard_tokens)
+    def measured(*arguments):
+        tiles = make_tiles(*arguments)
         loads.extend(values_of(tiles.groupBy("shard", "wave").agg(F.sum("size").alias("n")), "n"))
         return tiles
 
@@ -92,6 +109,36 @@ def test_a_large_group_of_near_copies_is_spread_over_bounded_tasks(spark, monkey
     assert max(loads) < 3 * 3000
 
 
+def test_dropping_a_large_group_takes_fewer_visits_than_it_has_members(spark, monkeypatch):
+    def counted(residents, visits, shard_tokens):
+        journeys.extend(values_of(visits, F.size("hosts")))
+        return make_tiles(residents, visits, shard_tokens)
+
+    journeys, make_tiles = [], set_join._tiles
+    monkeypatch.setattr(set_join, "_tiles", counted)
+    docs = documents(spark, [f"{prose(0, 103)} x{n}" for n in range(1000)])
+    assert values_of(drop_near_duplicates(docs, shard_tokens=3000), "doc_id") == [0]
+    assert 0 < sum(journeys) < 100
+
+
+def test_sets_of_different_components_meet_whatever_the_scouts_found(spark):
+    draw, shift = random.Random(0), shard_visits.PARTITION_SHIFT
+    shards = [draw.randrange(4) << shift | draw.randrange(5) for _ in range(120)]
+    prefixes = [draw.sample(range(40), 2) for _ in shards]
+    roots = [draw.choice([0, 0, 1, node]) if node > 1 else node for node in range(len(shards))]
+    residents = spark.createDataFrame(
+        zip(itertools.count(), itertools.repeat(9), shards, prefixes),
+        "node long, size long, shard long, prefix array<long>",
+    )
+    known = spark.createDataFrame(enumerate(roots), "node long, root long").where("node != root")
+    hosts = dict(values_of(shard_visits.visits_between(residents, known), "node", "hosts"))
+    for one, other in itertools.combinations(range(len(shards)), 2):
+        apart = roots[one] != roots[other] and shards[one] != shards[other]
+        near = abs((shards[one] >> shift) - (shards[other] >> shift)) <= 1
+        if apart and near and set(prefixes[one]) & set(prefixes[other]):
+            assert shards[other] in hosts.get(one, ()) or shards[one] in hosts.get(other, ())
+
+
 def test_a_long_chain_in_random_order_is_one_component(spark):
     nodes = random.Random(0).sample(range(300), 300)
     edges = spark.createDataFrame([*zip(nodes, nodes[1:]), (500, 501)], "node long, root long")
