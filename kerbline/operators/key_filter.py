@@ -8,7 +8,7 @@ the keys that it does not hold.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from kerbline.scratch import materialize
 
 KEYS_PER_BLOCK = 16
+FALSE_ALARM_RATE = 0.0015
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _BITS_PER_WORD = 2
 
 BLOCK_COLUMNS = ("block", *_WORDS)
 
+Hash = Callable[..., Column]
+
 
 @dataclass(frozen=True)
 class KeyFilter:
@@ -30,15 +33,28 @@ class KeyFilter:
     blocks: DataFrame
     block_count: int
     key: Sequence[str]
+    block_hash: Hash = F.xxhash64
 
     @classmethod
     def of(cls, keys: DataFrame, count: int) -> KeyFilter:
         """Summarise a table of ``count`` rows, all of whose columns make up the key."""
-        block_count = blocks_for(count)
-        blocks = keys.groupBy(block_of(keys.columns, block_count).alias("block")).agg(
+        return cls._build(keys, blocks_for(count), F.xxhash64)
+
+    @classmethod
+    def along_partitions(cls, keys: DataFrame, most_blocks: int) -> KeyFilter:
+        """Summarise keys in at most so many blocks, which follow Spark's partitioning by key.
+
+        If the keys are partitioned that way, each block is complete before it leaves its task.
+        """
+        partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls._build(keys, most_blocks // partitions * partitions or most_blocks, F.hash)
+
+    @classmethod
+    def _build(cls, keys: DataFrame, block_count: int, block_hash: Hash) -> KeyFilter:
+        blocks = keys.groupBy(block_of(keys.columns, block_count, block_hash).alias("block")).agg(
             *[F.bit_or(_mask(keys.columns, n)).alias(word) for n, word in enumerate(_WORDS)]
         )
-        return cls(materialize(blocks), block_count, keys.columns)
+        return cls(materialize(blocks), block_count, keys.columns, block_hash)
 
     def broadcast(self) -> KeyFilter:
         """The same filter, sent to every executor. The caller has checked its size."""
@@ -51,7 +67,7 @@ class KeyFilter:
             mask = _mask(self.key, n)
             present &= F.col(word).bitwiseAND(mask).eqNullSafe(mask)
         return (
-            rows.withColumn("block", block_of(self.key, self.block_count))
+            rows.withColumn("block", block_of(self.key, self.block_count, self.block_hash))
             .join(self.blocks, "block", "left")
             .select(*rows.columns, present.alias("maybe_present"))
         )
@@ -62,9 +78,9 @@ def blocks_for(count: int) -> int:
     return count // KEYS_PER_BLOCK + 1
 
 
-def block_of(key: Sequence[str], block_count: int) -> Column:
+def block_of(key: Sequence[str], block_count: int, block_hash: Hash = F.xxhash64) -> Column:
     """The number of the block in which a key sets its bits."""
-    return F.pmod(F.xxhash64(*key), F.lit(block_count))
+    return F.pmod(block_hash(*key), F.lit(block_count))
 
 
 def _mask(key: Sequence[str], word: int) -> Column:

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.files import Folder
 from kerbline.session import is_local, session_defaults
 
+_CACHE_MAY_MERGE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 # Without this a small cached batch keeps every shuffle partition, and is written as so many files.
-_CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_CACHE_DEFAULTS = {_CACHE_MAY_MERGE: "true"}
 
 _run_folders: dict[tuple[str, str], Folder] = {}
 _short_lived: ContextVar[ExitStack | None] = ContextVar("short_lived", default=None)
@@ -74,6 +75,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def keeping_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, :func:`cached` merges no partitions, so grouped rows join in place."""
+    return session_defaults(spark, {_CACHE_MAY_MERGE: "false"})
+
+
 def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 PIECE_ROWS = "spark.kerbline.pieceRows"
 BROADCAST_BYTES = "spark.kerbline.broadcastBytes"
@@ -11,6 +11,7 @@ REPLAY_DELIVERIES = "spark.kerbline.replayDeliveries"
 IDS_PER_BUCKET = "spark.kerbline.idsPerBucket"
 
 _LEAST_ELASTIC_CORES = 200
+_CODEC = "spark.sql.parquet.compression.codec"
 
 # Fixed when the session starts. Call-site capture triples the time it takes to build a plan.
 _STATIC_SETTINGS = {
@@ -22,7 +23,7 @@ _STATIC_SETTINGS = {
 # Applied unless the deployment sets them. They affect speed and display, never results.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.compression.codec": "zstd",
+    _CODEC: "zstd",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -51,6 +52,14 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def compressing_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer with these jobs' Parquet codec, unless the session names its own.
+
+    Spark's default codec leaves random ids as large as their text.
+    """
+    return rows.write.options(compression=rows.sparkSession.conf.get(_CODEC, _SQL_DEFAULTS[_CODEC]))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -22,6 +22,7 @@ from kerbline.operators.rows import no_rows
 from kerbline.parallel import side_by_side
 from kerbline.schemas import DATE, INSTANT, LOG_POSITION, STORED_EVENT, columns
 from kerbline.scratch import cached, materialize
+from kerbline.session import compressing_writer
 from kerbline.storage.id_index import IdIndex
 from kerbline.storage.keyed import record_table, write_by_day
 
@@ -82,7 +83,7 @@ class EventTable:
         rows, staged = history.select(*STORED_EVENT.names), self._stage()
         side_by_side(
             self.spark,
-            lambda: rows.write.mode("append").parquet((staged / "history").path),
+            lambda: compressing_writer(rows).mode("append").parquet((staged / "history").path),
             lambda: IdIndex(staged).begin(rows.select("event_id")),
         )
         staged.move_to(self._generation(0))
@@ -129,7 +130,7 @@ class EventTable:
         """Append events that are known to be absent."""
         index = self._index()
         position = [name for name in LOG_POSITION.names if name in events.columns]
-        writer = events.select(*STORED_EVENT.names, *position).write
+        writer = compressing_writer(events.select(*STORED_EVENT.names, *position))
         writer.mode("append").parquet(index.open_part().path)
         index.catch_up()
 

@@ -8,7 +8,8 @@
 A full part is indexed by the insert that fills it, and eight runs of one size give way to one, so
 the runs grow with the logarithm of the inserts. A run is split into buckets by a hash of the id,
 each with its share of a Bloom filter. A batch reads the filter of the buckets that its ids fall
-in, and the ids of only those buckets where the filter lets one through. No id is ever forgotten.
+in, and the ids of only those buckets where the filter lets one through. A batch so large that
+false alarms alone would reach nearly every bucket reads them all. No id is ever forgotten.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,16 +18,24 @@ from pyspark.sql.types import StructType
 
 from kerbline.files import Folder
 from kerbline.operators.joins import matching
-from kerbline.operators.key_filter import BLOCK_COLUMNS, KeyFilter, block_of
+from kerbline.operators.key_filter import (
+    BLOCK_COLUMNS,
+    FALSE_ALARM_RATE,
+    KeyFilter,
+    block_of,
+    blocks_for,
+)
 from kerbline.operators.rows import no_rows
 from kerbline.schemas import LONG, TEXT, columns
-from kerbline.session import ids_per_bucket
+from kerbline.session import compressing_writer, ids_per_bucket
 
 # A part is full with so many files or bytes.
 PART_FILES, PART_BYTES = 64, 2**26
 
 _RUNS_PER_MERGE = 8
 _MOST_BUCKETS = 100_000
+# At so many false alarms to a bucket, the filter spares only one bucket in twenty.
+_MOST_FALSE_ALARMS = 3
 _ID = columns(event_id=TEXT)
 _BLOCK = columns(**dict.fromkeys(BLOCK_COLUMNS, LONG))
 
@@ -99,15 +108,12 @@ class _Run:
         count = ids.count()
         buckets = min(-(-count // ids_per_bucket(self.folder.spark)), _MOST_BUCKETS)
         if buckets == 1:
-            ids.write.parquet((self.folder / "buckets=1").path)
+            compressing_writer(ids).parquet((self.folder / "buckets=1").path)
         elif buckets:
-            screen = KeyFilter.of(ids, count)
-            for rows, block, name in (
-                (ids, block_of(_ID.names, screen.block_count), f"buckets={buckets}"),
-                (screen.blocks, F.col("block"), f"blocks={screen.block_count}"),
-            ):
-                dealt = rows.withColumn("bucket", block % buckets).repartition(buckets, "bucket")
-                dealt.write.partitionBy("bucket").parquet((self.folder / name).path)
+            self._deal(ids, block_of(_ID.names, blocks_for(count)), buckets, f"buckets={buckets}")
+            # A block's ids now lie in one file, so they are reduced to one row before any shuffle.
+            screen = KeyFilter.of(self.read(), count)
+            self._deal(screen.blocks, F.col("block"), buckets, f"blocks={screen.block_count}")
 
     def read(self) -> DataFrame:
         return _read(self.folder, self.folder.names("buckets=*"), _ID)
@@ -116,6 +122,8 @@ class _Run:
         if not (block_counts := self.folder.numbered("blocks")):
             return self.read()
         [block_count], [buckets] = block_counts, self.folder.numbered("buckets")
+        if wanted.count() * FALSE_ALARM_RATE >= _MOST_FALSE_ALARMS * buckets:
+            return self.read()
         block: Column = block_of(_ID.names, block_count).alias("block")
 
         def buckets_of(ids: DataFrame, home: Folder, schema: StructType) -> DataFrame:
@@ -128,6 +136,10 @@ class _Run:
         suspects = screen.probe(wanted).where("maybe_present")
         return buckets_of(suspects, self.folder / f"buckets={buckets}", _ID)
 
+    def _deal(self, rows: DataFrame, block: Column, buckets: int, name: str) -> None:
+        dealt = rows.withColumn("bucket", block % buckets).repartition(buckets, "bucket")
+        compressing_writer(dealt).partitionBy("bucket").parquet((self.folder / name).path)
+
 
 def _span(until: int) -> int:
     return 1 if until % _RUNS_PER_MERGE else _RUNS_PER_MERGE * _span(until // _RUNS_PER_MERGE)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbline.functions.payloads import lenient_object
 from kerbline.functions.times import job_clock
 from kerbline.operators.commits import current_positions
-from kerbline.operators.joins import attach
+from kerbline.operators.joins import attach, matching
 from kerbline.operators.validation import valid_records
 from kerbline.plans.loading import working_copy
 from kerbline.plans.publishing import publish_signals
@@ -55,7 +55,7 @@ def ingest_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         replay.play(lambda: start(checkpoint))
         restarted = stages.measure("restarted")
         start(no_progress).awaitTermination()
-    return before.union(restarted).union(stages.measure("replayed"))
+    return before.union(restarted).union(stages.measure("replayed", last=True))
 
 
 def ingest_group_commits(
@@ -170,19 +170,41 @@ class _StageMeter:
         self.quarantine = quarantine
         self.checksums: DataFrame | None = None
 
-    def measure(self, stage: str) -> DataFrame:
+    def measure(self, stage: str, last: bool = False) -> DataFrame:
         events, earlier = self.table.read(), self.checksums
-        self.checksums = materialize(events.select(F.xxhash64(*events.columns).alias("checksum")))
+        checksums = events.select(
+            F.xxhash64(F.input_file_name()).alias("file"),
+            F.xxhash64(*events.columns).alias("checksum"),
+        )
+        self.checksums = checksums if last else materialize(checksums)
         changed = F.lit(0).cast("long")
-        if earlier is not None:
+        if earlier is not None and _any_file_changed(earlier, self.checksums):
             changed = _row_count(earlier.join(self.checksums, "checksum", "left_anti"))
         figures = events.agg(
             F.lit(stage).alias("stage"),
             F.count("*").alias("table_rows"),
-            F.count_distinct("event_id").alias("distinct_ids"),
+            F.count("event_id").alias("ids"),
         )
-        others = {"quarantined_rows": _row_count(self.quarantine.read()), "changed_rows": changed}
-        return materialize(figures.withColumns(others))
+        others = {
+            "distinct_ids": F.col("ids") - _surplus_copies(events),
+            "quarantined_rows": _row_count(self.quarantine.read()),
+            "changed_rows": changed,
+        }
+        return materialize(figures.withColumns(others).drop("ids"))
+
+
+def _any_file_changed(earlier: DataFrame, now: DataFrame) -> bool:
+    """Whether a file is gone or its rows' checksums add up differently. If not, no row changed."""
+    totals = [F.count("*"), F.sum(F.col("checksum").cast("decimal(20,0)"))]
+    before, after = (checksums.groupBy("file").agg(*totals) for checksums in (earlier, now))
+    return not before.subtract(after).isEmpty()
+
+
+def _surplus_copies(events: DataFrame) -> Column:
+    """Exactly how many rows repeat an id. Only ids that share their hash are shuffled as text."""
+    ids = events.select("event_id", F.xxhash64("event_id").alias("id_hash")).dropna()
+    shared = materialize(ids.groupBy("id_hash").count().where(F.col("count") > 1).drop("count"))
+    return matching(ids, shared).agg(F.count("*") - F.count_distinct("event_id")).scalar()
 
 
 def _row_count(rows: DataFrame) -> Column:

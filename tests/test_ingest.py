@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 
 from kerbline.catalog import expected_sql, with_shared_views
 from kerbline.operators.commits import group_position
-from kerbline.plans.loading import STARTER_EVENT, event_table_setup, insert_rows
+from kerbline.plans.loading import STARTER_EVENT, event_table_setup, insert_rows, load_records
 from kerbline.schemas import INPUT_TABLES, LOG_RECORD, STORED_EVENT
 from kerbline.sources.logs import open_log
 from kerbline.storage.database import Database, DatabaseEventTable
-from kerbline.storage.event_table import TracedStore
+from kerbline.storage.event_table import EventTable, TracedStore
 from kerbline.storage.revised import BatchTable
-from kerbline.streaming import ingest
+from kerbline.streaming import drills, ingest
 from tests.support import (
     START,
     assert_same_rows,
     at,
     event,
     frame,
+    plan_of,
     record,
     rows_of,
     sql_rows,
@@ -28,6 +29,7 @@ from tests.support import (
     uid,
     values_of,
     wire,
+    write_file,
 )
 
 
@@ -81,6 +83,56 @@ def test_batch_boundaries_do_not_change_what_is_stored(spark, feed, table, quara
     assert values_of(table.read(), "event_id", "slot_id") == [(uid(1), "0"), (uid(2), "1")]
 
 
+def test_a_large_batch_is_not_shuffled_again_to_meet_the_stored_ids(
+    huge_spark, quarantine, tmp_path, monkeypatch
+):
+    table, plans = EventTable(huge_spark, tmp_path / "events"), []
+
+    def append(events):
+        plans.append(plan_of(events))
+        EventTable.append(table, events)
+
+    table.create(frame(huge_spark, [event(n) for n in range(20)], STORED_EVENT))
+    monkeypatch.setattr(table, "append", append)
+    records = [record(n, wire(10 + n % 30)) for n in range(60)]
+    load_records(frame(huge_spark, records, LOG_RECORD), table, quarantine)
+    above_the_batch = plans[0].partition("InMemoryTableScan")[0]
+    assert "LeftAnti" in above_the_batch and "Exchange" not in above_the_batch
+    assert values_of(table.read(), "event_id") == [uid(n) for n in range(40)]
+
+
+@pytest.mark.parametrize("last", [False, True])
+def test_the_crash_drill_counts_doubled_altered_and_lost_rows(
+    spark, table, quarantine, tmp_path, last
+):
+    table.create(frame(spark, [event(0)], STORED_EVENT))
+    file = tmp_path / "events" / "generation=0" / "history" / "more.parquet"
+    write_file(file, [event(1), event(2), event(3)], STORED_EVENT)
+    meter = drills._StageMeter(table, quarantine)
+    assert tuple(meter.measure("whole").first()) == ("whole", 4, 4, 0, 0)
+    write_file(file, [event(1), event(1), event(2, "EXIT")], STORED_EVENT)
+    assert tuple(meter.measure("harmed", last).first()) == ("harmed", 4, 3, 0, 2)
+
+
+def test_the_crash_drill_joins_rows_only_if_a_file_changed(spark, table, quarantine, monkeypatch):
+    plans, count = [], drills._row_count
+
+    def row_count(rows):
+        plans.append(plan_of(rows))
+        return count(rows)
+
+    monkeypatch.setattr(drills, "_row_count", row_count)
+    table.create(frame(spark, [event(1)], STORED_EVENT))
+    meter = drills._StageMeter(table, quarantine)
+    meter.measure("before")
+    table.append(frame(spark, [event(2)], STORED_EVENT))
+    assert tuple(meter.measure("grown").first()) == ("grown", 2, 2, 0, 0)
+    assert not any("Join" in plan for plan in plans)
+    table.rewrite()
+    assert tuple(meter.measure("moved").first()) == ("moved", 2, 2, 0, 0)
+    assert any("Join" in plan for plan in plans)
+
+
 def test_batches_with_nothing_to_store_do_not_fail(run, feed, table, quarantine):
     feed.add()
     run()

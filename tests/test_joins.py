@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import absent_from, attach, matching, measure
-from kerbline.operators.key_filter import KeyFilter
+from kerbline.operators.key_filter import KeyFilter, block_of
 from kerbline.session import BROADCAST_BYTES
 from tests.support import plan_of, values_of
 
@@ -58,6 +58,22 @@ def test_the_stored_side_is_shuffled_only_as_far_as_needed(limited_to):
     assert broadcasts_and_shuffles("nothing is sent") == (False, True)
 
 
+def test_a_filter_somewhat_too_large_to_send_is_made_smaller(limited_to):
+    spark = limited_to(2_000)
+    absent = absent_from(spark.range(49_500, 50_500), ["id"], spark.range(50_000))
+    assert "BroadcastExchange" in plan_of(absent)
+    assert measure(spark.read.parquet(*absent.inputFiles())).fits_broadcast
+    assert values_of(absent, "id") == list(range(50_000, 50_500))
+
+
+def test_each_block_of_partitioned_keys_is_built_by_one_task(spark):
+    keys = spark.range(1000).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id")
+    screen = KeyFilter.along_partitions(keys, 63)
+    block = block_of(screen.key, screen.block_count, screen.block_hash)
+    assert keys.select(block, F.spark_partition_id()).distinct().count() == screen.blocks.count()
+    assert screen.probe(keys).where("maybe_present").count() == 1000
+
+
 def test_long_text_counts_towards_the_broadcast_limit(limited_to):
     rows = limited_to(10_000).range(10)
     assert measure(rows.withColumn("text", F.lit("x"))) == (10, True)

@@ -78,6 +78,27 @@ def test_a_small_batch_reads_the_ids_of_only_the_buckets_that_hold_its_repeats(
     assert values_of(absent, "event_id") == list(map(uid, range(2000, 2030)))
 
 
+def test_a_batch_that_would_reach_every_bucket_is_not_joined_to_the_filter(
+    huge_spark, tmp_path, monkeypatch
+):
+    table = EventTable(huge_spark, tmp_path)
+    table.create(events(huge_spark, *map(event, range(150))))
+    monkeypatch.setattr(id_index.KeyFilter, "probe", lambda *_: pytest.fail("filter was probed"))
+    absent = table.absent(events(huge_spark, *map(event, range(100, 5000))))
+    assert values_of(absent, "event_id") == list(map(uid, range(150, 5000)))
+
+
+@pytest.mark.parametrize("named, used", [(None, ".zstd"), ("snappy", ".snappy")])
+def test_events_and_ids_are_compressed_in_any_session(spark, tmp_path, named, used):
+    session = spark.newSession()
+    if named:
+        session.conf.set("spark.sql.parquet.compression.codec", named)
+    table = EventTable(session, tmp_path)
+    table.create(events(session, event(1)))
+    table.append(events(session, event(2)))
+    assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {used}
+
+
 def test_inserts_are_indexed_as_they_come_even_after_an_interruption(spark, table, monkeypatch):
     def interrupted(*_):
         raise OSError("storage is down")
